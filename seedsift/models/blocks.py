@@ -1,0 +1,123 @@
+"""Cached NumPy blocks of a training set, for learners that pass over it many times.
+
+This is the one place that uses an RDD, as Spark's own solvers do: a pass is a map over cached
+blocks and a tree reduction of fixed-size sums, with no query to plan each time.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterator
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import functions as F
+
+from seedsift.functions.numbers import EPSILON
+from seedsift.models.base import EpochLoss, TrainingSet
+from seedsift.operators.points import as_points, to_matrix
+from seedsift.runtime import shared_folder, union_all
+
+BLOCK_ROWS = 16_384
+
+_MAX_PARTITION_ROWS = 2_000_000
+# Scanning this many rows takes about as long as merging the sums of one more partition.
+_ROWS_PER_MERGE = 2_000
+_MERGE_FAN_IN = 32
+_UPDATES_PER_CHECKPOINT = 6
+
+type Sums = tuple[np.ndarray | int, ...]
+
+
+class Examples(NamedTuple):
+    """Up to ``BLOCK_ROWS`` rows that are all train rows or all validation rows."""
+
+    is_train: bool
+    x: np.ndarray
+    labels: np.ndarray
+    row_hashes: np.ndarray
+
+
+class Blocks[B]:
+    """The blocks that ``prepare`` makes of the examples, cached until the context ends.
+
+    Lost partitions are recomputed from their lineage, which checkpoints keep short.
+    """
+
+    def __init__(self, data: TrainingSet, prepare: Callable[[Examples], B]):
+        spark = data.rows.sparkSession
+        shared_folder(spark)
+        balanced = math.sqrt(data.row_count / _ROWS_PER_MERGE)
+        needed = data.row_count / _MAX_PARTITION_ROWS
+        partitions = math.ceil(max(min(balanced, spark.sparkContext.defaultParallelism), needed))
+        rows = union_all(
+            as_points(frame, data.features).select(
+                F.lit(is_train).alias("is_train"),
+                "point",
+                "class_index",
+                F.xxhash64("row_id").alias("row_hash"),
+            )
+            for is_train, frame in ((True, data.rows), (False, data.validation))
+            if frame is not None
+        )
+        packed = rows.repartition(partitions, "row_hash").mapInArrow(_pack, "block binary")
+        blocks = packed.rdd.map(lambda row: prepare(pickle.loads(row.block)))
+        self._cached: list[RDD] = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+        self._merge_depth = max(1, math.ceil(math.log(partitions, _MERGE_FAN_IN)))
+        self._updates = 0
+
+    def total(self, measure: Callable[[B], Sums]) -> Sums:
+        """One pass: measure every block, and add the results up element by element."""
+        sums = self._cached[-1].map(measure).treeReduce(_add, self._merge_depth)
+        self._release(keep=1)
+        return sums
+
+    def update(self, change: Callable[[B], B]) -> None:
+        """Replace every block. The work is done as part of the next pass."""
+        changed = self._cached[-1].map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._updates += 1
+        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+            changed.checkpoint()
+        self._cached.append(changed)
+
+    def _release(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._release(keep=0)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for is_train in (True, False):
+            chosen = batch.filter(np.asarray(batch["is_train"]) == is_train)
+            for start in range(0, len(chosen), BLOCK_ROWS):
+                rows = chosen.slice(start, BLOCK_ROWS)
+                labels, hashes = rows["class_index"].to_numpy(), rows["row_hash"].to_numpy()
+                block = pickle.dumps(Examples(is_train, to_matrix(rows["point"]), labels, hashes))
+                yield pa.record_batch({"block": [block]})
+
+
+def _add(left: Sums, right: Sums) -> Sums:
+    """Add in 64 bits, so that blocks can report their own sums in narrower integers."""
+    return tuple(
+        np.add(a, b, dtype=np.result_type(a, b, np.int64)) for a, b in zip(left, right, strict=True)
+    )
+
+
+def loss_sums(is_train: bool, true_class_chances: np.ndarray) -> np.ndarray:
+    """The summed log loss and the row count of a block, in a row for train or for validation."""
+    sums = np.zeros((2, 2))
+    losses = -np.log(np.maximum(true_class_chances, EPSILON))
+    sums[0 if is_train else 1] += losses.sum(), len(losses)
+    return sums
+
+
+def epoch_loss(epoch: int, sums: np.ndarray) -> EpochLoss:
+    """Turn the total of ``loss_sums`` into mean losses."""
+    return EpochLoss(epoch, *(loss / rows if rows else None for loss, rows in sums.tolist()))
