@@ -9,7 +9,8 @@ from seedsift.functions.sql import double, text
 
 def uniform(key: str, seed: int, stream: str) -> str:
     """A draw strictly between 0 and 1. Streams of different names are independent."""
-    bits = f"shiftrightunsigned(xxhash64({text(f'{seed}/{stream}')}, {key}), 12)"
+    salt = f"xxhash64({text(f'{seed}/{stream}')})"
+    bits = f"shiftrightunsigned(xxhash64({salt}, {key}), 12)"
     return f"(({bits} + 0.5D) * {double(2.0**-52)})"
 
 

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple, Protocol, Self
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seedsift.errors import DataError
 from seedsift.functions.numbers import first_maximum
 from seedsift.functions.sql import array, evaluated_once, with_sql
+from seedsift.runtime import in_parallel
 
 
 @dataclass(frozen=True)
@@ -68,8 +69,14 @@ class Model(ABC):
         return sorted(zip(self.features, shares, strict=True), key=lambda item: (-item[1], item[0]))
 
 
-class Learner(Protocol):
-    def fit(self, data: TrainingSet) -> Model: ...
+class Learner(ABC):
+    @abstractmethod
+    def fit(self, data: TrainingSet) -> Model:
+        """Fit a fresh model."""
+
+    def fit_all(self, sets: Sequence[TrainingSet]) -> list[Model]:
+        """Fit a fresh model on each of several sets that have the same features and classes."""
+        return in_parallel(sets[0].rows.sparkSession, self.fit, sets)
 
 
 def decide(voted: DataFrame, class_count: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Cached NumPy blocks of a training set, for learners that pass over it many times.
+"""Cached NumPy blocks of training sets, for learners that pass over them many times.
 
 This is the one place that uses an RDD, as Spark's own solvers do: a pass is a map over cached
 blocks and a tree reduction of fixed-size sums, with no query to plan each time.
@@ -6,7 +6,8 @@ blocks and a tree reduction of fixed-size sums, with no query to plan each time.
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -16,16 +17,17 @@ from pyspark.sql import functions as F
 
 from seedsift.functions.numbers import EPSILON
 from seedsift.models.base import EpochLoss, TrainingSet
-from seedsift.operators.points import as_points, to_matrix
+from seedsift.operators.points import as_points, places_by_value, settle_worker, to_matrix
 from seedsift.runtime import shared_folder, union_all
 
 BLOCK_ROWS = 16_384
 
-_MAX_PARTITION_ROWS = 2_000_000
+_MAX_PARTITION_ROWS = 1_000_000
 # Scanning this many rows takes about as long as merging the sums of one more partition.
 _ROWS_PER_MERGE = 2_000
 _MERGE_FAN_IN = 32
-_UPDATES_PER_CHECKPOINT = 6
+_UPDATES_PER_CHECKPOINT = 4
+_PACKED_SCHEMA = "number int, block binary"
 
 type Sums = tuple[np.ndarray | int, ...]
 
@@ -40,46 +42,67 @@ class Examples(NamedTuple):
 
 
 class Blocks[B]:
-    """The blocks that ``prepare`` makes of the examples, cached until the context ends.
+    """The blocks of one or more training sets, cached until the context ends.
 
-    Lost partitions are recomputed from their lineage, which checkpoints keep short.
+    Functions that are passed in get the number of the block's training set, or that set's state,
+    first. Lost partitions are recomputed from their lineage, which checkpoints keep short.
     """
 
-    def __init__(self, data: TrainingSet, prepare: Callable[[Examples], B]):
-        spark = data.rows.sparkSession
+    def __init__(self, sets: Sequence[TrainingSet], prepare: Callable[[int, Examples], B]):
+        spark = sets[0].rows.sparkSession
         shared_folder(spark)
-        balanced = math.sqrt(data.row_count / _ROWS_PER_MERGE)
-        needed = data.row_count / _MAX_PARTITION_ROWS
-        partitions = math.ceil(max(min(balanced, spark.sparkContext.defaultParallelism), needed))
+        self._spread, partitions = _layout(sets, spark.sparkContext.defaultParallelism)
         rows = union_all(
-            as_points(frame, data.features).select(
-                F.lit(is_train).alias("is_train"),
+            as_points(frame, data.features).selectExpr(
+                f"{number} AS number",
+                f"{is_train} AS is_train",
                 "point",
                 "class_index",
-                F.xxhash64("row_id").alias("row_hash"),
+                "xxhash64(row_id) AS row_hash",
             )
+            for number, data in enumerate(sets)
             for is_train, frame in ((True, data.rows), (False, data.validation))
             if frame is not None
         )
-        packed = rows.repartition(partitions, "row_hash").mapInArrow(_pack, "block binary")
-        blocks = packed.rdd.map(lambda row: prepare(pickle.loads(row.block)))
+        piece = f"number * {self._spread} + pmod(row_hash, {self._spread})"
+        partition = F.expr(f"int(({piece}) % {partitions})")
+        packed = rows.repartitionById(partitions, partition).mapInArrow(_pack, _PACKED_SCHEMA)
+        blocks = packed.rdd.map(lambda row: (row[0], prepare(row[0], pickle.loads(row[1]))))
         self._cached: list[RDD] = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-        self._merge_depth = max(1, math.ceil(math.log(partitions, _MERGE_FAN_IN)))
+        self._merge_depth = math.ceil(math.log(partitions, _MERGE_FAN_IN))
         self._updates = 0
 
-    def total(self, measure: Callable[[B], Sums]) -> Sums:
-        """One pass: measure every block, and add the results up element by element."""
-        sums = self._cached[-1].map(measure).treeReduce(_add, self._merge_depth)
+    def scan[S, R](
+        self,
+        states: Mapping[int, S],
+        measure: Callable[[S, B], Sums],
+        conclude: Callable[[S, Sums], R],
+    ) -> dict[int, R]:
+        """One pass for all sets that have a state: measure the blocks, add up, and conclude."""
+
+        def measure_partition(blocks: Iterator[tuple[int, B]]) -> list[dict[int, Sums]]:
+            settle_worker()
+            measured = ({n: measure(states[n], block)} for n, block in blocks if n in states)
+            return [{n: _narrowed(sums) for n, sums in reduce(_merge, measured, {}).items()}]
+
+        def conclude_all(totals: dict[int, Sums]) -> list[tuple[int, R]]:
+            return [(n, conclude(states[n], sums)) for n, sums in totals.items()]
+
+        partials = self._cached[-1].mapPartitions(measure_partition)
+        if self._spread == 1:
+            outcomes = partials.flatMap(conclude_all).collect()
+        else:
+            outcomes = conclude_all(partials.treeReduce(_merge, self._merge_depth))
         self._release(keep=1)
-        return sums
+        return dict(outcomes)
 
-    def update(self, change: Callable[[B], B]) -> None:
+    def update[S](self, states: Mapping[int, S], change: Callable[[S, B], B]) -> None:
         """Replace every block. The work is done as part of the next pass."""
-        changed = self._cached[-1].map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        changed = self._cached[-1].map(lambda pair: (pair[0], change(states[pair[0]], pair[1])))
+        self._cached.append(changed.persist(StorageLevel.MEMORY_AND_DISK))
         self._updates += 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             changed.checkpoint()
-        self._cached.append(changed)
 
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
@@ -92,22 +115,46 @@ class Blocks[B]:
         self._release(keep=0)
 
 
+def _layout(sets: Sequence[TrainingSet], cores: int) -> tuple[int, int]:
+    """Into how many pieces each set is cut, and how many partitions hold all the pieces."""
+    row_count = max(data.row_count for data in sets)
+    needed = row_count / _MAX_PARTITION_ROWS
+    worthwhile = min(math.sqrt(row_count / _ROWS_PER_MERGE), cores // len(sets))
+    spread = math.ceil(max(needed, worthwhile))
+    return spread, min(spread * len(sets), max(cores, math.ceil(2 * needed * len(sets))))
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into blocks, each of one set and of either train or validation rows."""
     for batch in batches:
-        for is_train in (True, False):
-            chosen = batch.filter(np.asarray(batch["is_train"]) == is_train)
-            for start in range(0, len(chosen), BLOCK_ROWS):
-                rows = chosen.slice(start, BLOCK_ROWS)
+        kinds = 2 * batch["number"].to_numpy() + np.asarray(batch["is_train"])
+        for kind, places in places_by_value(kinds):
+            for start in range(0, len(places), BLOCK_ROWS):
+                rows = batch.take(places[start : start + BLOCK_ROWS])
                 labels, hashes = rows["class_index"].to_numpy(), rows["row_hash"].to_numpy()
-                block = pickle.dumps(Examples(is_train, to_matrix(rows["point"]), labels, hashes))
-                yield pa.record_batch({"block": [block]})
+                block = Examples(kind % 2 == 1, to_matrix(rows["point"]), labels, hashes)
+                yield pa.record_batch({"number": rows["number"][:1], "block": [pickle.dumps(block)]})
+
+
+def _merge(left: dict[int, Sums], right: dict[int, Sums]) -> dict[int, Sums]:
+    """Add the sums of the same set, in 64 bits."""
+    both = {
+        n: tuple(
+            np.add(a, b, dtype=np.result_type(a, b, np.int64))
+            for a, b in zip(left[n], right[n], strict=True)
+        )
+        for n in left.keys() & right.keys()
+    }
+    return left | right | both
+
+
+def _narrowed(sums: Sums) -> Sums:
+    """Integers in 32 bits where they fit, which halves what a partition sends."""
 
+    def fits(part: np.ndarray) -> bool:
+        return part.dtype == np.int64 and np.abs(part).max(initial=0) < 2**31
 
-def _add(left: Sums, right: Sums) -> Sums:
-    """Add in 64 bits, so that blocks can report their own sums in narrower integers."""
-    return tuple(
-        np.add(a, b, dtype=np.result_type(a, b, np.int64)) for a, b in zip(left, right, strict=True)
-    )
+    return tuple(part.astype(np.int32) if fits(part) else part for part in map(np.asarray, sums))
 
 
 def loss_sums(is_train: bool, true_class_chances: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ The sums are fixed-point integers, so the model does not depend on how the rows
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -22,23 +23,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedsift.functions.draws import uniform
-from seedsift.functions.sql import array, double
-from seedsift.models.base import Model, TrainingSet, decide
+from seedsift.functions.sql import double
+from seedsift.models.base import Learner, Model, TrainingSet, decide
 from seedsift.models.blocks import BLOCK_ROWS, Blocks, Examples, Sums, epoch_loss, loss_sums
 from seedsift.operators.points import as_points, from_matrix, map_points
 from seedsift.operators.quantiles import SORTABLE_VALUES, to_cells
+from seedsift.runtime import in_parallel
 from seedsift.schema import SEED
 
 # The fixed-point unit, chosen so that the sums of a block fit into 32 bits.
 _UNIT = 2**30 // BLOCK_ROWS
 # A threshold above every bin: the node hands all its rows to its left child.
 _NO_SPLIT = 255
-_EPOCHS_PER_UPDATE = 8
-_SCORING_PAIRS = 2**16
+_MAX_DEPTH = 8
+_PASSES_PER_UPDATE = 12
+_SCORING_ROWS = 512
 
 
 class Level(NamedTuple):
-    """One level of several full trees. Node ``i`` has the children ``2i`` and ``2i + 1``."""
+    """One level of several full trees, with shape (trees, nodes).
+
+    Node ``i`` has the children ``2i`` and ``2i + 1``. Rows in bins above the threshold go right.
+    """
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -58,7 +64,7 @@ class Trees(NamedTuple):
 
     def margins(self, bins: np.ndarray, class_count: int) -> np.ndarray:
         """The sum of the leaf values per class and row."""
-        leaves = _nodes(self.levels, bins, len(self.levels[0].feature))
+        leaves = _nodes(self.levels, bins, len(self.values))
         return self.values.take(leaves).reshape(-1, class_count, bins.shape[1]).sum(axis=0)
 
 
@@ -66,9 +72,25 @@ class _Growing(NamedTuple):
     """The unfinished trees of one epoch, with the rows and features that each has drawn."""
 
     levels: tuple[Level, ...]
-    reachable: np.ndarray
+    is_open: np.ndarray
     row_salts: np.ndarray
-    usable_features: np.ndarray
+    features: np.ndarray
+
+
+class _State(NamedTuple):
+    """The trees that are growing, and the finished ones that the cached margins still lack."""
+
+    growing: list[_Growing]
+    pending: Trees | None
+
+
+class _Step(NamedTuple):
+    """The outcome of a pass. ``loss`` is that of the trees that were finished before it."""
+
+    loss: np.ndarray
+    growing: list[_Growing]
+    finished: list[Trees]
+    gains: np.ndarray
 
 
 class _Block(NamedTuple):
@@ -89,17 +111,15 @@ class BoostedTreesModel(Model):
 
     def predict(self, rows: DataFrame, key: str = "row_id") -> DataFrame:
         edges, class_count = self.edges, self.class_count
+        points = as_points(rows, self.features)
         shared = rows.sparkSession.sparkContext.broadcast(self.trees)
 
         def vote(x: np.ndarray) -> pa.Array:
-            trees = shared.value
-            step = max(1, _SCORING_PAIRS // len(trees.levels[0].feature))
-            chunks = np.split(_binned(x, edges), range(step, len(x), step), axis=1)
-            margins = np.hstack([trees.margins(bins.copy(), class_count) for bins in chunks])
+            chunks = np.split(_binned(x, edges), range(_SCORING_ROWS, len(x), _SCORING_ROWS), axis=1)
+            margins = np.hstack([shared.value.margins(bins, class_count) for bins in chunks])
             return from_matrix(_softmax(margins).T)
 
-        voted = map_points(as_points(rows, self.features), "votes", "array<double>", vote)
-        return decide(voted, class_count)
+        return decide(map_points(points, "votes", "array<double>", vote), class_count)
 
     def save(self, folder: str) -> dict:
         return {
@@ -117,7 +137,7 @@ class BoostedTreesModel(Model):
 
 
 @dataclass(frozen=True)
-class BoostedTrees:
+class BoostedTrees(Learner):
     """Second-order boosting as in Chen and Guestrin (KDD 2016). An epoch adds a tree per class."""
 
     epochs: int = 220
@@ -133,107 +153,135 @@ class BoostedTrees:
     def __post_init__(self) -> None:
         if not 2 <= self.bins <= _NO_SPLIT + 1:
             raise ValueError(f"The number of bins must lie within 2..256, not {self.bins}")
+        if not 1 <= self.depth <= _MAX_DEPTH:
+            raise ValueError(f"The depth must lie within 1..{_MAX_DEPTH}, not {self.depth}")
 
     def fit(self, data: TrainingSet) -> BoostedTreesModel:
-        edges = self._bin_edges(data)
+        return self.fit_all([data])[0]
+
+    def fit_all(self, sets: Sequence[TrainingSet]) -> list[BoostedTreesModel]:
+        """All sets share the same passes."""
+        features, class_count = sets[0].features, sets[0].class_count
+        edges = in_parallel(sets[0].rows.sparkSession, self._bin_edges, sets)
         random = np.random.default_rng(self.seed)
-        growing, finished, pending, losses = [], [], [], []
-        gains = np.zeros(len(data.features))
-        with Blocks(data, partial(_binned_block, edges, data.class_count)) as blocks:
-            while len(losses) < self.epochs:
-                if len(finished) + len(growing) < self.epochs:
-                    growing.append(self._plant(data.class_count, len(data.features), random))
-                loss, *histograms = blocks.total(partial(self._measure, pending, growing))
-                if finished:
-                    losses.append(epoch_loss(len(finished), loss))
-                deepened = [self._deepen(*pair) for pair in zip(growing, histograms, strict=True)]
-                growing = []
-                for trees, values, split_gains in deepened:
-                    gains += split_gains
-                    if len(trees.levels) < self.depth:
-                        growing.append(trees)
-                    else:
-                        finished.append(Trees(trees.levels, values))
-                        pending = [*pending, finished[-1]]
-                if len(pending) == _EPOCHS_PER_UPDATE:
-                    blocks.update(partial(_advanced, pending))
-                    pending = []
-        trees = Trees.joined(finished)
-        return BoostedTreesModel(
-            data.features, edges, trees, data.class_count, losses=losses, gains=gains
-        )
+        histories: list[list[_Step]] = [[] for _ in sets]
+        updated = 0
+        with Blocks(sets, partial(_binned_block, edges, class_count)) as blocks:
+            for passes in range(self.epochs + self.depth):
+                if passes - updated == _PASSES_PER_UPDATE:
+                    blocks.update(_states(histories, [], updated), _advanced)
+                    updated = passes
+                planted = [self._plant(class_count, len(features), random)] * (passes < self.epochs)
+                states = _states(histories, planted, updated)
+                steps = blocks.scan(states, self._measure, partial(self._step, len(features)))
+                for number, step in steps.items():
+                    histories[number].append(step)
+        return [
+            BoostedTreesModel(
+                features,
+                set_edges,
+                Trees.joined([trees for step in history for trees in step.finished]),
+                class_count,
+                losses=[epoch_loss(n, step.loss) for n, step in enumerate(history[self.depth :], 1)],
+                gains=sum(step.gains for step in history),
+            )
+            for set_edges, history in zip(edges, histories, strict=True)
+        ]
 
     def _bin_edges(self, data: TrainingSet) -> np.ndarray:
         """Candidate thresholds: quantiles of a bounded sample, as Spark ML chooses them."""
         rate = double(SORTABLE_VALUES / data.row_count)
         sample = data.rows.where(f"{uniform('row_id', self.seed, 'edges')} < {rate}")
-        fractions = array(double(edge / self.bins) for edge in range(1, self.bins))
-        quantiles = F.expr(f"percentile(value, {fractions})")
-        edges = dict(to_cells(sample, data.features).groupBy("measure").agg(quantiles).collect())
-        return np.sort([edges[name] for name in data.features])
+        edge = f"ordered[int(n * size(ordered) DIV {self.bins})]"
+        edges = dict(
+            to_cells(sample, data.features)
+            .groupBy("measure")
+            .agg(F.expr("sort_array(collect_list(value)) AS ordered"))
+            .selectExpr("measure", f"transform(sequence(1, {self.bins - 1}), n -> {edge})")
+            .collect()
+        )
+        return np.array([edges[name] for name in data.features])
 
     def _plant(self, class_count: int, feature_count: int, random: np.random.Generator) -> _Growing:
-        usable = np.arange(feature_count) < max(1, int(self.feature_share * feature_count))
+        shuffled = random.permuted(np.tile(np.arange(feature_count), (class_count, 1)), axis=1)
         return _Growing(
             levels=(),
-            reachable=np.ones(class_count, bool),
+            is_open=np.ones((class_count, 1), bool),
             row_salts=random.integers(2**32, size=(class_count, 1), dtype=np.uint32) | 1,
-            usable_features=random.permuted(np.tile(usable, (class_count, 1)), axis=1),
+            features=shuffled[:, : max(1, int(self.feature_share * feature_count))],
         )
 
-    def _measure(self, pending: list[Trees], growing: list[_Growing], block: _Block) -> Sums:
-        """A block's loss under the finished trees, and its histograms for each growing epoch."""
-        chances = _softmax(_advanced(pending, block).margins)
+    def _measure(self, state: _State, block: _Block) -> Sums:
+        """A block's loss under the finished trees, then two sums for each growing epoch."""
+        chances = _softmax(_advanced(state, block).margins)
         is_class = block.labels == np.arange(len(chances))[:, None]
         loss = loss_sums(block.is_train, (chances * is_class).sum(axis=0))
         if not block.is_train:
-            return loss, *(0 for _ in growing)
+            return loss, *[0, 0] * len(state.growing)
         # Two 32-bit sums per 64-bit addition. Hessians are not negative, so nothing carries over.
         pairs = np.stack([2 * chances * (1 - chances), chances - is_class], axis=-1)
         packed = np.rint(pairs * _UNIT).astype("<i4").view("<i8")[..., 0]
-        return loss, *(self._histogram(trees, block, packed) for trees in growing)
+        return loss, *(sums for trees in state.growing for sums in self._sums(trees, block, packed))
 
-    def _histogram(self, trees: _Growing, block: _Block, packed: np.ndarray) -> np.ndarray:
-        """The (Hessian, gradient) sums per feature, reachable node and bin."""
+    def _sums(self, trees: _Growing, block: _Block, packed: np.ndarray) -> list[np.ndarray]:
+        """(Hessian, gradient) of each deepest node, and per open node, drawn feature and bin."""
+        nodes = _nodes(trees.levels, block.bins, len(packed))
         drawn = block.row_hashes * trees.row_salts <= np.uint32(self.row_share * (2**32 - 1))
-        addends = (packed * drawn).ravel()
-        first_bin = (trees.reachable.cumsum() - 1) * self.bins
-        starts = first_bin.take(_nodes(trees.levels, block.bins, len(packed)))
-        sums = np.zeros((len(block.bins), first_bin[-1] + self.bins), "<i8")
-        for feature_sums, bins in zip(sums, block.bins, strict=True):
-            np.add.at(feature_sums, (starts + bins.astype(np.intp)).ravel(), addends)
-        return sums.view("<i4").reshape(len(sums), -1, self.bins, 2)
+        totals = np.zeros(trees.is_open.shape, "<i8")
+        np.add.at(totals.ravel(), nodes.ravel(), (packed * drawn).ravel())
+
+        histogram = np.zeros((trees.is_open.sum(), trees.features.shape[1], self.bins), "<i8")
+        node_starts = (trees.is_open.cumsum() - 1) * histogram.shape[1] * self.bins
+        feature_starts = np.arange(histogram.shape[1], dtype=np.int32)[:, None] * self.bins
+        for k, counted in enumerate(drawn & trees.is_open.take(nodes)):
+            rows = np.flatnonzero(counted)
+            bins = block.bins[trees.features[k]].take(rows, axis=1)
+            places = (bins + feature_starts) + node_starts.take(nodes[k, rows])
+            np.add.at(histogram.ravel(), places.ravel(), np.tile(packed[k, rows], len(bins)))
+        return [sums[..., None].view("<i4") for sums in (totals, histogram)]
+
+    def _step(self, feature_count: int, state: _State, sums: Sums) -> _Step:
+        """Add a level to all growing trees, which finishes those of the oldest epoch."""
+        step = _Step(sums[0], [], [], np.zeros(feature_count))
+        for trees, (totals, histogram) in zip(state.growing, batched(sums[1:], 2), strict=True):
+            deeper, values = self._deepen(trees, totals, histogram, step.gains)
+            if len(deeper.levels) < self.depth:
+                step.growing.append(deeper)
+            else:
+                step.finished.append(Trees(deeper.levels, values))
+        return step
 
     def _deepen(
-        self, trees: _Growing, histogram: np.ndarray
-    ) -> tuple[_Growing, np.ndarray, np.ndarray]:
-        """Split the deepest nodes. Also gives their children's values and the gain per feature."""
-        left = np.moveaxis(histogram, (3, 1), (0, 1)).cumsum(axis=-1) / _UNIT
-        whole = left[:, :, :1, -1:]
+        self, trees: _Growing, totals: np.ndarray, histogram: np.ndarray, gains: np.ndarray
+    ) -> tuple[_Growing, np.ndarray]:
+        """Split the open nodes, add their gains to ``gains``, and value the new leaves."""
+        owners, nodes = np.nonzero(trees.is_open)
+        left = np.moveaxis(histogram, -1, 0).astype(float, order="C").cumsum(axis=-1)
+        whole = totals[owners, nodes].T[:, :, None, None].astype(float)
         right = whole - left
-        nodes = np.flatnonzero(trees.reachable)
-        allowed = np.minimum(left[0], right[0]) >= self.min_leaf_hessian
-        allowed &= trees.usable_features[nodes >> len(trees.levels), :, None]
-        scores = ((self._score(left) + self._score(right)) * allowed).reshape(len(nodes), -1)
-        feature, threshold = np.divmod(scores.argmax(axis=1), self.bins)
-        gain = scores.max(axis=1) - self._score(whole).ravel()
-        split = gain > 1 / _UNIT
-
-        size = len(trees.reachable)
-        level = Level(np.zeros(size, np.int16), np.full(size, _NO_SPLIT, np.uint8))
-        level.feature[nodes[split]], level.threshold[nodes[split]] = feature[split], threshold[split]
-        reachable = np.column_stack([trees.reachable, level.threshold != _NO_SPLIT]).ravel()
-        chosen = np.s_[:, np.arange(len(nodes)), feature, np.where(split, threshold, -1)]
-        hessian, gradient = np.stack([left[chosen], right[chosen]], axis=-1)
-        values = np.zeros((size, 2))
-        values[nodes] = -self.learning_rate * gradient / (hessian + self.l2)
-        deeper = trees._replace(levels=(*trees.levels, level), reachable=reachable)
-        return deeper, values.ravel(), np.bincount(feature[split], gain[split], len(histogram))
+        scores = self._score(left) + self._score(right)
+        scores *= np.minimum(left[0], right[0]) >= self.min_leaf_hessian * _UNIT
+        best = scores.reshape(-1, histogram.shape[1] * self.bins).argmax(axis=1)
+        gain = scores.max(axis=(1, 2)) - self._score(whole).ravel()
+        split = np.flatnonzero(gain > 1)
+        drawn, threshold = np.divmod(best[split], self.bins)
+        at = (owners[split], nodes[split])
+
+        level = Level(np.zeros(totals.shape[:2], np.int16), np.full(totals.shape[:2], _NO_SPLIT, np.uint8))
+        level.feature[at], level.threshold[at] = trees.features[at[0], drawn], threshold
+        np.add.at(gains, level.feature[at], gain[split] / _UNIT)
+        is_open = (level.threshold != _NO_SPLIT).repeat(2, axis=1)
+
+        left_totals = totals.astype(float)
+        left_totals[at] = left[:, split, drawn, threshold].T
+        leaves = np.stack([left_totals, totals - left_totals], axis=2).reshape(len(totals), -1, 2)
+        values = -self.learning_rate * leaves[..., 1] / (leaves[..., 0] + self.l2 * _UNIT)
+        return trees._replace(levels=(*trees.levels, level), is_open=is_open), values
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
         """Twice the loss that the best value for a leaf with these sums would save."""
         hessian, gradient = sums
-        return gradient**2 / (hessian + self.l2)
+        return gradient**2 / (hessian + self.l2 * _UNIT)
 
 
 def _binned(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -241,29 +289,43 @@ def _binned(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.array([row.searchsorted(values) for row, values in zip(edges, x.T)], np.uint8)
 
 
-def _binned_block(edges: np.ndarray, class_count: int, examples: Examples) -> _Block:
+def _binned_block(
+    edges: list[np.ndarray], class_count: int, number: int, examples: Examples
+) -> _Block:
     is_train, x, labels, row_hashes = examples
-    margins = np.zeros((class_count, len(x)))
-    return _Block(is_train, _binned(x, edges), labels, row_hashes.astype(np.uint32), margins)
+    bins, margins = _binned(x, edges[number]), np.zeros((class_count, len(x)))
+    return _Block(is_train, bins, labels, row_hashes.astype(np.uint32), margins)
+
+
+def _states(histories: list[list[_Step]], planted: list[_Growing], updated: int) -> dict[int, _State]:
+    """Where each set stands, given that the margins include its first ``updated`` steps."""
+    states = {}
+    for number, history in enumerate(histories):
+        growing = history[-1].growing if history else []
+        pending = [trees for step in history[updated:] for trees in step.finished]
+        states[number] = _State(growing + planted, Trees.joined(pending) if pending else None)
+    return states
 
 
-def _advanced(pending: list[Trees], block: _Block) -> _Block:
-    """The block with the trees that were finished since its last update added to its margins."""
-    added = (trees.margins(block.bins, len(block.margins)) for trees in pending)
-    return block._replace(margins=sum(added, block.margins))
+def _advanced(state: _State, block: _Block) -> _Block:
+    """The block with the pending trees added to its margins."""
+    if state.pending is None:
+        return block
+    added = state.pending.margins(block.bins, len(block.margins))
+    return block._replace(margins=block.margins + added)
 
 
 def _nodes(levels: Sequence[Level], bins: np.ndarray, tree_count: int) -> np.ndarray:
-    """The node below ``levels`` that each row reaches in each tree, with shape (trees, rows)."""
-    rows = np.arange(bins.shape[1])
-    nodes = np.arange(tree_count)[:, None].repeat(len(rows), axis=1)
+    """The node below ``levels`` that each row reaches in each tree, numbered across the trees."""
+    nodes = np.zeros((tree_count, bins.shape[1]), np.uint8)
     for level in levels:
-        places = (level.feature * np.intp(len(rows))).take(nodes)
-        places += rows
-        right = bins.take(places) > level.threshold.take(nodes)
-        nodes += nodes
-        nodes += right
-    return nodes
+        children, is_split = nodes * 2, level.threshold != _NO_SPLIT
+        for node in np.flatnonzero(is_split.any(axis=0)).tolist():
+            trees = np.flatnonzero(is_split[:, node])
+            right = bins[level.feature[trees, node]] > level.threshold[trees, node, None]
+            children[trees] += (right & (nodes[trees] == node)).view(np.uint8)
+        nodes = children
+    return nodes + (np.arange(tree_count) << len(levels))[:, None]
 
 
 def _softmax(margins: np.ndarray) -> np.ndarray:

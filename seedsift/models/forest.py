@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedsift.functions.sql import array, named, quoted
-from seedsift.models.base import Model, TrainingSet, decide
+from seedsift.models.base import Learner, Model, TrainingSet, decide
 from seedsift.operators.cells import (
     TREE_SCHEMA,
     Cut,
@@ -92,7 +92,7 @@ class ForestModel(Model):
             votes = _votes(branches, to_matrix(asked["point"]), class_count)
             return asked.drop_columns(["point", "cell"]).append_column("votes", from_matrix(votes))
 
-        requests = with_cells(points, F.col("point"), self.trunks, self.groves)
+        requests = with_cells(points, F.col("point"), self.trunks, self.groves).drop("root")
         schema = with_field(carried, "votes", "array<double>")
         return (
             ask_cells(requests, key, self.branches, vote, schema)
@@ -116,7 +116,7 @@ class ForestModel(Model):
 
 
 @dataclass(frozen=True)
-class RandomForest:
+class RandomForest(Learner):
     """Each split is the best among the square root of the number of features, drawn at random."""
 
     trees: int = 250

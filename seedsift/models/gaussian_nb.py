@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from seedsift.errors import NotFittedError
 from seedsift.functions.numbers import EPSILON
 from seedsift.functions.sql import array, double, named, quoted, with_sql
-from seedsift.models.base import Model, TrainingSet, decide
+from seedsift.models.base import Learner, Model, TrainingSet, decide
 from seedsift.operators.quantiles import to_cells
 from seedsift.runtime import collect_at_most, local_frame
 from seedsift.schema import LABEL
@@ -101,7 +101,7 @@ class GaussianNBModel(Model):
 
 
 @dataclass(frozen=True)
-class GaussianNB:
+class GaussianNB(Learner):
     """Every variance is raised by ``smoothing`` times the largest variance of any feature."""
 
     smoothing: float = 1e-9

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from seedsift.functions.sql import array, with_sql
-from seedsift.models.base import Model, TrainingSet, decide
+from seedsift.models.base import Learner, Model, TrainingSet, decide
 from seedsift.operators.neighbors import CELL_ROWS, NeighborIndex, vote_weight
 from seedsift.operators.points import as_points
 
@@ -48,7 +48,7 @@ class NearestNeighborsModel(Model):
 
 
 @dataclass(frozen=True)
-class NearestNeighbors:
+class NearestNeighbors(Learner):
     """The search is exact unless ``reach`` is below 1."""
 
     neighbor_count: int = 7

@@ -5,21 +5,38 @@ train and validation loss, followed by a Newton step. Unlike stochastic descent,
 depend on the order or the partitioning of the rows.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from seedsift.functions.sql import array, double, quoted, with_sql
-from seedsift.models.base import Model, TrainingSet, decide
+from seedsift.models.base import Learner, Model, TrainingSet, decide
 from seedsift.models.blocks import Blocks, Examples, Sums, epoch_loss, loss_sums
 
 # Lower margins would give chances of exactly 0, which cannot be normalised.
 _MIN_MARGIN = -700.0
 
 
+class _Search(NamedTuple):
+    """The coefficients to try next, and per class the best ones so far with their objective."""
+
+    coefficients: np.ndarray
+    accepted: np.ndarray
+    lowest: np.ndarray
+
+
+class _Epoch(NamedTuple):
+    """What a pass found out about some coefficients, and how to go on unless they are final."""
+
+    coefficients: np.ndarray
+    objectives: np.ndarray
+    loss: np.ndarray
+    onward: _Search | None
+
+
 @dataclass(frozen=True)
 class LogisticModel(Model):
     """Per class, the feature weights followed by the intercept, and the objective they reach."""
@@ -45,7 +62,7 @@ class LogisticModel(Model):
 
 
 @dataclass(frozen=True)
-class LogisticRegression:
+class LogisticRegression(Learner):
     """A class stops moving once a step would improve its objective by less than ``tolerance``.
 
     When all have stopped, the remaining epochs would repeat the same model and losses, so these
@@ -57,45 +74,59 @@ class LogisticRegression:
     tolerance: float = 1e-11
 
     def fit(self, data: TrainingSet) -> LogisticModel:
-        penalty = np.append(np.full(len(data.features), self.l2), 0.0)
-        coefficients = accepted = np.zeros((data.class_count, len(penalty)))
-        lowest = np.full(data.class_count, np.inf)
-        losses = []
-        with Blocks(data, _with_intercept) as blocks:
-            for epoch in range(self.epochs + 1):
-                loss, *sums = blocks.total(partial(_measure, coefficients))
-                losses.append(loss)
-                objectives, gradients, hessians = (total / data.row_count for total in sums)
-                objectives = objectives + coefficients**2 @ penalty / 2
-                steps = self._newton_steps(gradients + coefficients * penalty, hessians, penalty)
-                improved = objectives <= lowest + self.tolerance
-                if epoch == self.epochs or (improved.all() and not steps.any()):
-                    break
-                # A class whose last step overshot goes back half way instead of stepping on.
-                lowest = np.where(improved, objectives, lowest)
-                accepted = np.where(improved[:, None], coefficients, accepted)
-                retreat = (coefficients + accepted) / 2
-                coefficients = np.where(improved[:, None], coefficients - steps, retreat)
-        curve = [epoch_loss(n, losses[min(n, epoch)]) for n in range(1, self.epochs + 1)]
-        return LogisticModel(data.features, coefficients, objectives, losses=curve)
-
-    def _newton_steps(
-        self, gradients: np.ndarray, hessians: np.ndarray, penalty: np.ndarray
-    ) -> np.ndarray:
+        return self.fit_all([data])[0]
+
+    def fit_all(self, sets: Sequence[TrainingSet]) -> list[LogisticModel]:
+        """All sets share the same passes."""
+        features, class_count = sets[0].features, sets[0].class_count
+        zeros = np.zeros((class_count, len(features) + 1))
+        moving = dict.fromkeys(range(len(sets)), _Search(zeros, zeros, np.full(class_count, np.inf)))
+        histories: list[list[_Epoch]] = [[] for _ in sets]
+        with Blocks(sets, _with_intercept) as blocks:
+            # The first pass measures the starting point, which is no epoch's result.
+            for _ in range(self.epochs + 1):
+                outcomes = blocks.scan(moving, _measure, self._step) if moving else {}
+                for number, outcome in outcomes.items():
+                    histories[number].append(outcome)
+                moving = {n: epoch.onward for n, epoch in outcomes.items() if epoch.onward}
+        return [self._model(features, history) for history in histories]
+
+    def _step(self, search: _Search, sums: Sums) -> _Epoch:
+        loss, *totals = sums
+        coefficients, accepted, lowest = search
+        penalty = np.append(np.full(coefficients.shape[1] - 1, self.l2), 0.0)
+        objectives, gradients, hessians = (total / loss[0, 1] for total in totals)
+        objectives += coefficients**2 @ penalty / 2
+        gradients += coefficients * penalty
         steps = np.matvec(np.linalg.pinv(hessians + np.diag(penalty), hermitian=True), gradients)
-        worthwhile = np.vecdot(gradients, steps) / 2 >= self.tolerance
-        return steps * worthwhile[:, None]
-
-
-def _with_intercept(examples: Examples) -> Examples:
+        steps[np.vecdot(gradients, steps) / 2 < self.tolerance] = 0
+
+        # A class whose last step overshot goes back half way instead of stepping on.
+        improved = objectives <= lowest + self.tolerance
+        onward = _Search(
+            np.where(improved[:, None], coefficients - steps, (coefficients + accepted) / 2),
+            np.where(improved[:, None], coefficients, accepted),
+            np.where(improved, objectives, lowest),
+        )
+        converged = improved.all() and not steps.any()
+        return _Epoch(coefficients, objectives, loss, None if converged else onward)
+
+    def _model(self, features: tuple[str, ...], history: list[_Epoch]) -> LogisticModel:
+        last = history[-1]
+        padded = history + [last] * (self.epochs + 1 - len(history))
+        losses = [epoch_loss(n, padded[n].loss) for n in range(1, self.epochs + 1)]
+        return LogisticModel(features, last.coefficients, last.objectives, losses=losses)
+
+
+def _with_intercept(_: int, examples: Examples) -> Examples:
     return examples._replace(x=np.column_stack([examples.x, np.ones(len(examples.x))]))
 
 
-def _measure(coefficients: np.ndarray, block: Examples) -> Sums:
+def _measure(search: _Search, block: Examples) -> Sums:
     """A block's multiclass loss, and per class its binary loss, gradient and Hessian."""
-    margins = coefficients @ block.x.T
+    margins = search.coefficients @ block.x.T
     chances = 1 / (1 + np.exp(-np.maximum(margins, _MIN_MARGIN)))
-    is_class = block.labels == np.arange(len(coefficients))[:, None]
+    is_class = block.labels == np.arange(len(margins))[:, None]
     loss = loss_sums(block.is_train, (chances * is_class).sum(axis=0) / chances.sum(axis=0))
     if not block.is_train:
         return loss, 0, 0, 0

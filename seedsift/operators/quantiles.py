@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedsift.functions.numbers import interpolate
-from seedsift.functions.sql import double, named, quoted, text, text_array, with_sql
+from seedsift.functions.sql import array, double, named, quoted, text, text_array, with_sql
 from seedsift.runtime import broadcast_if_small, materialize
 
 SORTABLE_VALUES = 100_000
@@ -31,7 +31,9 @@ _COUNTS = {"value_count": "count(value)", "missing_count": "count(*) - count(val
 
 def to_cells(frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the keys, the column's name as ``measure``, and its ``value``."""
-    return frame.unpivot(list(map(quoted, keys)), list(map(quoted, columns)), "measure", "value")
+    kept = [quoted(key) for key in keys]
+    cells = frame.selectExpr(*kept, f"posexplode({array(map(quoted, columns))}) AS (place, value)")
+    return cells.selectExpr(*kept, f"{text_array(columns)}[place] AS measure", "value")
 
 
 def at_quantile(fraction: float) -> str:
@@ -74,17 +76,20 @@ def exact_quantiles(
     cells = _with_brackets(to_cells(frame, columns, keys), brackets, positions, keys)
 
     is_kept = " OR ".join(map(_inside, positions))
-    skipped = {
-        f"{name}_skipped": f"count_if(value <= {name}_low AND NOT ({is_kept}))"
-        for name in positions
-    }
-    edges = {edge: f"first({edge})" for edge in _open_brackets(positions)}
-    kept = {"kept": f"sort_array(collect_list(IF({is_kept}, value, NULL)))"}
-    groups = cells.groupBy(*keys, "measure").agg(*named(aggregates | skipped | edges | kept))
-    quantiles = {name: _value_at(name, position) for name, position in positions.items()}
+    skipped = {f"{name}_skipped": f"value <= {name}_low AND NOT ({is_kept})" for name in positions}
+    marked = cells.select(*keys, "measure", "value", *named({"is_kept": is_kept, **skipped}))
+    gathered = {name: f"count_if({name})" for name in skipped}
+    gathered["kept"] = "sort_array(collect_list(IF(is_kept, value, NULL)))"
+    groups = marked.groupBy(*keys, "measure").agg(*named(aggregates | gathered))
+    groups = _with_positions(_with_brackets(groups, brackets, positions, keys), positions)
+    quantiles = {name: _value_at(name) for name in positions}
     return groups.select(*keys, "measure", *aggregates, *named(quantiles))
 
 
+def _with_positions(counted: DataFrame, positions: Mapping[str, str]) -> DataFrame:
+    return with_sql(counted, {f"{name}_position": sql for name, sql in positions.items()})
+
+
 def _inside(name: str) -> str:
     return f"(value > {name}_low AND value < {name}_high)"
 
@@ -94,7 +99,7 @@ def _open_brackets(positions: Mapping[str, str]) -> dict[str, str]:
     return {f"{name}_{side}": edge for name in positions for side, edge in edges.items()}
 
 
-def _value_at(name: str, position: str) -> str:
+def _value_at(name: str) -> str:
     """A rank that falls outside the kept values of its bracket lies in the ties at an edge."""
 
     def at(rank: str) -> str:
@@ -104,6 +109,7 @@ def _value_at(name: str, position: str) -> str:
                  WHEN {place} >= size(kept) THEN {name}_high
                  ELSE least(greatest(kept[int({place})], {name}_low), {name}_high) END"""
 
+    position = f"{name}_position"
     value = interpolate(at(f"floor({position})"), at(f"ceil({position})"), f"{position} % 1")
     return f"IF(value_count > 0, {value}, NULL)"
 
@@ -144,8 +150,8 @@ def _find_brackets(
     # One sketch per task and group reaches the merging task, so the number of tasks is limited.
     tasks = 4 * frame.sparkSession.sparkContext.defaultParallelism
     cells = to_cells(frame, columns, keys)
-    brackets = large.selectExpr(*map(quoted, keys), f"explode({text_array(columns)}) AS measure")
-    brackets = with_sql(brackets, _open_brackets(positions))
+    groups = large.selectExpr(*map(quoted, keys), f"explode({text_array(columns)}) AS measure")
+    brackets = with_sql(groups, _open_brackets(positions))
     while candidates > sortable_values:
         bracketed = _join_groups(cells, broadcast_if_small(brackets, size_bytes), keys, "inner")
         brackets = materialize(_narrow(bracketed.coalesce(tasks), positions, keys))
@@ -156,7 +162,7 @@ def _find_brackets(
 def _narrow(cells: DataFrame, positions: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
     """Sketch the values inside each bracket, and close the bracket around its rank."""
     sketches, edges = dict(_COUNTS), {}
-    for name, position in positions.items():
+    for name in positions:
         inside = f"IF({_inside(name)}, value, NULL)"
         sketches |= {
             f"{name}_low": f"first({name}_low)",
@@ -167,8 +173,8 @@ def _narrow(cells: DataFrame, positions: Mapping[str, str], keys: Sequence[str])
         }
         # Two ranks of slack cover both values that are interpolated; a step covers sketch error.
         per_rank = f"{_GRID_STEPS} / greatest({name}_inside, 1)"
-        low = f"floor(({position} - {name}_below - 2) * {per_rank}) - 1"
-        high = f"ceil(({position} - {name}_below + 2) * {per_rank}) + 1"
+        low = f"floor(({name}_position - {name}_below - 2) * {per_rank}) - 1"
+        high = f"ceil(({name}_position - {name}_below + 2) * {per_rank}) + 1"
         steps = {
             "low": f"least(greatest({low}, -1), {_GRID_STEPS})",
             "high": f"least(greatest({high}, 0), {_GRID_STEPS + 1})",
@@ -176,4 +182,4 @@ def _narrow(cells: DataFrame, positions: Mapping[str, str], keys: Sequence[str])
         for side, step in steps.items():
             edges[f"{name}_{side}"] = f"coalesce(get({name}_grid, int({step})), {name}_{side})"
     sketched = cells.groupBy(*keys, "measure").agg(*named(sketches))
-    return sketched.select(*keys, "measure", *named(edges))
+    return _with_positions(sketched, positions).select(*keys, "measure", *named(edges))

@@ -1,16 +1,19 @@
 """Report on the saved results of many experiment runs. Nothing is trained here."""
 
 import logging
+from collections.abc import Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seedsift.functions.sql import named, text
+from seedsift.models.registry import MODEL_SPECS
 from seedsift.operators import results
-from seedsift.runtime import in_parallel, output_folder, union_all
+from seedsift.runtime import in_parallel, local_frame, output_folder, union_all
 from seedsift.sources import result_files
 from seedsift.sources.merge_table import MergeTable
-from seedsift.sources.tables import read_table, write_table
+from seedsift.sources.run_logs import report_tables
+from seedsift.sources.tables import SCHEMAS, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -19,6 +22,16 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def collect_runs(spark: SparkSession, outputs: Mapping[int, str], data_dir: str) -> None:
+    """Turn the output folders of runs, given by run id, into the tables that the reports read."""
+    files = result_files.list_result_files(
+        spark, {run_id: f"{output}/results" for run_id, output in outputs.items()}
+    )
+    specs = ((spec.key, spec.name, spec.scaled, spec.iterative_loss) for spec in MODEL_SPECS)
+    tables = report_tables(files) | {"model_specs": local_frame(spark, specs, SCHEMAS["model_specs"])}
+    in_parallel(spark, lambda name: write_table(tables[name], data_dir, f"{name}.parquet"), tables)
+
+
 def rank_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each run's models by test accuracy and by overfitting gap."""
     return results.rank_accuracy(*_tables(spark, data_dir, "model_results", "model_specs"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedsift.errors import DataError, SchemaError
-from seedsift.functions.documents import after_first, csv_fields, csv_records
+from seedsift.functions.documents import after_first, csv_fields, csv_records, has_field_count
 from seedsift.functions.labels import is_class, repaired_label
 from seedsift.functions.sql import array, text, text_array, with_sql
 from seedsift.runtime import materialize, union_all
@@ -18,7 +18,7 @@ RECORD_SCHEMA = ", ".join(f"{name} string" for name in RECORD)
 
 _EXPECTED = text_array(CSV_HEADER)
 _HEADER = csv_fields(f"get({csv_records('file_text')}, 0)")
-_CSV_OPTIONS = """map('escape', '"', 'columnNameOfCorruptRecord', 'malformed')"""
+_CSV_OPTIONS = """map('escape', '"')"""
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -46,8 +46,10 @@ def _parsed_records(files: DataFrame) -> DataFrame:
         "split",
         f"posexplode({after_first(csv_records('file_text'))}) AS (place, record)",
     )
-    cells = f"from_csv(record, {text(RECORD_SCHEMA + ', malformed string')}, {_CSV_OPTIONS})"
-    reason = f"""CASE WHEN malformed IS NOT NULL THEN 'wrong field count'
+    # The CSV parser would fail the whole job on a line with many thousands of fields.
+    records = with_sql(records, {"is_complete": has_field_count("record", len(RECORD))})
+    cells = f"from_csv(IF(is_complete, record, NULL), {text(RECORD_SCHEMA)}, {_CSV_OPTIONS})"
+    reason = f"""CASE WHEN NOT is_complete THEN 'wrong field count'
                       WHEN NOT {is_class(repaired_label(LABEL))} THEN 'invalid label' END"""
     return with_sql(records.selectExpr("*", f"inline({array([cells])})"), {"reason": reason})
 
