@@ -49,8 +49,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _charts(spark: SparkSession, runs: Sequence[str], output: str) -> DataFrame:
-    collect_runs(spark, dict(enumerate(runs, start=1)), f"{output}/report_tables")
-    return export_chart_tables(spark, f"{output}/report_tables", output)
+    data_dir = collect_runs(spark, dict(enumerate(runs, start=1)), output)
+    return export_chart_tables(spark, data_dir, output)
 
 
 def _job_options(parser: argparse.ArgumentParser, chosen: argparse.Namespace) -> dict:
@@ -69,7 +69,9 @@ def _run(parser: argparse.ArgumentParser, chosen: argparse.Namespace) -> DataFra
         return write_table(result, chosen.output, f"{chosen.name}.parquet")
     if chosen.command == "charts":
         return _charts(spark, chosen.runs, chosen.output)
-    outputs = run_all_stages(spark, chosen.data_dir, chosen.output, chosen.command, force=chosen.force)
+    outputs = run_all_stages(
+        spark, chosen.data_dir, chosen.output, chosen.command, force=chosen.force
+    )
     if chosen.command == "all":
         _charts(spark, [chosen.output], chosen.output)
     return outputs

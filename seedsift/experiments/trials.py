@@ -72,7 +72,8 @@ class Trial:
 
     def confusions(self, predictions: DataFrame) -> DataFrame:
         """Confusion counts per split, under the keys of this trial."""
-        cells = metrics.count_confusions(predictions.withColumnRenamed(LABEL, "true_label"), ["split"])
+        judged = predictions.withColumnRenamed(LABEL, "true_label")
+        cells = metrics.count_confusions(judged, ["split"])
         keys = (text(self.model_key), str(self.splits.engineered))
         return with_sql(cells, dict(zip(TRIAL_KEYS, keys, strict=True)))
 
@@ -97,7 +98,9 @@ class Trial:
         return [score() for _ in range(repeats + 1)][1:]
 
 
-def measure_costs(trials: Sequence[Trial], models: str, repeats: int = SCORING_REPEATS) -> DataFrame:
+def measure_costs(
+    trials: Sequence[Trial], models: str, repeats: int = SCORING_REPEATS
+) -> DataFrame:
     """Save and time the trials, one at a time so that they do not slow each other down."""
     rows = [
         (trial.model_key, trial.splits.engineered, trial.bundle.spec.name, trial.train_seconds)

@@ -133,7 +133,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows = batch.take(places[start : start + BLOCK_ROWS])
                 labels, hashes = rows["class_index"].to_numpy(), rows["row_hash"].to_numpy()
                 block = Examples(kind % 2 == 1, to_matrix(rows["point"]), labels, hashes)
-                yield pa.record_batch({"number": rows["number"][:1], "block": [pickle.dumps(block)]})
+                yield pa.record_batch(
+                    {"number": rows["number"][:1], "block": [pickle.dumps(block)]}
+                )
 
 
 def _merge(left: dict[int, Sums], right: dict[int, Sums]) -> dict[int, Sums]:

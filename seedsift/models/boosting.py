@@ -115,7 +115,9 @@ class BoostedTreesModel(Model):
         shared = rows.sparkSession.sparkContext.broadcast(self.trees)
 
         def vote(x: np.ndarray) -> pa.Array:
-            chunks = np.split(_binned(x, edges), range(_SCORING_ROWS, len(x), _SCORING_ROWS), axis=1)
+            chunks = np.split(
+                _binned(x, edges), range(_SCORING_ROWS, len(x), _SCORING_ROWS), axis=1
+            )
             margins = np.hstack([shared.value.margins(bins, class_count) for bins in chunks])
             return from_matrix(_softmax(margins).T)
 
@@ -182,7 +184,9 @@ class BoostedTrees(Learner):
                 set_edges,
                 Trees.joined([trees for step in history for trees in step.finished]),
                 class_count,
-                losses=[epoch_loss(n, step.loss) for n, step in enumerate(history[self.depth :], 1)],
+                losses=[
+                    epoch_loss(n, step.loss) for n, step in enumerate(history[self.depth :], 1)
+                ],
                 gains=sum(step.gains for step in history),
             )
             for set_edges, history in zip(edges, histories, strict=True)
@@ -267,7 +271,8 @@ class BoostedTrees(Learner):
         drawn, threshold = np.divmod(best[split], self.bins)
         at = (owners[split], nodes[split])
 
-        level = Level(np.zeros(totals.shape[:2], np.int16), np.full(totals.shape[:2], _NO_SPLIT, np.uint8))
+        shape = trees.is_open.shape
+        level = Level(np.zeros(shape, np.int16), np.full(shape, _NO_SPLIT, np.uint8))
         level.feature[at], level.threshold[at] = trees.features[at[0], drawn], threshold
         np.add.at(gains, level.feature[at], gain[split] / _UNIT)
         is_open = (level.threshold != _NO_SPLIT).repeat(2, axis=1)
@@ -297,7 +302,9 @@ def _binned_block(
     return _Block(is_train, bins, labels, row_hashes.astype(np.uint32), margins)
 
 
-def _states(histories: list[list[_Step]], planted: list[_Growing], updated: int) -> dict[int, _State]:
+def _states(
+    histories: list[list[_Step]], planted: list[_Growing], updated: int
+) -> dict[int, _State]:
     """Where each set stands, given that the margins include its first ``updated`` steps."""
     states = {}
     for number, history in enumerate(histories):

@@ -12,7 +12,8 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple, Self
+from itertools import batched
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from seedsift.functions.sql import array, named, quoted
 from seedsift.models.base import Learner, Model, TrainingSet, decide
+from seedsift.models.gini import Grower, balanced_cut, purity
 from seedsift.operators.cells import (
     TREE_SCHEMA,
     Cut,
@@ -47,6 +49,7 @@ _BRANCH_SCHEMA = f"""
     cell int, tree_count int, {TREE_SCHEMA}, shares array<float>,
     gains array<double>, class_weights array<double>"""
 _NODE_BYTES = 14
+_TASK_ROWS = 200_000
 # Branches are grown together until they hold about this many pairs of tree and row.
 _BATCH_PAIRS = 150_000
 
@@ -134,15 +137,17 @@ class RandomForest(Learner):
 
         def cutter(cell: int, x: np.ndarray, sample: pa.Table) -> Cut:
             is_class = np.eye(class_count)[sample["class_index"].to_numpy()]
-            return _balanced_gini_cut(x, is_class, np.random.default_rng([self.seed, cell, 0]))
+            return balanced_cut(x, is_class, np.random.default_rng([self.seed, cell, 0]))
 
         def grow_cell(rows: pa.Table) -> pa.Table:
             return pa.Table.from_batches(self._grow_cell(rows.sort_by("id"), groves, class_count))
 
         trunks = find_borders(points, position, data.row_count, self.cell_rows, cutter, groves)
-        located = with_cells(points, position, trunks, groves)
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        tasks = min(len(trunks.feature), max(4 * cores, groves * data.row_count // _TASK_ROWS))
         branches = materialize(
-            located.repartitionById(len(trunks.feature), "cell")
+            with_cells(points, position, trunks, groves)
+            .repartitionById(tasks, "cell")
             .groupBy("cell")
             .applyInArrow(grow_cell, _BRANCH_SCHEMA)
         )
@@ -153,19 +158,23 @@ class RandomForest(Learner):
         )
 
     def _grow_cell(self, rows: pa.Table, groves: int, class_count: int) -> Iterator[pa.RecordBatch]:
+        """The branches in one cell of all trees of its grove, as rows of the branch table."""
         cell, grove = rows["cell"][0].as_py(), rows["root"][0].as_py()
+        labels, copies = rows["class_index"].to_numpy(), rows["copies"].to_numpy()
         random = np.random.default_rng([self.seed, cell, 1])
-        grower = _Grower.of(to_matrix(rows["point"]), rows["class_index"].to_numpy(), class_count)
-        copies = rows["copies"].to_numpy()
-        trees, batch = range(grove, self.trees, groves), math.ceil(_BATCH_PAIRS / len(rows))
-        for start in range(0, len(trees), batch):
-            tree_count = len(trees[start : start + batch])
-            resamples = random.multinomial(copies.sum(), copies / copies.sum(), tree_count)
-            tree, shares, gains = grower.grow(resamples.astype(float), random)
-            class_weights = np.bincount(grower.labels, resamples.sum(axis=0), class_count)
-            values = {"cell": np.int32(cell), "tree_count": np.int32(tree_count), **tree._asdict()}
-            values |= {"shares": shares.ravel(), "gains": gains, "class_weights": class_weights}
-            yield pa.record_batch({name: [value] for name, value in values.items()})
+        grower = Grower.of(to_matrix(rows["point"]), labels, class_count, random)
+        for batch in batched(range(grove, self.trees, groves), math.ceil(_BATCH_PAIRS / len(rows))):
+            resamples = random.multinomial(copies.sum(), copies / copies.sum(), len(batch))
+            grown = grower.grow(resamples.astype(float))
+            row = {
+                "cell": np.int32(cell),
+                "tree_count": np.int32(len(batch)),
+                **grown.trees._asdict(),
+                "shares": grown.shares.ravel(),
+                "gains": grown.gains,
+                "class_weights": np.bincount(labels, resamples.sum(axis=0), class_count),
+            }
+            yield pa.record_batch({name: [value] for name, value in row.items()})
 
 
 def _summarize(
@@ -184,7 +193,7 @@ def _summarize(
     left, right = trunks.child[inner], trunks.child[inner] + 1
     while not np.array_equal(weights[inner], weights[left] + weights[right]):
         weights[inner] = weights[left] + weights[right]
-    decrease = _purity(weights[left]) + _purity(weights[right]) - _purity(weights[inner])
+    decrease = purity(weights[left]) + purity(weights[right]) - purity(weights[inner])
     trunk_gains = np.bincount(trunks.feature[inner], decrease.clip(0), feature_count)
     size_bytes = int(cells["size_bytes"].to_numpy().sum())
     return size_bytes, to_matrix(cells["gains"]).sum(axis=0) + trunk_gains
@@ -206,142 +215,3 @@ def _votes(branches: list[tuple], x: np.ndarray, class_count: int) -> np.ndarray
         for outcomes in tree.child[tree.leaves_of(x, tree_count)]:
             votes += shares.reshape(-1, class_count).take(outcomes, axis=0)
     return votes
-
-
-def _purity(class_weights: np.ndarray) -> np.ndarray:
-    """A node's weight times one minus its Gini impurity. Splits maximise the sum over both sides."""
-    return (class_weights**2).sum(axis=-1) / class_weights.sum(axis=-1)
-
-
-def _midpoint(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """A threshold that separates two values even if no double lies between them."""
-    middle = low / 2 + high / 2
-    return np.where((low <= middle) & (middle < high), middle, low)
-
-
-def _balanced_gini_cut(x: np.ndarray, is_class: np.ndarray, random: np.random.Generator) -> Cut:
-    """Trunk splits: the purest of those that leave a quarter of the rows on each side."""
-
-    def cut(members: np.ndarray) -> tuple[int, float] | None:
-        options = []
-        for feature in random.permutation(x.shape[1]):
-            ordered = members[np.argsort(x[members, feature])]
-            values, left = x[ordered, feature], is_class[ordered].cumsum(axis=0)
-            gaps = np.flatnonzero(values[:-1] < values[1:])
-            if len(gaps):
-                balance = np.minimum(gaps + 1, len(members) - gaps - 1).clip(max=len(members) // 4)
-                purity = _purity(left[gaps]) + _purity(left[-1] - left[gaps])
-                best = np.lexsort((purity, balance))[-1]
-                threshold = float(_midpoint(values[gaps[best]], values[gaps[best] + 1]))
-                options.append((balance[best], purity[best], feature, threshold))
-            if len(options) == math.isqrt(x.shape[1]):
-                break
-        return max(options)[2:] if options else None
-
-    return cut
-
-
-class _Grower(NamedTuple):
-    """Grows many trees on the rows of one cell, all nodes of a level in the same array steps."""
-
-    x: np.ndarray
-    labels: np.ndarray
-    class_count: int
-    row_at_rank: np.ndarray
-    rank_of_row: np.ndarray
-
-    @classmethod
-    def of(cls, x: np.ndarray, labels: np.ndarray, class_count: int) -> Self:
-        order = np.argsort(x.T, axis=1, kind="stable")
-        labels = labels.astype(np.min_scalar_type(class_count))
-        return cls(np.ascontiguousarray(x.T), labels, class_count, order, order.argsort(axis=1))
-
-    def grow(
-        self, resamples: np.ndarray, random: np.random.Generator
-    ) -> tuple[SplitTree, np.ndarray, np.ndarray]:
-        """One tree per row of weights, the class shares of the leaves, and the gain per feature."""
-        classes, (nodes, rows) = self.class_count, np.nonzero(resamples)
-        tree_of, node_count = np.arange(len(resamples)), 0
-        levels, shares, gains = [], [np.eye(classes)], np.zeros(len(self.x))
-        while len(tree_of):
-            weights = resamples[tree_of[nodes], rows]
-            totals = np.bincount(nodes * classes + self.labels[rows], weights, len(tree_of) * classes)
-            totals = totals.reshape(-1, classes)
-            feature, threshold, purity = self._splits(nodes, rows, totals, resamples, tree_of, random)
-            split = feature >= 0
-            gain = (purity - _purity(totals))[split].clip(0)
-            gains += np.bincount(feature[split], gain, len(gains))
-
-            # Pure leaves point to their class; the rare mixed ones get shares of their own.
-            outcome = totals.argmax(axis=1)
-            mixed = np.flatnonzero(~split & (np.count_nonzero(totals, axis=1) > 1))
-            outcome[mixed] = sum(map(len, shares)) + np.arange(len(mixed))
-            shares.append(totals[mixed] / totals[mixed].sum(axis=1, keepdims=True))
-
-            left, node_count = 2 * (split.cumsum() - 1), node_count + len(tree_of)
-            levels.append((feature, threshold, np.where(split, node_count + left, outcome)))
-            nodes, rows = nodes[split[nodes]], rows[split[nodes]]
-            nodes = left[nodes] + (self.x[feature[nodes], rows] > threshold[nodes])
-            tree_of = tree_of[split].repeat(2)
-        tree = SplitTree.of(*map(np.concatenate, zip(*levels, strict=True)))
-        return tree, np.concatenate(shares, dtype=np.float32), gains
-
-    def _splits(
-        self,
-        nodes: np.ndarray,
-        rows: np.ndarray,
-        totals: np.ndarray,
-        resamples: np.ndarray,
-        tree_of: np.ndarray,
-        random: np.random.Generator,
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each impure node's best split. If its drawn features are all constant, it draws on."""
-        feature_count, row_count = self.x.shape
-        feature, (threshold, purity) = np.full(len(totals), -1), np.zeros((2, len(totals)))
-        searching = np.count_nonzero(totals, axis=1) > 1
-        draws = random.permuted(np.tile(np.arange(feature_count), (len(totals), 1)), axis=1)
-        for attempt, drawn in enumerate(draws.T):
-            if attempt >= math.isqrt(feature_count):
-                searching &= feature < 0
-            if not searching.any():
-                break
-            wanted = searching.take(nodes)
-            nodes, rows, start = nodes[wanted], rows[wanted], drawn * row_count
-            by_value = np.sort(nodes << 32 | self.rank_of_row.take(start.take(nodes) + rows))
-            nodes = by_value >> 32
-            rows = self.row_at_rank.take(start.take(nodes) + (by_value & 0xFFFFFFFF))
-            values = self.x.take(start.take(nodes) + rows)
-            weights = resamples.take(tree_of.take(nodes) * row_count + rows)
-            gaps = np.flatnonzero((nodes[:-1] == nodes[1:]) & (values[:-1] < values[1:]))
-            scores = _split_purities(nodes, self.labels.take(rows), weights, totals, gaps)
-            np.maximum.at(purity, nodes[gaps], scores)
-            best = gaps[scores == purity.take(nodes[gaps])]
-            feature[nodes[best]] = drawn[nodes[best]]
-            threshold[nodes[best]] = _midpoint(values[best], values[best + 1])
-        return feature, threshold, purity
-
-
-def _split_purities(
-    nodes: np.ndarray, labels: np.ndarray, weights: np.ndarray, totals: np.ndarray, gaps: np.ndarray
-) -> np.ndarray:
-    """The purity of cutting after each of ``gaps``, for rows that are sorted by node and value.
-
-    A row that moves to the left side changes only its own class's square, so the sums of squares
-    are running sums, whatever the number of classes.
-    """
-
-    def running(values: np.ndarray, groups: np.ndarray, places: np.ndarray | slice) -> np.ndarray:
-        sums = np.bincount(groups, values)
-        return values.cumsum()[places] - (sums.cumsum() - sums).take(groups[places])
-
-    by_class = labels.argsort(kind="stable")
-    class_in_node = (labels.astype(int) * len(totals) + nodes).take(by_class)
-    same_class = np.empty_like(weights)
-    same_class[by_class] = running(weights.take(by_class), class_in_node, slice(None))
-    class_total = totals.take(nodes * totals.shape[1] + labels)
-
-    growth, node = weights * (2 * same_class - weights), nodes[gaps]
-    left_weight, left_squares = running(weights, nodes, gaps), running(growth, nodes, gaps)
-    right_squares = running(growth - 2 * weights * class_total, nodes, gaps)
-    right_squares += (totals**2).sum(axis=1).take(node)
-    return left_squares / left_weight + right_squares / (totals.sum(axis=1).take(node) - left_weight)

@@ -1,0 +1,177 @@
+"""The Gini splits that a forest task makes among the rows of its cell."""
+
+import math
+from typing import NamedTuple, Self
+
+import numpy as np
+
+from seedsift.operators.cells import Cut, SplitTree
+
+
+def purity(class_weights: np.ndarray) -> np.ndarray:
+    """A node's weight times one minus its Gini impurity. A split maximises the sum of two."""
+    return (class_weights**2).sum(axis=-1) / class_weights.sum(axis=-1)
+
+
+def _midpoint(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A threshold that separates two values even if no double lies between them."""
+    middle = low / 2 + high / 2
+    return np.where((low <= middle) & (middle < high), middle, low)
+
+
+def balanced_cut(x: np.ndarray, is_class: np.ndarray, random: np.random.Generator) -> Cut:
+    """Trunk splits: the purest of those that leave a quarter of the rows on each side."""
+
+    def cut(members: np.ndarray) -> tuple[int, float] | None:
+        options = []
+        for feature in random.permutation(x.shape[1]):
+            ordered = members[np.argsort(x[members, feature])]
+            values, left = x[ordered, feature], is_class[ordered].cumsum(axis=0)
+            gaps = np.flatnonzero(values[:-1] < values[1:])
+            if len(gaps):
+                balance = np.minimum(gaps + 1, len(members) - gaps - 1).clip(max=len(members) // 4)
+                purities = purity(left[gaps]) + purity(left[-1] - left[gaps])
+                best = np.lexsort((purities, balance))[-1]
+                threshold = float(_midpoint(values[gaps[best]], values[gaps[best] + 1]))
+                options.append((balance[best], purities[best], feature, threshold))
+            if len(options) == math.isqrt(x.shape[1]):
+                break
+        return max(options)[2:] if options else None
+
+    return cut
+
+
+class Branches(NamedTuple):
+    """Fully grown trees. The ``child`` of a leaf is its row in ``shares``, a column per class."""
+
+    trees: SplitTree
+    shares: np.ndarray
+    gains: np.ndarray
+
+
+class _Level(NamedTuple):
+    """The nodes at one depth of all trees, and pairs of such a node and a row that it holds."""
+
+    tree_of_node: np.ndarray
+    nodes: np.ndarray
+    rows: np.ndarray
+
+
+class Grower(NamedTuple):
+    """Grows many trees at once, all nodes of a level in the same array steps."""
+
+    columns: np.ndarray
+    labels: np.ndarray
+    class_count: int
+    row_at_rank: np.ndarray
+    rank_of_row: np.ndarray
+    random: np.random.Generator
+
+    @classmethod
+    def of(
+        cls, x: np.ndarray, labels: np.ndarray, class_count: int, random: np.random.Generator
+    ) -> Self:
+        columns = np.ascontiguousarray(x.T)
+        order = columns.argsort(kind="stable")
+        small_labels = labels.astype(np.min_scalar_type(class_count))
+        return cls(columns, small_labels, class_count, order, order.argsort(), random)
+
+    def grow(self, resamples: np.ndarray) -> Branches:
+        """One tree per row of ``resamples``, which says how often the tree drew each row."""
+        level = _Level(np.arange(len(resamples)), *np.nonzero(resamples))
+        parts, shares, gains = [], [np.eye(self.class_count)], np.zeros(len(self.columns))
+        node_count = 0
+        while len(level.nodes):
+            totals = self._class_weights(level, resamples)
+            feature, threshold, purities = self._best_splits(level, resamples, totals)
+            split = feature >= 0
+            np.add.at(gains, feature[split], (purities - purity(totals))[split].clip(0))
+
+            # Pure leaves point to their class; the rare mixed ones get shares of their own.
+            outcome = totals.argmax(axis=1)
+            mixed = np.flatnonzero(~split & (np.count_nonzero(totals, axis=1) > 1))
+            outcome[mixed] = sum(map(len, shares)) + np.arange(len(mixed))
+            shares.append(totals[mixed] / totals[mixed].sum(axis=1, keepdims=True))
+
+            node_count += len(totals)
+            left_child = 2 * (split.cumsum() - 1)
+            parts.append((feature, threshold, np.where(split, node_count + left_child, outcome)))
+            moving = split[level.nodes]
+            nodes, rows = level.nodes[moving], level.rows[moving]
+            children = left_child[nodes] + (self.columns[feature[nodes], rows] > threshold[nodes])
+            level = _Level(level.tree_of_node[split].repeat(2), children, rows)
+        trees = SplitTree.of(*map(np.concatenate, zip(*parts, strict=True)))
+        return Branches(trees, np.concatenate(shares, dtype=np.float32), gains)
+
+    def _class_weights(self, level: _Level, resamples: np.ndarray) -> np.ndarray:
+        weights = resamples[level.tree_of_node[level.nodes], level.rows]
+        places = level.nodes * self.class_count + self.labels[level.rows]
+        totals = np.bincount(places, weights, len(level.tree_of_node) * self.class_count)
+        return totals.reshape(-1, self.class_count)
+
+    def _best_splits(
+        self, level: _Level, resamples: np.ndarray, totals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Feature, threshold and purity of each node's best split; the feature is -1 for none.
+
+        A node tries the square root of the number of features, and more if all are constant in it.
+        """
+        feature_count, row_count = self.columns.shape
+        draws = self.random.permuted(np.tile(np.arange(feature_count), (len(totals), 1)), axis=1)
+        feature = np.full(len(totals), -1)
+        threshold, best_purity = np.zeros(len(totals)), np.full(len(totals), -np.inf)
+        searching = np.count_nonzero(totals, axis=1) > 1
+        for attempt, drawn in enumerate(draws.T):
+            if attempt >= math.isqrt(feature_count):
+                searching &= feature < 0
+            if not searching.any():
+                break
+            wanted = searching.take(level.nodes)
+            nodes, rows, values = self._sorted(level.nodes[wanted], level.rows[wanted], drawn)
+            weights = resamples.take(level.tree_of_node.take(nodes) * row_count + rows)
+            gaps = np.flatnonzero((nodes[:-1] == nodes[1:]) & (values[:-1] < values[1:]))
+            present = totals * searching[:, None]
+            purities = _split_purities(nodes, self.labels.take(rows), weights, present, gaps)
+            np.maximum.at(best_purity, nodes[gaps], purities)
+            best = gaps[purities == best_purity.take(nodes[gaps])]
+            feature[nodes[best]] = drawn[nodes[best]]
+            threshold[nodes[best]] = _midpoint(values[best], values[best + 1])
+        return feature, threshold, best_purity
+
+    def _sorted(
+        self, nodes: np.ndarray, rows: np.ndarray, feature_of_node: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Nodes, rows and values, ordered by node and by the value of the node's feature."""
+        starts = feature_of_node * self.columns.shape[1]
+        # Sorting node and rank as one integer is several times faster than an indirect sort.
+        keys = np.sort(nodes << 32 | self.rank_of_row.take(starts.take(nodes) + rows))
+        nodes, ranks = keys >> 32, keys & 0xFFFFFFFF
+        starts = starts.take(nodes)
+        rows = self.row_at_rank.take(starts + ranks)
+        return nodes, rows, self.columns.take(starts + rows)
+
+
+def _split_purities(
+    nodes: np.ndarray, labels: np.ndarray, weights: np.ndarray, totals: np.ndarray, gaps: np.ndarray
+) -> np.ndarray:
+    """The purity of cutting after each of ``gaps``, for rows that are sorted by node and value.
+
+    ``totals`` are the weights of just these rows per node and class. A row that moves to the left
+    side changes only its own class's square, so the sums of squares are running sums.
+    """
+
+    def earlier(group_sums: np.ndarray) -> np.ndarray:
+        return group_sums.cumsum() - group_sums.ravel()
+
+    by_class, class_in_node = labels.argsort(kind="stable"), labels * np.intp(len(totals)) + nodes
+    left_of_class = np.empty_like(weights)
+    left_of_class[by_class] = weights.take(by_class).cumsum()
+    left_of_class -= earlier(totals.T).take(class_in_node)
+    left_growth = weights * (2 * left_of_class - weights)
+    right_shrinkage = 2 * weights * totals.T.take(class_in_node) - left_growth
+
+    node, weight, squares = nodes.take(gaps), totals.sum(axis=1), (totals**2).sum(axis=1)
+    left_weight = weights.cumsum().take(gaps) - earlier(weight).take(node)
+    left_squares = left_growth.cumsum().take(gaps) - earlier(squares).take(node)
+    right_squares = squares.cumsum().take(node) - right_shrinkage.cumsum().take(gaps)
+    return left_squares / left_weight + right_squares / (weight.take(node) - left_weight)

@@ -80,7 +80,9 @@ class LogisticRegression(Learner):
         """All sets share the same passes."""
         features, class_count = sets[0].features, sets[0].class_count
         zeros = np.zeros((class_count, len(features) + 1))
-        moving = dict.fromkeys(range(len(sets)), _Search(zeros, zeros, np.full(class_count, np.inf)))
+        moving = dict.fromkeys(
+            range(len(sets)), _Search(zeros, zeros, np.full(class_count, np.inf))
+        )
         histories: list[list[_Epoch]] = [[] for _ in sets]
         with Blocks(sets, _with_intercept) as blocks:
             # The first pass measures the starting point, which is no epoch's result.

@@ -25,7 +25,7 @@ TREE_SCHEMA = "feature array<smallint>, threshold array<double>, child array<int
 
 _SAMPLES_PER_CELL = 64
 _MIN_SAMPLE, _MAX_SAMPLE = 4096, 131_072
-_SLICE_ROWS = 50_000
+_SLICE_ROWS = 30_000
 
 # Given the places of some rows, the feature and threshold to cut them at, if there are any.
 type Cut = Callable[[np.ndarray], tuple[int, float] | None]
@@ -93,7 +93,9 @@ class SplitTree(NamedTuple):
         return {name: column.tolist() for name, column in self._asdict().items()}
 
 
-def with_cells(points: DataFrame, position: Column, borders: SplitTree, roots: int = 1) -> DataFrame:
+def with_cells(
+    points: DataFrame, position: Column, borders: SplitTree, roots: int = 1
+) -> DataFrame:
     """One copy of each row per ``root``, with the ``cell`` that its position falls into."""
     if len(borders.feature) == roots:
         return points.selectExpr("*", f"posexplode(sequence(0, {roots - 1})) AS (root, cell)")

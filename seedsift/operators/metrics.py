@@ -112,8 +112,8 @@ def class_report(cells: DataFrame, keys: Sequence[str], classes: Sequence[str])
 
     summaries = [
         summary("accuracy", "hits / total"),
-        summary("macro avg", "aggregate(entries, 0D, (sum, e) -> sum + e.{}) / size(entries)"),
-        summary("weighted avg", "aggregate(entries, 0D, (sum, e) -> sum + e.{} * e.support) / total"),
+        summary("macro avg", "aggregate(entries, 0D, (s, e) -> s + e.{}) / size(entries)"),
+        summary("weighted avg", "aggregate(entries, 0D, (s, e) -> s + e.{} * e.support) / total"),
     ]
     return (
         _among(cells, classes)

@@ -31,7 +31,7 @@ from seedsift.operators.points import (
 from seedsift.runtime import fits_broadcast, materialize
 from seedsift.sources.tables import write_table
 
-CELL_ROWS = 50_000
+CELL_ROWS = 25_000
 
 _AXES_SAMPLE = 2048
 _LEAF_ROWS = 384
@@ -81,9 +81,11 @@ class NeighborIndex:
         if count > cell_rows:
             sample = points.where(f"{uniform('id', 0, 'axes')} < {double(_AXES_SAMPLE / count)}")
             axes = _principal_axes(_coordinates(sample.toArrow().sort_by("id")["point"]))
-        borders = find_borders(
-            points, _rotated(axes), count, cell_rows, lambda _, x, __: _widest_cut(x, neighbor_count)
-        )
+
+        def cutter(cell: int, x: np.ndarray, sample: pa.Table) -> Cut:
+            return _widest_cut(x, neighbor_count)
+
+        borders = find_borders(points, _rotated(axes), count, cell_rows, cutter)
         located = with_cells(points, _rotated(axes), borders).drop("root")
         if len(borders.feature) > 1:
             located = materialize(located)
@@ -310,10 +312,11 @@ class _Cell(NamedTuple):
                 matches, pending = [self._closest(matches)], 0
 
         asked, distances, found = self._closest(matches)
-        neighbors = self.table.select(["id", "label"]).take(found)
-        neighbors = neighbors.add_column(0, "distance", [distances])
-        columns = [column.combine_chunks() for column in neighbors.columns]
-        return _lists(asked, len(queries), pa.StructArray.from_arrays(columns, neighbors.column_names))
+        ids, labels = (self.table[name].take(found).combine_chunks() for name in ("id", "label"))
+        neighbors = pa.StructArray.from_arrays(
+            [distances, ids, labels], ["distance", "id", "label"]
+        )
+        return _lists(asked, len(queries), neighbors)
 
     def _closest(self, matches: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
         """The first ``count`` matches of each query, by distance and then by id."""

@@ -7,14 +7,16 @@ sketches only the values inside the brackets, and so on. Every pass shrinks the
 merely counts the others, which gives the exact value at each rank.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedsift.functions.numbers import interpolate
 from seedsift.functions.sql import array, double, named, quoted, text, text_array, with_sql
-from seedsift.runtime import broadcast_if_small, materialize
+from seedsift.runtime import fits_broadcast, materialize
 
 SORTABLE_VALUES = 100_000
 
@@ -26,6 +28,7 @@ _GRID = "CAST(split({}, ' ') AS array<double>)".format(
     text(" ".join(str(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1)))
 )
 _BRACKET_BYTES = 200
+_MAX_SALTS = 10_000
 _COUNTS = {"value_count": "count(value)", "missing_count": "count(*) - count(value)"}
 
 
@@ -71,19 +74,51 @@ def exact_quantiles(
     ``aggregates`` are further aggregates of ``value`` that share the last pass. The result also
     holds the keys, ``measure``, ``value_count`` and ``missing_count``.
     """
-    aggregates = {**_COUNTS, **(aggregates or {})}
     brackets = _find_brackets(frame, columns, positions, keys, sortable_values)
-    cells = _with_brackets(to_cells(frame, columns, keys), brackets, positions, keys)
+
+    def bracketed(rows: DataFrame) -> DataFrame:
+        """Attach each group's brackets; those of the small groups are open."""
+        edges = _open_brackets(positions)
+        if brackets is None:
+            return with_sql(rows, edges)
+        defaults = {name: f"coalesce({name}, {edge})" for name, edge in edges.items()}
+        return with_sql(brackets.join_to(rows, "left"), defaults)
 
     is_kept = " OR ".join(map(_inside, positions))
     skipped = {f"{name}_skipped": f"value <= {name}_low AND NOT ({is_kept})" for name in positions}
-    marked = cells.select(*keys, "measure", "value", *named({"is_kept": is_kept, **skipped}))
+    marked = bracketed(to_cells(frame, columns, keys)).select(
+        *keys, "measure", "value", *named({"is_kept": is_kept, **skipped})
+    )
+    aggregates = {**_COUNTS, **(aggregates or {})}
     gathered = {name: f"count_if({name})" for name in skipped}
     gathered["kept"] = "sort_array(collect_list(IF(is_kept, value, NULL)))"
     groups = marked.groupBy(*keys, "measure").agg(*named(aggregates | gathered))
-    groups = _with_positions(_with_brackets(groups, brackets, positions, keys), positions)
     quantiles = {name: _value_at(name) for name in positions}
-    return groups.select(*keys, "measure", *aggregates, *named(quantiles))
+    placed = _with_positions(bracketed(groups), positions)
+    return placed.select(*keys, "measure", *aggregates, *named(quantiles))
+
+
+class _Brackets(NamedTuple):
+    """For each large group and column, two values that enclose each wanted position."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    size_bytes: int
+    salts: int
+
+    def join_to(self, rows: DataFrame, how: str) -> DataFrame:
+        """Broadcast the brackets if they are few; otherwise salt the join, since groups are hot."""
+        shared = [*self.keys, "measure"]
+        if fits_broadcast(rows.sparkSession, self.size_bytes):
+            table = F.broadcast(self.table)
+        else:
+            table = self.table.selectExpr("*", f"explode(sequence(0, {self.salts - 1})) AS salt")
+            rows = rows.selectExpr("*", f"spark_partition_id() % {self.salts} AS salt")
+            table, shared = table.hint("merge"), [*shared, "salt"]
+        renamed = {name: f"bracket_{name}" for name in shared}
+        matches = " AND ".join(f"{quoted(old)} <=> {quoted(new)}" for old, new in renamed.items())
+        joined = rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how)
+        return joined.drop("salt", *renamed.values())
 
 
 def _with_positions(counted: DataFrame, positions: Mapping[str, str]) -> DataFrame:
@@ -95,7 +130,7 @@ def _inside(name: str) -> str:
 
 
 def _open_brackets(positions: Mapping[str, str]) -> dict[str, str]:
-    edges = {"low": "double('-inf')", "high": "double('inf')"}
+    edges = {"low": double(-math.inf), "high": double(math.inf)}
     return {f"{name}_{side}": edge for name in positions for side, edge in edges.items()}
 
 
@@ -107,63 +142,53 @@ def _value_at(name: str) -> str:
         return f"""
             CASE WHEN {place} < 0 THEN {name}_low
                  WHEN {place} >= size(kept) THEN {name}_high
-                 ELSE least(greatest(kept[int({place})], {name}_low), {name}_high) END"""
+                 ELSE least(greatest(get(kept, int({place})), {name}_low), {name}_high) END"""
 
     position = f"{name}_position"
     value = interpolate(at(f"floor({position})"), at(f"ceil({position})"), f"{position} % 1")
     return f"IF(value_count > 0, {value}, NULL)"
 
 
-def _join_groups(
-    cells: DataFrame, brackets: DataFrame, keys: Sequence[str], how: str
-) -> DataFrame:
-    renamed = {name: f"bracket_{name}" for name in (*keys, "measure")}
-    same_group = " AND ".join(f"{quoted(old)} <=> {quoted(new)}" for old, new in renamed.items())
-    joined = cells.join(brackets.withColumnsRenamed(renamed), F.expr(same_group), how)
-    return joined.drop(*renamed.values())
-
-
-def _with_brackets(
-    cells: DataFrame, brackets: DataFrame | None, positions: Mapping[str, str], keys: Sequence[str]
-) -> DataFrame:
-    """Attach each group's brackets; those of the small groups are open."""
-    edges = _open_brackets(positions)
-    if brackets is None:
-        return with_sql(cells, edges)
-    joined = _join_groups(cells, brackets, keys, "left")
-    return with_sql(joined, {name: f"coalesce({name}, {edge})" for name, edge in edges.items()})
-
-
 def _find_brackets(
     frame: DataFrame,
     columns: Sequence[str],
     positions: Mapping[str, str],
     keys: Sequence[str],
     sortable_values: int,
-) -> DataFrame | None:
+) -> _Brackets | None:
     """Brackets that leave few enough values in every large group; none if no group is large."""
     large = frame.groupBy(*keys).count().where(f"count > {sortable_values}")
-    group_count, candidates = large.selectExpr("count(*)", "max(count)").first()
+    group_count, largest = large.selectExpr("count(*)", "max(count)").first()
     if not group_count:
         return None
-    size_bytes = group_count * len(columns) * _BRACKET_BYTES
+    brackets = _Brackets(
+        large.selectExpr(*map(quoted, keys), f"explode({text_array(columns)}) AS measure"),
+        keys,
+        size_bytes=group_count * len(columns) * _BRACKET_BYTES,
+        salts=min(largest // sortable_values, _MAX_SALTS),
+    )
     # One sketch per task and group reaches the merging task, so the number of tasks is limited.
     tasks = 4 * frame.sparkSession.sparkContext.defaultParallelism
     cells = to_cells(frame, columns, keys)
-    groups = large.selectExpr(*map(quoted, keys), f"explode({text_array(columns)}) AS measure")
-    brackets = with_sql(groups, _open_brackets(positions))
-    while candidates > sortable_values:
-        bracketed = _join_groups(cells, broadcast_if_small(brackets, size_bytes), keys, "inner")
-        brackets = materialize(_narrow(bracketed.coalesce(tasks), positions, keys))
-        candidates /= _SHRINK
-    return broadcast_if_small(brackets, size_bytes)
+    for done in range(math.ceil(math.log(largest / sortable_values, _SHRINK))):
+        bracketed = brackets.join_to(cells, "inner").coalesce(tasks)
+        narrower = _narrow(bracketed, positions, keys, is_first=done == 0)
+        brackets = brackets._replace(table=materialize(narrower))
+    return brackets
+
 
+def _narrow(
+    cells: DataFrame, positions: Mapping[str, str], keys: Sequence[str], is_first: bool
+) -> DataFrame:
+    """Sketch the values inside each bracket, and close the bracket around its rank.
 
-def _narrow(cells: DataFrame, positions: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
-    """Sketch the values inside each bracket, and close the bracket around its rank."""
+    At first all brackets are open. Their sketches are then the same, and Spark computes just one.
+    """
+    if is_first:
+        cells = with_sql(cells, _open_brackets(positions))
     sketches, edges = dict(_COUNTS), {}
     for name in positions:
-        inside = f"IF({_inside(name)}, value, NULL)"
+        inside = "value" if is_first else f"IF({_inside(name)}, value, NULL)"
         sketches |= {
             f"{name}_low": f"first({name}_low)",
             f"{name}_high": f"first({name}_high)",

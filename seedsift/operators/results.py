@@ -31,7 +31,7 @@ _IS_BASELINE = "noise_type = 'clean' AND strength = 0"
 
 
 def current_records(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, ``values`` of the latest record, ties to the highest id; NaN and infinity as null."""
+    """Per key, the ``values`` of the latest record by time and id; NaN and infinity give null."""
     latest = f"max_by(struct({', '.join(values)}), struct(written_at, record_id)) AS latest"
     records = log.groupBy(*keys).agg(F.expr(latest)).selectExpr(*keys, "latest.*")
     doubles = [name for name, kind in records.dtypes if kind == "double" and name in values]
@@ -148,7 +148,6 @@ def robustness_drops(robustness: DataFrame) -> DataFrame:
 
     return (
         current_records(robustness, keys, ("test_accuracy", "test_macro_f1"))
-        .repartition("run_id")
         .selectExpr(
             *keys,
             """row_number() OVER (PARTITION BY run_id, model_key, noise_type ORDER BY strength)

@@ -3,6 +3,8 @@
 import logging
 from collections import Counter
 from dataclasses import dataclass, replace
+from functools import partial
+from operator import call
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -36,11 +38,8 @@ class PreparedSplits:
         kept = drop_train_duplicates(clean(raw).drop("lot_id"))
         rows = materialize(add_derived_features(kept).select("row_id", "split", *FEATURES, LABEL))
         counted = rows.where(rows.split.isin(*SPLITS)).groupBy("split", LABEL).count()
-        counts, preprocessor = in_parallel(
-            raw.sparkSession,
-            lambda step: step(),
-            [counted.collect, lambda: Preprocessor.fit(rows.where(IS_TRAIN), FEATURES, scaling=scaling)],
-        )
+        fit = partial(Preprocessor.fit, rows.where(IS_TRAIN), FEATURES, scaling=scaling)
+        counts, preprocessor = in_parallel(raw.sparkSession, call, [counted.collect, fit])
         classes = tuple(sorted(label for split, label, _ in counts if split == "train"))
         sizes = sum((Counter({split: count}) for split, _, count in counts), Counter())
         index = f"nullif(int(array_position({text_array(classes)}, {LABEL})), 0) - 1"

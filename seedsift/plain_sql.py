@@ -38,6 +38,5 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The SQL of this name with everything that it refers to filled in."""
-    return re.sub(
-        r"\$\{(\w+)\}", lambda found: _LISTS.get(found[1]) or statement(found[1]), _templates()[name]
-    ).strip()
+    template = _templates()[name].strip()
+    return re.sub(r"\$\{(\w+)\}", lambda part: _LISTS.get(part[1]) or statement(part[1]), template)

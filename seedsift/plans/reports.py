@@ -22,14 +22,18 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def collect_runs(spark: SparkSession, outputs: Mapping[int, str], data_dir: str) -> None:
-    """Turn the output folders of runs, given by run id, into the tables that the reports read."""
-    files = result_files.list_result_files(
-        spark, {run_id: f"{output}/results" for run_id, output in outputs.items()}
-    )
+def collect_runs(spark: SparkSession, runs: Mapping[int, str], output: str) -> str:
+    """Turn the output folders of runs, given by run id, into the tables that the reports read.
+
+    Returns the folder inside ``output`` that serves as their ``data_dir``.
+    """
+    folders = {run_id: f"{folder}/results" for run_id, folder in runs.items()}
+    tables = report_tables(result_files.list_result_files(spark, folders))
     specs = ((spec.key, spec.name, spec.scaled, spec.iterative_loss) for spec in MODEL_SPECS)
-    tables = report_tables(files) | {"model_specs": local_frame(spark, specs, SCHEMAS["model_specs"])}
+    tables["model_specs"] = local_frame(spark, specs, SCHEMAS["model_specs"])
+    data_dir = f"{output}/report_tables"
     in_parallel(spark, lambda name: write_table(tables[name], data_dir, f"{name}.parquet"), tables)
+    return data_dir
 
 
 def rank_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,5 +30,6 @@ gaps AS (
 )
 SELECT
     *,
-    missing_models + missing_ablation_cells + missing_noise_cells + missing_baselines = 0 AS complete
+    missing_models + missing_ablation_cells + missing_noise_cells + missing_baselines = 0
+        AS complete
 FROM gaps

@@ -17,7 +17,8 @@ nearest AS (
         list_distance(query.point, candidate.point) AS distance,
         candidate.measurement_id AS neighbor_id,
         candidate.class_label AS neighbor_label,
-        row_number() OVER (PARTITION BY query.measurement_id ORDER BY distance, neighbor_id) AS place,
+        row_number() OVER (PARTITION BY query.measurement_id ORDER BY distance, neighbor_id)
+            AS place,
         min(distance) OVER (PARTITION BY query.measurement_id) AS shortest,
         if(shortest = 0, (distance = 0)::DOUBLE, 1 / nullif(distance, 0)) AS weight
     FROM points AS query

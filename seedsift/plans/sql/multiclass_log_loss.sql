@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT
         *,
-        len(probabilities) = 7 AND len([p FOR p IN probabilities IF p BETWEEN 0 AND 1]) = 7 AS sound,
+        len(probabilities) = 7 AND len([p FOR p IN probabilities IF p BETWEEN 0 AND 1]) = 7
+            AS sound,
         if(sound, probabilities[list_position(${classes}, true_label)], NULL) AS chance
     FROM (${distinct_predictions})
 )

@@ -16,5 +16,7 @@ cells AS (
     FROM (SELECT *, unnest(records[2:]) AS fields FROM files)
     WHERE len(fields) = len(records[1])
 )
-SELECT * EXCLUDE (cell), if(regexp_full_match(cell, '[0-9]{1,18}'), cell, NULL)::BIGINT AS cell_count
+SELECT
+    * EXCLUDE (cell),
+    if(regexp_full_match(cell, '[0-9]{1,18}'), cell, NULL)::BIGINT AS cell_count
 FROM cells

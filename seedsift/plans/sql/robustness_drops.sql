@@ -7,7 +7,8 @@ WITH records AS (
         list_filter([COLUMNS('^test_')], lambda score: isfinite(score))[1]
     FROM robustness_results
     QUALIFY row_number() OVER (
-        PARTITION BY run_id, model_key, noise_type, strength ORDER BY written_at DESC, record_id DESC
+        PARTITION BY run_id, model_key, noise_type, strength
+        ORDER BY written_at DESC, record_id DESC
     ) = 1
 ),
 baselines AS (SELECT * FROM records WHERE noise_type = 'clean' AND strength = 0)

@@ -82,7 +82,9 @@ def fit_trials(spark: SparkSession, data_dir: str, *specs: ModelSpec) -> list[Tr
 def _loss_curve(spark: SparkSession, data_dir: str, spec: ModelSpec) -> DataFrame:
     trials = fit_trials(spark, data_dir, spec)
     rows = ((spec.key, *loss) for trial in trials for loss in trial.bundle.model.losses)
-    return local_frame(spark, rows, "model_key string, epoch int, train_loss double, val_loss double")
+    return local_frame(
+        spark, rows, "model_key string, epoch int, train_loss double, val_loss double"
+    )
 
 
 def logistic_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:

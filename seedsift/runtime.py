@@ -1,6 +1,7 @@
 """What every job needs from its Spark session: shared folders, checkpoints and size limits."""
 
 import io
+import os
 import tempfile
 import threading
 import uuid
@@ -9,7 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from pathlib import Path
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -27,6 +28,7 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 CONCURRENT_JOBS = 8
 
 _setup_lock = threading.RLock()
+_shared_folders = WeakKeyDictionary()
 _contexts_with_package = WeakSet()
 
 
@@ -42,20 +44,27 @@ def session_builder(app_name: str = "seedsift") -> SparkSession.Builder:
     )
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Checkpoints go there from now on. Only a local session may leave the setting out; it then gets
+    a temporary folder.
     """
     context = spark.sparkContext
     with _setup_lock:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        folder = folder or _shared_folders.get(context) or context.getCheckpointDir()
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that executors share")
             folder = tempfile.mkdtemp(prefix="seedsift-")
-        if context.getCheckpointDir() is None:
+        if _shared_folders.get(context) != folder:
             context.setCheckpointDir(folder)
+            _shared_folders[context] = folder
     return folder
 
 
@@ -72,19 +81,27 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable inside tasks, so that executors need no installed copy."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parent
     with _setup_lock:
-        if spark.sparkContext in _contexts_with_package:
+        # A package that is no folder came in an archive, which spark-submit has distributed.
+        if context in _contexts_with_package or not package.is_dir():
             return
-        package, archive = Path(__file__).parent, io.BytesIO()
-        # Otherwise it was imported from an archive, which spark-submit has distributed already.
-        if package.is_dir():
-            with zipfile.ZipFile(archive, "w") as sources:
-                for file in package.rglob("*.py"):
-                    sources.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-            path = f"{shared_folder(spark)}/seedsift-{uuid.uuid4().hex}.zip"
-            storage.write_bytes(spark, path, archive.getvalue())
-            spark.sparkContext.addPyFile(path)
-        _contexts_with_package.add(spark.sparkContext)
+        if _is_local(spark):
+            paths = (str(package.parent), context.environment.get("PYTHONPATH"))
+            context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+        else:
+            archive = f"{shared_folder(spark)}/seedsift-{uuid.uuid4().hex}.zip"
+            storage.write_bytes(spark, archive, _zipped(package))
+            context.addPyFile(archive)
+        _contexts_with_package.add(context)
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for file in package.rglob("*.py"):
+            archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+    return content.getvalue()
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:

@@ -7,8 +7,10 @@ about its own size instead of a rewrite of the table. There must be one writer a
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,9 +62,9 @@ class MergeTable:
         if batch_id is not None and batch_id <= last.batch_id:
             return
         segments = self._fold(last.segments, self._write(delivery))
-        commit = _Commit(last.version + 1, last.batch_id if batch_id is None else batch_id, segments)
-        path = f"{self.path}/commits/{commit.version:012d}.json"
-        storage.write_json(self.spark, path, commit._asdict())
+        last_batch = last.batch_id if batch_id is None else batch_id
+        commit = _Commit(last.version + 1, last_batch, segments)
+        storage.write_json(self.spark, self._commit_path(commit.version), commit._asdict())
 
     def superseded_segments(self) -> list[str]:
         """The folders that the current table does not use, for a retention policy to expire."""
@@ -80,10 +82,19 @@ class MergeTable:
         return kept | (self._write(self._read(list(folded))) if len(folded) > 1 else fresh)
 
     def _last_commit(self) -> _Commit:
-        names = storage.list_names(self.spark, f"{self.path}/commits")
-        if not names:
-            return _Commit(version=0, batch_id=-1, segments={})
-        return _Commit(**storage.read_json(self.spark, f"{self.path}/commits/{names[-1]}"))
+        """Versions count up without gaps, so bisection finds the last one without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not storage.exists(self.spark, self._commit_path(version))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        version = bisect_left(range(1, beyond), True, key=is_missing)
+        if version == 0:
+            return _Commit(version, batch_id=-1, segments={})
+        return _Commit(**storage.read_json(self.spark, self._commit_path(version)))
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:012d}.json"
 
     def _segment_path(self, name: str) -> str:
         return f"{self.path}/segments/{name}"

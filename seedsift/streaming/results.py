@@ -66,7 +66,9 @@ def stream_best_model(
     a row with a ``candidate_count`` of 0.
     """
     output = f"{output_folder(spark, output, 'stream')}/best_model"
-    records = MergeTable(spark, f"{output}/records", f"{_RECORD_SCHEMA}, record_id bigint", _current)
+    records = MergeTable(
+        spark, f"{output}/records", f"{_RECORD_SCHEMA}, record_id bigint", _current
+    )
     schema = f"{_RECORD_SCHEMA}, candidate_count bigint, batch_id bigint"
     leaders = MergeTable(spark, f"{output}/leaders", schema, combine=latest_by("run_id"))
 

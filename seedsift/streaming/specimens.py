@@ -31,7 +31,9 @@ def stream_ingest_specimens(
         return cleaning.clean(raw).drop("lot_id")
 
     table = MergeTable(spark, f"{output}/clean", accept(stream).schema, combine=_first_copies)
-    quarantine = MergeTable(spark, f"{output}/quarantine", cleaning.invalid_label_rows(stream).schema)
+    quarantine = MergeTable(
+        spark, f"{output}/quarantine", cleaning.invalid_label_rows(stream).schema
+    )
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         quarantine.merge(cleaning.invalid_label_rows(batch), batch_id)

@@ -24,7 +24,17 @@ _DIRTY_CELLS = (
     "remark " * 1000 + "12.5",
 )
 _DIRTY_LABELS = (
-    *(None, "", " ", "sira", " Sira\t", "S3K3R", "h0r0z\n", "SI RA", "S\N{LATIN SMALL LETTER I WITH ACUTE}RA"),
+    *(
+        None,
+        "",
+        " ",
+        "sira",
+        " Sira\t",
+        "S3K3R",
+        "h0r0z\n",
+        "SI RA",
+        "S\N{LATIN SMALL LETTER I WITH ACUTE}RA",
+    ),
     *("\N{NO-BREAK SPACE}CALI\N{IDEOGRAPHIC SPACE}", "\N{ZERO WIDTH SPACE}CALI", "UNKNOWN", "it's"),
 )
 _ODD_NAMES = ("KNN", "knn ", "", "a/b=c", "007", "\N{LATIN SMALL LETTER E WITH ACUTE}")
@@ -79,7 +89,10 @@ def _specimens(draw: random.Random) -> list[dict]:
         if row["split"] == "train":
             row |= {"extent": "?", "shape_factor4": "0.1"}
         rows.append(row | {"class_label": _sometimes(draw, CLASSES[kind], _DIRTY_LABELS, 0.3)})
-    hot = next(row for row in rows if row["split"] == "train") | {"area": "0", "class_label": "SIRA"}
+    hot = next(row for row in rows if row["split"] == "train") | {
+        "area": "0",
+        "class_label": "SIRA",
+    }
     rows += [hot] * 70
     rows += [hot | {"area": "-0.0 px", "class_label": "sira "}, hot | {"class_label": "CALI"}]
     rows += [hot | {"split": "test"}] * 3 + [{"split": "val", "class_label": "HOROZ"}]
@@ -133,12 +146,13 @@ def _split_files(draw: random.Random) -> list[dict]:
 
     header, good = line(CSV_HEADER), line([*map(str, range(16)), "CALI"])
     faulty = [good + ",", good[2:], " ", "," * 16, header, "#" + good, good, good, "," * 30000]
+    odd_headers = (header.lower(), header + ",", header + ",Area", " " + header)
     texts = [
         "\n".join([header, *records(30), "", *faulty, ""]),
         BOM + "\r\n".join([line(CSV_HEADER, True), *records(30, True)]),
         "\n\r\n" + header + "\r\n" + good + "\r\n",
         *("", "\n\n", BOM, header, good, " \n" + header),
-        *(odd + "\n" + good for odd in (header.lower(), header + ",", header + ",Area", " " + header)),
+        *(odd_header + "\n" + good for odd_header in odd_headers),
         line(CSV_HEADER[::-1]) + "\n" + good,
         line(["a,b", 'c"d', "", "x", "x", *CSV_HEADER[5:]]),
     ]
@@ -226,7 +240,9 @@ def _result_files() -> list[dict]:
         "numeric_summary": {"Area": {"mean": -1.25e-7, "25%": 3, "sum": 1, "std": None}, "x": 5},
         "other": 1,
     }
-    profile = json.dumps({"train": train, "val": [1], "Test": {"rows": 2, "missing": [1]}}, indent=1)
+    profile = json.dumps(
+        {"train": train, "val": [1], "Test": {"rows": 2, "missing": [1]}}, indent=1
+    )
     profiles = (profile, profile[:-9], profile + " x", profile + ",1", profile + "\n", "", None)
     profiles += ("[1]", "7", "{}", '{"train": {"rows": "5", "duplicate_rows": -2}}')
     confusions = (
@@ -246,7 +262,12 @@ def _result_files() -> list[dict]:
     files += [(run, "feature_importance_a_b.csv", text) for run, text in enumerate(importances, 1)]
     strays = ("confusion_.csv", "confusion_knn.csv.bak", "Confusion_knn.csv", "confusion_a.csv\n")
     files += [(1, name, confusions[0]) for name in (*strays, "confusion_a\n.csv.csv")]
-    required = ("model_comparison.csv", "robustness.csv", "feature_ablation.csv", "loss_history.csv")
+    required = (
+        "model_comparison.csv",
+        "robustness.csv",
+        "feature_ablation.csv",
+        "loss_history.csv",
+    )
     files += [(run, name, None) for run in (1, 99) for name in required]
     files += [(2, "Robustness.csv", ""), (2, "loss_history.csv ", ""), (2, required[0], "")]
     return [

@@ -96,7 +96,9 @@ def test_cleaned_and_quarantined_rows_add_up_to_the_input(spark, awkward_dir, tm
 def test_strict_cleaning_names_the_first_bad_label(spark, awkward_dir):
     raw = read_table(spark, awkward_dir, "specimens")
     first = cleaning.invalid_label_rows(raw).orderBy("row_id").first()
-    with pytest.raises(DataError, match=re.escape(f"Row {first.row_id}: the label {first.raw_label!r}")):
+    with pytest.raises(
+        DataError, match=re.escape(f"Row {first.row_id}: the label {first.raw_label!r}")
+    ):
         clean_specimens(spark, awkward_dir, strict=True)
 
 

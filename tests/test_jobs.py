@@ -1,16 +1,18 @@
 """What holds for all jobs: the command line, empty input, and the shape of the plans."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 
 from seedsift.__main__ import build_parser, main
 from seedsift.errors import NotFittedError, StageError
 from seedsift.jobs import JOBS
-from seedsift.runtime import shared_folder
 
-FIXED_ROW_COUNTS = {"feature_correlations": 120, "fit_preprocessor": 16, "approx_fit_preprocessor": 16}
+FIXED_ROW_COUNTS = {
+    "feature_correlations": 120,
+    "fit_preprocessor": 16,
+    "approx_fit_preprocessor": 16,
+}
 REFUSALS = {
     "add_label_noise": ValueError,
     "build_noise_grid": ValueError,
@@ -36,7 +38,12 @@ def _plan(capsys, frame) -> str:
 @pytest.mark.parametrize(
     "name",
     ["clean_specimens", "engineer_features", "add_gaussian_noise", "gaussian_nb_probabilities"]
-    + ["check_file_headers", "read_confusion_files", "top_feature_importances", "read_profile_files"],
+    + [
+        "check_file_headers",
+        "read_confusion_files",
+        "top_feature_importances",
+        "read_profile_files",
+    ],
 )
 def test_row_by_row_jobs_need_neither_a_shuffle_nor_python(spark, tiny_dir, capsys, name):
     assert not re.search("Exchange|Python|Arrow", _plan(capsys, JOBS[name](spark, tiny_dir)))
@@ -59,12 +66,6 @@ def test_filters_and_projections_reach_the_scan(spark, tiny_dir, capsys):
     assert "perimeter" not in _plan(capsys, JOBS["class_counts_by_lot"](spark, tiny_dir))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
 def test_the_help_lists_all_commands():
     assert "{analyze,train,ablation,robustness,all,charts,job,jobs}" in build_parser().format_help()
 

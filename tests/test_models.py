@@ -13,6 +13,7 @@ from seedsift.models.base import Model, TrainingSet
 from seedsift.models.boosting import BoostedTrees
 from seedsift.models.forest import RandomForest
 from seedsift.models.gaussian_nb import GaussianNB
+from seedsift.models.gini import Grower
 from seedsift.models.knn import NearestNeighbors
 from seedsift.models.logistic import LogisticRegression
 from seedsift.models.registry import MODEL_SPECS
@@ -33,7 +34,9 @@ def _blobs(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng(seed)
     labels = random.integers(0, 3, size)
     centers = np.array([[0, 0, 0], [3.5, 0, 0], [0, 3.5, 0]])
-    return np.column_stack([centers[labels] + random.normal(size=(size, 3)), np.zeros(size)]), labels
+    return np.column_stack(
+        [centers[labels] + random.normal(size=(size, 3)), np.zeros(size)]
+    ), labels
 
 
 def _rows(spark, x, labels):
@@ -114,7 +117,9 @@ def test_logistic_regression_reaches_the_optimum_that_spark_ml_finds(data):
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(data.rows)
     solver = SparkLogisticRegression(regParam=0.0001, standardization=False, tol=1e-12)
     expected = solver.fit(vectors.selectExpr("features", "double(class_index = 1) AS label"))
-    assert model.coefficients[1] == pytest.approx([*expected.coefficients, expected.intercept], abs=1e-3)
+    assert model.coefficients[1] == pytest.approx(
+        [*expected.coefficients, expected.intercept], abs=1e-3
+    )
     assert model.objectives[1] == pytest.approx(expected.summary.objectiveHistory[-1], abs=1e-9)
 
 
@@ -166,13 +171,33 @@ def test_the_first_boosted_stump_equals_an_exhaustive_search(data):
         gradients = 1 / 3 - (labels == k)
 
         def leaves(left: np.ndarray) -> np.ndarray:
-            return np.array([(gradients[side].sum(), hessian * side.sum() + 1) for side in (left, ~left)]).T
+            return np.array(
+                [(gradients[side].sum(), hessian * side.sum() + 1) for side in (left, ~left)]
+            ).T
 
         splits = (leaves(x[:, j] <= edge) for j in range(3) for edge in model.edges[j])
         sums, weights = max(splits, key=lambda pair: (pair[0] ** 2 / pair[1]).sum())
         assert model.trees.values[k] == pytest.approx(-0.05 * sums / weights, rel=1e-4)
 
 
+def test_a_tree_splits_where_an_exhaustive_gini_search_does():
+    x, labels = TRAIN[0][:, :1].round(1), TRAIN[1]
+    random = np.random.default_rng(3)
+    resamples = random.poisson(1, (5, len(x))).astype(float)
+    trees = Grower.of(x, labels, 3, random).grow(resamples).trees
+
+    def impurity(weights: np.ndarray, threshold: float) -> float:
+        left = x[:, 0] <= threshold
+        sides = (np.bincount(labels, weights * side, 3) for side in (left, ~left))
+        return sum(side.sum() - side @ side / max(side.sum(), 1) for side in sides)
+
+    for root, weights in enumerate(resamples):
+        right = weights * (x[:, 0] > trees.threshold[root])
+        for node, held in ((root, weights), (trees.child[root] + 1, right)):
+            lowest = min(impurity(held, threshold) for threshold in np.unique(x))
+            assert impurity(held, trees.threshold[node]) == pytest.approx(lowest)
+
+
 def test_a_forest_in_many_cells_fits_every_row_and_scores_alike_without_broadcast(data, request):
     model = RandomForest(trees=30, groves=4, cell_rows=60).fit(data)
     assert model.branches.select("cell").distinct().count() > 40

@@ -56,8 +56,12 @@ def _check_labels(before: pd.Series, after: pd.Series, strength: float) -> None:
 CHECKS = {"gaussian": _check_gaussian, "impulse": _check_impulse, "missing": _check_missing}
 
 
-@pytest.mark.parametrize("job, check, strength", list(zip(FEATURE_JOBS, CHECKS.values(), [0.1, 0.03, 0.1])))
-def test_feature_noise_follows_its_law_and_hits_train_only(spark, small_dir, original, job, check, strength):
+@pytest.mark.parametrize(
+    "job, check, strength", list(zip(FEATURE_JOBS, CHECKS.values(), [0.1, 0.03, 0.1]))
+)
+def test_feature_noise_follows_its_law_and_hits_train_only(
+    spark, small_dir, original, job, check, strength
+):
     noisy, train = _indexed(job(spark, small_dir).toPandas()), original.split == "train"
     assert noisy[~train].equals(original[~train]) and noisy.class_label.equals(original.class_label)
     check(original.loc[train, COLUMNS], noisy.loc[train, COLUMNS], strength)
@@ -73,7 +77,9 @@ def test_label_noise_moves_train_rows_evenly_to_other_classes(spark, small_dir,
 
 def test_the_grid_holds_every_setting(spark, small_dir, original):
     train = original[(original.split == "train") & original.class_label.notna()]
-    versions = noise.build_noise_grid(spark, small_dir).toPandas().groupby(["noise_type", "strength"])
+    versions = noise.build_noise_grid(spark, small_dir).toPandas().groupby(
+        ["noise_type", "strength"]
+    )
     assert {Noise(*setting) for setting, _ in versions} == set(NOISE_GRID)
     for (noise_type, strength), version in versions:
         version = _indexed(version)
@@ -103,7 +109,9 @@ def test_strength_1_flips_every_train_label(spark, small_dir):
     assert noisy.where("flipped <> (split = 'train' AND class_label IS NOT NULL)").isEmpty()
 
 
-@pytest.mark.parametrize("setting", [("salt", 0.1), ("label", 1.5), ("missing", -0.1), ("label", np.nan)])
+@pytest.mark.parametrize(
+    "setting", [("salt", 0.1), ("label", 1.5), ("missing", -0.1), ("label", np.nan)]
+)
 def test_unknown_noise_and_impossible_strengths_are_refused(setting):
     with pytest.raises(ValueError):
         Noise(*setting)

@@ -56,7 +56,10 @@ def test_transforming_needs_a_fit_and_the_fitted_columns(spark, train, tmp_path)
 def test_held_out_rows_do_not_leak_into_the_saved_state(spark, awkward_dir, tmp_path):
     only_train = [row for row in read_rows(awkward_dir, "specimens") if row["split"] == "train"]
     states = []
-    for name, data_dir in (("all", awkward_dir), ("train", write_tables(tmp_path, specimens=only_train))):
+    for name, data_dir in (
+        ("all", awkward_dir),
+        ("train", write_tables(tmp_path, specimens=only_train)),
+    ):
         preparation.prepare_scaled_features(spark, data_dir, str(tmp_path / name))
         states.append(Preprocessor.load(spark, str(tmp_path / name)).states)
     assert_same_rows(*states)
@@ -65,7 +68,9 @@ def test_held_out_rows_do_not_leak_into_the_saved_state(spark, awkward_dir, tmp_
 
 
 def test_state_without_derived_features_can_be_applied_to_scans(spark, awkward_dir, tmp_path):
-    prepared = preparation.prepare_scaled_features(spark, awkward_dir, str(tmp_path), engineered=False)
+    prepared = preparation.prepare_scaled_features(
+        spark, awkward_dir, str(tmp_path), engineered=False
+    )
     assert prepared.columns == ["row_id", "split", *MEASURES, "class_label", "class_index"]
     scans = transform_new_scans(spark, awkward_dir, state=str(tmp_path))
     everything = transform_new_scans(spark, awkward_dir)
@@ -105,7 +110,11 @@ def test_sketched_quartiles_keep_their_rank_error(spark, small_dir):
     assert len(rows) == 3 * 16
     for row in rows:
         values = numbers.loc[numbers.split == row.split, row.measure].dropna().to_numpy()
-        assert (row.value_count, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert (row.value_count, row.min_value, row.max_value) == (
+            len(values),
+            min(values),
+            max(values),
+        )
         for estimate, fraction in ((row.p25, 0.25), (row.p50, 0.5), (row.p75, 0.75)):
             assert _within_rank_error(values, estimate, fraction, 0.001)
 
@@ -118,7 +127,9 @@ def test_many_labels_are_numbered_across_partitions(spark):
     assert indexes == list(range(120_000))
 
 
-def test_encoding_needs_no_broadcast_and_saves_its_mapping(spark, awkward_dir, tmp_path, no_broadcasts):
+def test_encoding_needs_no_broadcast_and_saves_its_mapping(
+    spark, awkward_dir, tmp_path, no_broadcasts
+):
     encoded = preparation.encode_labels(spark, awkward_dir, str(tmp_path))
     assert_matches_plain_sql(encoded, "encode_labels", awkward_dir)
     known = encoded.where("status = 'known'").select("class_label", "class_index").distinct()

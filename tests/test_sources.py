@@ -83,7 +83,9 @@ def test_charts_need_no_loss_history_and_can_be_exported_twice(spark, tmp_path):
     assert_same_rows(export_chart_tables(spark, data_dir, output).collect(), first)
 
 
-def test_upserts_do_not_depend_on_the_order_or_repetition_of_deliveries(spark, awkward_dir, tmp_path):
+def test_upserts_do_not_depend_on_the_order_or_repetition_of_deliveries(
+    spark, awkward_dir, tmp_path
+):
     records = sorted(read_rows(awkward_dir, "model_results"), key=lambda row: row["written_at"])
     for number, delivery in enumerate([records[200:], records[:200], records[100:300]]):
         data_dir = write_tables(tmp_path / str(number), model_results=delivery)

@@ -65,7 +65,9 @@ def test_refits_dethrone_and_remove_the_leader(spark, tmp_path):
     def leaders_after(record_id: int, model_key: str, day: int, accuracy: float | None) -> list:
         record = {"record_id": record_id, "run_id": 1, "model_key": model_key}
         record |= {"engineered_features": True, "test_accuracy": accuracy}
-        _deliver(tmp_path, "model_results", record_id, [record | {"written_at": datetime(2025, 1, day)}])
+        _deliver(
+            tmp_path, "model_results", record_id, [record | {"written_at": datetime(2025, 1, day)}]
+        )
         leaders = stream_best_model(spark, str(tmp_path), str(tmp_path / "out"))
         return leaders.select("model_key", "candidate_count").collect()
 
