@@ -26,7 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seedsift", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    stages = {name: _summary(stage.run) for name, stage in STAGES.items()}
+    stages = {stage.name: _summary(stage.run) for stage in STAGES}
     for name, summary in (stages | {"all": "Run the four stages and the charts."}).items():
         stage = commands.add_parser(name, help=summary)
         stage.add_argument("data_dir", help="holds specimens.parquet, or one CSV file per split")

@@ -42,5 +42,5 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in _MODULES
     for name, function in vars(module).items()
-    if inspect.isfunction(function) and _is_job(function)
+    if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
 }

@@ -7,12 +7,15 @@ from seedsift.models.bundle import Bundle
 from seedsift.models.gaussian_nb import GaussianNB, class_moments
 from seedsift.models.registry import NAIVE_BAYES
 from seedsift.operators.preprocessing import Preprocessor
-from seedsift.runtime import output_folder
+from seedsift.runtime import local_frame, output_folder
 from seedsift.schema import IS_TRAIN, LABEL, MEASURES
 from seedsift.sources.tables import read_table
 
 # Smaller probabilities have lost precision to underflow, and are given as 0.
 _MIN_PROBABILITY = 1e-300
+_POSTERIOR_SCHEMA = """
+    measurement_id bigint, candidate_class string, log_likelihood double, probability double,
+    is_predicted boolean"""
 
 
 def _fit(rows: DataFrame) -> Bundle:
@@ -36,6 +39,8 @@ def gaussian_nb_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every held-out row its log-likelihood and posterior probability for each class."""
     rows = read_table(spark, data_dir, "measurements")
     bundle = _fit(rows)
+    if not bundle.classes:
+        return local_frame(spark, [], _POSTERIOR_SCHEMA)
     scored = bundle.model.score(bundle.preprocessor.transform(rows.where(f"NOT {IS_TRAIN}")))
     return scored.select(
         "*", F.posexplode(F.lit(list(bundle.classes))).alias("place", "candidate_class")

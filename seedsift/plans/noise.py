@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seedsift.operators.cleaning import null_non_finite
 from seedsift.operators.encoding import LabelEncoding
-from seedsift.operators.noise import NOISE_GRID, Corruption, Noise
+from seedsift.operators.noise import NOISE_GRID, Corruption, Noise, settings_array
 from seedsift.schema import IS_TRAIN, LABEL, MEASURES, SEED
 from seedsift.sources.tables import read_table
 
@@ -63,5 +63,7 @@ def build_noise_grid(
     rows = null_non_finite(read_table(spark, data_dir, "measurements"))
     train = rows.where(f"{IS_TRAIN} AND {LABEL} IS NOT NULL").drop("split")
     encoding = LabelEncoding.fit(train)
+    if not encoding.class_count:
+        return train.selectExpr(f"inline({settings_array(settings)})", "*")
     corruption = Corruption.fit(train, MEASURES, _KEY, settings, encoding.class_count, seed)
     return encoding.decode(corruption.grid(encoding.encode(train).drop(LABEL), settings))

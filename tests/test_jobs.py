@@ -5,7 +5,7 @@ import re
 import pytest
 
 from seedsift.__main__ import build_parser, main
-from seedsift.errors import NotFittedError, StageError
+from seedsift.errors import DataError, StageError
 from seedsift.jobs import JOBS
 
 FIXED_ROW_COUNTS = {
@@ -13,12 +13,7 @@ FIXED_ROW_COUNTS = {
     "fit_preprocessor": 16,
     "approx_fit_preprocessor": 16,
 }
-REFUSALS = {
-    "add_label_noise": ValueError,
-    "build_noise_grid": ValueError,
-    "gaussian_nb_probabilities": NotFittedError,
-    "run_all_stages": StageError,
-}
+REFUSALS = {"add_label_noise": DataError, "run_all_stages": StageError}
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -7,12 +7,12 @@ import pytest
 from pyspark.ml.classification import LogisticRegression as SparkLogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
-from seedsift.errors import DataError
+from seedsift.errors import DataError, NotFittedError
 from seedsift.models import blocks
 from seedsift.models.base import Model, TrainingSet
 from seedsift.models.boosting import BoostedTrees
 from seedsift.models.forest import RandomForest
-from seedsift.models.gaussian_nb import GaussianNB
+from seedsift.models.gaussian_nb import GaussianNB, class_moments
 from seedsift.models.gini import Grower
 from seedsift.models.knn import NearestNeighbors
 from seedsift.models.logistic import LogisticRegression
@@ -106,6 +106,13 @@ def test_naive_bayes_gives_probabilities_when_all_likelihoods_underflow(spark, d
     assert np.isfinite(_probabilities(GaussianNB().fit(data), outliers)).all()
 
 
+def test_naive_bayes_refuses_to_score_before_it_has_seen_a_row(data):
+    nothing = data.rows.limit(0).selectExpr("*", "'A' AS class_label")
+    _, model = GaussianNB().fit_moments(class_moments(nothing, FEATURES, ["class_label"]), FEATURES)
+    with pytest.raises(NotFittedError):
+        model.predict(data.rows)
+
+
 def test_exact_matches_take_the_whole_vote_and_ties_go_to_the_first_class(spark):
     x = [[0, 0, 0, 0], [0, 0, 0, 0], [1e-9, 0, 0, 0], [4, 0, 0, 0]]
     model = NearestNeighbors().fit(_training_set(spark, x, [2, 1, 0, 0]))

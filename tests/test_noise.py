@@ -5,7 +5,7 @@ import pytest
 from seedsift.operators.noise import NOISE_GRID, Noise
 from seedsift.plans import noise
 from seedsift.schema import MEASURES
-from tests.support import assert_same_rows, read_rows, write_tables
+from tests.support import read_rows, write_tables
 
 COLUMNS = list(MEASURES)
 FEATURE_JOBS = [noise.add_gaussian_noise, noise.add_impulse_noise, noise.add_missing_noise]
@@ -95,7 +95,7 @@ def test_the_grid_holds_every_setting(spark, small_dir, original):
 def test_the_seed_and_not_the_row_order_decides(spark, awkward_dir, tmp_path, job):
     backwards = write_tables(tmp_path, measurements=read_rows(awkward_dir, "measurements")[::-1])
     first = job(spark, awkward_dir).collect()
-    assert_same_rows(job(spark, backwards).collect(), first)
+    assert set(job(spark, backwards).collect()) == set(first)
     assert set(job(spark, awkward_dir, seed=1).collect()) != set(first)
 
 
