@@ -14,8 +14,9 @@ from seedsift.plans.reports import collect_runs, export_chart_tables
 from seedsift.plans.stages import STAGES, run_all_stages
 from seedsift.runtime import session_builder
 from seedsift.sources.tables import write_table
+from seedsift.streaming.batches import Pace
 
-_JOB_OPTIONS = ("strict", "bundle")
+_JOB_OPTIONS = ("strict", "bundle", "pace")
 
 
 def _summary(function: Callable) -> str:
@@ -43,6 +44,11 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("output", help="the folder for everything that the job writes")
     job.add_argument("--strict", action="store_true", help="fail instead of setting rows aside")
     job.add_argument("--bundle", help="score with this saved bundle instead of fitting a model")
+    job.add_argument(
+        "--pace",
+        type=lambda interval: Pace(interval=interval),
+        help="keep a stream running, and look for files at this interval, such as '1 minute'",
+    )
 
     commands.add_parser("jobs", help="List the jobs.")
     return parser

@@ -98,7 +98,10 @@ class Blocks[B]:
 
     def update[S](self, states: Mapping[int, S], change: Callable[[S, B], B]) -> None:
         """Replace every block. The work is done as part of the next pass."""
-        changed = self._cached[-1].map(lambda pair: (pair[0], change(states[pair[0]], pair[1])))
+        blocks = self._cached[-1]
+        # The states stay in the lineage; as a broadcast they do not travel with every later task.
+        shared = blocks.context.broadcast(states)
+        changed = blocks.map(lambda pair: (pair[0], change(shared.value[pair[0]], pair[1])))
         self._cached.append(changed.persist(StorageLevel.MEMORY_AND_DISK))
         self._updates += 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
@@ -133,9 +136,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows = batch.take(places[start : start + BLOCK_ROWS])
                 labels, hashes = rows["class_index"].to_numpy(), rows["row_hash"].to_numpy()
                 block = Examples(kind % 2 == 1, to_matrix(rows["point"]), labels, hashes)
-                yield pa.record_batch(
-                    {"number": rows["number"][:1], "block": [pickle.dumps(block)]}
-                )
+                yield rows.select(["number"])[:1].append_column("block", [pickle.dumps(block)])
 
 
 def _merge(left: dict[int, Sums], right: dict[int, Sums]) -> dict[int, Sums]:

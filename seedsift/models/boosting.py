@@ -11,8 +11,9 @@ use the exact gradients of all earlier trees.
 The sums are fixed-point integers, so the model does not depend on how the rows are partitioned.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched
 from typing import NamedTuple, Self
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from seedsift.functions.draws import uniform
 from seedsift.functions.sql import double
-from seedsift.models.base import Learner, Model, TrainingSet, decide
+from seedsift.models.base import EpochLoss, Learner, Model, TrainingSet, decide
 from seedsift.models.blocks import BLOCK_ROWS, Blocks, Examples, Sums, epoch_loss, loss_sums
 from seedsift.operators.points import as_points, from_matrix, map_points
 from seedsift.operators.quantiles import SORTABLE_VALUES, to_cells
@@ -36,6 +37,7 @@ _UNIT = 2**30 // BLOCK_ROWS
 # A threshold above every bin: the node hands all its rows to its left child.
 _NO_SPLIT = 255
 _MAX_DEPTH = 8
+_MIN_GAIN = 1 / _UNIT
 _PASSES_PER_UPDATE = 12
 _SCORING_ROWS = 512
 
@@ -93,6 +95,33 @@ class _Step(NamedTuple):
     gains: np.ndarray
 
 
+@dataclass
+class _Progress:
+    """One set's fit so far. The cached margins include the first ``cached`` finished epochs."""
+
+    gains: np.ndarray
+    growing: list[_Growing] = field(default_factory=list)
+    finished: list[Trees] = field(default_factory=list)
+    losses: list[EpochLoss] = field(default_factory=list)
+    cached: int = 0
+
+    def state(self, planted: Sequence[_Growing] = ()) -> _State:
+        pending = self.finished[self.cached :]
+        return _State([*self.growing, *planted], Trees.joined(pending) if pending else None)
+
+    def hand_over(self) -> _State:
+        """The state whose pending trees are about to be added to the cached margins."""
+        state, self.cached = self.state(), len(self.finished)
+        return state
+
+    def record(self, step: _Step) -> None:
+        if self.finished:
+            self.losses.append(epoch_loss(len(self.finished), step.loss))
+        self.growing = step.growing
+        self.finished += step.finished
+        self.gains += step.gains
+
+
 class _Block(NamedTuple):
     is_train: bool
     bins: np.ndarray
@@ -115,9 +144,7 @@ class BoostedTreesModel(Model):
         shared = rows.sparkSession.sparkContext.broadcast(self.trees)
 
         def vote(x: np.ndarray) -> pa.Array:
-            chunks = np.split(
-                _binned(x, edges), range(_SCORING_ROWS, len(x), _SCORING_ROWS), axis=1
-            )
+            chunks = np.array_split(_binned(x, edges), math.ceil(len(x) / _SCORING_ROWS), axis=1)
             margins = np.hstack([shared.value.margins(bins, class_count) for bins in chunks])
             return from_matrix(_softmax(margins).T)
 
@@ -166,30 +193,27 @@ class BoostedTrees(Learner):
         features, class_count = sets[0].features, sets[0].class_count
         edges = in_parallel(sets[0].rows.sparkSession, self._bin_edges, sets)
         random = np.random.default_rng(self.seed)
-        histories: list[list[_Step]] = [[] for _ in sets]
-        updated = 0
+        fits = {number: _Progress(np.zeros(len(features))) for number in range(len(sets))}
         with Blocks(sets, partial(_binned_block, edges, class_count)) as blocks:
-            for passes in range(self.epochs + self.depth):
-                if passes - updated == _PASSES_PER_UPDATE:
-                    blocks.update(_states(histories, [], updated), _advanced)
-                    updated = passes
-                planted = [self._plant(class_count, len(features), random)] * (passes < self.epochs)
-                states = _states(histories, planted, updated)
+            # The trees that are planted last need further passes to be finished and measured.
+            for done in range(self.epochs + self.depth):
+                if done and done % _PASSES_PER_UPDATE == 0:
+                    blocks.update({n: fit.hand_over() for n, fit in fits.items()}, _advanced)
+                planted = [self._plant(sets[0], random)] if done < self.epochs else []
+                states = {n: fit.state(planted) for n, fit in fits.items()}
                 steps = blocks.scan(states, self._measure, partial(self._step, len(features)))
                 for number, step in steps.items():
-                    histories[number].append(step)
+                    fits[number].record(step)
         return [
             BoostedTreesModel(
                 features,
-                set_edges,
-                Trees.joined([trees for step in history for trees in step.finished]),
+                edges[number],
+                Trees.joined(fit.finished),
                 class_count,
-                losses=[
-                    epoch_loss(n, step.loss) for n, step in enumerate(history[self.depth :], 1)
-                ],
-                gains=sum(step.gains for step in history),
+                losses=fit.losses,
+                gains=fit.gains,
             )
-            for set_edges, history in zip(edges, histories, strict=True)
+            for number, fit in fits.items()
         ]
 
     def _bin_edges(self, data: TrainingSet) -> np.ndarray:
@@ -206,7 +230,9 @@ class BoostedTrees(Learner):
         )
         return np.array([edges[name] for name in data.features])
 
-    def _plant(self, class_count: int, feature_count: int, random: np.random.Generator) -> _Growing:
+    def _plant(self, data: TrainingSet, random: np.random.Generator) -> _Growing:
+        """The roots of a new epoch's trees."""
+        class_count, feature_count = data.class_count, len(data.features)
         shuffled = random.permuted(np.tile(np.arange(feature_count), (class_count, 1)), axis=1)
         return _Growing(
             levels=(),
@@ -267,7 +293,7 @@ class BoostedTrees(Learner):
         scores *= np.minimum(left[0], right[0]) >= self.min_leaf_hessian * _UNIT
         best = scores.reshape(-1, histogram.shape[1] * self.bins).argmax(axis=1)
         gain = scores.max(axis=(1, 2)) - self._score(whole).ravel()
-        split = np.flatnonzero(gain > 1)
+        split = np.flatnonzero(gain > _MIN_GAIN * _UNIT)
         drawn, threshold = np.divmod(best[split], self.bins)
         at = (owners[split], nodes[split])
 
@@ -302,18 +328,6 @@ def _binned_block(
     return _Block(is_train, bins, labels, row_hashes.astype(np.uint32), margins)
 
 
-def _states(
-    histories: list[list[_Step]], planted: list[_Growing], updated: int
-) -> dict[int, _State]:
-    """Where each set stands, given that the margins include its first ``updated`` steps."""
-    states = {}
-    for number, history in enumerate(histories):
-        growing = history[-1].growing if history else []
-        pending = [trees for step in history[updated:] for trees in step.finished]
-        states[number] = _State(growing + planted, Trees.joined(pending) if pending else None)
-    return states
-
-
 def _advanced(state: _State, block: _Block) -> _Block:
     """The block with the pending trees added to its margins."""
     if state.pending is None:

@@ -122,6 +122,8 @@ class NeighborIndex:
         count = self.neighbor_count
 
         def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+            if not len(held):
+                return asked.append_column("neighbors", _neighbors(held, _NO_MATCHES, len(asked)))
             radius = asked["radius"].to_numpy()
             found = _Cell.of(held, count).nearest(to_matrix(asked["point"]), radius, reach)
             return asked.append_column("neighbors", found)
@@ -258,6 +260,34 @@ def _lists(owners: np.ndarray, owner_count: int, items: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), items)
 
 
+class _Matches(NamedTuple):
+    """Pairs of a query and a candidate, by their places, with the true distance between them."""
+
+    queries: np.ndarray
+    distances: np.ndarray
+    candidates: np.ndarray
+
+    @classmethod
+    def closest(cls, parts: Sequence[Self], count: int) -> Self:
+        """The first ``count`` matches of each query, ordered by query, distance and candidate."""
+        queries, distances, candidates = map(np.concatenate, zip(*parts, strict=True))
+        order = np.lexsort((candidates, distances, queries))
+        first = np.searchsorted(queries[order], queries[order])
+        kept = order[np.arange(len(order)) - first < count]
+        return cls(queries[kept], distances[kept], candidates[kept])
+
+
+_NO_MATCHES = _Matches(np.empty(0, int), np.empty(0), np.empty(0, int))
+
+
+def _neighbors(candidates: pa.Table, matches: _Matches, query_count: int) -> pa.Array:
+    """The column ``neighbors`` from matches that are ordered by query."""
+    found = candidates.select(["id", "label"]).take(matches.candidates)
+    fields = [matches.distances, *(column.combine_chunks() for column in found.columns)]
+    items = pa.StructArray.from_arrays(fields, ["distance", *found.column_names])
+    return _lists(matches.queries, query_count, items)
+
+
 class _Cell(NamedTuple):
     """The candidates that one task holds, in id order and divided into leaves."""
 
@@ -290,6 +320,7 @@ class _Cell(NamedTuple):
         return pa.concat_arrays([self._nearest(queries[at], radius[at], reach) for at in chunks])
 
     def _nearest(self, queries: np.ndarray, radius: np.ndarray, reach: float) -> pa.Array:
+        """Bound each query by its own leaf, then measure the candidates within that bound."""
         rotated = (queries - self.center) @ self.axes
         expanded = np.column_stack([rotated, np.ones(len(queries)), (rotated**2).sum(axis=1)])
         bounds = radius**2
@@ -300,28 +331,15 @@ class _Cell(NamedTuple):
                 bounds[asking] = np.minimum(bounds[asking], squares[:, self.count - 1])
         bounds = _widened(bounds, rotated)
 
-        matches, pending = [(np.empty(0, int), np.empty(0), np.empty(0, int))], 0
+        matches, pending = [_NO_MATCHES], 0
         visitors, visited = _leaves_in_reach(self.tree, rotated, bounds * reach**2)
         for leaf, visits in places_by_value(visited):
             asking, (members, candidates) = visitors[visits], self.leaves[leaf]
             close = np.flatnonzero(expanded[asking] @ candidates <= bounds[asking, None])
             asked, found = asking[close // len(members)], members[close % len(members)]
             distances = np.sqrt(((queries[asked] - self.x[found]) ** 2).sum(axis=1))
-            matches.append((asked, distances, found))
-            if (pending := pending + len(found)) > _MAX_PENDING_MATCHES:
-                matches, pending = [self._closest(matches)], 0
-
-        asked, distances, found = self._closest(matches)
-        ids, labels = (self.table[name].take(found).combine_chunks() for name in ("id", "label"))
-        neighbors = pa.StructArray.from_arrays(
-            [distances, ids, labels], ["distance", "id", "label"]
-        )
-        return _lists(asked, len(queries), neighbors)
-
-    def _closest(self, matches: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-        """The first ``count`` matches of each query, by distance and then by id."""
-        asked, distances, found = map(np.concatenate, zip(*matches, strict=True))
-        order = np.lexsort((found, distances, asked))
-        first = np.searchsorted(asked[order], asked[order])
-        kept = order[np.arange(len(order)) - first < self.count]
-        return asked[kept], distances[kept], found[kept]
+            matches.append(_Matches(asked, distances, found))
+            pending += len(found)
+            if pending > _MAX_PENDING_MATCHES:
+                matches, pending = [_Matches.closest(matches, self.count)], 0
+        return _neighbors(self.table, _Matches.closest(matches, self.count), len(queries))

@@ -6,7 +6,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from seedsift.functions.sql import array, quoted
 from seedsift.runtime import ship_package
@@ -49,6 +49,13 @@ def settle_worker() -> None:
     gc.freeze()
 
 
+def start_workers(spark: SparkSession) -> None:
+    """Start the Python workers, so that the first timed job does not pay for them."""
+    cores = spark.sparkContext.defaultParallelism
+    one_per_core = spark.range(cores, numPartitions=cores).selectExpr("id", "0D AS x")
+    map_points(as_points(one_per_core, ["x"]), "same", "array<double>", from_matrix).count()
+
+
 def map_points(
     points: DataFrame, name: str, data_type: str, compute: Callable[[np.ndarray], pa.Array]
 ) -> DataFrame:

@@ -27,6 +27,7 @@ NOISE_TITLES = {
     "missing": "Missing values",
     "label": "Label noise",
 }
+_COSTS = ("train_seconds", "inference_timings", "test_rows", "model_bytes")
 _IS_BASELINE = "noise_type = 'clean' AND strength = 0"
 
 
@@ -80,8 +81,7 @@ def cost_figures(records: DataFrame) -> DataFrame:
 
 def rank_efficiency(results: DataFrame) -> DataFrame:
     """Rank each run's models by training time, scoring latency and size, cheapest first."""
-    costs = ("train_seconds", "inference_timings", "test_rows", "model_bytes")
-    return cost_figures(compared_models(results, costs)).selectExpr(
+    return cost_figures(compared_models(results, _COSTS)).selectExpr(
         *MODEL_KEYS,
         "train_seconds",
         "inference_seconds",
@@ -93,6 +93,22 @@ def rank_efficiency(results: DataFrame) -> DataFrame:
     )
 
 
+def summarize_models(results: DataFrame, specs: DataFrame) -> DataFrame:
+    """Scores as percentages beside the costs, one row per run and model."""
+    compared = compared_models(results, ("test_accuracy", "test_macro_f1", *_COSTS))
+    return _with_names(cost_figures(compared), specs).selectExpr(
+        "run_id",
+        f"{_rank_in_run('test_accuracy DESC')} AS accuracy_rank",
+        "model_key",
+        "model_name",
+        f"{percent_text('test_accuracy')} AS accuracy_text",
+        f"{percent_text('test_macro_f1')} AS macro_f1_text",
+        "train_seconds",
+        "inference_ms_per_sample",
+        "model_size_mb",
+    )
+
+
 def best_models(compared: DataFrame) -> DataFrame:
     """Per run, the record with the highest test accuracy, and the number of records with one.
 
@@ -138,6 +154,19 @@ def ablation_lift(results: DataFrame) -> DataFrame:
     )
 
 
+def ablation_bars(results: DataFrame, specs: DataFrame) -> DataFrame:
+    """One chart bar per run, model and feature set, with display names."""
+    records = current_records(results, RESULT_KEYS, ("test_accuracy", "test_macro_f1"))
+    return _with_names(records, specs).selectExpr(
+        *MODEL_KEYS,
+        "model_name",
+        "engineered_features",
+        "IF(engineered_features, 'With derived features', 'Measures only') AS feature_set",
+        "test_accuracy",
+        "test_macro_f1",
+    )
+
+
 def robustness_drops(robustness: DataFrame) -> DataFrame:
     """How far each noisy result falls below the clean baseline of its run and model."""
     keys = (*MODEL_KEYS, "noise_type", "strength")

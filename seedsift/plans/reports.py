@@ -46,6 +46,16 @@ def rank_model_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.rank_efficiency(read_table(spark, data_dir, "model_results"))
 
 
+def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each model's scores beside its costs, to weigh accuracy against time and size."""
+    return results.summarize_models(*_tables(spark, data_dir, "model_results", "model_specs"))
+
+
+def ablation_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemble the bars of the ablation chart, one per run, model and feature set."""
+    return results.ablation_bars(*_tables(spark, data_dir, "model_results", "model_specs"))
+
+
 def ablation_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much test accuracy each model gains from the derived features."""
     return results.ablation_lift(read_table(spark, data_dir, "model_results"))

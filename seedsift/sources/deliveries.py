@@ -14,8 +14,8 @@ from seedsift.schema import CSV_HEADER, LABEL, RECORD, SPLITS
 from seedsift.sources import storage
 from seedsift.sources.tables import read_table, table_path
 
-RECORD_SCHEMA = ", ".join(f"{name} string" for name in RECORD)
-
+_RECORD_SCHEMA = ", ".join(f"{name} string" for name in RECORD)
+_FILE_SCHEMA = ", ".join(f"{name} string" for name in CSV_HEADER)
 _EXPECTED = text_array(CSV_HEADER)
 _HEADER = csv_fields(f"get({csv_records('file_text')}, 0)")
 _CSV_OPTIONS = """map('escape', '"')"""
@@ -48,7 +48,7 @@ def _parsed_records(files: DataFrame) -> DataFrame:
     )
     # The CSV parser would fail the whole job on a line with many thousands of fields.
     records = with_sql(records, {"is_complete": has_field_count("record", len(RECORD))})
-    cells = f"from_csv(IF(is_complete, record, NULL), {text(RECORD_SCHEMA)}, {_CSV_OPTIONS})"
+    cells = f"from_csv(IF(is_complete, record, NULL), {text(_RECORD_SCHEMA)}, {_CSV_OPTIONS})"
     reason = f"""CASE WHEN NOT is_complete THEN 'wrong field count'
                       WHEN NOT {is_class(repaired_label(LABEL))} THEN 'invalid label' END"""
     return with_sql(records.selectExpr("*", f"inline({array([cells])})"), {"reason": reason})
@@ -93,8 +93,8 @@ def read_split_csv(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         header = spark.read.csv(path, header=True, escape='"').columns
         if header != list(CSV_HEADER):
             raise SchemaError(f"{path}: expected the columns {list(CSV_HEADER)}, found {header}")
-        cells = spark.read.csv(path, RECORD_SCHEMA, header=True, escape='"', mode="FAILFAST")
-        splits.append(cells.select(F.lit(split).alias("split"), *RECORD))
+        cells = spark.read.csv(path, _FILE_SCHEMA, header=True, escape='"', mode="FAILFAST")
+        splits.append(cells.toDF(*RECORD).select(F.lit(split).alias("split"), *RECORD))
     numbered = union_all(splits).selectExpr(
         "monotonically_increasing_id() + 1 AS row_id", "bigint(NULL) AS lot_id", "*"
     )

@@ -35,12 +35,16 @@ def _records(files: DataFrame, columns: str, *names: str) -> DataFrame:
 
 
 def _model_results(files: DataFrame) -> DataFrame:
+    """The ablation repeats the fits of the comparison under more load, so those of the latter count."""
+    compared = _records(files, _RESULT_COLUMNS, COMPARISON_FILE)
+    keys = ["run_id", "model_key", "engineered_features"]
+    others = _records(files, _RESULT_COLUMNS, ABLATION_FILE).join(compared, keys, "left_anti")
     measured = {
         "inference_timings": "array(inference_seconds)",
         "test_rows": "bigint(round(try_divide(inference_seconds * 1000, inference_ms_per_sample)))",
         "model_bytes": "bigint(round(model_size_mb * 1024 * 1024))",
     }
-    return with_sql(_records(files, _RESULT_COLUMNS, COMPARISON_FILE, ABLATION_FILE), measured)
+    return with_sql(compared.unionByName(others), measured)
 
 
 def _robustness_results(files: DataFrame) -> DataFrame:

@@ -64,8 +64,11 @@ def read_table(
 ) -> DataFrame:
     """Read an input table. An ``optional`` one that is absent or has no bytes is empty."""
     path = table_path(data_dir, name)
-    if optional and not (storage.exists(spark, path) and storage.size_bytes(spark, path)):
+    exists = storage.exists(spark, path)
+    if optional and not (exists and storage.size_bytes(spark, path)):
         return local_frame(spark, [], SCHEMAS[name])
+    if not exists:
+        raise FileNotFoundError(f"The table {path} does not exist")
     if name not in _CHECKED_COLUMNS:
         return spark.read.schema(SCHEMAS[name]).parquet(path)
     table = spark.read.parquet(path)
@@ -74,7 +77,12 @@ def read_table(
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
-    """Read an input table as a stream of its files, about ``batch_bytes`` at a time."""
+    """Read an input table as a stream of its files, about ``batch_bytes`` at a time.
+
+    The columns of the files that are already there are checked as in ``read_table``.
+    """
+    if name in _CHECKED_COLUMNS:
+        read_table(spark, data_dir, name, optional=True)
     # The file source wants a folder or a pattern; as a pattern, the table may be a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)

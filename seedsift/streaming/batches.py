@@ -2,29 +2,51 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from seedsift.sources.merge_table import MergeTable
+from seedsift.sources.tables import stream_table
 
-BATCH_BYTES = 256 * 2**30
 
+@dataclass(frozen=True)
+class Pace:
+    """How much a micro-batch reads, and how long the stream runs.
 
-def drain(
-    stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
-    """Hand every waiting micro-batch to ``handle``, and record the progress inside ``output``.
-
-    After a stop, the last batch comes again with the same number and the same rows.
+    With an ``interval`` such as '1 minute' it keeps looking for new files until it is stopped.
+    Without one it ends when the files that were waiting are done.
     """
-    (
-        stream.writeStream.foreachBatch(handle)
-        .outputMode(mode)
-        .option("checkpointLocation", f"{output}/progress")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+
+    batch_bytes: int = 256 * 2**30
+    interval: str | None = None
+
+    def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+        return stream_table(spark, data_dir, table, self.batch_bytes)
+
+    def run(
+        self,
+        stream: DataFrame,
+        output: str,
+        handle: Callable[[DataFrame, int], None],
+        mode: str = "append",
+    ) -> None:
+        """Hand every micro-batch to ``handle``, and record the progress inside ``output``.
+
+        After a stop, the last batch comes again with the same number and the same rows.
+        """
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        (
+            stream.writeStream.foreachBatch(handle)
+            .outputMode(mode)
+            .option("checkpointLocation", f"{output}/progress")
+            .trigger(**trigger)
+            .start()
+            .awaitTermination()
+        )
+
+
+UNTIL_CAUGHT_UP = Pace()
 
 
 @contextmanager

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from seedsift.operators import metrics, results
 from seedsift.runtime import output_folder
 from seedsift.sources.merge_table import MergeTable, latest_by
-from seedsift.sources.tables import stream_table
-from seedsift.streaming.batches import BATCH_BYTES, cached, drain, unseen
+from seedsift.streaming.batches import UNTIL_CAUGHT_UP, Pace, cached, unseen
 
 _DAY = ("score_date", "model_key", "split")
 _DAY_SCHEMA = "score_date date, model_key string, split string"
@@ -23,7 +22,7 @@ def _add_cells(cells: DataFrame) -> DataFrame:
 
 
 def stream_model_scores(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Track each model's daily accuracy and macro F1 per split while predictions are logged.
 
@@ -47,7 +46,7 @@ def stream_model_scores(
             scores.merge(scored, batch_id)
             seen.merge(fresh.select("prediction_id"), batch_id)
 
-    drain(stream_table(spark, data_dir, "predictions", batch_bytes), output, update)
+    pace.run(pace.read(spark, data_dir, "predictions"), output, update)
     return scores.read().drop("batch_id")
 
 
@@ -57,7 +56,7 @@ def _current(records: DataFrame) -> DataFrame:
 
 
 def stream_best_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep the best model of each run current while results arrive.
 
@@ -78,6 +77,6 @@ def stream_best_model(
         best = results.best_models(touched.drop("record_id"))
         leaders.merge(best.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
-    stream = stream_table(spark, data_dir, "model_results", batch_bytes)
-    drain(stream.where("engineered_features"), output, update)
+    stream = pace.read(spark, data_dir, "model_results")
+    pace.run(stream.where("engineered_features"), output, update)
     return leaders.read().where("candidate_count > 0").drop("batch_id")

@@ -12,8 +12,7 @@ from seedsift.plans.scoring import save_bundles
 from seedsift.runtime import output_folder
 from seedsift.schema import MEASURES
 from seedsift.sources.merge_table import MergeTable
-from seedsift.sources.tables import stream_table
-from seedsift.streaming.batches import BATCH_BYTES, cached, drain, unseen
+from seedsift.streaming.batches import UNTIL_CAUGHT_UP, Pace, cached, unseen
 
 _PREDICTION_SCHEMA = """
     scan_id bigint, lot_id bigint, scanned_at timestamp_ntz, predicted_label string,
@@ -29,7 +28,7 @@ def stream_score_scans(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    pace: Pace = UNTIL_CAUGHT_UP,
     *,
     bundle: str | None = None,
 ) -> DataFrame:
@@ -52,7 +51,7 @@ def stream_score_scans(
         )
         table.merge(predictions, batch_id)
 
-    drain(stream_table(spark, data_dir, "new_scans", batch_bytes), output, score)
+    pace.run(pace.read(spark, data_dir, "new_scans"), output, score)
     return table.read()
 
 
@@ -81,7 +80,7 @@ def _combine_profiles(parts: DataFrame) -> DataFrame:
 
 
 def stream_scan_profile(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep an hourly profile of each measure. Late scans count in the hour they were taken."""
     output = f"{output_folder(spark, output, 'stream')}/scan_profile"
@@ -94,5 +93,5 @@ def stream_scan_profile(
             profile.merge(_profile_hours(scans), batch_id)
             seen.merge(scans.select("scan_id"), batch_id)
 
-    drain(stream_table(spark, data_dir, "new_scans", batch_bytes), output, update)
+    pace.run(pace.read(spark, data_dir, "new_scans"), output, update)
     return profile.read()

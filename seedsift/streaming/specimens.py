@@ -8,8 +8,7 @@ from seedsift.operators import cleaning
 from seedsift.runtime import output_folder
 from seedsift.schema import IS_TRAIN, LABEL, MEASURES
 from seedsift.sources.merge_table import MergeTable, latest_by
-from seedsift.sources.tables import stream_table
-from seedsift.streaming.batches import BATCH_BYTES, drain
+from seedsift.streaming.batches import UNTIL_CAUGHT_UP, Pace
 
 
 def _first_copies(cleaned: DataFrame) -> DataFrame:
@@ -17,7 +16,7 @@ def _first_copies(cleaned: DataFrame) -> DataFrame:
 
 
 def stream_ingest_specimens(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Clean arriving rows into a table whose train split holds no duplicates.
 
@@ -25,7 +24,7 @@ def stream_ingest_specimens(
     labels go to the table ``quarantine``.
     """
     output = f"{output_folder(spark, output, 'stream')}/specimens"
-    stream = stream_table(spark, data_dir, "specimens", batch_bytes)
+    stream = pace.read(spark, data_dir, "specimens")
 
     def accept(raw: DataFrame) -> DataFrame:
         return cleaning.clean(raw).drop("lot_id")
@@ -39,12 +38,12 @@ def stream_ingest_specimens(
         quarantine.merge(cleaning.invalid_label_rows(batch), batch_id)
         table.merge(_first_copies(accept(batch)), batch_id)
 
-    drain(stream, output, ingest)
+    pace.run(stream, output, ingest)
     return table.read()
 
 
 def stream_gaussian_nb_fit(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep a naive Bayes model current without reading earlier rows again.
 
@@ -52,7 +51,7 @@ def stream_gaussian_nb_fit(
     not filled, because a median would need all earlier rows.
     """
     output = f"{output_folder(spark, output, 'stream')}/naive_bayes"
-    stream = stream_table(spark, data_dir, "measurements", batch_bytes)
+    stream = pace.read(spark, data_dir, "measurements")
     train = cleaning.null_non_finite(stream.where(f"{IS_TRAIN} AND {LABEL} IS NOT NULL"))
     schema = f"{PARAMETER_SCHEMA}, batch_id bigint"
     table = MergeTable(spark, f"{output}/parameters", schema, combine=latest_by(LABEL, "measure"))
@@ -62,5 +61,5 @@ def stream_gaussian_nb_fit(
         parameters = model.to_frame(spark, classes).coalesce(1)
         table.merge(parameters.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    drain(class_moments(train, MEASURES, [LABEL]), output, publish, mode="complete")
+    pace.run(class_moments(train, MEASURES, [LABEL]), output, publish, mode="complete")
     return table.read().drop("epsilon", "batch_id")

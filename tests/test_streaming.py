@@ -1,5 +1,7 @@
 """Batch sizes, arrival order, crashes and restarts do not change what the streams store."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from seedsift.jobs import JOBS
 from seedsift.sources.merge_table import MergeTable
+from seedsift.streaming.batches import Pace
 from seedsift.streaming.results import stream_best_model
 from tests.support import arrow_table, assert_matches_plain_sql, read_rows, write_tables
 
@@ -25,7 +28,8 @@ STREAMS = [
 def _deliver(data_dir, table: str, number: int, rows: list[dict]) -> None:
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"delivery-{number}.parquet")
+    pq.write_table(arrow_table(table, rows), folder / ".draft")
+    (folder / ".draft").rename(folder / f"delivery-{number}.parquet")
 
 
 def _crash_after(merges: int):
@@ -48,7 +52,7 @@ def test_a_stream_that_crashes_after_every_write_ends_with_the_same_table(
         write_tables(data_dir, specimens=read_rows(awkward_dir, "specimens"))
 
     def run():
-        return JOBS[name](spark, str(data_dir), str(tmp_path / "out"), batch_bytes=1)
+        return JOBS[name](spark, str(data_dir), str(tmp_path / "out"), Pace(batch_bytes=1))
 
     for number in range(deliveries):
         _deliver(data_dir, table, number, rows[number::deliveries])
@@ -76,3 +80,21 @@ def test_refits_dethrone_and_remove_the_leader(spark, tmp_path):
     assert leaders_after(3, "a", 3, None) == [("b", 1)]
     assert leaders_after(4, "a", 1, 1.0) == [("b", 1)]
     assert leaders_after(5, "b", 2, None) == []
+
+
+def test_with_an_interval_the_stream_runs_until_it_is_stopped(spark, awkward_dir, tmp_path):
+    records = read_rows(awkward_dir, "model_results")
+    _deliver(tmp_path, "model_results", 0, records[::2])
+    arguments = (spark, str(tmp_path), str(tmp_path / "out"), Pace(interval="1 second"))
+    with ThreadPoolExecutor(1) as pool:
+        leaders = pool.submit(stream_best_model, *arguments)
+        while not (spark.streams.active or leaders.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                _deliver(tmp_path, "model_results", 1, records[1::2])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_matches_plain_sql(leaders.result(), "stream_best_model", awkward_dir)
