@@ -1,6 +1,6 @@
 """Numbers from dirty text, and arithmetic whose only way to fail is null."""
 
-from seedsift.functions.sql import text
+from seedsift.functions.sql import double, text
 
 # A decimal number with optional sign, fraction and exponent, in ASCII digits.
 NUMBER = "[-+]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][-+]?[0-9]+)?"
@@ -34,6 +34,12 @@ def safe_divide(dividend: str, divisor: str) -> str:
     return finite(f"try_divide({dividend}, {divisor})")
 
 
+def without_overflow(aggregate: str, value: str) -> str:
+    """A mean or standard deviation that stays finite when sums of squares would overflow."""
+    shrunk = f"{aggregate}({value} * {double(2.0**-600)}) * {double(2.0**600)}"
+    return f"coalesce({finite(f'{aggregate}({value})')}, {shrunk})"
+
+
 def share(part: str, whole: str) -> str:
     """``part / whole``, where 0/0 is 0."""
     return f"coalesce(try_divide({part}, {whole}), 0D)"

@@ -7,7 +7,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from seedsift.errors import NotFittedError
-from seedsift.functions.numbers import finite
+from seedsift.functions.numbers import finite, without_overflow
 from seedsift.functions.sql import array, double, named, quoted, with_sql
 from seedsift.operators.cleaning import null_non_finite
 from seedsift.operators.quantiles import at_filled_quantile, at_quantile, exact_quantiles, to_cells
@@ -123,10 +123,11 @@ class Preprocessor:
 
     def _with_scaling(self, train: DataFrame) -> Self:
         constant = "min(value) = max(value)"
+        mean, std = without_overflow("avg", "value"), without_overflow("stddev_pop", "value")
         return self._learn(
             train,
-            mean=f"IF({constant}, min(value), avg(value))",
-            scale=f"IF({constant} OR stddev_pop(value) = 0, 1D, stddev_pop(value))",
+            mean=f"IF({constant}, min(value), {mean})",
+            scale=f"IF({constant} OR {std} = 0, 1D, {std})",
         )
 
     def _learn(self, train: DataFrame, **aggregates: str) -> Self:

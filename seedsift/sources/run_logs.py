@@ -35,7 +35,7 @@ def _records(files: DataFrame, columns: str, *names: str) -> DataFrame:
 
 
 def _model_results(files: DataFrame) -> DataFrame:
-    """The ablation repeats the fits of the comparison under more load, so those of the latter count."""
+    """Where the ablation repeats a fit, the comparison counts: it timed one fit at a time."""
     compared = _records(files, _RESULT_COLUMNS, COMPARISON_FILE)
     keys = ["run_id", "model_key", "engineered_features"]
     others = _records(files, _RESULT_COLUMNS, ABLATION_FILE).join(compared, keys, "left_anti")

@@ -40,6 +40,12 @@ def test_scaled_train_features_have_mean_0_and_population_deviation_1(train):
     assert scaled.mean(axis=0) == pytest.approx(0) and scaled.std(axis=0) == pytest.approx(1)
 
 
+def test_scaling_survives_values_whose_squares_overflow(spark):
+    huge = local_frame(spark, [(1e300, 1e308), (-1e300, 1.5e308)], SCHEMA)
+    scaled = fit_transform(huge, ["a", "b"], clip=None, scaled=True).collect()
+    assert_same_rows(scaled, [(1.0, -1.0), (-1.0, 1.0)])
+
+
 def test_transforming_needs_a_fit_and_the_fitted_columns(spark, train, tmp_path):
     with pytest.raises(NotFittedError):
         Preprocessor().transform(train)
