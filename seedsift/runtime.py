@@ -1,7 +1,9 @@
 """What every job needs from its Spark session: shared folders, checkpoints and size limits."""
 
+import atexit
 import io
 import os
+import shutil
 import tempfile
 import threading
 import uuid
@@ -53,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
     Checkpoints go there from now on. Only a local session may leave the setting out; it then gets
-    a temporary folder.
+    a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     with _setup_lock:
@@ -63,6 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not _is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that executors share")
             folder = tempfile.mkdtemp(prefix="seedsift-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if _shared_folders.get(context) != folder:
             context.setCheckpointDir(folder)
             _shared_folders[context] = folder
@@ -80,6 +83,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, name: str) -> DataFrame:
+    """Compute ``frame`` once into a new Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table is compact, and later scans skip the columns they do not need.
+    """
+    path = output_folder(frame.sparkSession, None, name)
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session deals a shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable inside tasks, so that executors need no installed copy."""
     context, package = spark.sparkContext, Path(__file__).resolve().parent
