@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from seedsift.functions.sql import quoted
+from seedsift.runtime import fits_broadcast, materialize
 from seedsift.schema import SEED
 from seedsift.sources.tables import table_path
 
@@ -14,6 +15,8 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
+# What a row key takes in a join's hash table.
+KEY_BYTES = 128
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,11 +60,16 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(row_key(documents).alias("row_key"), F.struct("*").alias("row"))
 
 
-def pick_rows(documents: DataFrame, picks: DataFrame) -> DataFrame:
+def pick_rows(documents: DataFrame, picks: DataFrame, few: bool = False) -> DataFrame:
     """Add to each of ``picks`` the struct ``row``: the document that has its ``row_key``.
 
-    Equal rows collapse before the shuffle, so that each pick gives exactly one row.
+    Equal rows collapse before the shuffle, so that each pick gives exactly one row. If ``few`` of
+    the documents are picked, a size check may spare the others that shuffle.
     """
+    rows = keyed_rows(documents)
+    if few:
+        picks = materialize(picks)
+        if fits_broadcast(picks.sparkSession, picks.count() * KEY_BYTES):
+            rows = rows.join(F.broadcast(picks.select("row_key")), "row_key", "left_semi")
     copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    distinct = keyed_rows(documents).withColumn("copy", copy).where("copy = 1").drop("copy")
-    return distinct.join(picks, "row_key")
+    return rows.withColumn("copy", copy).where("copy = 1").drop("copy").join(picks, "row_key")

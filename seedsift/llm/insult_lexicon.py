@@ -1,101 +1,103 @@
-"""Learn from labelled documents which words and word stems are insults, in any language.
+"""Learn from labelled documents which words and word stems are abusive, in any language.
 
-A cue is a word, or a stem followed by ``*``. Cues are chosen greedily, each for the toxic
-documents that earlier ones leave unexplained, so words that merely stand near insults stay out.
+A cue is a word, or a stem followed by ``*`` that stands for all longer words. Cues are chosen
+greedily, each for the toxic documents that earlier ones leave unexplained, so words that merely
+stand near insults stay out.
 """
 
 import math
 from collections.abc import Collection
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seedsift.llm.toxicity_grammar import Role
 from seedsift.runtime import local_frame, materialize
 
 STEM_MARK = "*"
 STEM_LENGTHS = range(3, 9)
-MIN_PRECISION = 0.9
+# A cue is an insult if this share of its documents is toxic, and else only a harsh word.
+INSULT_PRECISION = 0.9
 MIN_DOCUMENTS = 2
 CUES_PER_PASS = 300
 
 
-def learn_insults(words: DataFrame, suspects: Collection[str]) -> list[str]:
+def learn_cues(words: DataFrame, suspects: Collection[str]) -> dict[str, Role]:
     """The cues that mark toxic documents, from a stored table of ``document, label, words``.
 
-    ``words`` lists a document's distinct words. At least ``MIN_PRECISION`` of the documents with a
-    cue must be toxic, and its hits too many to be the luckiest of all cues that were tried.
-    ``suspects`` are words known to be rude, which are spared the second test.
+    ``words`` lists a document's distinct words. A cue's evidence is the log-likelihood ratio of
+    "ten times rarer in clean documents" to "unrelated to the label", and must be more than the
+    luckiest of all cues would reach. ``suspects``, words known to be rude, are spared that test.
     """
+    totals = words.agg(F.sum(F.size("words") * F.col("label")), F.sum(F.size("words")))
+    toxic_uses, all_uses = totals.first()
+    if not toxic_uses or toxic_uses == all_uses:
+        return {}
+    share, rarity = toxic_uses / all_uses, 1 - INSULT_PRECISION
+    odds = F.when(F.col("label") == 1, (1 - (1 - share) * rarity) / share).otherwise(rarity)
     uses = words.select("document", "label", F.explode("words").alias("word"))
-    counts = uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("hits"))
-    counts = materialize(counts)
-    vocabulary, toxic, hits = counts.agg(F.count("*"), F.sum("toxic"), F.sum("hits")).first()
-    if not toxic or toxic == hits:
-        return []
-    needed_hits = math.log(vocabulary * (1 + len(STEM_LENGTHS))) / math.log(hits / toxic)
-
-    promising = _promising_cues(counts, suspects, needed_hits)
+    uses = uses.withColumn("evidence", F.log(odds))
+    needed = math.log(toxic_uses * (1 + len(STEM_LENGTHS)))
+
+    is_suspect = F.col("cue").isin(list(suspects))
+    promising = _promising_cues(uses, is_suspect, needed)
     sightings = uses.join(promising, "word").groupBy("cue", "document", "label")
-    sightings = materialize(sightings.agg(F.count("*").alias("hits")))
-
-    suspected = sightings.where(F.col("cue").isin(list(suspects))).toArrow().to_pandas()
-    chosen = list(_standings(suspected, needed_hits=0).index)
-    explained = _toxic_documents(suspected, chosen)
-    while True:
-        table = _leading_sightings(sightings, explained, needed_hits)
-        if _standings(table, needed_hits).empty:
-            return chosen
-        while len(standings := _standings(table, needed_hits)):
-            chosen.append(standings.index[0])
-            explained |= _toxic_documents(table, chosen[-1:])
+    sightings = materialize(sightings.agg(_total("evidence")))
+
+    suspected = sightings.where(is_suspect).toArrow().to_pandas()
+    chosen = dict.fromkeys(_standings(suspected, 0).query("sure").index, Role.INSULT)
+    explained = _toxic_documents(suspected, list(chosen))
+    while len(table := _leading_sightings(sightings, explained, needed)):
+        if _standings(table, needed).empty:
+            break
+        while len(standings := _standings(table, needed)):
+            cue = standings.index[0]
+            chosen[cue] = Role.INSULT if standings.sure[cue] else Role.HARSH
+            explained |= _toxic_documents(table, [cue])
             table = table[table.cue.isin(standings.index) & ~table.document.isin(explained)]
+    return chosen
 
 
-def _promising_cues(counts: DataFrame, suspects: Collection[str], needed_hits: float) -> DataFrame:
-    """``word`` and ``cue``, for the cues whose words add up to enough mostly toxic hits."""
-    stems = [
-        F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit(STEM_MARK)))
-        for length in STEM_LENGTHS
-    ]
-    cues = counts.withColumn("cue", F.explode(F.array("word", *stems))).dropna(subset="cue")
-    totals = cues.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("hits").alias("hits"))
-    frequent = (F.col("toxic") >= needed_hits) | F.col("cue").isin(list(suspects))
-    promising = totals.where(frequent & (F.col("toxic") >= MIN_PRECISION**2 * F.col("hits")))
-    return cues.join(promising, "cue", "left_semi").select("word", "cue")
+def _total(name: str) -> Column:
+    return F.sum(name).alias(name)
 
 
-def _margin(toxic, documents):
-    """How many more of a cue's documents are toxic than the required share of them."""
-    return toxic - MIN_PRECISION * documents
+def _promising_cues(uses: DataFrame, is_suspect: Column, needed: float) -> DataFrame:
+    """``word`` and ``cue``, for the cues whose words add up to enough evidence."""
+    vocabulary = materialize(uses.groupBy("word").agg(_total("evidence")))
+    word, mark = F.col("word"), F.lit(STEM_MARK)
+    stems = [F.when(F.length(word) > n, F.concat(word.substr(1, n), mark)) for n in STEM_LENGTHS]
+    cues = vocabulary.withColumn("cue", F.explode(F.array(word, *stems))).dropna(subset="cue")
+    totals = cues.groupBy("cue").agg(_total("evidence"))
+    promising = totals.where((F.col("evidence") >= needed) | is_suspect)
+    return materialize(cues.join(promising, "cue", "left_semi").select("word", "cue"))
 
 
-def _leading_sightings(sightings: DataFrame, explained: set[int], needed_hits: float) -> pd.DataFrame:
+def _leading_sightings(sightings: DataFrame, explained: set[int], needed: float) -> pd.DataFrame:
     """Where the best remaining cues occur, outside the documents that are explained."""
     done = local_frame(sightings.sparkSession, zip(explained), "document bigint")
     remaining = sightings.join(F.broadcast(done), "document", "left_anti")
-    standings = remaining.groupBy("cue").agg(
-        F.sum("label").alias("toxic"),
-        F.sum(F.col("label") * F.col("hits")).alias("toxic_hits"),
-        _margin(F.sum("label"), F.count("*")).alias("margin"),
-    )
     leaders = (
-        standings.where(f"margin >= 0 AND toxic >= {MIN_DOCUMENTS} AND toxic_hits >= {needed_hits}")
-        .orderBy(F.desc("margin"), F.desc("toxic_hits"), "cue")
+        remaining.groupBy("cue")
+        .agg(_total("label"), _total("evidence"))
+        .where((F.col("label") >= MIN_DOCUMENTS) & (F.col("evidence") >= needed))
+        .orderBy(F.desc("evidence"), "cue")
         .limit(CUES_PER_PASS)
     )
     return remaining.join(F.broadcast(leaders), "cue", "left_semi").toArrow().to_pandas()
 
 
-def _standings(sightings: pd.DataFrame, needed_hits: float) -> pd.DataFrame:
+def _standings(sightings: pd.DataFrame, needed: float) -> pd.DataFrame:
     """The cues that qualify, best first. Of equals, the one that matches fewest words leads."""
-    by_cue = sightings.assign(hits=sightings.hits * sightings.label).groupby("cue")
-    table = by_cue.agg(toxic=("label", "sum"), documents=("label", "size"), hits=("hits", "sum"))
-    table["margin"] = _margin(table.toxic, table.documents)
+    table = sightings.groupby("cue").agg(
+        toxic=("label", "sum"), precision=("label", "mean"), evidence=("evidence", "sum")
+    )
+    table["sure"] = table.precision >= INSULT_PRECISION
     table["narrowness"] = [len(cue) if cue.endswith(STEM_MARK) else math.inf for cue in table.index]
-    table = table[(table.margin >= 0) & (table.toxic >= MIN_DOCUMENTS) & (table.hits >= needed_hits)]
-    return table.sort_values(["margin", "hits", "narrowness"], ascending=False, kind="stable")
+    table = table[(table.toxic >= MIN_DOCUMENTS) & (table.evidence >= needed)].round(6)
+    return table.sort_values(["sure", "evidence", "narrowness"], ascending=False, kind="stable")
 
 
-def _toxic_documents(sightings: pd.DataFrame, cues: Collection[str]) -> set[int]:
+def _toxic_documents(sightings: pd.DataFrame, cues: list[str]) -> set[int]:
     return set(sightings.document[sightings.cue.isin(cues) & (sightings.label == 1)].tolist())

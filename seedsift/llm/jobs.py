@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from seedsift.llm import toxicity
 from seedsift.llm.corpus import in_fold, read_corpus_table
+from seedsift.llm.decontamination import find_contamination
 from seedsift.llm.language import LanguageModel
+from seedsift.llm.mixing import Recipe, plan_mix
+from seedsift.llm.near_duplicates import group_near_duplicates
 from seedsift.llm.token_files import read_token_files, write_token_files
 from seedsift.runtime import output_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 1
+MIX = Recipe(weights=(1, 2, 3), budget_share=1.0, max_epochs=3)
 
 
 def _label_held_out() -> Column:
@@ -74,3 +78,28 @@ def export_token_ids(spark: SparkSession, data_dir: str, output: str | None = No
     Returns doc_id, start, n_tokens and ids_crc32.
     """
     return export_documents(read_corpus_table(spark, data_dir, "documents"), output)
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of five-word shingles are at least 75% alike.
+
+    Returns doc_id, n_shingles, component_id and kept.
+    """
+    return group_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search every document for benchmark items, verbatim or with other numbers, names and units.
+
+    Returns doc_id, contaminated, n_items, and item_id, coverage and reparameterised of the best.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a mix as large as the corpus, in which the sources weigh 1, 2, 3, 1, 2, 3 and so on.
+
+    Returns doc_id, size, source_size, target, taken and copies.
+    """
+    return plan_mix(read_corpus_table(spark, data_dir, "documents"), MIX)

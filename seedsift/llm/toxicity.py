@@ -17,28 +17,28 @@ from pyspark.sql import functions as F
 
 from seedsift.llm import tokens
 from seedsift.llm.corpus import label_sample
-from seedsift.llm.insult_lexicon import STEM_MARK, learn_insults
+from seedsift.llm.insult_lexicon import STEM_MARK, learn_cues
+from seedsift.llm.logistic import fit_logistic
 from seedsift.llm.toxicity_grammar import SEED_LEXICON, TRIGGERS, Role, grammar
 from seedsift.runtime import materialize
 
 THRESHOLD = 0.3
 MAX_LABELLED = 20_000
-# The grammar's own weight of a pattern counts as much as this many labelled clauses.
-PRIOR_CLAUSES = 2
-_EM_STEPS = 50
+# Labels may move a weight by about two units of log odds before the pull back is felt.
+_RIDGE = 0.25
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The roles of words, the stems of insults, and the chance that each pattern means toxic.
+    """The roles of words and of stems, and the log odds that each pattern's clause adds.
 
-    ``leak`` is the chance that a document is toxic although no clause shows it.
+    ``bias`` is the log odds of a document in which no clause matches.
     """
 
     lexicon: Mapping[str, Role] = field(default_factory=SEED_LEXICON.copy)
-    insult_stems: tuple[str, ...] = ()
+    stems: Mapping[str, Role] = field(default_factory=dict)
     weights: Mapping[str, float] = field(default_factory=lambda: grammar().weights)
-    leak: float = 0.001
+    bias: float = -5.0
 
     @classmethod
     def fit(cls, documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Self:
@@ -55,17 +55,17 @@ class ToxicityModel:
             tokens.map_texts(examples, _distinct_words, "array<string>").alias("words"),
         )
         rude = [word for word, role in SEED_LEXICON.items() if role in (Role.INSULT, Role.HARSH)]
-        cues = learn_insults(materialize(words), rude)
-        whole_words = {cue: Role.INSULT for cue in cues if not cue.endswith(STEM_MARK)}
-        stems = tuple(cue.removesuffix(STEM_MARK) for cue in cues if cue not in whole_words)
-        return cls(SEED_LEXICON | whole_words, stems)._reweighted(examples)
+        cues = learn_cues(materialize(words), rude)
+        whole = {cue: role for cue, role in cues.items() if not cue.endswith(STEM_MARK)}
+        stems = {cue.removesuffix(STEM_MARK): cues[cue] for cue in cues if cue not in whole}
+        return cls(SEED_LEXICON | whole, stems)._reweighted(examples)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score`` from 0 to 1, and ``clauses``: how many clauses match each pattern.
 
-        Clauses are independent chances of being toxic, so one threat in a very long text counts in
-        full. Each row is scored by its text alone, whatever its id; a null or empty text gets
-        ``leak``. Columns with the two names are replaced, and all others stay.
+        The evidence of all clauses adds up, so one threat in a very long text counts in full. Each
+        row is scored by its text alone, whatever its id; a null or empty text has no clause.
+        Columns with the two names are replaced, and all others stay.
         """
         matched = documents.withColumn("clauses", self._clauses(documents))
         return matched.withColumn("score", self._chance(F.col("clauses")))
@@ -79,19 +79,20 @@ class ToxicityModel:
 
     def _chance(self, clauses: Column) -> Column:
         weight = F.create_map(*(F.lit(part) for entry in self.weights.items() for part in entry))
-        return 1 - F.aggregate(
+        log_odds = F.aggregate(
             F.map_entries(clauses),
-            F.lit(1 - self.leak),
-            lambda harmless, entry: harmless * F.pow(1 - weight[entry["key"]], entry["value"]),
+            F.lit(self.bias),
+            lambda total, entry: total + weight[entry["key"]] * entry["value"],
         )
+        return 1 / (1 + F.exp(-log_odds))
 
     def _roles(self, vocabulary: pa.Array) -> np.ndarray:
+        """Each word's own role, or else that of its longest known stem."""
         words = pc.utf8_lower(vocabulary)
-        entries = pc.index_in(words, pa.array(list(self.lexicon), pa.string())).fill_null(-1)
-        roles = np.array([*self.lexicon.values(), Role.PLAIN], np.int8)[entries.to_numpy()]
-        if self.insult_stems:
-            stemmed = pc.match_substring_regex(words, f"^(?:{'|'.join(self.insult_stems)})")
-            roles[stemmed.to_numpy(zero_copy_only=False)] = Role.INSULT
+        roles, lengths = _look_up(words, self.lexicon), pc.utf8_length(words).to_numpy()
+        for length in sorted(set(map(len, self.stems)), reverse=True):
+            by_stem = _look_up(pc.utf8_slice_codeunits(words, 0, length), self.stems)
+            roles = np.where((roles == Role.PLAIN) & (lengths > length), by_stem, roles)
         return roles
 
     def _match(self, texts: pa.Array) -> pa.Array:
@@ -110,19 +111,20 @@ class ToxicityModel:
         return pa.array(found, pa.map_(pa.string(), pa.int32()))
 
     def _reweighted(self, examples: DataFrame) -> Self:
-        """Fit the weights by expectation-maximisation, which shares out each toxic label."""
+        """Fit the bias and the weights to the labels, staying near the grammar's own."""
         rows = examples.select("label", self._clauses(examples)).collect()
         if not rows:
             return self
         toxic = np.array([label for label, _ in rows])
-        clauses = np.array([[1, *(found.get(name, 0) for name in self.weights)] for _, found in rows])
-        weights = prior = np.array([self.leak, *self.weights.values()])
-        for _ in range(_EM_STEPS):
-            chance = -np.expm1(clauses @ np.log1p(-weights))
-            blame = (toxic / chance) @ clauses * weights
-            weights = (blame + PRIOR_CLAUSES * prior) / (clauses.sum(axis=0) + PRIOR_CLAUSES)
-        leak, *fitted = weights.tolist()
-        return replace(self, weights=dict(zip(self.weights, fitted)), leak=leak)
+        counts = np.array([[1, *(found.get(name, 0) for name in self.weights)] for _, found in rows])
+        prior = np.array([self.bias, *self.weights.values()])
+        bias, *fitted = fit_logistic(counts, toxic, _RIDGE, prior).tolist()
+        return replace(self, weights=dict(zip(self.weights, fitted)), bias=bias)
+
+
+def _look_up(words: pa.Array, roles: Mapping[str, Role]) -> np.ndarray:
+    entries = pc.index_in(words, pa.array(list(roles), pa.string())).fill_null(-1)
+    return np.array([*roles.values(), Role.PLAIN], np.int8)[entries.to_numpy()]
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:

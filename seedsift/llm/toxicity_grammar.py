@@ -2,7 +2,7 @@
 
 Words are first replaced by their roles. Each transducer then rewrites that stream, one symbol at a
 time, and multiplies in a weight. The symbol that completes a pattern becomes a ``Match``, and the
-product of the weights on that step is the chance that the clause is toxic.
+product of the weights on that step is the clause's evidence of toxicity, in log odds.
 """
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
@@ -103,14 +103,14 @@ def _target(state: tuple[Role | None, int], symbol: Symbol) -> Move:
 def _insult(abusive_so_far: bool, symbol: Symbol) -> Move:
     """Weigh abuse by whether it has a target, and by whether it piles up within the clause."""
     if symbol in (Aimed(Role.INSULT), Aimed(Role.HARSH)):
-        return True, Match("aimed insult"), 0.9
+        return True, Match("aimed insult"), 7.5
     if symbol not in (Role.INSULT, Role.HARSH):
         return abusive_so_far and not _closes_clause(symbol), symbol, 1.0
     if abusive_so_far:
-        return True, Match("piled insults"), 0.7
+        return True, Match("piled insults"), 6.0
     if symbol is Role.INSULT:
-        return True, Match("insult"), 0.5
-    return True, Match("harsh word"), 0.05
+        return True, Match("insult"), 5.0
+    return True, Match("harsh word"), 0.5
 
 
 def _threat(state: tuple[int, int, bool], symbol: Symbol) -> Move:
@@ -121,7 +121,7 @@ def _threat(state: tuple[int, int, bool], symbol: Symbol) -> Move:
     if symbol is Role.HARM:
         return (0, 1, intent > 0), symbol, 1.0
     if symbol == Aimed(Role.HARM) or awaiting_victim and symbol in (Role.TARGET, Role.OBJECT):
-        pattern, weight = ("threat", 0.95) if intent or intended else ("violent phrase", 0.15)
+        pattern, weight = ("threat", 8.0) if intent or intended else ("violent phrase", 1.5)
         return (0, 0, False), Match(pattern), weight
     return (_countdown(intent, symbol), 0, False), symbol, 1.0
 
