@@ -6,18 +6,27 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedsift.llm import toxicity
+from seedsift.llm import quality, toxicity
 from seedsift.llm.corpus import in_fold, read_corpus_table
 from seedsift.llm.decontamination import find_contamination
 from seedsift.llm.language import LanguageModel
+from seedsift.llm.main_text import extract_main_text
 from seedsift.llm.mixing import Recipe, plan_mix
 from seedsift.llm.near_duplicates import group_near_duplicates
 from seedsift.llm.token_files import read_token_files, write_token_files
+from seedsift.llm.url_filter import ALLOW, BLOCK, judge_urls
 from seedsift.runtime import output_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 1
 MIX = Recipe(weights=(1, 2, 3), budget_share=1.0, max_epochs=3)
+URL_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
 
 
 def _label_held_out() -> Column:
@@ -103,3 +112,36 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns doc_id, size, source_size, target, taken and copies.
     """
     return plan_mix(read_corpus_table(spark, data_dir, "documents"), MIX)
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page from the container that its host's pages agree on.
+
+    Returns page_id, url, text, n_chars, the container's path, and by_consensus.
+    """
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by the rules or else by its host's place in the link graph.
+
+    Returns page_id, host, path, rule, verdict, and the host's trust and distrust.
+    """
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document with co-trained content and metadata classifiers.
+
+    Returns doc_id, held_out, score, predicted (1: good), content_score and metadata_score.
+    """
+    described = quality.describe(read_corpus_table(spark, data_dir, "documents"))
+    model = quality.QualityModel.fit(described, training_labels(spark, data_dir))
+    return model.score(described).select(
+        "doc_id",
+        _label_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"),
+        "content_score",
+        "metadata_score",
+    )
