@@ -64,7 +64,7 @@ def compare_versions(frame: DataFrame, old: str, versions: Mapping[str, str]) ->
 
     def gathered(version: int, side: str) -> Column:
         own = F.when(F.col("version") == version, F.col(side))
-        return F.sort_array(F.flatten(F.collect_list(own))).alias(side)
+        return F.flatten(F.collect_list(own)).alias(side)
 
     changes = [F.struct(gathered(at, "removed"), gathered(at, "added")) for at in range(len(versions))]
     compared = rows.join(pieces.groupBy("id").agg(F.array(*changes).alias("changes")), "id")
@@ -75,7 +75,7 @@ def compare_versions(frame: DataFrame, old: str, versions: Mapping[str, str]) ->
 
 
 def _verdict(changes: Column, old_paragraphs: Column) -> Column:
-    removed, added = changes["removed"], changes["added"]
+    removed, added = F.sort_array(changes["removed"]), F.sort_array(changes["added"])
     likeness = F.try_divide(old_paragraphs - F.size(removed), old_paragraphs + F.size(added))
     likeness = F.coalesce(likeness, F.lit(1.0)).alias("likeness")
     return F.struct(removed.alias("removed"), added.alias("added"), likeness)

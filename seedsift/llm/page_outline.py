@@ -5,7 +5,7 @@ memory are linear in the page, however its tags are nested or left open.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -15,6 +15,8 @@ PATH_STEPS = 4
 CREDITS = (1.0, 0.6, 0.3)
 # The credit where the page itself marks up its article, or else its main part.
 MARKED_CREDITS = {"article": 3.0, "main": 0.8}
+# Containers without a class share a path by accident, so each needs this share of the best's score.
+SIBLING_SHARE = 0.2
 
 # HTML elements by what they mean for the text.
 _RAW_TEXT = "script style title textarea noscript iframe xmp noembed noframes".split()
@@ -211,12 +213,14 @@ def _ranked_paths(containers: list[_Container]) -> list[dict]:
             adds_blocks = outer.end - outer.first > inner.end - inner.first
             outer.credit = max(outer.credit, inner.credit + (1 if adds_blocks else -0.01))
 
-    spans, scores = {}, Counter()
+    scores, spans = Counter(), defaultdict(list)
     for container in containers:
-        path = " > ".join(container.steps)
-        if container.end > container.first:
-            own = spans.setdefault(path, [])
-            if not own or own[-1]["first"] + own[-1]["count"] <= container.first:
-                own.append({"first": container.first, "count": container.end - container.first})
-            scores[path] = max(scores[path], container.credit)
-    return [{"path": path, "spans": spans[path]} for path, score in scores.most_common() if score]
+        scores[container.steps] = max(scores[container.steps], container.credit)
+    for container in containers:
+        steps, first, count = container.steps, container.first, container.end - container.first
+        is_minor = steps[-1] in ("div", "td") and container.credit < SIBLING_SHARE * scores[steps]
+        is_nested = spans[steps] and first < spans[steps][-1]["first"] + spans[steps][-1]["count"]
+        if count and not is_minor and not is_nested:
+            spans[steps].append({"first": first, "count": count})
+    ranked = (steps for steps, score in scores.most_common() if score > 0)
+    return [{"path": " > ".join(steps), "spans": spans[steps]} for steps in ranked]
