@@ -55,9 +55,7 @@ class Trial:
     @classmethod
     def fit(cls, spec: ModelSpec, splits: PreparedSplits) -> Self:
         data = training_set(splits, spec.scaled)
-        started = perf_counter()
-        model = spec.learner.fit(data)
-        seconds = perf_counter() - started
+        model, seconds = spec.learner.fit_timed(data)
         log.info("Fitted %s on %d features in %.1f s", spec.key, len(data.features), seconds)
         return cls(Bundle(spec, model, splits.preprocessor, splits.classes), splits, seconds)
 
@@ -88,10 +86,10 @@ class Trial:
         """Seconds per scoring of the whole prepared test split, after one that warms up."""
         test = self.splits.rows.where(IS_TEST).drop("split", LABEL, "class_index")
         prepared = materialize(self.bundle.preprocessor.model_input(test, self.bundle.spec.scaled))
-        predicted = self.bundle.model.predict(prepared).select("predicted_index")
 
         def score() -> float:
             started = perf_counter()
+            predicted = self.bundle.model.predict(prepared).select("predicted_index")
             predicted.write.format("noop").mode("append").save()
             return perf_counter() - started
 

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from time import perf_counter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from seedsift.errors import DataError
 from seedsift.functions.numbers import first_maximum
 from seedsift.functions.sql import array, evaluated_once, with_sql
-from seedsift.runtime import in_parallel
 
 
 @dataclass(frozen=True)
@@ -69,14 +69,26 @@ class Model(ABC):
         return sorted(zip(self.features, shares, strict=True), key=lambda item: (-item[1], item[0]))
 
 
+class Fit(NamedTuple):
+    """A model with the time that was measured for fitting it."""
+
+    model: Model
+    seconds: float
+
+
 class Learner(ABC):
     @abstractmethod
     def fit(self, data: TrainingSet) -> Model:
         """Fit a fresh model."""
 
-    def fit_all(self, sets: Sequence[TrainingSet]) -> list[Model]:
+    def fit_timed(self, data: TrainingSet) -> Fit:
+        """Fit a fresh model, and take the time on the wall clock."""
+        started = perf_counter()
+        return Fit(self.fit(data), perf_counter() - started)
+
+    def fit_all(self, sets: Sequence[TrainingSet]) -> list[Fit]:
         """Fit a fresh model on each of several sets that have the same features and classes."""
-        return in_parallel(sets[0].rows.sparkSession, self.fit, sets)
+        return [self.fit_timed(data) for data in sets]
 
 
 def decide(voted: DataFrame, class_count: int) -> DataFrame:

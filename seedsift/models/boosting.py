@@ -1,133 +1,87 @@
-"""Gradient-boosted trees for multiclass log loss, grown from distributed histograms.
+"""Gradient-boosted trees for multiclass log loss, which Spark ML offers for two classes only.
 
-Spark ML boosts for two classes only. Here the rows stay cached as binned blocks, and each pass
-sums gradients and Hessians per tree node, feature and bin; only these histograms move.
-
-Finishing one tree before starting the next would take a pass per level. Instead the trees of
-successive epochs grow side by side, each a level behind the one before, so one pass finishes one
-epoch. Upper splits are thus chosen a few small steps early. The last splits and all leaf values
-use the exact gradients of all earlier trees.
-
-The sums are fixed-point integers, so the model does not depend on how the rows are partitioned.
+The binned rows and their margins stay in a DataFrame. For every level of an epoch's trees, one
+Spark aggregation sums the current gradients and Hessians per class, node, feature and bin. That
+table has a fixed size, and the best split of each node is read off it.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import partial
-from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from seedsift.functions.draws import uniform
-from seedsift.functions.sql import double
-from seedsift.models.base import EpochLoss, Learner, Model, TrainingSet, decide
-from seedsift.models.blocks import BLOCK_ROWS, Blocks, Examples, Sums, epoch_loss, loss_sums
-from seedsift.operators.points import as_points, from_matrix, map_points
-from seedsift.operators.quantiles import SORTABLE_VALUES, to_cells
+
+from seedsift.models.base import EpochLoss, Fit, Learner, Model, TrainingSet, decide
+from seedsift.models.passes import Passes, epoch_loss, loss_sums
+from seedsift.operators.points import as_points, from_matrix, map_points, to_matrix
+from seedsift.operators.quantiles import column_quantiles
 from seedsift.runtime import in_parallel
 from seedsift.schema import SEED
 
-# The fixed-point unit, chosen so that the sums of a block fit into 32 bits.
-_UNIT = 2**30 // BLOCK_ROWS
 # A threshold above every bin: the node hands all its rows to its left child.
-_NO_SPLIT = 255
+_NO_SPLIT = 127
 _MAX_DEPTH = 8
-_MIN_GAIN = 1 / _UNIT
-_PASSES_PER_UPDATE = 12
-_SCORING_ROWS = 512
+_MIN_GAIN = 1e-5
+# Sums of multiples of this are exact, in any order, and so are their differences.
+_RESOLUTION = 2.0**-24
+_EPOCHS_PER_CHECKPOINT = 5
+_SCORING_ROWS = 128
+_COLUMNS = "bins array<tinyint>, margins array<double>"
 
 
-class Level(NamedTuple):
-    """One level of several full trees, with shape (trees, nodes).
+class Trees(NamedTuple):
+    """Full trees, a row each, with one per class for each epoch.
 
-    Node ``i`` has the children ``2i`` and ``2i + 1``. Rows in bins above the threshold go right.
+    Node 1 is the root, and node ``i`` has the children ``2i`` and ``2i + 1``. Rows in bins above
+    the threshold go right. ``values`` belong to the nodes below the last level.
     """
 
     feature: np.ndarray
     threshold: np.ndarray
-
-
-class Trees(NamedTuple):
-    """One tree per class for one or more epochs, with the values of their leaves."""
-
-    levels: Sequence[Level]
     values: np.ndarray
 
     @classmethod
     def joined(cls, epochs: Sequence[Self]) -> Self:
-        by_depth = zip(*(trees.levels for trees in epochs), strict=True)
-        levels = [Level(*map(np.concatenate, zip(*parts, strict=True))) for parts in by_depth]
-        return cls(levels, np.concatenate([trees.values for trees in epochs]))
+        return cls(*map(np.concatenate, zip(*epochs, strict=True)))
+
+    def places(self, bins: np.ndarray, depth: int) -> np.ndarray:
+        """For each tree and row, which of the nodes at ``depth`` the row reaches."""
+        tree_starts = np.arange(len(self.feature))[:, None] * self.feature.shape[1]
+        row_starts = np.arange(len(bins)) * bins.shape[1]
+        nodes = np.ones((len(self.feature), len(bins)), np.intp)
+        for _ in range(depth):
+            at = tree_starts + nodes
+            nodes += nodes + (bins.take(row_starts + self.feature.take(at)) > self.threshold.take(at))
+        return nodes - 2**depth
 
     def margins(self, bins: np.ndarray, class_count: int) -> np.ndarray:
         """The sum of the leaf values per class and row."""
-        leaves = _nodes(self.levels, bins, len(self.values))
-        return self.values.take(leaves).reshape(-1, class_count, bins.shape[1]).sum(axis=0)
+        leaves = self.places(bins, self.values.shape[1].bit_length() - 1)
+        values = np.take_along_axis(self.values, leaves, axis=1)
+        return values.reshape(-1, class_count, len(bins)).sum(axis=0)
 
 
-class _Growing(NamedTuple):
-    """The unfinished trees of one epoch, with the rows and features that each has drawn."""
+class _Level(NamedTuple):
+    """What a pass must know: the trees that the margins lack, and those that are growing."""
 
-    levels: tuple[Level, ...]
-    is_open: np.ndarray
+    pending: list[Trees]
+    growing: Trees
+    depth: int
+    counted: np.ndarray
     row_salts: np.ndarray
-    features: np.ndarray
-
-
-class _State(NamedTuple):
-    """The trees that are growing, and the finished ones that the cached margins still lack."""
-
-    growing: list[_Growing]
-    pending: Trees | None
-
-
-class _Step(NamedTuple):
-    """The outcome of a pass. ``loss`` is that of the trees that were finished before it."""
-
-    loss: np.ndarray
-    growing: list[_Growing]
-    finished: list[Trees]
-    gains: np.ndarray
 
 
 @dataclass
 class _Progress:
-    """One set's fit so far. The cached margins include the first ``cached`` finished epochs."""
+    """One set's fit so far. The stored margins include the first ``stored`` finished epochs."""
 
     gains: np.ndarray
-    growing: list[_Growing] = field(default_factory=list)
     finished: list[Trees] = field(default_factory=list)
     losses: list[EpochLoss] = field(default_factory=list)
-    cached: int = 0
-
-    def state(self, planted: Sequence[_Growing] = ()) -> _State:
-        pending = self.finished[self.cached :]
-        return _State([*self.growing, *planted], Trees.joined(pending) if pending else None)
-
-    def hand_over(self) -> _State:
-        """The state whose pending trees are about to be added to the cached margins."""
-        state, self.cached = self.state(), len(self.finished)
-        return state
-
-    def record(self, step: _Step) -> None:
-        if self.finished:
-            self.losses.append(epoch_loss(len(self.finished), step.loss))
-        self.growing = step.growing
-        self.finished += step.finished
-        self.gains += step.gains
-
-
-class _Block(NamedTuple):
-    is_train: bool
-    bins: np.ndarray
-    labels: np.ndarray
-    row_hashes: np.ndarray
-    margins: np.ndarray
+    stored: int = 0
 
 
 @dataclass(frozen=True)
@@ -144,24 +98,19 @@ class BoostedTreesModel(Model):
         shared = rows.sparkSession.sparkContext.broadcast(self.trees)
 
         def vote(x: np.ndarray) -> pa.Array:
-            chunks = np.array_split(_binned(x, edges), math.ceil(len(x) / _SCORING_ROWS), axis=1)
+            chunks = np.array_split(_binned(x, edges), math.ceil(len(x) / _SCORING_ROWS))
             margins = np.hstack([shared.value.margins(bins, class_count) for bins in chunks])
             return from_matrix(_softmax(margins).T)
 
         return decide(map_points(points, "votes", "array<double>", vote), class_count)
 
     def save(self, folder: str) -> dict:
-        return {
-            "edges": self.edges.tolist(),
-            "levels": [np.stack(level).tolist() for level in self.trees.levels],
-            "values": self.trees.values.tolist(),
-            "class_count": self.class_count,
-        }
+        trees = [column.tolist() for column in self.trees]
+        return {"edges": self.edges.tolist(), "trees": trees, "class_count": self.class_count}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, features: tuple[str, ...], saved: dict) -> Self:
-        levels = [Level(np.int16(feature), np.uint8(bin_)) for feature, bin_ in saved["levels"]]
-        trees = Trees(levels, np.array(saved["values"]))
+        trees = Trees(*map(np.array, saved["trees"]))
         return cls(features, np.array(saved["edges"]), trees, saved["class_count"])
 
 
@@ -181,172 +130,162 @@ class BoostedTrees(Learner):
 
     def __post_init__(self) -> None:
         if not 2 <= self.bins <= _NO_SPLIT + 1:
-            raise ValueError(f"The number of bins must lie within 2..256, not {self.bins}")
+            raise ValueError(f"The number of bins must lie within 2..128, not {self.bins}")
         if not 1 <= self.depth <= _MAX_DEPTH:
             raise ValueError(f"The depth must lie within 1..{_MAX_DEPTH}, not {self.depth}")
 
     def fit(self, data: TrainingSet) -> BoostedTreesModel:
-        return self.fit_all([data])[0]
+        return self.fit_all([data])[0].model
 
-    def fit_all(self, sets: Sequence[TrainingSet]) -> list[BoostedTreesModel]:
-        """All sets share the same passes."""
+    def fit_all(self, sets: Sequence[TrainingSet]) -> list[Fit]:
+        """All sets share the same passes; each one's time is what the tasks spent on its rows."""
         features, class_count = sets[0].features, sets[0].class_count
         edges = in_parallel(sets[0].rows.sparkSession, self._bin_edges, sets)
         random = np.random.default_rng(self.seed)
         fits = {number: _Progress(np.zeros(len(features))) for number in range(len(sets))}
-        with Blocks(sets, partial(_binned_block, edges, class_count)) as blocks:
-            # The trees that are planted last need further passes to be finished and measured.
-            for done in range(self.epochs + self.depth):
-                if done and done % _PASSES_PER_UPDATE == 0:
-                    blocks.update({n: fit.hand_over() for n, fit in fits.items()}, _advanced)
-                planted = [self._plant(sets[0], random)] if done < self.epochs else []
-                states = {n: fit.state(planted) for n, fit in fits.items()}
-                steps = blocks.scan(states, self._measure, partial(self._step, len(features)))
-                for number, step in steps.items():
-                    fits[number].record(step)
-        return [
-            BoostedTreesModel(
-                features,
-                edges[number],
-                Trees.joined(fit.finished),
-                class_count,
-                losses=fit.losses,
-                gains=fit.gains,
-            )
-            for number, fit in fits.items()
-        ]
+
+        def start(own_edges: np.ndarray, rows: pa.RecordBatch) -> dict:
+            bins = _binned(to_matrix(rows["point"]), own_edges)
+            return {"bins": from_matrix(bins), "margins": from_matrix(np.zeros((len(rows), class_count)))}
+
+        with Passes(sets, ("gradient", "hessian")) as passes:
+            passes.rewrite(dict(enumerate(edges)), start, _COLUMNS)
+            for epoch in range(1, self.epochs + 1):
+                self._add_epoch(passes, fits, class_count, random)
+                if epoch % _EPOCHS_PER_CHECKPOINT == 0:
+                    passes.rewrite(_pending(fits), _with_new_margins, _COLUMNS)
+                    for fit in fits.values():
+                        fit.stored = epoch
+            for number, sums in passes.sum(_pending(fits), _losses).items():
+                fits[number].losses.append(epoch_loss(self.epochs, sums))
+
+        def model(own_edges: np.ndarray, fit: _Progress) -> BoostedTreesModel:
+            trees, records = Trees.joined(fit.finished), {"losses": fit.losses, "gains": fit.gains}
+            return BoostedTreesModel(features, own_edges, trees, class_count, **records)
+
+        return [Fit(model(edges[n], fit), passes.seconds[n]) for n, fit in fits.items()]
 
     def _bin_edges(self, data: TrainingSet) -> np.ndarray:
-        """Candidate thresholds: quantiles of a bounded sample, as Spark ML chooses them."""
-        rate = double(SORTABLE_VALUES / data.row_count)
-        sample = data.rows.where(f"{uniform('row_id', self.seed, 'edges')} < {rate}")
-        edge = f"ordered[int(n * size(ordered) DIV {self.bins})]"
-        edges = dict(
-            to_cells(sample, data.features)
-            .groupBy("measure")
-            .agg(F.expr("sort_array(collect_list(value)) AS ordered"))
-            .selectExpr("measure", f"transform(sequence(1, {self.bins - 1}), n -> {edge})")
-            .collect()
-        )
-        return np.array([edges[name] for name in data.features])
-
-    def _plant(self, data: TrainingSet, random: np.random.Generator) -> _Growing:
-        """The roots of a new epoch's trees."""
-        class_count, feature_count = data.class_count, len(data.features)
-        shuffled = random.permuted(np.tile(np.arange(feature_count), (class_count, 1)), axis=1)
-        return _Growing(
-            levels=(),
-            is_open=np.ones((class_count, 1), bool),
-            row_salts=random.integers(2**32, size=(class_count, 1), dtype=np.uint32) | 1,
-            features=shuffled[:, : max(1, int(self.feature_share * feature_count))],
-        )
-
-    def _measure(self, state: _State, block: _Block) -> Sums:
-        """A block's loss under the finished trees, then two sums for each growing epoch."""
-        chances = _softmax(_advanced(state, block).margins)
-        is_class = block.labels == np.arange(len(chances))[:, None]
-        loss = loss_sums(block.is_train, (chances * is_class).sum(axis=0))
-        if not block.is_train:
-            return loss, *[0, 0] * len(state.growing)
-        # Two 32-bit sums per 64-bit addition. Hessians are not negative, so nothing carries over.
-        pairs = np.stack([2 * chances * (1 - chances), chances - is_class], axis=-1)
-        packed = np.rint(pairs * _UNIT).astype("<i4").view("<i8")[..., 0]
-        return loss, *(sums for trees in state.growing for sums in self._sums(trees, block, packed))
-
-    def _sums(self, trees: _Growing, block: _Block, packed: np.ndarray) -> list[np.ndarray]:
-        """(Hessian, gradient) of each deepest node, and per open node, drawn feature and bin."""
-        nodes = _nodes(trees.levels, block.bins, len(packed))
-        drawn = block.row_hashes * trees.row_salts <= np.uint32(self.row_share * (2**32 - 1))
-        totals = np.zeros(trees.is_open.shape, "<i8")
-        np.add.at(totals.ravel(), nodes.ravel(), (packed * drawn).ravel())
-
-        histogram = np.zeros((trees.is_open.sum(), trees.features.shape[1], self.bins), "<i8")
-        node_starts = (trees.is_open.cumsum() - 1) * histogram.shape[1] * self.bins
-        feature_starts = np.arange(histogram.shape[1], dtype=np.int32)[:, None] * self.bins
-        for k, counted in enumerate(drawn & trees.is_open.take(nodes)):
-            rows = np.flatnonzero(counted)
-            bins = block.bins[trees.features[k]].take(rows, axis=1)
-            places = (bins + feature_starts) + node_starts.take(nodes[k, rows])
-            np.add.at(histogram.ravel(), places.ravel(), np.tile(packed[k, rows], len(bins)))
-        return [sums[..., None].view("<i4") for sums in (totals, histogram)]
-
-    def _step(self, feature_count: int, state: _State, sums: Sums) -> _Step:
-        """Add a level to all growing trees, which finishes those of the oldest epoch."""
-        step = _Step(sums[0], [], [], np.zeros(feature_count))
-        for trees, (totals, histogram) in zip(state.growing, batched(sums[1:], 2), strict=True):
-            deeper, values = self._deepen(trees, totals, histogram, step.gains)
-            if len(deeper.levels) < self.depth:
-                step.growing.append(deeper)
-            else:
-                step.finished.append(Trees(deeper.levels, values))
-        return step
-
-    def _deepen(
-        self, trees: _Growing, totals: np.ndarray, histogram: np.ndarray, gains: np.ndarray
-    ) -> tuple[_Growing, np.ndarray]:
-        """Split the open nodes, add their gains to ``gains``, and value the new leaves."""
-        owners, nodes = np.nonzero(trees.is_open)
-        left = np.moveaxis(histogram, -1, 0).astype(float, order="C").cumsum(axis=-1)
-        whole = totals[owners, nodes].T[:, :, None, None].astype(float)
-        right = whole - left
-        scores = self._score(left) + self._score(right)
-        scores *= np.minimum(left[0], right[0]) >= self.min_leaf_hessian * _UNIT
-        best = scores.reshape(-1, histogram.shape[1] * self.bins).argmax(axis=1)
-        gain = scores.max(axis=(1, 2)) - self._score(whole).ravel()
-        split = np.flatnonzero(gain > _MIN_GAIN * _UNIT)
-        drawn, threshold = np.divmod(best[split], self.bins)
-        at = (owners[split], nodes[split])
-
-        shape = trees.is_open.shape
-        level = Level(np.zeros(shape, np.int16), np.full(shape, _NO_SPLIT, np.uint8))
-        level.feature[at], level.threshold[at] = trees.features[at[0], drawn], threshold
-        np.add.at(gains, level.feature[at], gain[split] / _UNIT)
-        is_open = (level.threshold != _NO_SPLIT).repeat(2, axis=1)
-
-        left_totals = totals.astype(float)
-        left_totals[at] = left[:, split, drawn, threshold].T
-        leaves = np.stack([left_totals, totals - left_totals], axis=2).reshape(len(totals), -1, 2)
-        values = -self.learning_rate * leaves[..., 1] / (leaves[..., 0] + self.l2 * _UNIT)
-        return trees._replace(levels=(*trees.levels, level), is_open=is_open), values
+        """Candidate thresholds: evenly spaced quantiles of all train rows."""
+        shares = [n / self.bins for n in range(1, self.bins)]
+        return np.array(column_quantiles(data.rows, data.features, shares))
+
+    def _add_epoch(
+        self, passes: Passes, fits: dict[int, _Progress], class_count: int, random: np.random.Generator
+    ) -> None:
+        """Grow one tree per class and set, a level per pass, on the gradients of all earlier ones."""
+        feature_count, shape = len(fits[0].gains), (class_count, 2**self.depth)
+        ranks = random.permuted(np.tile(np.arange(feature_count), (class_count, 1)), axis=1)
+        drawn = ranks < max(1, int(self.feature_share * feature_count))
+        salts = random.integers(2**32, size=class_count, dtype=np.uint32) | 1
+        levels, parents = {}, {}
+        for number, pending in _pending(fits).items():
+            trees = Trees(np.zeros(shape, np.int16), np.full(shape, _NO_SPLIT, np.int8), np.zeros(shape))
+            levels[number] = _Level(pending, trees, 0, np.ones((class_count, 1), bool), salts)
+            fits[number].finished.append(trees)
+
+        while levels:
+            for number, sums in passes.sum(levels, self._measure).items():
+                level, fit = levels.pop(number), fits[number]
+                if level.depth == 0 and len(fit.finished) > 1:
+                    fit.losses.append(epoch_loss(len(fit.finished) - 1, sums[:, :2]))
+                counted = sums[:, 2:].reshape(2, -1, feature_count, self.bins)
+                nodes, histograms = _with_siblings(level, counted, parents.get(number))
+                split, below = self._split(level, nodes, histograms, drawn, fit.gains)
+                if len(split) and level.depth + 1 < self.depth:
+                    levels[number] = level._replace(depth=level.depth + 1, counted=below)
+                    parents[number] = histograms[:, split]
+
+    def _measure(self, level: _Level, rows: pa.RecordBatch) -> np.ndarray:
+        """The rows' losses, then their gradients and Hessians per counted node, feature and bin."""
+        bins, chances = to_matrix(rows["bins"]), _softmax(_margins(level.pending, rows))
+        labels, hashes = rows["class_index"].to_numpy(), rows["row_hash"].to_numpy().astype(np.uint32)
+        node_cells, is_train = bins.shape[1] * self.bins, np.asarray(rows["is_train"])
+        cells = bins + np.arange(0, node_cells, self.bins)
+        sums = [loss_sums(rows, chances)]
+        for k, places in enumerate(level.growing.places(bins, level.depth)):
+            drawn = hashes * level.row_salts[k] <= np.uint32(self.row_share * (2**32 - 1))
+            used = np.flatnonzero(is_train & drawn & level.counted[k, places])
+            starts = (level.counted[k].cumsum() - 1) * node_cells
+            at, chance = (cells[used] + starts[places[used], None]).ravel(), chances[k, used]
+            terms = np.array([chance - (labels[used] == k), 2 * chance * (1 - chance)])
+            terms = (np.rint(terms / _RESOLUTION) * _RESOLUTION).repeat(bins.shape[1], axis=1)
+            sums.append([np.bincount(at, term, starts[-1] + node_cells) for term in terms])
+        return np.hstack(sums)
+
+    def _split(
+        self, level: _Level, nodes: np.ndarray, histograms: np.ndarray, drawn: np.ndarray, gains: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Enter the best split of each open node into its tree, and its gain into ``gains``.
+
+        Returns which of the nodes were split, and which nodes of the next level must be counted:
+        the lighter child of each.
+        """
+        trees, width = level.growing, 2**level.depth
+        owners, places = np.divmod(nodes, width)
+        left = histograms.cumsum(axis=-1)
+        whole = left[:, :, 0, -1]
+        right = whole[:, :, None, None] - left
+        allowed = drawn[owners, :, None] & (np.minimum(left[1], right[1]) >= self.min_leaf_hessian)
+        scores = ((self._score(left) + self._score(right)) * allowed).reshape(len(nodes), -1)
+        gain = scores.max(axis=1) - self._score(whole)
+        split = np.flatnonzero(gain > _MIN_GAIN)
+        feature, threshold = np.divmod(scores[split].argmax(axis=1), self.bins)
+        np.add.at(gains, feature, gain[split])
+
+        # A node's value goes to its leftmost leaf, where its rows end up unless it is split.
+        leaves_per_child = trees.values.shape[1] // (2 * width)
+        trees.values[owners, 2 * places * leaves_per_child] = self._value(whole)
+        owners, places = owners[split], places[split]
+        trees.feature[owners, width + places] = feature
+        trees.threshold[owners, width + places] = threshold
+        left, right = left[:, split, feature, threshold], right[:, split, feature, threshold]
+        for side, sums in enumerate((left, right)):
+            trees.values[owners, (2 * places + side) * leaves_per_child] = self._value(sums)
+        counted = np.zeros((len(drawn), 2 * width), bool)
+        counted[owners, 2 * places + (right[1] < left[1])] = True
+        return split, counted
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
         """Twice the loss that the best value for a leaf with these sums would save."""
-        hessian, gradient = sums
-        return gradient**2 / (hessian + self.l2 * _UNIT)
+        return sums[0] ** 2 / (sums[1] + self.l2)
+
+    def _value(self, sums: np.ndarray) -> np.ndarray:
+        return -self.learning_rate * sums[0] / (sums[1] + self.l2)
+
+
+def _with_siblings(
+    level: _Level, counted: np.ndarray, parents: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """All open nodes in order, with their histograms: a sibling's is what its parent has more."""
+    nodes = np.flatnonzero(level.counted)
+    if level.depth == 0:
+        return nodes, counted
+    nodes = np.concatenate([nodes, nodes ^ 1])
+    order = nodes.argsort()
+    return nodes[order], np.concatenate([counted, parents - counted], axis=1).take(order, axis=1)
 
 
 def _binned(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The bin of each value, with shape (features, rows)."""
-    return np.array([row.searchsorted(values) for row, values in zip(edges, x.T)], np.uint8)
-
-
-def _binned_block(
-    edges: list[np.ndarray], class_count: int, number: int, examples: Examples
-) -> _Block:
-    is_train, x, labels, row_hashes = examples
-    bins, margins = _binned(x, edges[number]), np.zeros((class_count, len(x)))
-    return _Block(is_train, bins, labels, row_hashes.astype(np.uint32), margins)
-
-
-def _advanced(state: _State, block: _Block) -> _Block:
-    """The block with the pending trees added to its margins."""
-    if state.pending is None:
-        return block
-    added = state.pending.margins(block.bins, len(block.margins))
-    return block._replace(margins=block.margins + added)
-
-
-def _nodes(levels: Sequence[Level], bins: np.ndarray, tree_count: int) -> np.ndarray:
-    """The node below ``levels`` that each row reaches in each tree, numbered across the trees."""
-    nodes = np.zeros((tree_count, bins.shape[1]), np.uint8)
-    for level in levels:
-        children, is_split = nodes * 2, level.threshold != _NO_SPLIT
-        for node in np.flatnonzero(is_split.any(axis=0)).tolist():
-            trees = np.flatnonzero(is_split[:, node])
-            right = bins[level.feature[trees, node]] > level.threshold[trees, node, None]
-            children[trees] += (right & (nodes[trees] == node)).view(np.uint8)
-        nodes = children
-    return nodes + (np.arange(tree_count) << len(levels))[:, None]
+    return np.column_stack([row.searchsorted(values) for row, values in zip(edges, x.T)]).astype(np.int8)
+
+
+def _pending(fits: dict[int, _Progress]) -> dict[int, list[Trees]]:
+    return {number: fit.finished[fit.stored :] for number, fit in fits.items()}
+
+
+def _margins(pending: list[Trees], rows: pa.RecordBatch) -> np.ndarray:
+    """The margins after all finished epochs, per class and row."""
+    bins, stored = to_matrix(rows["bins"]), to_matrix(rows["margins"]).T.copy()
+    return sum((trees.margins(bins, len(stored)) for trees in pending), stored)
+
+
+def _with_new_margins(pending: list[Trees], rows: pa.RecordBatch) -> dict:
+    return {"bins": rows["bins"], "margins": from_matrix(_margins(pending, rows).T)}
+
+
+def _losses(pending: list[Trees], rows: pa.RecordBatch) -> np.ndarray:
+    return loss_sums(rows, _softmax(_margins(pending, rows)))
 
 
 def _softmax(margins: np.ndarray) -> np.ndarray:

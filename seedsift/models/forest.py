@@ -1,217 +1,151 @@
-"""A random forest with leaves down to one row, grown and stored across the cluster.
+"""Spark ML's random forest, fitted in batches of trees and kept as a table of nodes.
 
-Such a forest is as large as its training set, so unlike Spark ML's it is a table. Its trees form
-a few groves. The trees of a grove share a trunk, whose Gini splits cut the feature space into
-cells that fit into a task. The rows are shuffled once per grove, and each cell's task grows the
-branches of all the grove's trees to full depth, each on its own bootstrap resample. See Gieseke
-and Igel, "Training Big Random Forests with Little Resources" (KDD 2018).
+Spark ML sends all trees along with every task. So small batches fit much faster than one forest,
+and deep trees are scored far faster from flat arrays that are broadcast once.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedsift.functions.sql import array, named, quoted
+from seedsift.functions.draws import uniform
+from seedsift.functions.sql import double
 from seedsift.models.base import Learner, Model, TrainingSet, decide
-from seedsift.models.gini import Grower, balanced_cut, purity
-from seedsift.operators.cells import (
-    TREE_SCHEMA,
-    Cut,
-    SplitTree,
-    ask_cells,
-    find_borders,
-    with_cells,
-)
-from seedsift.operators.points import (
-    as_points,
-    from_matrix,
-    map_points,
-    places_by_value,
-    to_matrix,
-    with_field,
-)
-from seedsift.runtime import fits_broadcast, materialize
+from seedsift.operators.points import as_points, from_matrix, map_points, to_matrix
+from seedsift.runtime import in_parallel, materialize, output_folder
 from seedsift.schema import SEED
 from seedsift.sources.tables import write_table
 
-# A row holds the branches of several trees. The ``child`` of a leaf points into ``shares``.
-_BRANCH_SCHEMA = f"""
-    cell int, tree_count int, {TREE_SCHEMA}, shares array<float>,
-    gains array<double>, class_weights array<double>"""
-_NODE_BYTES = 14
-_TASK_ROWS = 200_000
-# Branches are grown together until they hold about this many pairs of tree and row.
-_BATCH_PAIRS = 150_000
+_PARTITION_ROWS = 10_000
+_SCORING_ROWS = 256
+
+
+class _Nodes(NamedTuple):
+    """All trees end to end. A leaf has the feature -1, and its children point into ``shares``."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    children: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> Self:
+        table = table.sort_by([("tree", "ascending"), ("node", "ascending")])
+        node, feature = table["node"].to_numpy(), table["feature"].to_numpy()
+        tree_starts = np.arange(len(table), dtype=np.int32) - node
+        children = to_matrix(table["children"]) + tree_starts[:, None]
+        children[feature < 0] = np.arange(np.count_nonzero(feature < 0))[:, None]
+        shares = to_matrix(table["shares"].drop_null())
+        return cls(np.flatnonzero(node == 0), feature, table["threshold"].to_numpy(), children, shares)
+
+    def votes(self, x: np.ndarray) -> np.ndarray:
+        """For each row, the summed class shares of the leaves that it reaches."""
+        nodes = self.roots.repeat(len(x))
+        moving = np.flatnonzero(self.feature[nodes] >= 0)
+        while len(moving):
+            at = nodes[moving]
+            right = x.take(moving % len(x) * x.shape[1] + self.feature[at]) > self.threshold[at]
+            nodes[moving] = at = self.children.take(2 * at + right)
+            moving = moving[self.feature[at] >= 0]
+        shares = self.shares[self.children[nodes, 0]]
+        return shares.reshape(len(self.roots), len(x), -1).sum(axis=0, dtype=float)
 
 
 @dataclass(frozen=True)
 class ForestModel(Model):
-    branches: DataFrame
-    size_bytes: int
-    trunks: SplitTree
-    groves: int
+    """A tree has fewer than two nodes per fitted row, so ``max_rows`` bounds the broadcast."""
+
+    nodes: DataFrame
     class_count: int
 
     def predict(self, rows: DataFrame, key: str = "row_id") -> DataFrame:
-        """A small forest is broadcast to the rows; otherwise the rows go to their cells."""
-        points = as_points(rows, self.features)
-        if fits_broadcast(rows.sparkSession, self.size_bytes):
-            return decide(self._vote_in_place(points), self.class_count)
-        return decide(self._vote_in_cells(points, key), self.class_count)
+        points, shared = as_points(rows, self.features), self._broadcast
 
-    @cached_property
-    def _broadcast(self) -> Broadcast:
-        by_cell = _branches_by_cell(self.branches.toArrow())
-        return self.branches.sparkSession.sparkContext.broadcast((self.trunks, by_cell))
+        def vote(x: np.ndarray) -> pa.Array:
+            chunks = np.array_split(x, math.ceil(len(x) / _SCORING_ROWS))
+            return from_matrix(np.concatenate([shared.value.votes(chunk) for chunk in chunks]))
 
-    def _vote_in_place(self, points: DataFrame) -> DataFrame:
-        shared, groves, class_count = self._broadcast, self.groves, self.class_count
+        return decide(map_points(points, "votes", "array<double>", vote), self.class_count)
 
-        def vote(x: np.ndarray) -> pa.Array:
-            trunks, by_cell = shared.value
-            votes = np.zeros((len(x), class_count))
-            for cells in trunks.leaves_of(x, groves):
-                for cell, places in places_by_value(cells):
-                    votes[places] += _votes(by_cell[cell], x[places], class_count)
-            return from_matrix(votes)
-
-        return map_points(points, "votes", "array<double>", vote)
-
-    def _vote_in_cells(self, points: DataFrame, key: str) -> DataFrame:
-        carried, class_count = points.drop("point"), self.class_count
-
-        def vote(asked: pa.Table, held: pa.Table) -> pa.Table:
-            (branches,) = _branches_by_cell(held).values()
-            votes = _votes(branches, to_matrix(asked["point"]), class_count)
-            return asked.drop_columns(["point", "cell"]).append_column("votes", from_matrix(votes))
-
-        requests = with_cells(points, F.col("point"), self.trunks, self.groves).drop("root")
-        schema = with_field(carried, "votes", "array<double>")
-        return (
-            ask_cells(requests, key, self.branches, vote, schema)
-            .groupBy(*map(quoted, carried.columns))
-            .agg(*named({"votes": array(f"sum(votes[{k}])" for k in range(class_count))}))
-        )
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        return self.nodes.sparkSession.sparkContext.broadcast(_Nodes.of(self.nodes.toArrow()))
 
     def save(self, folder: str) -> dict:
-        write_table(self.branches, folder, "branches")
-        return {
-            "size_bytes": self.size_bytes,
-            "trunks": self.trunks.to_json(),
-            "groves": self.groves,
-            "class_count": self.class_count,
-        }
+        write_table(self.nodes, folder, "nodes")
+        return {"class_count": self.class_count}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, features: tuple[str, ...], saved: dict) -> Self:
-        branches = spark.read.parquet(f"{folder}/branches")
-        return cls(features, branches, **saved | {"trunks": SplitTree.of(**saved["trunks"])})
+        return cls(features, spark.read.parquet(f"{folder}/nodes"), saved["class_count"])
 
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
-    """Each split is the best among the square root of the number of features, drawn at random."""
+    """Trees on bootstrap resamples, with leaves down to one row and sqrt(features) tried per split.
+
+    Such trees grow with their training set. ``max_rows`` therefore bounds the labelled rows that
+    are fitted: a larger train split is sampled evenly, by a hash of the row ids.
+    """
 
     trees: int = 250
-    groves: int = 8
-    cell_rows: int = 10_000
+    depth: int = 30
+    bins: int = 64
+    max_rows: int = 100_000
+    batch_trees: int = 32
     seed: int = SEED
 
     def fit(self, data: TrainingSet) -> ForestModel:
-        groves, class_count = min(self.groves, self.trees), data.class_count
-        # Equal rows become one weighted row, since no split could spread them over cells.
-        distinct = data.rows.groupBy(*map(quoted, data.features), "class_index").agg(
-            *named({"id": "min(row_id)", "copies": "count(*)"})
-        )
-        points, position = materialize(as_points(distinct, data.features)), F.col("point")
-
-        def cutter(cell: int, x: np.ndarray, sample: pa.Table) -> Cut:
-            is_class = np.eye(class_count)[sample["class_index"].to_numpy()]
-            return balanced_cut(x, is_class, np.random.default_rng([self.seed, cell, 0]))
-
-        def grow_cell(rows: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(self._grow_cell(rows.sort_by("id"), groves, class_count))
-
-        trunks = find_borders(points, position, data.row_count, self.cell_rows, cutter, groves)
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        tasks = min(len(trunks.feature), max(4 * cores, groves * data.row_count // _TASK_ROWS))
-        branches = materialize(
-            with_cells(points, position, trunks, groves)
-            .repartitionById(tasks, "cell")
-            .groupBy("cell")
-            .applyInArrow(grow_cell, _BRANCH_SCHEMA)
-        )
-        size_bytes, gains = _summarize(branches, trunks, len(data.features), class_count)
-        branches = branches.drop("gains", "class_weights")
-        return ForestModel(
-            data.features, branches, size_bytes, trunks, groves, class_count, gains=gains
+        spark, examples = data.rows.sparkSession, self._examples(data)
+        folder = output_folder(spark, None, "forest")
+
+        def fit_batch(first_tree: int) -> str:
+            estimator = RandomForestClassifier(
+                numTrees=min(self.batch_trees, self.trees - first_tree),
+                featureSubsetStrategy="sqrt",
+                minInstancesPerNode=1,
+                maxDepth=self.depth,
+                maxBins=self.bins,
+                seed=int(np.random.default_rng([self.seed, first_tree]).integers(2**31)),
+            )
+            estimator.fit(examples).save(f"{folder}/{first_tree}")
+            return f"{folder}/{first_tree}/data"
+
+        saved = spark.read.parquet(*in_parallel(spark, fit_batch, range(0, self.trees, self.batch_trees)))
+        tree = "int(split_part(_metadata.file_path, '/', -3)) + treeID AS tree"
+        saved = saved.selectExpr(tree, "nodeData.*", "nodeData.split.*")
+        saved = saved.withColumn("weight", F.aggregate("impurityStats", F.lit(0.0), lambda a, b: a + b))
+        gains = dict(saved.groupBy("featureIndex").agg(F.expr("sum(gain * weight)")).collect())
+        shares = f"transform(slice(impurityStats, 1, {data.class_count}), n -> float(n / weight))"
+        nodes = saved.selectExpr(
+            *("tree", "id AS node", "smallint(featureIndex) AS feature"),
+            "nvl(get(leftCategoriesOrThreshold, 0), 0) AS threshold",
+            "array(leftChild, rightChild) AS children",
+            # A resample of very few rows can be empty; its tree then votes for no class.
+            f"CASE WHEN weight = 0 THEN array_repeat(0F, {data.class_count})"
+            f" WHEN leftChild < 0 THEN {shares} END AS shares",
         )
+        gains = np.array([gains.get(feature, 0.0) for feature in range(len(data.features))])
+        return ForestModel(data.features, nodes, data.class_count, gains=gains)
 
-    def _grow_cell(self, rows: pa.Table, groves: int, class_count: int) -> Iterator[pa.RecordBatch]:
-        """The branches in one cell of all trees of its grove, as rows of the branch table."""
-        cell, grove = rows["cell"][0].as_py(), rows["root"][0].as_py()
-        labels, copies = rows["class_index"].to_numpy(), rows["copies"].to_numpy()
-        random = np.random.default_rng([self.seed, cell, 1])
-        grower = Grower.of(to_matrix(rows["point"]), labels, class_count, random)
-        for batch in batched(range(grove, self.trees, groves), math.ceil(_BATCH_PAIRS / len(rows))):
-            resamples = random.multinomial(copies.sum(), copies / copies.sum(), len(batch))
-            grown = grower.grow(resamples.astype(float))
-            row = {
-                "cell": np.int32(cell),
-                "tree_count": np.int32(len(batch)),
-                **grown.trees._asdict(),
-                "shares": grown.shares.ravel(),
-                "gains": grown.gains,
-                "class_weights": np.bincount(labels, resamples.sum(axis=0), class_count),
-            }
-            yield pa.record_batch({name: [value] for name, value in row.items()})
-
-
-def _summarize(
-    branches: DataFrame, trunks: SplitTree, feature_count: int, class_count: int
-) -> tuple[int, np.ndarray]:
-    """The forest's size, and per feature the Gini decrease of the splits in branches and trunks."""
-    sums = {
-        "size_bytes": f"sum({_NODE_BYTES}L * size(feature) + 4L * size(shares))",
-        "gains": array(f"sum(gains[{j}])" for j in range(feature_count)),
-        "class_weights": array(f"sum(class_weights[{k}])" for k in range(class_count)),
-    }
-    cells = branches.groupBy("cell").agg(*named(sums)).toArrow().sort_by("cell")
-    weights = np.zeros((len(trunks.feature), class_count))
-    weights[cells["cell"].to_numpy()] = to_matrix(cells["class_weights"])
-    inner = np.flatnonzero(trunks.feature >= 0)
-    left, right = trunks.child[inner], trunks.child[inner] + 1
-    while not np.array_equal(weights[inner], weights[left] + weights[right]):
-        weights[inner] = weights[left] + weights[right]
-    decrease = purity(weights[left]) + purity(weights[right]) - purity(weights[inner])
-    trunk_gains = np.bincount(trunks.feature[inner], decrease.clip(0), feature_count)
-    size_bytes = int(cells["size_bytes"].to_numpy().sum())
-    return size_bytes, to_matrix(cells["gains"]).sum(axis=0) + trunk_gains
-
-
-def _branches_by_cell(table: pa.Table) -> dict[int, list[tuple]]:
-    by_cell = defaultdict(list)
-    columns = table.select(["cell", "tree_count", "shares", *SplitTree._fields]).columns
-    for cell, tree_count, *arrays in zip(*columns, strict=True):
-        by_cell[cell.as_py()].append((tree_count.as_py(), *(a.values.to_numpy() for a in arrays)))
-    return by_cell
-
-
-def _votes(branches: list[tuple], x: np.ndarray, class_count: int) -> np.ndarray:
-    """The summed class shares of the leaves that the rows of ``x`` reach in one cell."""
-    votes = np.zeros((len(x), class_count))
-    for tree_count, shares, *arrays in branches:
-        tree = SplitTree(*arrays)
-        for outcomes in tree.child[tree.leaves_of(x, tree_count)]:
-            votes += shares.reshape(-1, class_count).take(outcomes, axis=0)
-    return votes
+    def _examples(self, data: TrainingSet) -> DataFrame:
+        """The rows in an order of their own, since Spark ML draws its resamples by position."""
+        rows = data.rows.where(
+            f"{uniform('row_id', self.seed, 'forest')} < {double(self.max_rows / data.row_count)}"
+        )
+        partitions = math.ceil(min(data.row_count, self.max_rows) / _PARTITION_ROWS)
+        ordered = as_points(rows, data.features).repartition(partitions, "row_id")
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(data.class_count, 2)}}
+        label = F.col("class_index").cast("double").alias("label", metadata=classes)
+        features = array_to_vector(F.col("point")).alias("features")
+        return materialize(ordered.sortWithinPartitions("row_id").select(label, features))

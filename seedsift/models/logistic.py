@@ -10,11 +10,13 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from seedsift.functions.sql import array, double, quoted, with_sql
-from seedsift.models.base import Learner, Model, TrainingSet, decide
-from seedsift.models.blocks import Blocks, Examples, Sums, epoch_loss, loss_sums
+from seedsift.models.base import Fit, Learner, Model, TrainingSet, decide
+from seedsift.models.passes import Passes, epoch_loss, loss_sums
+from seedsift.operators.points import to_matrix
 
 # Lower margins would give chances of exactly 0, which cannot be normalised.
 _MIN_MARGIN = -700.0
@@ -29,12 +31,13 @@ class _Search(NamedTuple):
 
 
 class _Epoch(NamedTuple):
-    """What a pass found out about some coefficients, and how to go on unless they are final."""
+    """What a pass found out about some coefficients, and how to go on."""
 
     coefficients: np.ndarray
     objectives: np.ndarray
     loss: np.ndarray
-    onward: _Search | None
+    onward: _Search
+    converged: bool
 
 
 @dataclass(frozen=True)
@@ -65,39 +68,42 @@ class LogisticModel(Model):
 class LogisticRegression(Learner):
     """A class stops moving once a step would improve its objective by less than ``tolerance``.
 
-    When all have stopped, the remaining epochs would repeat the same model and losses, so these
-    are recorded without reading the data again.
+    Every epoch reads every row, unless ``stop_early`` ends the fit once all classes have stopped.
     """
 
     epochs: int = 100
     l2: float = 0.0001
     tolerance: float = 1e-11
+    stop_early: bool = False
 
     def fit(self, data: TrainingSet) -> LogisticModel:
-        return self.fit_all([data])[0]
+        return self.fit_all([data])[0].model
 
-    def fit_all(self, sets: Sequence[TrainingSet]) -> list[LogisticModel]:
-        """All sets share the same passes."""
+    def fit_all(self, sets: Sequence[TrainingSet]) -> list[Fit]:
+        """All sets share the same passes; each one's time is what the tasks spent on its rows."""
         features, class_count = sets[0].features, sets[0].class_count
         zeros = np.zeros((class_count, len(features) + 1))
-        moving = dict.fromkeys(
-            range(len(sets)), _Search(zeros, zeros, np.full(class_count, np.inf))
-        )
+        start = _Search(zeros, zeros, np.full(class_count, np.inf))
+        searches = dict.fromkeys(range(len(sets)), start)
         histories: list[list[_Epoch]] = [[] for _ in sets]
-        with Blocks(sets, _with_intercept) as blocks:
-            # The first pass measures the starting point, which is no epoch's result.
-            for _ in range(self.epochs + 1):
-                outcomes = blocks.scan(moving, _measure, self._step) if moving else {}
-                for number, outcome in outcomes.items():
-                    histories[number].append(outcome)
-                moving = {n: epoch.onward for n, epoch in outcomes.items() if epoch.onward}
-        return [self._model(features, history) for history in histories]
-
-    def _step(self, search: _Search, sums: Sums) -> _Epoch:
-        loss, *totals = sums
+        with Passes(sets, ["total"]) as passes:
+            while searches:
+                for number, (sums,) in passes.sum(searches, _measure).items():
+                    epoch = self._step(searches.pop(number), sums)
+                    histories[number].append(epoch)
+                    # The first pass measures the starting point, which is no epoch's result.
+                    is_last = len(histories[number]) > self.epochs
+                    if not (is_last or self.stop_early and epoch.converged):
+                        searches[number] = epoch.onward
+        return [Fit(_model(features, past), passes.seconds[n]) for n, past in enumerate(histories)]
+
+    def _step(self, search: _Search, sums: np.ndarray) -> _Epoch:
         coefficients, accepted, lowest = search
         penalty = np.append(np.full(coefficients.shape[1] - 1, self.l2), 0.0)
-        objectives, gradients, hessians = (total / loss[0, 1] for total in totals)
+        loss, (classes, width) = sums[:4].reshape(2, 2), coefficients.shape
+        means = sums[4:].reshape(classes, -1) / loss[1, 0]
+        objectives, gradients = means[:, 0], means[:, 1 : 1 + width]
+        hessians = means[:, 1 + width :].reshape(classes, width, width)
         objectives += coefficients**2 @ penalty / 2
         gradients += coefficients * penalty
         steps = np.matvec(np.linalg.pinv(hessians + np.diag(penalty), hermitian=True), gradients)
@@ -110,28 +116,24 @@ class LogisticRegression(Learner):
             np.where(improved[:, None], coefficients, accepted),
             np.where(improved, objectives, lowest),
         )
-        converged = improved.all() and not steps.any()
-        return _Epoch(coefficients, objectives, loss, None if converged else onward)
-
-    def _model(self, features: tuple[str, ...], history: list[_Epoch]) -> LogisticModel:
-        last = history[-1]
-        padded = history + [last] * (self.epochs + 1 - len(history))
-        losses = [epoch_loss(n, padded[n].loss) for n in range(1, self.epochs + 1)]
-        return LogisticModel(features, last.coefficients, last.objectives, losses=losses)
+        return _Epoch(coefficients, objectives, loss, onward, improved.all() and not steps.any())
 
 
-def _with_intercept(_: int, examples: Examples) -> Examples:
-    return examples._replace(x=np.column_stack([examples.x, np.ones(len(examples.x))]))
+def _model(features: tuple[str, ...], history: list[_Epoch]) -> LogisticModel:
+    losses = [epoch_loss(number, epoch.loss) for number, epoch in enumerate(history)][1:]
+    return LogisticModel(features, history[-1].coefficients, history[-1].objectives, losses=losses)
 
 
-def _measure(search: _Search, block: Examples) -> Sums:
-    """A block's multiclass loss, and per class its binary loss, gradient and Hessian."""
-    margins = search.coefficients @ block.x.T
+def _measure(search: _Search, rows: pa.RecordBatch) -> np.ndarray:
+    """The rows' multiclass loss, then per class the train rows' loss, gradient and Hessian."""
+    x = np.column_stack([to_matrix(rows["point"]), np.ones(len(rows))])
+    margins = search.coefficients @ x.T
     chances = 1 / (1 + np.exp(-np.maximum(margins, _MIN_MARGIN)))
-    is_class = block.labels == np.arange(len(margins))[:, None]
-    loss = loss_sums(block.is_train, (chances * is_class).sum(axis=0) / chances.sum(axis=0))
-    if not block.is_train:
-        return loss, 0, 0, 0
-    objectives = np.logaddexp(0, np.where(is_class, -margins, margins)).sum(axis=1)
-    hessians = np.stack([(block.x.T * (p * (1 - p))) @ block.x for p in chances])
-    return loss, objectives, (chances - is_class) @ block.x, hessians
+    sums = [loss_sums(rows, chances / chances.sum(axis=0)).ravel()]
+    train = np.flatnonzero(rows["is_train"])
+    x, labels = x[train], rows["class_index"].to_numpy()[train]
+    for k, (margin, chance) in enumerate(zip(margins[:, train], chances[:, train])):
+        objective = np.logaddexp(0, np.where(labels == k, -margin, margin)).sum()
+        hessian = (x.T * (chance * (1 - chance))) @ x
+        sums += [[objective], (chance - (labels == k)) @ x, hessian.ravel()]
+    return np.concatenate(sums)[None]

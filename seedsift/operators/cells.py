@@ -1,8 +1,7 @@
-"""Partition rows by their place in feature space, into cells that each fit into a task.
+"""Range-partition rows in several dimensions, into cells that each fit into a task.
 
-The nearest-neighbour search and the random forest both shuffle by these cells. Cell borders are
-chosen from samples, as Spark's range partitioner does; the size of every cell is then counted on
-all rows, and cells that are too large are cut again.
+Cell borders are chosen from samples, as Spark's range partitioner does; the size of every cell is
+then counted on all rows, and cells that are too large are cut again.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,144 +12,127 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seedsift.errors import DataError
 from seedsift.functions.draws import uniform
 from seedsift.functions.sql import double, quoted
-from seedsift.operators.points import from_matrix, to_matrix
-from seedsift.runtime import local_frame, materialize
-
-# Cells grow when there would be more than this, which bounds every per-cell table and the borders.
-MAX_CELLS = 2**20
-
-TREE_SCHEMA = "feature array<smallint>, threshold array<double>, child array<int>"
+from seedsift.operators.points import to_matrix
+from seedsift.runtime import BROADCAST_SETTING, fits_broadcast, local_frame
 
+# What one cell adds to the borders, or to any table with a row per cell.
+_CELL_BYTES = 32
 _SAMPLES_PER_CELL = 64
 _MIN_SAMPLE, _MAX_SAMPLE = 4096, 131_072
 _SLICE_ROWS = 30_000
-
-# Given the places of some rows, the feature and threshold to cut them at, if there are any.
-type Cut = Callable[[np.ndarray], tuple[int, float] | None]
+# Covers the rounding error of rotated coordinates.
+_MARGIN = 1e-11
 
 
-class SplitTree(NamedTuple):
-    """Binary trees in flat arrays, with the roots first.
+class Borders(NamedTuple):
+    """Nested cuts along ``axes``. Region 0 is all of space, and a region without a cut is a cell.
 
-    A row moves on to ``child`` if its feature is at most the threshold, else to ``child + 1``.
-    Leaves have the feature -1.
+    The two halves of a region are numbered ``lower`` and ``lower + 1``. A cell has the axis -1.
     """
 
-    feature: np.ndarray
+    axes: np.ndarray
+    axis: np.ndarray
     threshold: np.ndarray
-    child: np.ndarray
-
-    @classmethod
-    def of(cls, feature, threshold, child) -> Self:
-        return cls(
-            np.asarray(feature, np.int16), np.asarray(threshold, float), np.asarray(child, np.int32)
-        )
+    lower: np.ndarray
 
     @classmethod
-    def unsplit(cls, roots: int) -> Self:
-        return cls.of([-1] * roots, [0] * roots, [0] * roots)
-
-    @classmethod
-    def bisecting(cls, x: np.ndarray, cut: Cut, leaf_rows: float) -> Self:
-        """Cut the rows of ``x`` in two, again and again, until at most ``leaf_rows`` are left."""
-        nodes, queue = [], [np.arange(len(x))]
-        for members in queue:
-            feature, threshold = (len(members) > leaf_rows and cut(members)) or (-1, 0.0)
-            nodes.append((feature, threshold, len(queue)))
-            if feature >= 0:
-                right = x[members, feature] > threshold
-                queue += [members[~right], members[right]]
-        return cls.of(*zip(*nodes, strict=True))
-
-    def leaves_of(self, x: np.ndarray, roots: int = 1) -> np.ndarray:
-        """The leaf that each row reaches from each root, with shape (roots, rows)."""
-        values = np.ascontiguousarray(x).ravel()
-        leaves = np.repeat(np.arange(roots), len(x))
-        moving = np.flatnonzero(self.feature[leaves] >= 0)
-        nodes, starts = leaves[moving], moving % len(x) * x.shape[1]
-        while len(moving):
-            right = values.take(starts + self.feature.take(nodes)) > self.threshold.take(nodes)
-            nodes = np.add(self.child.take(nodes), right, dtype=np.intp)
-            leaves[moving] = nodes
-            inner = np.flatnonzero(self.feature.take(nodes) >= 0)
-            moving, nodes, starts = moving.take(inner), nodes.take(inner), starts.take(inner)
-        return leaves.reshape(roots, -1)
-
-    def grafted(self, subtrees: Mapping[int, Self]) -> Self:
-        """This tree with some of its leaves replaced by subtrees."""
-        parts, size = [type(self)(*map(np.copy, self))], len(self.feature)
-        for leaf, subtree in sorted(subtrees.items()):
-            moved = subtree._replace(child=subtree.child + size - 1)
-            for target, source in zip(parts[0], moved, strict=True):
-                target[leaf] = source[0]
-            parts.append([column[1:] for column in moved])
-            size += len(moved.feature) - 1
-        return self.of(*map(np.concatenate, zip(*parts, strict=True)))
+    def of(cls, axes, axis=(-1,), threshold=(0.0,), lower=(0,)) -> Self:
+        return cls(np.array(axes), np.int16(axis), np.array(threshold, float), np.int32(lower))
+
+    def cells_near(self, x: np.ndarray, radius: np.ndarray | None = None) -> pa.ListArray:
+        """The cell of each point; given radii, all cells that a ball around the point reaches."""
+        x = x @ self.axes
+        if radius is not None:
+            radius = radius + _MARGIN * (radius + np.abs(x).max(axis=1) + 1)
+        rows, regions, gaps = np.arange(len(x)), np.zeros(len(x), np.int32), np.zeros(x.shape)
+        found = []
+        while len(rows):
+            is_cut = self.axis[regions] >= 0
+            found.append((rows[~is_cut], regions[~is_cut]))
+            rows, regions, gaps = rows[is_cut], regions[is_cut], gaps[is_cut]
+            axis, lower = self.axis[regions], self.lower[regions]
+            beyond = x[rows, axis] - self.threshold[regions]
+            regions = lower + (beyond > 0)
+            if radius is not None:
+                across = gaps.copy()
+                across[np.arange(len(rows)), axis] = np.clip(beyond / radius[rows], -2, 2) ** 2
+                crosses = across.sum(axis=1) <= 1
+                rows, gaps = np.append(rows, rows[crosses]), np.vstack([gaps, across[crosses]])
+                regions = np.append(regions, (lower + (beyond <= 0))[crosses])
+        rows, cells = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(rows, kind="stable")
+        offsets = np.searchsorted(rows[order], np.arange(len(x) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), cells[order])
+
+    def refined(self, cuts: Mapping[int, tuple]) -> Self:
+        """These borders with further cuts, numbered from 0, inside some of their cells."""
+        axis, threshold, lower = (column.tolist() for column in self[1:])
+        for cell, (own_axis, own_threshold, own_lower) in sorted(cuts.items()):
+            moved = [region + len(axis) - 1 for region in own_lower]
+            for column, added in ((axis, own_axis), (threshold, own_threshold), (lower, moved)):
+                column[cell] = added[0]
+                column += added[1:]
+        return self.of(self.axes, axis, threshold, lower)
 
     def to_json(self) -> dict[str, list]:
         return {name: column.tolist() for name, column in self._asdict().items()}
 
 
-def with_cells(
-    points: DataFrame, position: Column, borders: SplitTree, roots: int = 1
-) -> DataFrame:
-    """One copy of each row per ``root``, with the ``cell`` that its position falls into."""
-    if len(borders.feature) == roots:
-        return points.selectExpr("*", f"posexplode(sequence(0, {roots - 1})) AS (root, cell)")
+def with_cells(points: DataFrame, borders: Borders, radius: Column | None = None) -> DataFrame:
+    """Add the ``cell`` of each ``point``; with a ``radius``, a row for every cell within it."""
     shared = points.sparkSession.sparkContext.broadcast(borders)
 
     @F.arrow_udf("array<int>")
-    def locate(positions: pa.Array) -> pa.Array:
-        cells = shared.value.leaves_of(to_matrix(positions), roots)
-        return from_matrix(cells.T.astype(np.int32))
+    def locate(*columns: pa.Array) -> pa.Array:
+        return shared.value.cells_near(to_matrix(columns[0]), *map(np.asarray, columns[1:]))
 
-    return points.select("*", F.posexplode_outer(locate(position)).alias("root", "cell"))
+    cells = locate("point") if radius is None else locate("point", radius)
+    return points.withColumn("cell", F.explode_outer(cells))
 
 
-def find_borders(
-    points: DataFrame,
-    position: Column,
-    point_count: int,
-    cell_rows: int,
-    cutter: Callable[[int, np.ndarray, pa.Table], Cut],
-    roots: int = 1,
-) -> SplitTree:
-    """Borders of cells of about ``cell_rows`` rows and at most twice that, ``roots`` times over.
+def find_borders(points: DataFrame, axes: np.ndarray, point_count: int, cell_rows: int) -> Borders:
+    """Borders of cells of about ``cell_rows`` rows and at most twice that.
 
-    ``points`` has a unique ``id`` and only a few rows at any one position, since no border can
-    separate those. ``cutter`` gets a cell's number and its sampled positions and rows.
+    ``points`` has a unique ``id`` and only a few rows at any one ``point``, since no border can
+    separate those. The borders and the tables with a row per cell are broadcast, so more cells than
+    the broadcast limit allows are refused.
     """
-    cell_rows = max(cell_rows, 2 * roots * point_count // MAX_CELLS)
-    borders = SplitTree.unsplit(roots)
-    oversized = [(cell, point_count) for cell in range(roots) if point_count > 2 * cell_rows]
+    spark, borders = points.sparkSession, Borders.of(axes)
+    if not fits_broadcast(spark, _CELL_BYTES * (2 * point_count // cell_rows)):
+        raise DataError(
+            f"{point_count} rows make too many cells of {cell_rows}; "
+            f"raise cell_rows or {BROADCAST_SETTING}"
+        )
 
     def subdivide(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("id")
-        cell, rate = sample["cell"][0].as_py(), sample["rate"][0].as_py()
-        x = to_matrix(sample["position"])
-        tree = SplitTree.bisecting(x, cutter(cell, x, sample), max(1, cell_rows * rate))
-        return pa.table({"cell": np.int32([cell])} | {k: [v] for k, v in tree._asdict().items()})
+        x = to_matrix(sample.sort_by("id")["point"]) @ axes
+        cuts = _median_cuts(x, max(1, cell_rows * sample["rate"][0].as_py()))
+        columns = {name: [column] for name, column in zip(Borders._fields[1:], zip(*cuts))}
+        return pa.table({"cell": sample["cell"][:1], **columns})
 
+    oversized = [(0, point_count)] if point_count > 2 * cell_rows else []
     while oversized:
         rates = [(cell, _sample_rate(rows, cell_rows)) for cell, rows in oversized]
-        draw = uniform("id", len(borders.feature), "borders")
+        draw = uniform("id", len(borders.axis), "borders")
         drawn = points.where(f"{draw} < {double(max(rate for _, rate in rates))}")
-        one_row_per_cell = local_frame(points.sparkSession, rates, "cell int, rate double")
-        subtrees = (
-            with_cells(drawn.withColumn("position", position), F.col("position"), borders, roots)
-            .join(F.broadcast(one_row_per_cell), "cell")
+        cuts = (
+            with_cells(drawn, borders)
+            .join(F.broadcast(local_frame(spark, rates, "cell int, rate double")), "cell")
             .where(f"{draw} < rate")
             .groupBy("cell")
-            .applyInArrow(subdivide, f"cell int, {TREE_SCHEMA}")
+            .applyInArrow(
+                subdivide, "cell int, axis array<long>, threshold array<double>, lower array<long>"
+            )
             .collect()
         )
-        finer = borders.grafted({row.cell: SplitTree.of(*row[1:]) for row in subtrees})
-        if len(finer.feature) == len(borders.feature):
+        finer = borders.refined({row.cell: row[1:] for row in cuts})
+        if len(finer.axis) == len(borders.axis):
             break
         borders = finer
-        sizes = with_cells(points, position, borders, roots).groupBy("cell").count()
+        sizes = with_cells(points, borders).groupBy("cell").count()
         oversized = sizes.where(f"count > {2 * cell_rows}").collect()
     return borders
 
@@ -160,6 +142,23 @@ def _sample_rate(rows: int, cell_rows: int) -> float:
     return min(1.0, wanted / rows)
 
 
+def _median_cuts(sample: np.ndarray, cell_rows: float) -> list[tuple[int, float, int]]:
+    """Halve a sample across its widest axis, again and again, until the parts are small."""
+    cuts, regions = [], [sample]
+    for x in regions:
+        middle = np.quantile(x, 0.5, axis=0, method="lower")
+        spread = np.abs(x - middle)
+        axis = int(np.lexsort([spread.max(axis=0), np.median(spread, axis=0)])[-1])
+        if len(x) <= cell_rows or not spread.any():
+            cuts.append((-1, 0.0, 0))
+            continue
+        is_top = middle[axis] == x[:, axis].max()
+        threshold = np.nextafter(middle[axis], -np.inf) if is_top else middle[axis]
+        cuts.append((axis, float(threshold), len(regions)))
+        regions += [x[x[:, axis] <= threshold], x[x[:, axis] > threshold]]
+    return cuts
+
+
 def ask_cells(
     requests: DataFrame,
     key: str,
@@ -167,13 +166,13 @@ def ask_cells(
     answer: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Bring the requests for each ``cell`` together with its contents, and answer them there.
+    """Bring the stored requests for each ``cell`` together with its contents, and answer them there.
 
     Any number of requests may go to one cell. They are salted by ``key`` into slices of bounded
     size, and the cell's contents are copied to each slice.
     """
     slices = requests.groupBy("cell").agg(F.expr(f"ceil(count(*) / {_SLICE_ROWS}) AS slices"))
-    one_row_per_cell = F.broadcast(materialize(slices))
+    one_row_per_cell = F.broadcast(slices)
 
     def sliced(frame: DataFrame, slice_number: str):
         numbered = frame.join(one_row_per_cell, "cell").selectExpr(

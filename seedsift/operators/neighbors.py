@@ -2,45 +2,31 @@
 
 Candidates are partitioned into cells along their principal axes. A query first visits its own
 cell, which bounds the distance to its k-th neighbour, and then only the cells that a ball of that
-radius reaches. A task prunes in the same way among the small leaves of its cell. If all
-candidates fit the broadcast limit, they go to the queries instead and nothing is shuffled.
+radius reaches. Both visits are joins on the cell, and Spark merges their best few per query.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedsift.functions.draws import uniform
 from seedsift.functions.sql import double, quoted
-from seedsift.operators.cells import Cut, SplitTree, ask_cells, find_borders, with_cells
-from seedsift.operators.points import (
-    as_points,
-    from_matrix,
-    map_points,
-    places_by_value,
-    to_matrix,
-    with_field,
-)
-from seedsift.runtime import fits_broadcast, materialize
+from seedsift.operators.cells import Borders, ask_cells, find_borders, with_cells
+from seedsift.operators.points import as_points, to_matrix, with_field
+from seedsift.runtime import materialize
 from seedsift.sources.tables import write_table
 
-CELL_ROWS = 25_000
+CELL_ROWS = 2048
 
 _AXES_SAMPLE = 2048
-_LEAF_ROWS = 384
-_QUERY_CHUNK = 8192
-_MAX_PENDING_MATCHES = 1_000_000
-# Larger coordinates would overflow when squared.
-_MAX_COORDINATE = 1e150
-# Pruning uses rotated coordinates and expanded squares; this margin covers their rounding error.
-_MARGIN = 1e-11
+_BLOCK_PAIRS = 2**18
+# Covers the rounding error of distances that are estimated from a matrix product.
+_MARGIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -48,10 +34,8 @@ class NeighborIndex:
     """Candidates as rows of ``id``, ``label``, ``point`` and ``cell``, with the cell borders."""
 
     points: DataFrame
-    size_bytes: int
     neighbor_count: int
-    axes: np.ndarray
-    borders: SplitTree
+    borders: Borders
 
     @classmethod
     def build(
@@ -75,71 +59,35 @@ class NeighborIndex:
         )
         eligible = numbered.where(f"copy <= {neighbor_count}").drop("copy")
         points = materialize(as_points(eligible, features))
-        size = f"coalesce(sum({8 * len(features) + 16} + octet_length(string(label))), 0)"
-        count, size_bytes = points.selectExpr("count(*)", size).first()
-        axes = np.eye(len(features))
+        count, axes = points.count(), np.eye(len(features))
         if count > cell_rows:
             sample = points.where(f"{uniform('id', 0, 'axes')} < {double(_AXES_SAMPLE / count)}")
-            axes = _principal_axes(_coordinates(sample.toArrow().sort_by("id")["point"]))
-
-        def cutter(cell: int, x: np.ndarray, sample: pa.Table) -> Cut:
-            return _widest_cut(x, neighbor_count)
-
-        borders = find_borders(points, _rotated(axes), count, cell_rows, cutter)
-        located = with_cells(points, _rotated(axes), borders).drop("root")
-        if len(borders.feature) > 1:
-            located = materialize(located)
-        return cls(located, size_bytes, neighbor_count, axes, borders)
+            axes = _principal_axes(to_matrix(sample.toArrow().sort_by("id")["point"]))
+        borders = find_borders(points, axes, count, cell_rows)
+        return cls(materialize(with_cells(points, borders)), neighbor_count, borders)
 
     def search(self, queries: DataFrame, key: str, reach: float = 1.0) -> DataFrame:
         """Replace each query's ``point`` by ``neighbors``: (distance, id, label), nearest first.
 
         ``key`` is unique among the queries. A ``reach`` below 1 makes the search approximate: only
-        regions within that share of the bounding radius are visited. Distances stay true.
+        cells within that share of the bounding radius are visited. Distances stay true.
         """
         label_type = self.points.schema["label"].dataType.simpleString()
         found_type = f"array<struct<distance: double, id: bigint, label: {label_type}>>"
-        if not self.size_bytes:
-            return queries.selectExpr("* EXCEPT (point)", f"array()::{found_type} AS neighbors")
-        if not fits_broadcast(queries.sparkSession, self.size_bytes):
-            return self._search_cells(queries, key, reach, found_type)
-        shared, count, in_task = self._broadcast, self.neighbor_count, []
-
-        def find(x: np.ndarray) -> pa.Array:
-            if not in_task:
-                in_task.append(_Cell.of(shared.value, count))
-            return in_task[0].nearest(x, np.full(len(x), np.inf), reach)
-
-        return map_points(queries, "neighbors", found_type, find)
-
-    @cached_property
-    def _broadcast(self) -> Broadcast:
-        return self.points.sparkSession.sparkContext.broadcast(self.points.drop("cell").toArrow())
-
-    def _search_cells(
-        self, queries: DataFrame, key: str, reach: float, found_type: str
-    ) -> DataFrame:
         count = self.neighbor_count
 
         def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-            if not len(held):
-                return asked.append_column("neighbors", _neighbors(held, _NO_MATCHES, len(asked)))
-            radius = asked["radius"].to_numpy()
-            found = _Cell.of(held, count).nearest(to_matrix(asked["point"]), radius, reach)
-            return asked.append_column("neighbors", found)
+            return asked.append_column("neighbors", _nearest(asked, held, count))
 
         def ask(requests: DataFrame) -> DataFrame:
             schema = with_field(requests, "neighbors", found_type)
-            return ask_cells(requests, key, self.points, answer, schema)
+            return ask_cells(materialize(requests), key, self.points, answer, schema)
 
         unbounded = queries.withColumn("radius", F.lit(np.inf))
-        at_home = materialize(ask(with_cells(unbounded, _rotated(self.axes), self.borders)))
+        at_home = materialize(ask(with_cells(unbounded, self.borders)))
         radius = f"coalesce(get(neighbors, {count - 1}).distance, radius) AS radius"
-        visits = (
-            at_home.selectExpr(quoted(key), "point", radius, "cell AS home")
-            .withColumn("cell", F.explode_outer(self._cells_in_reach(reach)))
-            .where("cell <> home")
-        )
+        bounded = at_home.selectExpr(quoted(key), "point", radius, "cell AS home")
+        visits = with_cells(bounded, self.borders, reach * F.col("radius")).where("cell <> home")
         rank = f"row_number() OVER (PARTITION BY {quoted(key)} ORDER BY found.distance, found.id)"
         elsewhere = (
             ask(visits.drop("home"))
@@ -153,39 +101,15 @@ class NeighborIndex:
         carried = map(quoted, queries.drop("point").columns)
         return at_home.join(elsewhere, key, "left").selectExpr(*carried, f"{merged} AS neighbors")
 
-    def _cells_in_reach(self, reach: float) -> Column:
-        axes = self.axes
-        shared = self.points.sparkSession.sparkContext.broadcast(self.borders)
-
-        @F.arrow_udf("array<int>")
-        def cells_in_reach(points: pa.Array, radius: pa.Array) -> pa.Array:
-            rotated = _coordinates(points) @ axes
-            bounds = _widened((radius.to_numpy() * reach) ** 2, rotated)
-            queries, cells = _leaves_in_reach(shared.value, rotated, bounds)
-            order = np.argsort(queries, kind="stable")
-            return _lists(queries[order], len(points), pa.array(cells[order], pa.int32()))
-
-        return cells_in_reach("point", "radius")
-
     def save(self, folder: str) -> dict:
         """Write the candidates into ``folder``, and return the rest in JSON form."""
         write_table(self.points, folder, "points")
-        return {
-            "size_bytes": self.size_bytes,
-            "neighbor_count": self.neighbor_count,
-            "axes": self.axes.tolist(),
-            "borders": self.borders.to_json(),
-        }
+        return {"neighbor_count": self.neighbor_count, "borders": self.borders.to_json()}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, saved: dict) -> Self:
-        return cls(
-            spark.read.parquet(f"{folder}/points"),
-            saved["size_bytes"],
-            saved["neighbor_count"],
-            np.array(saved["axes"]),
-            SplitTree.of(**saved["borders"]),
-        )
+        points = spark.read.parquet(f"{folder}/points")
+        return cls(points, saved["neighbor_count"], Borders.of(**saved["borders"]))
 
 
 def vote_weight(neighbor: str) -> str:
@@ -194,10 +118,6 @@ def vote_weight(neighbor: str) -> str:
     return f"IF(neighbors[0].distance = 0, {exact_match}, 1 / {neighbor}.distance)"
 
 
-def _coordinates(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return to_matrix(points).clip(-_MAX_COORDINATE, _MAX_COORDINATE)
-
-
 def _principal_axes(x: np.ndarray) -> np.ndarray:
     """A rotation that keeps distances and lines the features' correlations up with the axes."""
     centered = x - x.mean(axis=0)
@@ -205,141 +125,41 @@ def _principal_axes(x: np.ndarray) -> np.ndarray:
     return np.linalg.eigh(centered.T @ centered).eigenvectors
 
 
-def _rotated(axes: np.ndarray) -> Column:
-    @F.arrow_udf("array<double>")
-    def rotate(points: pa.Array) -> pa.Array:
-        return from_matrix(_coordinates(points) @ axes)
-
-    return rotate("point")
-
-
-def _widest_cut(x: np.ndarray, min_rows: int) -> Cut:
-    """Cut at the median of the widest axis that leaves ``min_rows`` on both sides."""
-
-    def cut(members: np.ndarray) -> tuple[int, float] | None:
-        for axis in np.argsort(-x[members[:: len(members) // 256 + 1]].var(axis=0)):
-            values = x[members, axis]
-            median = np.median(values)
-            for threshold in (median, np.nextafter(median, -np.inf)):
-                if min_rows <= np.count_nonzero(values > threshold) <= len(values) - min_rows:
-                    return axis, threshold
-        return None
-
-    return cut
-
-
-def _widened(squared_radius: np.ndarray, x: np.ndarray) -> np.ndarray:
-    return squared_radius + _MARGIN * (np.abs(squared_radius) + (x * x).sum(axis=1))
-
-
-def _leaves_in_reach(
-    tree: SplitTree, x: np.ndarray, bounds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a row of ``x`` and a leaf whose box is within the row's squared distance bound."""
-    axes, axis_of = np.unique(tree.feature, return_inverse=True)
-    rows, nodes = np.arange(len(x)), np.zeros(len(x), int)
-    gaps = np.zeros((len(x), len(axes)))
-    pairs = []
-    while len(rows):
-        inner = tree.feature[nodes] >= 0
-        pairs.append((rows[~inner], nodes[~inner]))
-        rows, nodes, gaps = rows[inner], nodes[inner], gaps[inner]
-        beyond = x[rows, tree.feature[nodes]] - tree.threshold[nodes]
-        far_gaps = gaps.copy()
-        far_gaps[np.arange(len(rows)), axis_of[nodes]] = beyond**2
-        crosses = far_gaps.sum(axis=1) <= bounds[rows]
-        near, far = tree.child[nodes] + (beyond > 0), tree.child[nodes] + (beyond <= 0)
-        rows, nodes = np.concatenate([rows, rows[crosses]]), np.concatenate([near, far[crosses]])
-        gaps = np.concatenate([gaps, far_gaps[crosses]])
-    return tuple(map(np.concatenate, zip(*pairs, strict=True)))
-
-
-def _lists(owners: np.ndarray, owner_count: int, items: pa.Array) -> pa.Array:
-    """One list per owner, from items that are sorted by owner."""
-    offsets = np.searchsorted(owners, np.arange(owner_count + 1))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), items)
-
-
-class _Matches(NamedTuple):
-    """Pairs of a query and a candidate, by their places, with the true distance between them."""
-
-    queries: np.ndarray
-    distances: np.ndarray
-    candidates: np.ndarray
-
-    @classmethod
-    def closest(cls, parts: Sequence[Self], count: int) -> Self:
-        """The first ``count`` matches of each query, ordered by query, distance and candidate."""
-        queries, distances, candidates = map(np.concatenate, zip(*parts, strict=True))
-        order = np.lexsort((candidates, distances, queries))
-        first = np.searchsorted(queries[order], queries[order])
-        kept = order[np.arange(len(order)) - first < count]
-        return cls(queries[kept], distances[kept], candidates[kept])
-
-
-_NO_MATCHES = _Matches(np.empty(0, int), np.empty(0), np.empty(0, int))
-
-
-def _neighbors(candidates: pa.Table, matches: _Matches, query_count: int) -> pa.Array:
-    """The column ``neighbors`` from matches that are ordered by query."""
-    found = candidates.select(["id", "label"]).take(matches.candidates)
-    fields = [matches.distances, *(column.combine_chunks() for column in found.columns)]
-    items = pa.StructArray.from_arrays(fields, ["distance", *found.column_names])
-    return _lists(matches.queries, query_count, items)
-
-
-class _Cell(NamedTuple):
-    """The candidates that one task holds, in id order and divided into leaves."""
-
-    table: pa.Table
-    count: int
-    x: np.ndarray
-    center: np.ndarray
-    axes: np.ndarray
-    tree: SplitTree
-    leaves: dict[int, tuple[np.ndarray, np.ndarray]]
-
-    @classmethod
-    def of(cls, table: pa.Table, count: int) -> Self:
-        table = table.sort_by("id")
-        x = _coordinates(table["point"])
-        sample = x[:: len(x) // _AXES_SAMPLE + 1]
-        center, axes = np.median(sample, axis=0), _principal_axes(sample)
-        rotated = (x - center) @ axes
-        tree = SplitTree.bisecting(rotated, _widest_cut(rotated, count), _LEAF_ROWS)
-        # One product with (q, 1, |q|^2) gives the squared distances from q.
-        expanded = np.column_stack([-2 * rotated, (rotated**2).sum(axis=1), np.ones(len(x))])
-        members = places_by_value(tree.leaves_of(rotated)[0])
-        leaves = {leaf: (places, expanded[places].T) for leaf, places in members}
-        return cls(table, count, x, center, axes, tree, leaves)
-
-    def nearest(self, queries: np.ndarray, radius: np.ndarray, reach: float) -> pa.Array:
-        """Each query's nearest candidates. Those beyond its ``radius`` may be left out."""
-        queries = queries.clip(-_MAX_COORDINATE, _MAX_COORDINATE)
-        chunks = (slice(at, at + _QUERY_CHUNK) for at in range(0, len(queries), _QUERY_CHUNK))
-        return pa.concat_arrays([self._nearest(queries[at], radius[at], reach) for at in chunks])
-
-    def _nearest(self, queries: np.ndarray, radius: np.ndarray, reach: float) -> pa.Array:
-        """Bound each query by its own leaf, then measure the candidates within that bound."""
-        rotated = (queries - self.center) @ self.axes
-        expanded = np.column_stack([rotated, np.ones(len(queries)), (rotated**2).sum(axis=1)])
-        bounds = radius**2
-        for leaf, asking in places_by_value(self.tree.leaves_of(rotated)[0]):
-            members, candidates = self.leaves[leaf]
-            if len(members) >= self.count:
-                squares = np.partition(expanded[asking] @ candidates, self.count - 1)
-                bounds[asking] = np.minimum(bounds[asking], squares[:, self.count - 1])
-        bounds = _widened(bounds, rotated)
-
-        matches, pending = [_NO_MATCHES], 0
-        visitors, visited = _leaves_in_reach(self.tree, rotated, bounds * reach**2)
-        for leaf, visits in places_by_value(visited):
-            asking, (members, candidates) = visitors[visits], self.leaves[leaf]
-            close = np.flatnonzero(expanded[asking] @ candidates <= bounds[asking, None])
-            asked, found = asking[close // len(members)], members[close % len(members)]
-            distances = np.sqrt(((queries[asked] - self.x[found]) ** 2).sum(axis=1))
-            matches.append(_Matches(asked, distances, found))
-            pending += len(found)
-            if pending > _MAX_PENDING_MATCHES:
-                matches, pending = [_Matches.closest(matches, self.count)], 0
-        return _neighbors(self.table, _Matches.closest(matches, self.count), len(queries))
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths. Scaling by a power of two avoids overflow and changes no digit."""
+    _, exponents = np.frexp(np.abs(vectors).max(axis=1))
+    return np.ldexp(np.sqrt((np.ldexp(vectors, -exponents[:, None]) ** 2).sum(axis=1)), exponents)
+
+
+@np.errstate(over="ignore", invalid="ignore")
+def _contenders(queries: np.ndarray, x: np.ndarray, radius: np.ndarray, count: int) -> tuple:
+    """The pairs that a matrix product cannot rule out. Pairs that overflow it all stay."""
+    queries, x = queries - x[0], x - x[0]
+    query_squares, squares = (queries**2).sum(axis=1), (x**2).sum(axis=1)
+    upper = queries @ (-2 * x.T) + (1 + _MARGIN) * squares
+    bound = radius**2 * (1 + _MARGIN) - query_squares
+    if len(x) >= count and np.isinf(radius).any():
+        bound = np.minimum(bound, np.partition(upper, count - 1)[:, count - 1])
+    lower = upper - 2 * _MARGIN * squares
+    return np.nonzero(~(lower > (bound + 2 * _MARGIN * query_squares)[:, None]))
+
+
+def _nearest(asked: pa.Table, held: pa.Table, count: int) -> pa.Array:
+    """Each query's nearest candidates of one cell. Those beyond its ``radius`` may be left out."""
+    held, radius = held.sort_by("id"), asked["radius"].to_numpy()
+    parts = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    if len(held):
+        queries, x = to_matrix(asked["point"]), to_matrix(held["point"])
+        step = max(1, _BLOCK_PAIRS // len(x))
+        for first in range(0, len(queries), step):
+            block = queries[first : first + step]
+            rows, found = _contenders(block, x, radius[first : first + step], count)
+            distances = _lengths(block[rows] - x[found])
+            order = np.lexsort((found, distances, rows))
+            best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
+            parts.append((first + rows[best], found[best], distances[best]))
+    rows, found, distances = map(np.concatenate, zip(*parts, strict=True))
+    fields = [distances, *(held[name].take(found).combine_chunks() for name in ("id", "label"))]
+    offsets = np.searchsorted(rows, np.arange(len(asked) + 1)).astype(np.int32)
+    neighbors = pa.StructArray.from_arrays(fields, ["distance", "id", "label"])
+    return pa.ListArray.from_arrays(offsets, neighbors)

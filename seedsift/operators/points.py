@@ -1,8 +1,6 @@
 """Hand the features of a partition to NumPy as a matrix, one Arrow batch at a time."""
 
-import gc
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,16 +37,6 @@ def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct.tolist(), np.split(order, starts)[1:], strict=True)
 
 
-@cache
-def settle_worker() -> None:
-    """Once per worker process, exempt the loaded modules from garbage collection.
-
-    A worker collects after every task, and walking all modules takes longer than a short task.
-    """
-    gc.collect()
-    gc.freeze()
-
-
 def start_workers(spark: SparkSession) -> None:
     """Start the Python workers, so that the first timed job does not pay for them."""
     cores = spark.sparkContext.defaultParallelism
@@ -62,7 +50,6 @@ def map_points(
     """Replace ``point`` by a column that ``compute`` makes from the matrix of each batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        settle_worker()
         for batch in filter(len, batches):
             computed = compute(to_matrix(batch["point"]))
             yield batch.append_column(name, computed).drop_columns("point")

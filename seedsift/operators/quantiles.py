@@ -3,7 +3,7 @@
 Spark's ``percentile`` holds all distinct values of a group in one task. Here a group that is too
 large for that is narrowed first: a mergeable sketch brackets each wanted rank, the next pass
 sketches only the values inside the brackets, and so on. Every pass shrinks the brackets at least
-200-fold and shuffles nothing but sketches. The last pass sorts the few values that are left and
+100-fold and shuffles nothing but sketches. The last pass sorts the few values that are left and
 merely counts the others, which gives the exact value at each rank.
 """
 
@@ -20,10 +20,13 @@ from seedsift.runtime import fits_broadcast, materialize
 
 SORTABLE_VALUES = 100_000
 
-# A bracket spans at most three grid steps plus the sketch's error of a quarter step on each side.
+# A grid is off by a quarter step from its sketch, and by one more from being merged. A bracket
+# spans five or six steps plus that error on each side.
 _GRID_STEPS = 1000
 _SKETCH_ACCURACY = 4 * _GRID_STEPS
-_SHRINK = 200
+_SHRINK = 100
+# The sketches of a group's tasks are merged in this many lanes, and the lanes' grids after that.
+_LANES = 256
 _GRID = "CAST(split({}, ' ') AS array<double>)".format(
     text(" ".join(str(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1)))
 )
@@ -39,6 +42,30 @@ def to_cells(frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = ())
     return cells.selectExpr(*kept, f"{text_array(columns)}[place] AS measure", "value")
 
 
+def column_quantiles(
+    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float]
+) -> list[list[float]]:
+    """Many quantiles of each column from one pass over all rows, within 0.2% of their ranks."""
+    grids = _sketch(to_cells(frame, columns), ["measure"], {"grid": "value"}, {})
+    found = dict(grids.collect())
+    return [[found[name][round(share * _GRID_STEPS)] for share in fractions] for name in columns]
+
+
+def _sketch(
+    cells: DataFrame, keys: Sequence[str], grids: Mapping[str, str], counts: Mapping[str, str]
+) -> DataFrame:
+    """Per group, evenly spaced quantiles of each of ``grids``, and the totals of ``counts``."""
+    in_lane, merged = dict(counts), {name: f"sum(IF(step = 0, {name}, 0))" for name in counts}
+    for name, value in grids.items():
+        in_lane[name] = f"approx_percentile({value}, {_GRID}, {_SKETCH_ACCURACY})"
+        in_lane[f"{name}_weight"] = f"count({value})"
+        merged[name] = f"percentile({name}[step], {_GRID}, {name}_weight)"
+    laned = cells.selectExpr("*", f"spark_partition_id() % {_LANES} AS lane")
+    lanes = laned.groupBy(*keys, "lane").agg(*named(in_lane))
+    points = lanes.selectExpr("*", f"explode(sequence(0, {_GRID_STEPS})) AS step")
+    return points.groupBy(*keys).agg(*named(merged))
+
+
 def at_quantile(fraction: float) -> str:
     """The zero-based position of a quantile among a group's sorted values."""
     return f"({double(fraction)} * (value_count - 1))"
@@ -108,7 +135,7 @@ class _Brackets(NamedTuple):
 
     def join_to(self, rows: DataFrame, how: str) -> DataFrame:
         """Broadcast the brackets if they are few; otherwise salt the join, since groups are hot."""
-        shared = [*self.keys, "measure"]
+        shared = [name for name in (*self.keys, "measure") if name in self.table.columns]
         if fits_broadcast(rows.sparkSession, self.size_bytes):
             table = F.broadcast(self.table)
         else:
@@ -162,16 +189,14 @@ def _find_brackets(
     if not group_count:
         return None
     brackets = _Brackets(
-        large.selectExpr(*map(quoted, keys), f"explode({text_array(columns)}) AS measure"),
+        materialize(large.drop("count")),
         keys,
         size_bytes=group_count * len(columns) * _BRACKET_BYTES,
         salts=min(largest // sortable_values, _MAX_SALTS),
     )
-    # One sketch per task and group reaches the merging task, so the number of tasks is limited.
-    tasks = 4 * frame.sparkSession.sparkContext.defaultParallelism
-    cells = to_cells(frame, columns, keys)
+    cells = to_cells(brackets.join_to(frame, "inner") if keys else frame, columns, keys)
     for done in range(math.ceil(math.log(largest / sortable_values, _SHRINK))):
-        bracketed = brackets.join_to(cells, "inner").coalesce(tasks)
+        bracketed = brackets.join_to(cells, "inner") if done else cells
         narrower = _narrow(bracketed, positions, keys, is_first=done == 0)
         brackets = brackets._replace(table=materialize(narrower))
     return brackets
@@ -186,25 +211,20 @@ def _narrow(
     """
     if is_first:
         cells = with_sql(cells, _open_brackets(positions))
-    sketches, edges = dict(_COUNTS), {}
+    counts, grids, edges = dict(_COUNTS), {}, {}
     for name in positions:
-        inside = "value" if is_first else f"IF({_inside(name)}, value, NULL)"
-        sketches |= {
-            f"{name}_low": f"first({name}_low)",
-            f"{name}_high": f"first({name}_high)",
-            f"{name}_below": f"count_if(value <= {name}_low)",
-            f"{name}_inside": f"count({inside})",
-            f"{name}_grid": f"approx_percentile({inside}, {_GRID}, {_SKETCH_ACCURACY})",
-        }
-        # Two ranks of slack cover both values that are interpolated; a step covers sketch error.
+        grids[f"{name}_grid"] = inside = "value" if is_first else f"IF({_inside(name)}, value, NULL)"
+        counts[f"{name}_below"] = f"count_if(value <= {name}_low)"
+        counts[f"{name}_inside"] = f"count({inside})"
+        # Two ranks of slack cover both values that are interpolated; two steps cover grid error.
         per_rank = f"{_GRID_STEPS} / greatest({name}_inside, 1)"
-        low = f"floor(({name}_position - {name}_below - 2) * {per_rank}) - 1"
-        high = f"ceil(({name}_position - {name}_below + 2) * {per_rank}) + 1"
+        low = f"floor(({name}_position - {name}_below - 2) * {per_rank}) - 2"
+        high = f"ceil(({name}_position - {name}_below + 2) * {per_rank}) + 2"
         steps = {
             "low": f"least(greatest({low}, -1), {_GRID_STEPS})",
             "high": f"least(greatest({high}, 0), {_GRID_STEPS + 1})",
         }
         for side, step in steps.items():
             edges[f"{name}_{side}"] = f"coalesce(get({name}_grid, int({step})), {name}_{side})"
-    sketched = cells.groupBy(*keys, "measure").agg(*named(sketches))
+    sketched = _sketch(cells, [*keys, "measure", *edges], grids, counts)
     return _with_positions(sketched, positions).select(*keys, "measure", *named(edges))

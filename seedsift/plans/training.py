@@ -112,7 +112,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The converged weights of each class against the rest; none with fewer than two classes."""
     splits, rows = load_splits(spark, data_dir), []
     if len(splits.classes) > 1:
-        model = Trial.fit(LOGISTIC, splits).bundle.model
+        model = Trial.fit(LOGISTIC.tuned(stop_early=True), splits).bundle.model
         class_rows = dict(splits.rows.where(IS_TRAIN).groupBy(LABEL).count().collect())
         rows = [
             (label, class_rows[label], intercept, weights, objective)

@@ -5,15 +5,15 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression as SparkLogisticRegression
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
 from seedsift.errors import DataError, NotFittedError
-from seedsift.models import blocks
+from seedsift.models import boosting, passes
 from seedsift.models.base import Model, TrainingSet
 from seedsift.models.boosting import BoostedTrees
 from seedsift.models.forest import RandomForest
 from seedsift.models.gaussian_nb import GaussianNB, class_moments
-from seedsift.models.gini import Grower
 from seedsift.models.knn import NearestNeighbors
 from seedsift.models.logistic import LogisticRegression
 from seedsift.models.registry import MODEL_SPECS
@@ -23,8 +23,8 @@ FEATURES = ("x0", "x1", "noise", "constant")
 LEARNERS = [
     GaussianNB(),
     NearestNeighbors(),
-    LogisticRegression(),
-    RandomForest(trees=20, groves=3),
+    LogisticRegression(epochs=15),
+    RandomForest(trees=20, batch_trees=8),
     BoostedTrees(epochs=12, depth=3, learning_rate=0.3),
 ]
 
@@ -120,7 +120,7 @@ def test_exact_matches_take_the_whole_vote_and_ties_go_to_the_first_class(spark)
 
 
 def test_logistic_regression_reaches_the_optimum_that_spark_ml_finds(data):
-    model = LogisticRegression().fit(data)
+    model = LogisticRegression(stop_early=True).fit(data)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(data.rows)
     solver = SparkLogisticRegression(regParam=0.0001, standardization=False, tol=1e-12)
     expected = solver.fit(vectors.selectExpr("features", "double(class_index = 1) AS label"))
@@ -146,84 +146,103 @@ class TestIterativeLearners:
     ):
         alone = learner.fit(data)
         sets = [_training_set(spark, *HELD_OUT), replace(data, validation=None)]
-        together = learner.fit_all(sets + sets[:1] * spark.sparkContext.defaultParallelism)[1]
-        monkeypatch.setattr(blocks, "_MAX_PARTITION_ROWS", 200)
-        monkeypatch.setattr(blocks, "_MERGE_FAN_IN", 4)
-        monkeypatch.setattr(blocks, "_UPDATES_PER_CHECKPOINT", 1)
-        for model in (together, learner.fit_all(sets)[1]):
+        together = learner.fit_all(sets)
+        assert together[0].seconds != together[1].seconds and together[1].seconds > 0
+        monkeypatch.setattr(passes, "MAX_PARTITION_ROWS", 400)
+        monkeypatch.setattr(boosting, "_EPOCHS_PER_CHECKPOINT", 3)
+        for model in (together[1].model, learner.fit(sets[1])):
             assert all(loss.val_loss is None for loss in model.losses)
             assert [loss.train_loss for loss in model.losses] == pytest.approx(
                 [loss.train_loss for loss in alone.losses], rel=1e-10
             )
 
 
-def test_boosting_survives_the_loss_of_its_cached_blocks(spark, data, monkeypatch):
-    learner = BoostedTrees(epochs=14, depth=2)
-    expected, scan = learner.fit(data), blocks.Blocks.scan
+def _after_each_pass(monkeypatch, action) -> None:
+    run = passes.Passes.sum
 
-    def scan_and_lose_cache(*arguments):
-        outcome = scan(*arguments)
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-        return outcome
-
-    monkeypatch.setattr(blocks.Blocks, "scan", scan_and_lose_cache)
-    assert np.array_equal(learner.fit(data).trees.values, expected.trees.values)
+    def run_and_act(*arguments):
+        totals = run(*arguments)
+        action(totals)
+        return totals
 
+    monkeypatch.setattr(passes.Passes, "sum", run_and_act)
 
-def test_the_first_boosted_stump_equals_an_exhaustive_search(data):
-    model = BoostedTrees(epochs=1, depth=1, row_share=1, feature_share=1).fit(data)
-    (x, labels), hessian = TRAIN, 2 * (1 / 3) * (2 / 3)
-    for k in range(3):
-        gradients = 1 / 3 - (labels == k)
 
-        def leaves(left: np.ndarray) -> np.ndarray:
-            return np.array(
-                [(gradients[side].sum(), hessian * side.sum() + 1) for side in (left, ~left)]
-            ).T
+def test_every_logistic_epoch_reads_every_row_unless_it_may_stop_early(data, monkeypatch):
+    rows_read = []
+    _after_each_pass(monkeypatch, lambda totals: rows_read.append(totals[0][0, 2]))
+    full = LogisticRegression().fit(data)
+    assert rows_read == [900] * 101 and len(full.losses) == 100
+    early = LogisticRegression(stop_early=True).fit(data)
+    assert len(early.losses) == len(rows_read) - 102 < 20
+    assert np.array_equal(early.coefficients, full.coefficients)
 
-        splits = (leaves(x[:, j] <= edge) for j in range(3) for edge in model.edges[j])
-        sums, weights = max(splits, key=lambda pair: (pair[0] ** 2 / pair[1]).sum())
-        assert model.trees.values[k] == pytest.approx(-0.05 * sums / weights, rel=1e-4)
 
+def test_boosting_survives_the_loss_of_its_cached_rows(spark, data, monkeypatch):
+    learner = BoostedTrees(epochs=7, depth=2)
+    expected = learner.fit(data)
 
-def test_a_tree_splits_where_an_exhaustive_gini_search_does():
-    x, labels = TRAIN[0][:, :1].round(1), TRAIN[1]
-    random = np.random.default_rng(3)
-    resamples = random.poisson(1, (5, len(x))).astype(float)
-    trees = Grower.of(x, labels, 3, random).grow(resamples).trees
-
-    def impurity(weights: np.ndarray, threshold: float) -> float:
-        left = x[:, 0] <= threshold
-        sides = (np.bincount(labels, weights * side, 3) for side in (left, ~left))
-        return sum(side.sum() - side @ side / max(side.sum(), 1) for side in sides)
+    def lose_cache(_):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
 
-    for root, weights in enumerate(resamples):
-        right = weights * (x[:, 0] > trees.threshold[root])
-        for node, held in ((root, weights), (trees.child[root] + 1, right)):
-            lowest = min(impurity(held, threshold) for threshold in np.unique(x))
-            assert impurity(held, trees.threshold[node]) == pytest.approx(lowest)
+    _after_each_pass(monkeypatch, lose_cache)
+    assert np.array_equal(learner.fit(data).trees.values, expected.trees.values)
 
 
-def test_a_forest_in_many_cells_fits_every_row_and_scores_alike_without_broadcast(data, request):
-    model = RandomForest(trees=30, groves=4, cell_rows=60).fit(data)
-    assert model.branches.select("cell").distinct().count() > 40
+def test_three_epochs_equal_a_plain_sequential_booster(data):
+    learner = BoostedTrees(epochs=3, depth=3, learning_rate=0.5, row_share=1, feature_share=1)
+    model, (x, labels) = learner.fit(data), TRAIN
+
+    def tree(held: np.ndarray, gradients: np.ndarray, hessians: np.ndarray, depth: int):
+        def score(side: np.ndarray) -> float:
+            return gradients[side].sum() ** 2 / (hessians[side].sum() + 1)
+
+        cuts = (x[:, j] <= edge for j in range(len(FEATURES)) for edge in model.edges[j] if depth)
+        splits = [(held & cut, held & ~cut) for cut in cuts]
+        splits = [sides for sides in splits if min(hessians[side].sum() for side in sides) >= 1]
+        best = max(splits, key=lambda sides: sum(map(score, sides)), default=())
+        if sum(map(score, best)) - score(held) <= 1e-5:
+            return held * -0.5 * gradients[held].sum() / (hessians[held].sum() + 1)
+        return sum(tree(side, gradients, hessians, depth - 1) for side in best)
+
+    margins, chances = np.zeros((len(x), 3)), np.full((len(x), 3), 1 / 3)
+    for _ in range(3):
+        for k, chance in enumerate(chances.T):
+            hessians = 2 * chance * (1 - chance)
+            margins[:, k] += tree(np.ones(len(x), bool), chance - (labels == k), hessians, 3)
+        chances = np.exp(margins) / np.exp(margins).sum(axis=1, keepdims=True)
+    assert _probabilities(model, data.rows) == pytest.approx(chances, abs=1e-6)
+
+
+def test_the_trees_of_a_large_forest_choose_their_own_root_splits(spark):
+    # With labels that are pure noise, only a tree's own resample decides its best split.
+    x, labels = _blobs(24_000, seed=3)
+    model = RandomForest(trees=40, depth=3).fit(_training_set(spark, x, labels[::-1]))
+    roots = model.nodes.where("node = 0").collect()
+    assert sorted(root.tree for root in roots) == list(range(40))
+    assert len({(root.feature, root.threshold) for root in roots}) > 20
+
+
+def test_a_forest_scores_its_saved_nodes_as_spark_ml_does(data, monkeypatch):
+    fitted, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *a: fitted.append(fit(*a)) or fitted[-1])
+    model = RandomForest(trees=30, batch_trees=15).fit(data)
     assert np.mean(_probabilities(model, data.rows).argmax(axis=1) == TRAIN[1]) > 0.99
-    broadcast = _probabilities(model, data.validation)
-    assert np.mean(broadcast.argmax(axis=1) == HELD_OUT[1]) > 0.9
-    assert np.allclose(broadcast * 30, np.rint(broadcast * 30))
-    request.getfixturevalue("no_broadcasts")
-    assert np.array_equal(_probabilities(model, data.validation), broadcast)
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(data.validation)
+    votes = [[row.probability for row in sorted(part.transform(vectors).collect())] for part in fitted]
+    assert _probabilities(model, data.validation) == pytest.approx(np.mean(votes, axis=0), abs=1e-6)
 
 
-def test_forest_gains_add_up_to_the_impurity_that_was_removed(data):
-    model = RandomForest(trees=40, groves=4, cell_rows=100).fit(data)
+@pytest.mark.parametrize(("max_rows", "tolerance"), [(900, 0.02), (300, 0.15)])
+def test_forest_gains_add_up_to_the_impurity_of_the_fitted_rows(data, max_rows, tolerance):
+    model = RandomForest(trees=40, max_rows=max_rows).fit(data)
     impurity = 1 - ((np.bincount(TRAIN[1]) / 900) ** 2).sum()
-    assert model.gains.sum() == pytest.approx(40 * 900 * impurity, rel=0.01)
+    assert model.gains.sum() == pytest.approx(40 * max_rows * impurity, rel=tolerance)
 
 
 def test_a_forest_does_not_depend_on_the_order_of_the_rows(data):
-    learner = RandomForest(trees=6, groves=2, cell_rows=200)
+    learner = RandomForest(trees=6)
     shuffled = replace(data, rows=data.rows.repartition(5, "noise"))
     first, second = (_probabilities(learner.fit(d), data.validation) for d in (data, shuffled))
     assert np.array_equal(first, second)
@@ -232,7 +251,7 @@ def test_a_forest_does_not_depend_on_the_order_of_the_rows(data):
 def test_equal_rows_of_different_classes_share_a_leaf_by_their_numbers(spark):
     x = np.concatenate([np.full((600, 4), 9.0), TRAIN[0][:300]])
     labels = np.concatenate([[0] * 450, [1] * 150, TRAIN[1][:300]])
-    model = RandomForest(trees=40, groves=2, cell_rows=50).fit(_training_set(spark, x, labels))
+    model = RandomForest(trees=40).fit(_training_set(spark, x, labels))
     hot = _rows(spark, x[:1], labels[:1])
     assert _probabilities(model, hot)[0] == pytest.approx([0.75, 0.25, 0], abs=0.02)
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from seedsift.errors import DataError
 from seedsift.operators import cells
 from seedsift.operators.neighbors import NeighborIndex
 from seedsift.operators.points import as_points
@@ -51,13 +52,25 @@ def index(spark) -> NeighborIndex:
     return NeighborIndex.build(_frame(spark, CANDIDATES), FEATURES, "id", "label", COUNT, 200)
 
 
-def test_broadcast_search_equals_brute_force(spark, index):
+@pytest.mark.parametrize("slice_rows", [50, 30_000])
+def test_search_equals_brute_force(spark, index, monkeypatch, slice_rows):
+    monkeypatch.setattr(cells, "_SLICE_ROWS", slice_rows)
     assert _search(spark, index) == _brute_force(CANDIDATES)
 
 
-def test_partitioned_search_equals_brute_force(spark, index, no_broadcasts, monkeypatch):
-    monkeypatch.setattr(cells, "_SLICE_ROWS", 50)
-    assert _search(spark, index) == _brute_force(CANDIDATES)
+def test_huge_coordinates_get_their_true_distances(spark):
+    candidates = np.vstack([CANDIDATES[:300], [3e200, 4e200, 0, 0]])
+    index = NeighborIndex.build(_frame(spark, candidates), FEATURES, "id", "label", COUNT, 50)
+    queries = np.array([[-1e200, 0, 0, 0], [3e200, 4e200, 1, 0], CANDIDATES[0]])
+    far, beside, ordinary = _search(spark, index, queries)
+    assert [(n.distance, n.id) for n in far] == [(1e200, number) for number in range(COUNT)]
+    assert [n.distance for n in beside] == pytest.approx([1, *[5e200] * (COUNT - 1)])
+    assert ordinary[0].distance == 0
+
+
+def test_borders_that_are_too_large_to_broadcast_are_refused(spark, no_broadcasts):
+    with pytest.raises(DataError, match="raise cell_rows"):
+        NeighborIndex.build(_frame(spark, CANDIDATES), FEATURES, "id", "label", COUNT, 200)
 
 
 def test_cells_stay_small_although_a_point_is_hot(index):
@@ -65,7 +78,7 @@ def test_cells_stay_small_although_a_point_is_hot(index):
     assert len(sizes) > 10 and max(sizes) <= 400
 
 
-def test_cells_are_cut_again_when_one_sample_is_too_small(spark, no_broadcasts, monkeypatch):
+def test_cells_are_cut_again_when_one_sample_is_too_small(spark, monkeypatch):
     monkeypatch.setattr(cells, "_MAX_SAMPLE", 40)
     index = NeighborIndex.build(_frame(spark, CANDIDATES), FEATURES, "id", "label", COUNT, 60)
     assert max(row["count"] for row in index.points.groupBy("cell").count().collect()) <= 120
