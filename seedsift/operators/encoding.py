@@ -5,10 +5,12 @@ from itertools import accumulate
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seedsift.errors import DataError
-from seedsift.functions.sql import array, named, with_sql
-from seedsift.runtime import broadcast_if_small, materialize
+from seedsift.functions.sql import array, named, quoted, with_sql
+from seedsift.operators.skew import join_groups
+from seedsift.runtime import fits_broadcast, materialize
 from seedsift.schema import LABEL
 
 # monotonically_increasing_id holds the partition above this many bits, and the row below them.
@@ -41,13 +43,20 @@ class LabelEncoding:
 
     def encode(self, frame: DataFrame) -> DataFrame:
         """Add ``class_index``, which is null for missing and unseen labels."""
-        joined = frame.join(broadcast_if_small(self.mapping, self.size_bytes), LABEL, "left")
-        return joined.select(*frame.columns, "class_index")
+        return self._look_up(frame, self.mapping, LABEL).select(*frame.columns, "class_index")
 
     def decode(self, frame: DataFrame, label: str = LABEL) -> DataFrame:
         """Replace ``class_index`` by the column ``label``."""
-        names = broadcast_if_small(self.mapping.toDF(label, "class_index"), self.size_bytes)
-        return frame.join(names, "class_index", "left").drop("class_index")
+        names = self.mapping.toDF(label, "class_index")
+        return self._look_up(frame, names, "class_index").drop("class_index")
+
+    def _look_up(self, frame: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        """Broadcast a small mapping; otherwise shuffle, with the large classes split over tasks."""
+        if fits_broadcast(frame.sparkSession, self.size_bytes):
+            return frame.join(F.broadcast(table), key, "left")
+        sizes = frame.groupBy(key).agg(F.count("*").alias("_rows"))
+        used = materialize(sizes.join(table, key, "left"))
+        return join_groups(frame, used, key, "_rows", quoted(frame.columns[0]), "left").drop("_rows")
 
 
 def with_label_status(encoded: DataFrame) -> DataFrame:

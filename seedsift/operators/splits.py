@@ -13,8 +13,9 @@ from seedsift.functions.sql import text_array, with_sql
 from seedsift.operators.cleaning import clean, drop_train_duplicates
 from seedsift.operators.features import DERIVED_FEATURES, FEATURES, add_derived_features
 from seedsift.operators.preprocessing import Preprocessor
-from seedsift.runtime import in_parallel, materialize
+from seedsift.runtime import in_parallel, output_folder
 from seedsift.schema import CLASSES, IS_TRAIN, LABEL, MEASURES, SPLITS
+from seedsift.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +25,8 @@ class PreparedSplits:
     """The cleaned splits with the state that was fitted on their de-duplicated train rows.
 
     ``rows`` holds ``row_id``, ``split``, the features before filling, the label and
-    ``class_index``. It is stored once, so all models and variants share one cleaning pass.
+    ``class_index``. It is stored once as Parquet divided by split, so all models and variants
+    share one cleaning pass, and each scan reads only the split and the columns that it needs.
     """
 
     rows: DataFrame
@@ -36,7 +38,8 @@ class PreparedSplits:
     def from_raw(cls, raw: DataFrame, scaling: bool = True) -> Self:
         """Clean, de-duplicate train, derive features, and fit on train only."""
         kept = drop_train_duplicates(clean(raw).drop("lot_id"))
-        rows = materialize(add_derived_features(kept).select("row_id", "split", *FEATURES, LABEL))
+        rows = add_derived_features(kept).select("row_id", "split", *FEATURES, LABEL)
+        rows = write_table(rows, output_folder(raw.sparkSession, None, "splits"), "rows", "split")
         counted = rows.where(rows.split.isin(*SPLITS)).groupBy("split", LABEL).count()
         fit = partial(Preprocessor.fit, rows.where(IS_TRAIN), FEATURES, scaling=scaling)
         counts, preprocessor = in_parallel(raw.sparkSession, call, [counted.collect, fit])

@@ -13,12 +13,16 @@ from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seedsift.sources import storage
 
+# Runs of consecutive ids share a bucket, so a delivery of recent ids touches few of them.
+IDS_PER_RUN = 2**20
+BUCKETS = 4096
+
 
 def latest_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """Combine deliveries by keeping, per key, the row with the highest ``batch_id``."""
@@ -41,18 +45,25 @@ class _Commit(NamedTuple):
 class MergeTable:
     """``combine`` reduces rows of several deliveries to one row per key, keeping the schema.
 
-    Without it, deliveries are simply appended.
+    Without it, deliveries are simply appended. ``bucket_by`` names an integer part of the key by
+    which segments are divided into folders.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     combine: Callable[[DataFrame], DataFrame] | None = None
+    bucket_by: str | None = None
 
     def read(self) -> DataFrame:
         """The table as last published; empty before the first delivery."""
         return self._read(list(self._last_commit().segments))
 
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """Only those buckets of the table into which rows of ``batch`` fall."""
+        buckets = [bucket for (bucket,) in batch.select(self._bucket()).distinct().collect()]
+        return self._read(list(self._last_commit().segments), buckets)
+
     def merge(self, delivery: DataFrame, batch_id: int | None = None) -> None:
         """Add a delivery that holds at most one row per key.
 
@@ -99,14 +110,26 @@ class MergeTable:
     def _segment_path(self, name: str) -> str:
         return f"{self.path}/segments/{name}"
 
-    def _read(self, segments: list[str]) -> DataFrame:
-        if not segments:
+    def _bucket(self) -> Column:
+        return F.expr(f"int(pmod(nvl({self.bucket_by}, 0) DIV {IDS_PER_RUN}, {BUCKETS}))")
+
+    def _read(self, segments: list[str], buckets: list[int] | None = None) -> DataFrame:
+        paths = list(map(self._segment_path, segments))
+        if buckets is not None:
+            wanted = {f"bucket={bucket}" for bucket in buckets}
+            listed = ((path, storage.list_names(self.spark, path)) for path in paths)
+            paths = [f"{path}/{name}" for path, names in listed for name in names if name in wanted]
+        if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(*map(self._segment_path, segments))
+        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
         return self.combine(rows) if self.combine and len(segments) > 1 else rows
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         """Write a new segment, and return its name with its size in bytes."""
         name = uuid.uuid4().hex
-        rows.write.parquet(self._segment_path(name))
+        writer = rows.write
+        if self.bucket_by:
+            bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            writer = bucketed.write.partitionBy("bucket")
+        writer.parquet(self._segment_path(name))
         return {name: storage.size_bytes(self.spark, self._segment_path(name))}

@@ -58,15 +58,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def unseen(batch: DataFrame, key: str, seen: MergeTable) -> DataFrame:
-    """The distinct rows of a batch whose ``key`` is not in the stored table ``seen``.
+def unseen(batch: DataFrame, seen: MergeTable) -> DataFrame:
+    """The distinct rows of a batch whose id is not in ``seen``, a table bucketed by that id.
 
-    Copies may arrive arbitrarily late, so no watermark could ever release a state store. The keys
-    live in Parquet instead. As ids mostly follow arrival, limiting the scan to the batch's range
-    of ids skips nearly all of them.
+    Copies may arrive arbitrarily late, so no watermark could ever release a state store. The ids
+    live in Parquet instead, and only the buckets that the batch touches are read.
     """
-    first, last = batch.selectExpr(f"min({key})", f"max({key})").first()
-    if first is None:
-        return batch
-    known = seen.read().select(key).where(f"{key} BETWEEN {first} AND {last}")
-    return batch.distinct().join(known, key, "left_anti")
+    known = seen.read_for(batch).select(seen.bucket_by)
+    return batch.distinct().join(known, seen.bucket_by, "left_anti")

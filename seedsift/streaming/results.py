@@ -30,14 +30,14 @@ def stream_model_scores(
     the days that it touches are scored anew from them.
     """
     output = f"{output_folder(spark, output, 'stream')}/model_scores"
-    seen = MergeTable(spark, f"{output}/seen", "prediction_id bigint")
+    seen = MergeTable(spark, f"{output}/seen", "prediction_id bigint", bucket_by="prediction_id")
     cells = MergeTable(spark, f"{output}/confusions", _CELL_SCHEMA, combine=_add_cells)
     scores = MergeTable(spark, f"{output}/scores", _SCORE_SCHEMA, combine=latest_by(*_DAY))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("score_date", F.expr("date(scored_at)"))
         # The ids are recorded last, so a batch that is replayed still finds its rows new.
-        with cached(unseen(dated.select("prediction_id", *_CELL), "prediction_id", seen)) as fresh:
+        with cached(unseen(dated.select("prediction_id", *_CELL), seen)) as fresh:
             cells.merge(metrics.count_confusions(fresh, _DAY), batch_id)
             touched = cells.read().join(fresh.select(*_DAY).distinct(), list(_DAY), "left_semi")
             scored = metrics.score(touched, _DAY).selectExpr(
@@ -66,14 +66,14 @@ def stream_best_model(
     """
     output = f"{output_folder(spark, output, 'stream')}/best_model"
     records = MergeTable(
-        spark, f"{output}/records", f"{_RECORD_SCHEMA}, record_id bigint", _current
+        spark, f"{output}/records", f"{_RECORD_SCHEMA}, record_id bigint", _current, "run_id"
     )
     schema = f"{_RECORD_SCHEMA}, candidate_count bigint, batch_id bigint"
     leaders = MergeTable(spark, f"{output}/leaders", schema, combine=latest_by("run_id"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         records.merge(_current(batch), batch_id)
-        touched = records.read().join(batch.select("run_id").distinct(), "run_id", "left_semi")
+        touched = records.read_for(batch).join(batch.select("run_id").distinct(), "run_id", "semi")
         best = results.best_models(touched.drop("record_id"))
         leaders.merge(best.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seedsift.functions.sql import named, with_sql
+from seedsift.functions.numbers import finite
+from seedsift.functions.sql import double, named, with_sql
 from seedsift.models.bundle import Bundle, read_manifest
 from seedsift.models.registry import NAIVE_BAYES
 from seedsift.operators.cleaning import extract_numbers
@@ -37,7 +38,7 @@ def stream_score_scans(
     Without ``bundle``, the first run fits naive Bayes on the labelled splits; later runs keep it.
     """
     output = f"{output_folder(spark, output, 'stream')}/scan_scores"
-    table = MergeTable(spark, f"{output}/predictions", _PREDICTION_SCHEMA)
+    table = MergeTable(spark, f"{output}/predictions", _PREDICTION_SCHEMA, bucket_by="scan_id")
     if bundle is None:
         bundle = f"{output}/models/{NAIVE_BAYES.key}"
         if not (read_manifest(spark, bundle) or save_bundles(spark, data_dir, output, NAIVE_BAYES)):
@@ -45,7 +46,7 @@ def stream_score_scans(
     classifier = Bundle.load(spark, bundle)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        scans = unseen(extract_numbers(batch), "scan_id", table)
+        scans = unseen(extract_numbers(batch), table)
         predictions = classifier.classify_measures(scans, "scan_id").selectExpr(
             "* EXCEPT (probabilities)", "array_max(probabilities) AS confidence"
         )
@@ -65,14 +66,21 @@ def _combine_profiles(parts: DataFrame) -> DataFrame:
     """Pool profiles of the same hour: squared deviations add up within and between the parts."""
     hour = "OVER (PARTITION BY hour_start, measure)"
     counted = with_sql(parts, {"n": "scan_count - missing_count"})
-    pooled = with_sql(counted, {"pooled_mean": f"try_divide(sum(n * mean) {hour}, sum(n) {hour})"})
-    squares = "sum(coalesce(std * std * (n - 1), 0) + n * pow(mean - pooled_mean, 2))"
+    weighted = with_sql(counted, {"share": f"try_divide(n, sum(n) {hour})"})
+    pooled = with_sql(weighted, {"pooled_mean": f"sum(share * mean) {hour}"})
+
+    def deviation(unit: str) -> str:
+        within = f"coalesce(pow(std / {unit}, 2) * (n - 1), 0)"
+        between = f"n * pow(mean / {unit} - pooled_mean / {unit}, 2)"
+        return f"sqrt(sum({within} + {between}) / (sum(n) - 1)) * {unit}"
+
+    std = f"coalesce({finite(deviation('1D'))}, {deviation(double(2.0**600))})"
     figures = {
         "scan_count": "sum(scan_count)",
         "missing_count": "sum(missing_count)",
         "mean": "first(pooled_mean)",
         "std": f"""CASE WHEN sum(n) < 2 THEN NULL WHEN min(min_value) = max(max_value) THEN 0D
-                        ELSE sqrt({squares} / (sum(n) - 1)) END""",
+                        ELSE {std} END""",
         "min_value": "min(min_value)",
         "max_value": "max(max_value)",
     }
@@ -84,12 +92,12 @@ def stream_scan_profile(
 ) -> DataFrame:
     """Keep an hourly profile of each measure. Late scans count in the hour they were taken."""
     output = f"{output_folder(spark, output, 'stream')}/scan_profile"
-    seen = MergeTable(spark, f"{output}/seen", "scan_id bigint")
+    seen = MergeTable(spark, f"{output}/seen", "scan_id bigint", bucket_by="scan_id")
     profile = MergeTable(spark, f"{output}/profile", _PROFILE_SCHEMA, combine=_combine_profiles)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # The ids are recorded last, so a batch that is replayed still finds its scans new.
-        with cached(unseen(extract_numbers(batch.drop("lot_id")), "scan_id", seen)) as scans:
+        with cached(unseen(extract_numbers(batch.drop("lot_id")), seen)) as scans:
             profile.merge(_profile_hours(scans), batch_id)
             seen.merge(scans.select("scan_id"), batch_id)
 
