@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seedsift.errors import DataError, NotFittedError, SchemaError, StageError
 from seedsift.jobs import JOBS
-from seedsift.plans.reports import collect_runs, export_chart_tables
+from seedsift.plans.reports import report_on_runs
+from seedsift.plans.saved_results import chart_folders
 from seedsift.plans.stages import STAGES, run_all_stages
 from seedsift.runtime import session_builder
 from seedsift.sources.tables import write_table
@@ -55,8 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _charts(spark: SparkSession, runs: Sequence[str], output: str) -> DataFrame:
-    data_dir = collect_runs(spark, dict(enumerate(runs, start=1)), output)
-    return export_chart_tables(spark, data_dir, output)
+    chart_folders(spark, runs, output)
+    return report_on_runs(spark, runs, output)
 
 
 def _job_options(parser: argparse.ArgumentParser, chosen: argparse.Namespace) -> dict:

@@ -15,6 +15,7 @@ from seedsift.plans import (
     preparation,
     quality,
     reports,
+    saved_results,
     scoring,
     stages,
     training,
@@ -23,7 +24,7 @@ from seedsift.streaming import results, scans, specimens
 
 _MODULES = (
     *(ingestion, quality, preparation, noise, naive_bayes, neighbors, training, experiments),
-    *(stages, scoring, evaluation, reports, specimens, scans, results),
+    *(stages, scoring, evaluation, reports, saved_results, specimens, scans, results),
 )
 
 

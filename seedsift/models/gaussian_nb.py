@@ -3,12 +3,13 @@
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from seedsift.errors import NotFittedError
+from seedsift.errors import DataError, NotFittedError
 from seedsift.functions.numbers import EPSILON
 from seedsift.functions.sql import array, double, named, quoted, with_sql
 from seedsift.models.base import Learner, Model, TrainingSet, decide
@@ -138,8 +139,11 @@ class GaussianNB(Learner):
         counts, means, variances = table[1:, :, observed]
         # The variance over all rows is that within the classes plus that between them.
         weights = counts / counts.sum(axis=0)
-        between = (means - (weights * means).sum(axis=0)) ** 2
-        largest = (weights * (variances + between)).sum(axis=0).max(initial=0.0)
-        epsilon = max(self.smoothing * float(largest), EPSILON)
+        with np.errstate(over="ignore", invalid="ignore"):
+            between = (means - (weights * means).sum(axis=0)) ** 2
+            overall = (weights * (variances + between)).sum(axis=0)
         kept = tuple(name for name, seen in zip(features, observed, strict=True) if seen)
+        if too_wide := list(compress(kept, ~np.isfinite(overall))):
+            raise DataError(f"The train variance of {', '.join(too_wide)} is too large for a double")
+        epsilon = max(self.smoothing * float(overall.max(initial=0.0)), EPSILON)
         return GaussianNBModel(kept, table[0, :, 0], counts, means, variances + epsilon, epsilon)

@@ -1,7 +1,7 @@
 """Report on the saved results of many experiment runs. Nothing is trained here."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -163,6 +163,12 @@ def export_chart_tables(spark: SparkSession, data_dir: str, output: str | None =
     return exported.groupBy("chart", "run_id").agg(*named(counts))
 
 
+def report_on_runs(spark: SparkSession, runs: Sequence[str], output: str) -> DataFrame:
+    """Write the report tables and the chart tables for the output folders of runs, from number 1."""
+    data_dir = collect_runs(spark, dict(enumerate(runs, start=1)), output)
+    return export_chart_tables(spark, data_dir, output)
+
+
 def upsert_model_results(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
 ) -> DataFrame:

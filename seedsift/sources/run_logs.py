@@ -4,34 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seedsift.functions.documents import after_first, csv_records
-from seedsift.functions.sql import one_of, text, with_sql
+from seedsift.errors import DataError
+from seedsift.functions.sql import text, with_sql
+from seedsift.sources import result_tables
 from seedsift.sources.result_files import ABLATION_FILE, COMPARISON_FILE, LOSS_FILE, ROBUSTNESS_FILE
 from seedsift.sources.tables import SCHEMAS
 
 _RESULT_COLUMNS = """
-    model_key string, model string, train_accuracy double, train_macro_f1 double,
-    train_macro_precision double, train_macro_recall double, test_accuracy double,
-    test_macro_f1 double, test_macro_precision double, test_macro_recall double,
-    accuracy_gap double, macro_f1_gap double, train_seconds double, inference_seconds double,
-    inference_ms_per_sample double, model_size_mb double, engineered_features boolean"""
-_ROBUSTNESS_COLUMNS = """
-    model_key string, model string, noise_type string, strength double, test_accuracy double,
-    test_macro_f1 double, accuracy_drop double, macro_f1_drop double, train_seconds double"""
-_LOSS_COLUMNS = "model_key string, epoch int, train_loss double, val_loss double"
+    train_accuracy train_macro_f1 train_macro_precision train_macro_recall test_accuracy
+    test_macro_f1 test_macro_precision test_macro_recall train_seconds inference_seconds
+    inference_ms_per_sample model_size_mb"""
+_ROBUSTNESS_COLUMNS = "test_accuracy test_macro_f1 accuracy_drop macro_f1_drop train_seconds"
+_LOSS_COLUMNS = "train_loss val_loss"
 
 
-def _records(files: DataFrame, columns: str, *names: str) -> DataFrame:
-    return (
-        files.where(one_of("file_name", names))
-        .selectExpr("*", f"explode({after_first(csv_records('file_text'))}) AS record")
-        .selectExpr(
-            "xxhash64(file_id, record) AS record_id",
-            "run_id",
-            "written_at",
-            f"inline(array(from_csv(record, {text(columns)}, map('mode', 'FAILFAST'))))",
-        )
-    )
+def _records(files: DataFrame, columns: str, name: str) -> DataFrame:
+    """The records of one kind of table, with their keys and the ``columns`` of those names."""
+    chosen = files.where(F.col("file_name") == name)
+    records = result_tables.current_records(result_tables.checked_records(chosen))
+    numbers = {column: result_tables.number(f"cells[{text(column)}]") for column in columns.split()}
+    record_id = f"xxhash64(run_id, file_name, {', '.join(result_tables.KEYS)})"
+    dated = records.join(chosen.select("run_id", "written_at"), "run_id")
+    return with_sql(dated, numbers | {"record_id": record_id}).drop("cells")
 
 
 def _model_results(files: DataFrame) -> DataFrame:
@@ -61,7 +55,12 @@ def _robustness_results(files: DataFrame) -> DataFrame:
 
 
 def report_tables(files: DataFrame) -> dict[str, DataFrame]:
-    """The runs, their logs and their files, from the output of ``list_result_files``."""
+    """The runs, their logs and their files, from the output of ``list_result_files``.
+
+    Columns are matched by name. A table or record that cannot be read fails the job.
+    """
+    if refused := result_tables.refusals(result_tables.checked_records(files)).first():
+        raise DataError(f"Cannot read {refused.file_name} of run {refused.run_id}: {refused.reason}")
     runs = files.groupBy("run_id").agg(F.min("written_at").alias("started_at"))
     tables = {
         "experiment_runs": runs,

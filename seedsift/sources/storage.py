@@ -89,5 +89,9 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 
 
-def write_json(spark: SparkSession, path: str, value: Any, indent: int | None = None) -> None:
-    write_text(spark, path, json.dumps(value, ensure_ascii=False, indent=indent))
+def write_json(
+    spark: SparkSession, path: str, value: Any, indent: int | None = None, strict: bool = False
+) -> None:
+    """``strict`` refuses NaN and infinities, which only Python could read back."""
+    content = json.dumps(value, ensure_ascii=False, indent=indent, allow_nan=not strict)
+    write_text(spark, path, content)

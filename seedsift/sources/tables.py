@@ -40,6 +40,7 @@ SCHEMAS = {
         record_id bigint, run_id bigint, model_key string, epoch int, train_loss double,
         val_loss double, written_at timestamp_ntz""",
     "result_files": "file_id bigint, run_id bigint, file_name string, file_text string",
+    "result_tables": "table_id bigint, run_id bigint, file_name string, file_text string",
 }
 
 # A declared schema would read a missing measure as null, so these tables are checked as stored.
