@@ -66,7 +66,9 @@ def compare_versions(frame: DataFrame, old: str, versions: Mapping[str, str]) ->
         own = F.when(F.col("version") == version, F.col(side))
         return F.flatten(F.collect_list(own)).alias(side)
 
-    changes = [F.struct(gathered(at, "removed"), gathered(at, "added")) for at in range(len(versions))]
+    changes = [
+        F.struct(gathered(at, "removed"), gathered(at, "added")) for at in range(len(versions))
+    ]
     compared = rows.join(pieces.groupBy("id").agg(F.array(*changes).alias("changes")), "id")
     row = F.col("row")
     for at, name in enumerate(versions):

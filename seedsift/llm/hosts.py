@@ -18,7 +18,7 @@ def lower_ascii(text: Column) -> Column:
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``; empty without one, or for null."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``; else empty, also for null."""
     return lower_ascii(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
 
 

@@ -45,7 +45,9 @@ class Recipe:
         """The weight of a source that is the ``rank``-th by name, counted from 1."""
         if not isinstance(self.weights, Mapping):
             return F.lit([float(weight) for weight in self.weights])[(rank - 1) % len(self.weights)]
-        named = (F.when(source.eqNullSafe(name), float(value)) for name, value in self.weights.items())
+        named = (
+            F.when(source.eqNullSafe(name), float(value)) for name, value in self.weights.items()
+        )
         return F.coalesce(*named, F.lit(0.0))
 
 
@@ -81,7 +83,9 @@ def _schedule(documents: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFram
     """The numbered rows with their targets, and the copies of them that fit into the budget."""
     sized = documents.select(
         row_key(documents).alias("row_key"),
-        F.struct(F.isnull("source").alias("unnamed"), F.col("source").alias("name")).alias("source"),
+        F.struct(
+            F.isnull("source").alias("unnamed"), F.col("source").alias("name")
+        ).alias("source"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint").alias("size"),
         F.monotonically_increasing_id().alias("entry"),
     )
@@ -115,7 +119,9 @@ def _targets(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
     target = F.least(F.col("weight") * _water_level(sources, cap, budget), cap.cast("double"))
     # A queue runs a little past its target, to take up what others leave of the budget.
     epochs = F.least(F.floor(target / F.col("source_size")) + 1, F.lit(recipe.max_epochs))
-    sources = sources.withColumns({"target": target, "epochs": F.when(target > 0, epochs).otherwise(0)})
+    sources = sources.withColumns(
+        {"target": target, "epochs": F.when(target > 0, epochs).otherwise(0)}
+    )
     length = F.col("epochs") * F.col("source_size")
     sources = running_totals(sources, ["rank"], {"before": length})
     return materialize(sources.withColumn("before", F.col("before") - length)), budget

@@ -121,7 +121,9 @@ def _circles(nodes: DataFrame) -> DataFrame:
     halves = nodes.select("node", F.explode("halves").alias("half"))
     holders = halves.groupBy("half").agg(F.count("*").alias("holders"))
     # Two nodes can share a table key only if each of its halves has two holders.
-    shared = join_groups(halves, materialize(holders.where("holders > 1")), "half", "holders", "node")
+    shared = join_groups(
+        halves, materialize(holders.where("holders > 1")), "half", "holders", "node"
+    )
     tie_break = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**44
     candidates = shared.groupBy("node").agg(
         F.sort_array(F.collect_list("half")).alias("halves"),
@@ -190,7 +192,9 @@ def _may_link(members: DataFrame, percent: int) -> DataFrame:
     """
     members = materialize(members)
     uses = members.select("hub", "node", F.explode("set").alias("shingle"))
-    owners = uses.groupBy("hub", "shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    owners = uses.groupBy("hub", "shingle").agg(
+        F.count("*").alias("n"), F.min("node").alias("node")
+    )
     private = owners.where("n = 1").groupBy("hub", "node").agg(F.count("*").alias("private"))
     sized = members.selectExpr("hub", "node", "settled", "bigint(size(set)) AS size")
     sized = materialize(sized.join(private, ["hub", "node"], "left").fillna(0, "private"))
@@ -226,7 +230,9 @@ def _tile_links(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     )
 
     def compare(tile: pa.Table) -> pa.Table:
-        node, block, low, high = (tile[name].to_numpy() for name in ("node", "block", "low", "high"))
+        node, block, low, high = (
+            tile[name].to_numpy() for name in ("node", "block", "low", "high")
+        )
         links = shingles.spanning_links(
             tile["set"].combine_chunks(),
             probes=np.flatnonzero(block == low),

@@ -16,9 +16,13 @@ def running_totals(frame: DataFrame, order: Sequence[str], sums: Mapping[str, Co
     """
     ranged = frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged)
-    totals = ranged.groupBy("_range").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    totals = ranged.groupBy("_range").agg(
+        *(F.sum(value).alias(name) for name, value in sums.items())
+    )
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums))
+    offsets = F.struct(
+        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums)
+    )
     placed = ranged.join(F.broadcast(totals.select("_range", offsets.alias("_before"))), "_range")
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -33,7 +33,8 @@ class CoTraining:
     """The settings of a fit; together they bound the rows that leave the cluster.
 
     Up to ``max_labelled`` labelled documents are used. Each of the ``exchanges`` gives each view up
-    to ``pseudo_labels`` more, in the labels' proportions, of which the other is ``confidence`` sure.
+    to ``pseudo_labels`` more, in the proportions of the labels, about which the other view has at
+    least this ``confidence``.
     """
 
     max_labelled: int = 20_000
@@ -51,7 +52,9 @@ class QualityModel:
     pseudo_labelled: Mapping[str, int]
 
     @classmethod
-    def fit(cls, described: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> Self:
+    def fit(
+        cls, described: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()
+    ) -> Self:
         """Co-train on a stored result of ``describe`` and the ``quality`` of ``labels``.
 
         Copies of a text count once, as good if any is labelled so. Without labels, every score is
@@ -84,7 +87,7 @@ class QualityModel:
         return cls(weights, prior, {view: len(lessons[view]) - len(start) for view in VIEWS})
 
     def score(self, described: DataFrame) -> DataFrame:
-        """``doc_id``, ``score``, and the ``content_score`` and ``metadata_score`` that it combines."""
+        """``doc_id``, ``score``, and its two parts ``content_score`` and ``metadata_score``."""
         content, metadata = (views.linear_score(view, self.weights[view]) for view in VIEWS)
         witnessed = described.select("doc_id", content.alias(CONTENT), metadata.alias(METADATA))
         return witnessed.select(
@@ -127,7 +130,9 @@ def _fit_view(view: str, lessons: pa.Table, calibration: pa.Table, prior: float)
 
 
 def _surest(
-    unlabelled: DataFrame, weights: Mapping[str, np.ndarray], good_share: float, settings: CoTraining
+    unlabelled: DataFrame, weights: Mapping[
+        str, np.ndarray
+    ], good_share: float, settings: CoTraining
 ) -> pa.Table:
     """For each ``teacher`` and ``label``, the rows that it would most confidently label so."""
     sure = math.log(settings.confidence / (1 - settings.confidence))

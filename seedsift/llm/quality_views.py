@@ -68,7 +68,9 @@ def _content_features(texts: pa.Array) -> pa.Array:
     def repeats(width: int) -> np.ndarray:
         """How many runs of ``width`` words occurred earlier in the same text."""
         starts = np.flatnonzero(tokens.whole_windows(words.rows, width))
-        keys = words.rows[starts] << 40 | (tokens.window_hashes(hashes, width) >> 24).view(int)[starts]
+        keys = words.rows[starts] << 40 | (
+            tokens.window_hashes(hashes, width) >> 24
+        ).view(int)[starts]
         keys.sort()
         return np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 40, minlength=len(texts))
 
@@ -83,4 +85,6 @@ def _content_features(texts: pa.Array) -> pa.Array:
             np.column_stack([*style, bag]) / np.maximum(words.counts, 1)[:, None],
         ]
     )
-    return tokens.lists_of(np.sqrt(shares, dtype=np.float32).ravel(), [WIDTHS[CONTENT]] * len(texts))
+    return tokens.lists_of(
+        np.sqrt(shares, dtype=np.float32).ravel(), [WIDTHS[CONTENT]] * len(texts)
+    )

@@ -70,7 +70,8 @@ def spanning_links(
     so there are fewer links than rows, and they connect whatever all similar pairs would connect.
     """
     encoded, offsets = sets.flatten().dictionary_encode(), sets.offsets.to_numpy()
-    ids, sizes, groups = encoded.indices.to_numpy(), np.diff(offsets).astype(np.int64), groups.copy()
+    ids, sizes = encoded.indices.to_numpy(), np.diff(offsets).astype(np.int64)
+    groups = groups.copy()
     partner_ids = tokens.lists_of(ids, sizes).take(partners).flatten().to_numpy().astype(np.intp)
     partner_starts = tokens.offsets_of(sizes[partners])[:-1]
     present = np.zeros(len(encoded.dictionary), np.int32)
@@ -79,7 +80,9 @@ def spanning_links(
         present[own] = 1
         common = np.add.reduceat(present.take(partner_ids), partner_starts, dtype=np.int32)
         present[own] = 0
-        similar = partners[is_similar(common.astype(np.int64), sizes[probe], sizes[partners], percent)]
+        similar = partners[
+            is_similar(common.astype(np.int64), sizes[probe], sizes[partners], percent)
+        ]
         similar = similar[groups[similar] != groups[probe]]
         if len(similar):
             joined, firsts = np.unique(groups[similar], return_index=True)

@@ -74,7 +74,9 @@ def readings(texts: pa.Array) -> tuple[Reading, Reading]:
     slots = np.where(is_slot[starts], before[ends] - before[starts], 0)
     placeholders = tokens.scramble(np.arange(PRONOUN + 1, dtype=np.uint64))
     symbols = np.where(types == WORD, hashes, placeholders[types])[starts]
-    return literal, Reading(symbols, slots, words.rows[starts], position[starts], position[ends - 1])
+    return literal, Reading(
+        symbols, slots, words.rows[starts], position[starts], position[ends - 1]
+    )
 
 
 def _types(vocabulary: pa.Array, lowered: pa.Array) -> np.ndarray:
@@ -91,7 +93,9 @@ def _types(vocabulary: pa.Array, lowered: pa.Array) -> np.ndarray:
     return np.select(passed, list(tests), WORD).astype(np.uint8)
 
 
-def windows(texts: pa.Array, widths: list[int]) -> Iterator[tuple[Reading, int, np.ndarray, np.ndarray]]:
+def windows(
+    texts: pa.Array, widths: list[int]
+) -> Iterator[tuple[Reading, int, np.ndarray, np.ndarray]]:
     """For both readings and each width: the starts of the telling windows, and their hashes.
 
     A template window is telling if at least half of it is words. Without a placeholder it would

@@ -178,7 +178,9 @@ def _cut(data: bytes, bounds: np.ndarray, kind_bytes: bytes) -> Tokens:
     begins[:-1] |= (kinds >= SIGN) & (np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
     begins[bounds] = True
     edges = np.flatnonzero(begins)
-    pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+    pieces = pa.LargeStringArray.from_buffers(
+        len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data)
+    )
     kept = np.flatnonzero(kinds[edges[:-1]] != BLANK)
     encoded = pieces.take(kept).dictionary_encode()
     vocabulary = encoded.dictionary.cast(pa.string())

@@ -116,7 +116,9 @@ class ToxicityModel:
         if not rows:
             return self
         toxic = np.array([label for label, _ in rows])
-        counts = np.array([[1, *(found.get(name, 0) for name in self.weights)] for _, found in rows])
+        counts = np.array(
+            [[1, *(found.get(name, 0) for name in self.weights)] for _, found in rows]
+        )
         prior = np.array([self.bias, *self.weights.values()])
         bias, *fitted = fit_logistic(counts, toxic, _RIDGE, prior).tolist()
         return replace(self, weights=dict(zip(self.weights, fitted)), bias=bias)

@@ -45,7 +45,7 @@ def judge_urls(
     seeds: DataFrame | None = None,
     propagation: Propagation = Propagation(),
 ) -> DataFrame:
-    """For every row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust``, ``distrust``.
+    """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust``, ``distrust``.
 
     ``rules`` maps patterns like 'example.org/news/' to 'allow' or 'block'. One fits its host and
     all subdomains if the path starts with its own; the longest wins, and 'block' on a tie. A host
@@ -68,7 +68,9 @@ def judge_urls(
     scores = spread_scores(host_links(pages), _with_listed(hosts, seeds), propagation)
     scored = materialize(hosts.select("host", "pages").join(scores, "host", "left").fillna(0.0))
 
-    threshold = F.greatest(F.lit(propagation.min_distrust), propagation.distrust_ratio * F.col("trust"))
+    threshold = F.greatest(
+        F.lit(propagation.min_distrust), propagation.distrust_ratio * F.col("trust")
+    )
     by_graph = F.when(F.col("distrust") >= threshold, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("verdict", by_graph).alias("verdict")
     judged = join_hosts(ruled, scored, "page_id")
@@ -102,7 +104,9 @@ def spread_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation)
     degrees = materialize(arcs.groupBy("vertex").agg(F.count("*").alias("degree")))
 
     trust, distrust = ((1 - propagation.damping) * F.col(name) for name in ("trust", "distrust"))
-    starts = both_ways([vertex("host", False), trust], [vertex("host", True), distrust], "vertex", "new")
+    starts = both_ways(
+        [vertex("host", False), trust], [vertex("host", True), distrust], "vertex", "new"
+    )
     scores = materialize(seeds.select(starts).where("new > 0").withColumn("score", F.col("new")))
     while not scores.where(F.col("new") >= propagation.tolerance).isEmpty():
         senders = materialize(scores.where("new > 0").join(degrees, "vertex"))

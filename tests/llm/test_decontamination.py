@@ -4,7 +4,14 @@ import pytest
 
 from seedsift.llm import jobs
 from seedsift.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.support import document, documents, odd_documents, prose, table, with_clashing_columns
+from tests.llm.support import (
+    document,
+    documents,
+    odd_documents,
+    prose,
+    table,
+    with_clashing_columns,
+)
 from tests.support import read_rows
 
 QUESTION = (
@@ -13,7 +20,9 @@ QUESTION = (
 )
 ITEM = QUESTION.format("Alice", "Bob", "Alice", "3 km", "5 km", "Bob", "Alice", "Bob")
 SHORT_ITEM = "which planet lies closest to us"
-BENCHMARK = [(1, ITEM), (7, ITEM), (2, SHORT_ITEM), (3, "of the"), (4, None), (5, ""), (None, prose(5, 20))]
+BENCHMARK = [
+    (1, ITEM), (7, ITEM), (2, SHORT_ITEM), (3, "of the"), (4, None), (5, ""), (None, prose(5, 20))
+]
 CHANGED = QUESTION.format(
     "Mary Ann", "Tom", "Mary Ann", "1,250.5 miles", "twenty five miles", "Tom", "Mary Ann", "Tom"
 )

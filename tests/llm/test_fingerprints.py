@@ -21,7 +21,9 @@ def text_of(numbers) -> str:
 def by_sets(old: str | None, new: str | None) -> tuple:
     def digests(text):
         lines = {line.strip(" \t\r") for line in (text or "").split("\n")} - {""}
-        return {int.from_bytes(xxhash.xxh64_digest(line.encode(), 42), signed=True) for line in lines}
+        return {
+            int.from_bytes(xxhash.xxh64_digest(line.encode(), 42), signed=True) for line in lines
+        }
 
     before, after = digests(old), digests(new)
     likeness = len(before & after) / len(before | after) if before | after else 1.0
@@ -30,7 +32,9 @@ def by_sets(old: str | None, new: str | None) -> tuple:
 
 def versions(spark, pairs):
     frame = local_frame(spark, pairs, "old_text string, new_text string")
-    return frame.withColumns({side: paragraph_digests(F.col(f"{side}_text")) for side in ("old", "new")})
+    return frame.withColumns(
+        {side: paragraph_digests(F.col(f"{side}_text")) for side in ("old", "new")}
+    )
 
 
 def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
@@ -39,7 +43,9 @@ def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
         (text_of(draw.sample(range(2 * size), size)), text_of(draw.sample(range(2 * size), size)))
         for size in [*range(40), 300, 5000]
     ]
-    pairs += [(None, None), (None, "a"), ("a", ""), ("a\n\na \r\nb", "b\na"), ("x", "y"), ("x", "y")]
+    pairs += [
+        (None, None), (None, "a"), ("a", ""), ("a\n\na \r\nb", "b\na"), ("x", "y"), ("x", "y")
+    ]
     rows = with_clashing_columns(versions(spark, pairs))
     compared = compare_versions(rows, "old", {"changes": "new", "to_itself": "old"})
     assert compared.columns == [*rows.columns, "to_itself"] and "Python" not in plan_of(compared)
@@ -52,8 +58,12 @@ def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
 
 def test_stored_fingerprints_decode_small_edits_of_long_texts_and_admit_failure(spark):
     long = text_of(range(2000))
-    pairs = [(long, text_of(range(3, 2004))), (long, long), ("", None), (long, text_of(range(1000)))]
-    stored = versions(spark, pairs).select(*(fingerprint(F.col(x)).alias(x) for x in ("old", "new")))
+    pairs = [
+        (long, text_of(range(3, 2004))), (long, long), ("", None), (long, text_of(range(1000)))
+    ]
+    stored = versions(spark, pairs).select(
+        *(fingerprint(F.col(x)).alias(x) for x in ("old", "new"))
+    )
     rows = stored.withColumn("changes", compare_fingerprints(F.col("old"), F.col("new"))).collect()
     assert [tuple(row.changes) for row in rows[:3]] == [by_sets(*pair) for pair in pairs[:3]]
     assert [row.old == row.new for row in rows] == [False, True, True, False]

@@ -4,7 +4,14 @@ from seedsift.errors import DataError
 from seedsift.llm import jobs
 from seedsift.llm.corpus import read_corpus_table
 from seedsift.llm.language import MAX_LANGUAGES, LanguageModel
-from tests.llm.support import document, documents, odd_documents, prose, table, with_clashing_columns
+from tests.llm.support import (
+    document,
+    documents,
+    odd_documents,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 # Three made-up languages; the first two share half of their letters.
 ALPHABETS = {"aa": "aeioklmn", "bb": "aeiorstv", "cc": "αβγδεζηθ"}
@@ -22,7 +29,9 @@ def model(spark):
 
 
 def test_proportions_are_estimated_and_stray_words_open_no_language(spark, model):
-    mixtures = [{"aa": 400}, {"aa": 120, "bb": 280}, {"aa": 80, "bb": 120, "cc": 200}, {"bb": 400, "aa": 2}]
+    mixtures = [
+        {"aa": 400}, {"aa": 120, "bb": 280}, {"aa": 80, "bb": 120, "cc": 200}, {"bb": 400, "aa": 2}
+    ]
     texts = [" ".join(written_in(*part) for part in mixture.items()) for mixture in mixtures]
     rows = sorted(model.identify(documents(spark, texts)).collect())
     assert [row.lang_pred for row in rows] == ["aa", "bb", "cc", "bb"]

@@ -49,7 +49,11 @@ def test_a_page_alone_gives_its_best_container(spark):
     assert texts_of(with_clashing_columns(pages)) == list(SINGLE_PAGES.values())
 
 
-@given(st.lists(st.sampled_from("< > </ = ' & <!-- div p a article main nav td script x".split() + [" "])))
+@given(
+    st.lists(
+        st.sampled_from("< > </ = ' & <!-- div p a article main nav td script x".split() + [" "])
+    )
+)
 def test_broken_markup_gives_spans_inside_the_blocks(pieces):
     page = outline("".join(pieces))
     spans = [span for path in page["paths"] for span in path["spans"]]

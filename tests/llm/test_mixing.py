@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 from seedsift.llm import jobs
 from seedsift.llm.mixing import Recipe, mix_documents, plan_mix
 from seedsift.llm.ordering import running_totals
-from tests.llm.support import document, documents, odd_documents, prose, table, with_clashing_columns
+from tests.llm.support import (
+    document,
+    documents,
+    odd_documents,
+    prose,
+    table,
+    with_clashing_columns,
+)
 from tests.support import read_rows
 
 
 def corpus(spark, **documents_by_source):
     sources = [name for name, count in documents_by_source.items() for _ in range(count)]
-    rows = [document(n, prose(n, 10), source=None if s == "none" else s) for n, s in enumerate(sources)]
+    rows = [
+        document(n, prose(n, 10), source=None if s == "none" else s) for n, s in enumerate(sources)
+    ]
     return table(spark, "documents", rows), sources
 
 

@@ -10,7 +10,14 @@ from seedsift.llm import jobs, shingles
 from seedsift.llm.components import connected_components
 from seedsift.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from seedsift.runtime import local_frame
-from tests.llm.support import document, documents, odd_documents, prose, table, with_clashing_columns
+from tests.llm.support import (
+    document,
+    documents,
+    odd_documents,
+    prose,
+    table,
+    with_clashing_columns,
+)
 from tests.support import read_rows
 
 
@@ -66,7 +73,9 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    copies = [document(doc_id, f"{prose(1, 80)} {end}") for doc_id, end in zip((7, 3, 3, None), "abcd")]
+    copies = [
+        document(doc_id, f"{prose(1, 80)} {end}") for doc_id, end in zip((7, 3, 3, None), "abcd")
+    ]
     corpus = with_clashing_columns(table(spark, "documents", copies + odd_documents()))
     kept = drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns

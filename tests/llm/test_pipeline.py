@@ -32,10 +32,14 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     stored = corpus_pipeline.run(spark, data_dir, str(output)).collect()
 
     results = [spark.read.parquet(str(output / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert all(result.columns == ["doc_id", "text", "lang", "source", "n_chars"] for result in results)
+    assert all(
+        result.columns == ["doc_id", "text", "lang", "source", "n_chars"] for result in results
+    )
     ids = [Counter(row.doc_id for row in result.collect()) for result in results]
     before = Counter(row[0] for row in clean + planted + odd_documents())
-    assert [before - ids[0], ids[0] - ids[1], ids[1] - ids[2]] == [{100: 1}, {101: 1, 9007: 1}, {102: 1}]
+    assert [before - ids[0], ids[0] - ids[1], ids[1] - ids[2]] == [
+        {100: 1}, {101: 1, 9007: 1}, {102: 1}
+    ]
     assert ids[3].keys() < ids[2].keys() and max(ids[3].values()) > 1
     assert Counter(row.doc_id for row in stored) == ids[3]
 

@@ -3,7 +3,14 @@ import pytest
 from seedsift.llm import jobs
 from seedsift.llm.corpus import read_corpus_table
 from seedsift.llm.quality import CoTraining, QualityModel, describe
-from tests.llm.support import document, documents, odd_documents, prose, table, with_clashing_columns
+from tests.llm.support import (
+    document,
+    documents,
+    odd_documents,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 
 def test_each_view_teaches_the_other_what_the_labels_lack(spark):
@@ -18,7 +25,9 @@ def test_each_view_teaches_the_other_what_the_labels_lack(spark):
     probes = [("stutter", "elsewhere"), ("good", "elsewhere"), ("shouting", "mill")]
     kinds = labelled + unlabelled + probes
     rows = [document(n, styles[style](n), source=source) for n, (style, source) in enumerate(kinds)]
-    labels = table(spark, "labels", [(n, int(kind[0] == "good"), 0) for n, kind in enumerate(labelled)])
+    labels = table(
+        spark, "labels", [(n, int(kind[0] == "good"), 0) for n, kind in enumerate(labelled)]
+    )
     described = describe(table(spark, "documents", rows))
 
     def probed(settings):
@@ -50,5 +59,7 @@ def test_without_labels_nothing_is_known(spark, texts):
 def test_held_out_documents_are_judged_well_and_calibrated(spark, small_dir):
     labels = read_corpus_table(spark, small_dir, "labels")
     judged = jobs.score_quality(spark, small_dir).where("held_out").join(labels, "doc_id")
-    accuracy, bias = judged.selectExpr("avg(int(predicted = quality))", "avg(score - quality)").first()
+    accuracy, bias = judged.selectExpr(
+        "avg(int(predicted = quality))", "avg(score - quality)"
+    ).first()
     assert accuracy >= 0.95 and abs(bias) < 0.05

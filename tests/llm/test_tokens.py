@@ -49,12 +49,16 @@ def test_slices_hold_every_text_whole():
 def test_invalid_utf8_reaches_tasks_repaired(spark):
     # Deliberately corrupted bytes, made up for this test.
     broken = spark.sql("SELECT CAST(X'6120FF2062' AS string) AS text")
-    counted = tokens.map_texts(broken, lambda texts: pa.array(tokens.split_words(texts).counts), "long")
+    counted = tokens.map_texts(
+        broken, lambda texts: pa.array(tokens.split_words(texts).counts), "long"
+    )
     assert broken.select(counted).first()[0] == 2
 
 
 def test_label_samples_are_bounded_and_unambiguous(spark):
-    rows = [(1, 1, 1), (1, 1, 1), (2, 0, 0), (2, 0, 1), (3, 1, None), (None, 1, 1), (4, 1, 7), (5, 1, 0)]
+    rows = [
+        (1, 1, 1), (1, 1, 1), (2, 0, 0), (2, 0, 1), (3, 1, None), (None, 1, 1), (4, 1, 7), (5, 1, 0)
+    ]
     labels = table(spark, "labels", rows)
     assert sorted(label_sample(labels, "toxic", 10).collect()) == [(1, 1), (5, 0)]
     assert label_sample(labels, "quality", 3).count() == 3

@@ -44,10 +44,16 @@ def test_distrust_flows_against_the_links_and_trust_along_them(spark, no_broadca
         "island": [],
     }
     rows = [
-        (None, f"http://{host}.test/", "".join(f"<A class=x HREF='//{to}.test/p'>" for to in targets))
+        (
+            None,
+            f"http://{host}.test/",
+            "".join(f"<A class=x HREF='//{to}.test/p'>" for to in targets),
+        )
         for host, targets in links.items()
     ]
-    seeds = local_frame(spark, [("Listed.test", "block"), (None, None)], "host string, verdict string")
+    seeds = local_frame(
+        spark, [("Listed.test", "block"), (None, None)], "host string, verdict string"
+    )
     rules = {"good.test/": "allow", "bad.test/": "block"}
     judged = judge_urls(table(spark, "pages", rows), rules, seeds).collect()
     blocked = {row.host.removesuffix(".test") for row in judged if row.verdict == "block"}
@@ -86,6 +92,8 @@ def test_the_job_follows_its_rules(spark, small_dir):
     for row in rows:
         labels = row.host.split(".")
         spellings = [".".join(labels[at:]) + row.path for at in range(len(labels))]
-        fitting = [rule for rule in jobs.URL_RULES if any(url.startswith(rule) for url in spellings)]
+        fitting = [
+            rule for rule in jobs.URL_RULES if any(url.startswith(rule) for url in spellings)
+        ]
         assert row.rule == max(fitting, key=len, default=None)
         assert row.verdict == jobs.URL_RULES.get(row.rule, row.verdict)
