@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the token ids of every row, repeats included, and list where each starts in the files."""
+    """Write the token ids of every row, repeats included, and list where each starts."""
     return jobs.export_documents(docs, output)
 
 
