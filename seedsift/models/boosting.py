@@ -54,7 +54,9 @@ class Trees(NamedTuple):
         nodes = np.ones((len(self.feature), len(bins)), np.intp)
         for _ in range(depth):
             at = tree_starts + nodes
-            nodes += nodes + (bins.take(row_starts + self.feature.take(at)) > self.threshold.take(at))
+            nodes += nodes + (
+                bins.take(row_starts + self.feature.take(at)) > self.threshold.take(at)
+            )
         return nodes - 2**depth
 
     def margins(self, bins: np.ndarray, class_count: int) -> np.ndarray:
@@ -146,7 +148,10 @@ class BoostedTrees(Learner):
 
         def start(own_edges: np.ndarray, rows: pa.RecordBatch) -> dict:
             bins = _binned(to_matrix(rows["point"]), own_edges)
-            return {"bins": from_matrix(bins), "margins": from_matrix(np.zeros((len(rows), class_count)))}
+            return {
+                "bins": from_matrix(bins),
+                "margins": from_matrix(np.zeros((len(rows), class_count))),
+            }
 
         with Passes(sets, ("gradient", "hessian")) as passes:
             passes.rewrite(dict(enumerate(edges)), start, _COLUMNS)
@@ -171,16 +176,20 @@ class BoostedTrees(Learner):
         return np.array(column_quantiles(data.rows, data.features, shares))
 
     def _add_epoch(
-        self, passes: Passes, fits: dict[int, _Progress], class_count: int, random: np.random.Generator
+        self, passes: Passes, fits: dict[
+            int, _Progress
+        ], class_count: int, random: np.random.Generator
     ) -> None:
-        """Grow one tree per class and set, a level per pass, on the gradients of all earlier ones."""
+        """Grow one tree per class and set, a level per pass, on the current gradients."""
         feature_count, shape = len(fits[0].gains), (class_count, 2**self.depth)
         ranks = random.permuted(np.tile(np.arange(feature_count), (class_count, 1)), axis=1)
         drawn = ranks < max(1, int(self.feature_share * feature_count))
         salts = random.integers(2**32, size=class_count, dtype=np.uint32) | 1
         levels, parents = {}, {}
         for number, pending in _pending(fits).items():
-            trees = Trees(np.zeros(shape, np.int16), np.full(shape, _NO_SPLIT, np.int8), np.zeros(shape))
+            trees = Trees(
+                np.zeros(shape, np.int16), np.full(shape, _NO_SPLIT, np.int8), np.zeros(shape)
+            )
             levels[number] = _Level(pending, trees, 0, np.ones((class_count, 1), bool), salts)
             fits[number].finished.append(trees)
 
@@ -199,7 +208,8 @@ class BoostedTrees(Learner):
     def _measure(self, level: _Level, rows: pa.RecordBatch) -> np.ndarray:
         """The rows' losses, then their gradients and Hessians per counted node, feature and bin."""
         bins, chances = to_matrix(rows["bins"]), _softmax(_margins(level.pending, rows))
-        labels, hashes = rows["class_index"].to_numpy(), rows["row_hash"].to_numpy().astype(np.uint32)
+        labels = rows["class_index"].to_numpy()
+        hashes = rows["row_hash"].to_numpy().astype(np.uint32)
         node_cells, is_train = bins.shape[1] * self.bins, np.asarray(rows["is_train"])
         cells = bins + np.arange(0, node_cells, self.bins)
         sums = [loss_sums(rows, chances)]
@@ -214,7 +224,12 @@ class BoostedTrees(Learner):
         return np.hstack(sums)
 
     def _split(
-        self, level: _Level, nodes: np.ndarray, histograms: np.ndarray, drawn: np.ndarray, gains: np.ndarray
+        self,
+        level: _Level,
+        nodes: np.ndarray,
+        histograms: np.ndarray,
+        drawn: np.ndarray,
+        gains: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Enter the best split of each open node into its tree, and its gain into ``gains``.
 
@@ -267,7 +282,9 @@ def _with_siblings(
 
 
 def _binned(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    return np.column_stack([row.searchsorted(values) for row, values in zip(edges, x.T)]).astype(np.int8)
+    return np.column_stack(
+        [row.searchsorted(values) for row, values in zip(edges, x.T)]
+    ).astype(np.int8)
 
 
 def _pending(fits: dict[int, _Progress]) -> dict[int, list[Trees]]:

@@ -46,7 +46,9 @@ class _Nodes(NamedTuple):
         children = to_matrix(table["children"]) + tree_starts[:, None]
         children[feature < 0] = np.arange(np.count_nonzero(feature < 0))[:, None]
         shares = to_matrix(table["shares"].drop_null())
-        return cls(np.flatnonzero(node == 0), feature, table["threshold"].to_numpy(), children, shares)
+        return cls(
+            np.flatnonzero(node == 0), feature, table["threshold"].to_numpy(), children, shares
+        )
 
     def votes(self, x: np.ndarray) -> np.ndarray:
         """For each row, the summed class shares of the leaves that it reaches."""
@@ -121,10 +123,14 @@ class RandomForest(Learner):
             estimator.fit(examples).save(f"{folder}/{first_tree}")
             return f"{folder}/{first_tree}/data"
 
-        saved = spark.read.parquet(*in_parallel(spark, fit_batch, range(0, self.trees, self.batch_trees)))
+        saved = spark.read.parquet(
+            *in_parallel(spark, fit_batch, range(0, self.trees, self.batch_trees))
+        )
         tree = "int(split_part(_metadata.file_path, '/', -3)) + treeID AS tree"
         saved = saved.selectExpr(tree, "nodeData.*", "nodeData.split.*")
-        saved = saved.withColumn("weight", F.aggregate("impurityStats", F.lit(0.0), lambda a, b: a + b))
+        saved = saved.withColumn(
+            "weight", F.aggregate("impurityStats", F.lit(0.0), lambda a, b: a + b)
+        )
         gains = dict(saved.groupBy("featureIndex").agg(F.expr("sum(gain * weight)")).collect())
         shares = f"transform(slice(impurityStats, 1, {data.class_count}), n -> float(n / weight))"
         nodes = saved.selectExpr(

@@ -144,6 +144,8 @@ class GaussianNB(Learner):
             overall = (weights * (variances + between)).sum(axis=0)
         kept = tuple(name for name, seen in zip(features, observed, strict=True) if seen)
         if too_wide := list(compress(kept, ~np.isfinite(overall))):
-            raise DataError(f"The train variance of {', '.join(too_wide)} is too large for a double")
+            raise DataError(
+                f"The train variance of {', '.join(too_wide)} is too large for a double"
+            )
         epsilon = max(self.smoothing * float(overall.max(initial=0.0)), EPSILON)
         return GaussianNBModel(kept, table[0, :, 0], counts, means, variances + epsilon, epsilon)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from seedsift.functions.numbers import EPSILON
 from seedsift.models.base import EpochLoss, TrainingSet
-from seedsift.operators.points import as_points, places_by_value
+from seedsift.operators.points import as_points, places_by_value, start_workers
 from seedsift.runtime import materialize, union_all
 
 MAX_PARTITION_ROWS = 250_000
@@ -35,6 +35,8 @@ class Passes:
     """
 
     def __init__(self, sets: Sequence[TrainingSet], sum_names: Sequence[str]):
+        # A worker tidies up after each task; with several, the next pass need not wait for that.
+        start_workers(sets[0].rows.sparkSession)
         spread, self._partitions = _layout(sets)
         rows = union_all(
             as_points(frame, data.features).selectExpr(
@@ -45,7 +47,9 @@ class Passes:
             for is_train, frame in ((True, data.rows), (False, data.validation))
             if frame is not None
         )
-        partition = F.expr(f"int((number * {spread} + pmod(row_hash, {spread})) % {self._partitions})")
+        partition = F.expr(
+            f"int((number * {spread} + pmod(row_hash, {spread})) % {self._partitions})"
+        )
         self._rows = self._kept(rows.repartitionById(self._partitions, partition))
         self._names = list(sum_names)
         sums = ", ".join(f"{name} double" for name in sum_names)
@@ -75,7 +79,9 @@ class Passes:
 
         partials = self._rows.mapInArrow(sum_partition, self._schema)
         table = partials.groupBy(self._keys).agg(*self._totals).toArrow()
-        cells, values = table["cell"].to_numpy(), np.array([table[name].to_numpy() for name in names])
+        cells, values = table["cell"].to_numpy(), np.array(
+            [table[name].to_numpy() for name in names]
+        )
         totals = {}
         for number, places in places_by_value(table["number"].to_numpy()):
             total = np.zeros((len(names), cells[places].max() + 1))
@@ -93,10 +99,14 @@ class Passes:
 
         def rewrite_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, rows in _by_set(batches):
-                yield pa.record_batch({name: rows[name] for name in names} | change(states[number], rows))
+                yield pa.record_batch(
+                    {name: rows[name] for name in names} | change(states[number], rows)
+                )
 
         outdated = self._rows
-        self._rows = self._kept(outdated.mapInArrow(rewrite_partition, f"{carried.toDDL()}, {columns}"))
+        self._rows = self._kept(
+            outdated.mapInArrow(rewrite_partition, f"{carried.toDDL()}, {columns}")
+        )
         outdated.unpersist()
 
     def _kept(self, rows: DataFrame) -> DataFrame:

@@ -166,7 +166,7 @@ def ask_cells(
     answer: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Bring the stored requests for each ``cell`` together with its contents, and answer them there.
+    """Bring the stored requests for each ``cell`` to its contents, and answer them there.
 
     Any number of requests may go to one cell. They are salted by ``key`` into slices of bounded
     size, and the cell's contents are copied to each slice.

@@ -56,7 +56,9 @@ class LabelEncoding:
             return frame.join(F.broadcast(table), key, "left")
         sizes = frame.groupBy(key).agg(F.count("*").alias("_rows"))
         used = materialize(sizes.join(table, key, "left"))
-        return join_groups(frame, used, key, "_rows", quoted(frame.columns[0]), "left").drop("_rows")
+        return join_groups(
+            frame, used, key, "_rows", quoted(frame.columns[0]), "left"
+        ).drop("_rows")
 
 
 def with_label_status(encoded: DataFrame) -> DataFrame:

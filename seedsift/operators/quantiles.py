@@ -55,14 +55,16 @@ def _sketch(
     cells: DataFrame, keys: Sequence[str], grids: Mapping[str, str], counts: Mapping[str, str]
 ) -> DataFrame:
     """Per group, evenly spaced quantiles of each of ``grids``, and the totals of ``counts``."""
-    in_lane, merged = dict(counts), {name: f"sum(IF(step = 0, {name}, 0))" for name in counts}
+    in_lane, merged = dict(counts), {name: f"sum(IF(step > 0, 0, {name}))" for name in counts}
     for name, value in grids.items():
         in_lane[name] = f"approx_percentile({value}, {_GRID}, {_SKETCH_ACCURACY})"
         in_lane[f"{name}_weight"] = f"count({value})"
-        merged[name] = f"percentile({name}[step], {_GRID}, {name}_weight)"
+        merged[name] = f"percentile(point.{name}, {_GRID}, {name}_weight)"
     laned = cells.selectExpr("*", f"spark_partition_id() % {_LANES} AS lane")
     lanes = laned.groupBy(*keys, "lane").agg(*named(in_lane))
-    points = lanes.selectExpr("*", f"explode(sequence(0, {_GRID_STEPS})) AS step")
+    lanes = with_sql(lanes, {name: f"nvl({name}, array())" for name in grids})
+    zipped = f"arrays_zip({', '.join(grids)})"
+    points = lanes.selectExpr("*", f"posexplode_outer({zipped}) AS (step, point)")
     return points.groupBy(*keys).agg(*named(merged))
 
 
@@ -213,7 +215,9 @@ def _narrow(
         cells = with_sql(cells, _open_brackets(positions))
     counts, grids, edges = dict(_COUNTS), {}, {}
     for name in positions:
-        grids[f"{name}_grid"] = inside = "value" if is_first else f"IF({_inside(name)}, value, NULL)"
+        grids[
+            f"{name}_grid"
+        ] = inside = "value" if is_first else f"IF({_inside(name)}, value, NULL)"
         counts[f"{name}_below"] = f"count_if(value <= {name}_low)"
         counts[f"{name}_inside"] = f"count({inside})"
         # Two ranks of slack cover both values that are interpolated; two steps cover grid error.

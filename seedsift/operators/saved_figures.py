@@ -51,7 +51,9 @@ def chart_points(
         "robustness": _points(drops, "noise_type", position="strength"),
         "ablation": _points(plotted(ABLATION_FILE, "test_accuracy"), feature_set),
         "confusion": _points(confusions, "true_label", "predicted_label", value="cell_count"),
-        "importance": _points(importances, "'importance'", "feature", "importance_rank", "importance"),
+        "importance": _points(
+            importances, "'importance'", "feature", "importance_rank", "importance"
+        ),
     }
 
 
@@ -93,5 +95,9 @@ def reconcile(records: DataFrame, confusions: DataFrame) -> DataFrame:
 
 def _matrix_scores(confusions: DataFrame) -> DataFrame:
     """The scores of the matrices without an unreadable cell. As doubles, counts cannot overflow."""
-    counted = confusions.where("cell_count > 0").withColumn("cell_count", F.expr("double(cell_count)"))
-    return metrics.score(counted, _MODEL).join(confusions.where("cell_count IS NULL"), _MODEL, "anti")
+    counted = confusions.where("cell_count > 0").withColumn(
+        "cell_count", F.expr("double(cell_count)")
+    )
+    return metrics.score(counted, _MODEL).join(
+        confusions.where("cell_count IS NULL"), _MODEL, "anti"
+    )

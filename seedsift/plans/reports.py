@@ -164,7 +164,7 @@ def export_chart_tables(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def report_on_runs(spark: SparkSession, runs: Sequence[str], output: str) -> DataFrame:
-    """Write the report tables and the chart tables for the output folders of runs, from number 1."""
+    """Write the report and chart tables for the output folders of runs, numbered from 1."""
     data_dir = collect_runs(spark, dict(enumerate(runs, start=1)), output)
     return export_chart_tables(spark, data_dir, output)
 

@@ -23,7 +23,9 @@ type Runs = Mapping[int, str] | None
 def _listings(spark: SparkSession, data_dir: str, runs: Runs) -> tuple[DataFrame, DataFrame]:
     """The listing that holds the four result tables, and the one that holds the other files."""
     if runs is None:
-        tables = read_table(spark, data_dir, "result_tables").withColumnRenamed("table_id", "file_id")
+        tables = read_table(spark, data_dir, "result_tables").withColumnRenamed(
+            "table_id", "file_id"
+        )
         return tables, read_table(spark, data_dir, "result_files")
 
     def results_of(folder: str) -> str:

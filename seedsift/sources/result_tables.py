@@ -33,7 +33,7 @@ def number(cell: str) -> str:
 def _typed_key(name: str) -> str:
     cell = f"cells[{text(name)}]"
     typed = {
-        "engineered_features": f"CASE lower({cell}) WHEN 'true' THEN true WHEN 'false' THEN false END",
+        "engineered_features": f"map('true', true, 'false', false)[lower({cell})]",
         "strength": number(cell),
         "epoch": f"IF({matches_whole(cell, '[0-9]{1,9}')}, try_cast({cell} AS int), NULL)",
     }
@@ -42,8 +42,9 @@ def _typed_key(name: str) -> str:
 
 
 def checked_records(files: DataFrame) -> DataFrame:
-    """Every record of the latest files with its typed keys, its ``cells`` by name, and any ``reason``
-    to refuse it. A file that is refused or has no records gives one row without a ``record_number``.
+    """Every record of the latest files: typed keys, ``cells`` by name, any ``reason`` to refuse it.
+
+    A file that is refused or has no records gives one row without a ``record_number``.
     """
     version = "row_number() OVER (PARTITION BY run_id, file_name ORDER BY file_id DESC)"
     tables = files.where(one_of("file_name", KEYS_BY_FILE)).selectExpr("*", f"{version} AS version")
@@ -54,7 +55,9 @@ def checked_records(files: DataFrame) -> DataFrame:
         CASE WHEN header IS NULL THEN 'empty_file'
              WHEN size(array_except({_OWN_KEYS}, header)) > 0 THEN 'missing_key_column'
              WHEN size(array_distinct(header)) < size(header) THEN 'repeated_column' END"""
-    headed = with_sql(with_sql(lines, {"header": csv_fields("get(lines, 0)")}), {"reason": file_reason})
+    headed = with_sql(
+        with_sql(lines, {"header": csv_fields("get(lines, 0)")}), {"reason": file_reason}
+    )
     records = headed.selectExpr(
         "* EXCEPT (lines)",
         f"posexplode_outer(IF(reason IS NULL, {after_first('lines')}, NULL)) AS (place, line)",
@@ -74,7 +77,9 @@ def checked_records(files: DataFrame) -> DataFrame:
 
 def refusals(checked: DataFrame) -> DataFrame:
     """The files and records that are refused, each with its reason. The header is record 1."""
-    return checked.where("reason IS NOT NULL").select("run_id", "file_name", "record_number", "reason")
+    return checked.where("reason IS NOT NULL").select(
+        "run_id", "file_name", "record_number", "reason"
+    )
 
 
 def unusable_tables(checked: DataFrame, runs: DataFrame) -> DataFrame:

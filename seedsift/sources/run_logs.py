@@ -60,7 +60,9 @@ def report_tables(files: DataFrame) -> dict[str, DataFrame]:
     Columns are matched by name. A table or record that cannot be read fails the job.
     """
     if refused := result_tables.refusals(result_tables.checked_records(files)).first():
-        raise DataError(f"Cannot read {refused.file_name} of run {refused.run_id}: {refused.reason}")
+        raise DataError(
+            f"Cannot read {refused.file_name} of run {refused.run_id}: {refused.reason}"
+        )
     runs = files.groupBy("run_id").agg(F.min("written_at").alias("started_at"))
     tables = {
         "experiment_runs": runs,

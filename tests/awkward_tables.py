@@ -279,15 +279,23 @@ def _result_files() -> list[dict]:
 
 def _result_tables() -> list[dict]:
     header = "engineered_features,test_accuracy,,model_key,train_accuracy,accuracy_gap,epoch"
-    lines = ["TRUE,.5,x,knn,1,0.5,3", "true,0.25,x,knn,1.,.7500024,", 'false,1e308,,"a,b",-1e308,0,0']
+    lines = [
+        "TRUE,.5,x,knn,1,0.5,3", "true,0.25,x,knn,1.,.7500024,", 'false,1e308,,"a,b",-1e308,0,0'
+    ]
     lines += ["true, 1,,c,1e999,NaN,0", "1,1,,d,1,0,0", "true,1,,,1,0,0", "true,1", header, ""]
     compared = "\r\n".join([header, *lines])
-    drops = ["0.1,label,knn,1", "1.0E-01,label,knn,2", "-0,a,knn,3", "0,a,knn,", "x,a,knn,5", "1,,k,6"]
+    drops = [
+        "0.1,label,knn,1", "1.0E-01,label,knn,2", "-0,a,knn,3", "0,a,knn,", "x,a,knn,5", "1,,k,6"
+    ]
     epochs = ["knn,01,1", "knn,1,2", "knn,-1,3", "knn,1234567890,4", "knn,999999999,5", "knn,,6"]
     tables = [
         (1, "model_comparison.csv", "model_key,engineered_features,outdated\nknn,true,1"),
         (1, "model_comparison.csv", BOM + compared),
-        (1, "feature_ablation.csv", "model_key,engineered_features,test_accuracy\nknn,True,0.250003"),
+        (
+            1,
+            "feature_ablation.csv",
+            "model_key,engineered_features,test_accuracy\nknn,True,0.250003",
+        ),
         (1, "robustness.csv", "\n".join(["strength,noise_type,model_key,accuracy_drop", *drops])),
         (1, "loss_history.csv", "\n".join(["model_key,epoch,val_loss", *epochs])),
         (1, "Robustness.csv", compared),

@@ -226,11 +226,15 @@ def test_the_trees_of_a_large_forest_choose_their_own_root_splits(spark):
 
 def test_a_forest_scores_its_saved_nodes_as_spark_ml_does(data, monkeypatch):
     fitted, fit = [], RandomForestClassifier.fit
-    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *a: fitted.append(fit(*a)) or fitted[-1])
+    monkeypatch.setattr(
+        RandomForestClassifier, "fit", lambda *a: fitted.append(fit(*a)) or fitted[-1]
+    )
     model = RandomForest(trees=30, batch_trees=15).fit(data)
     assert np.mean(_probabilities(model, data.rows).argmax(axis=1) == TRAIN[1]) > 0.99
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(data.validation)
-    votes = [[row.probability for row in sorted(part.transform(vectors).collect())] for part in fitted]
+    votes = [
+        [row.probability for row in sorted(part.transform(vectors).collect())] for part in fitted
+    ]
     assert _probabilities(model, data.validation) == pytest.approx(np.mean(votes, axis=0), abs=1e-6)
 
 

@@ -15,7 +15,7 @@ from seedsift.plans import evaluation, naive_bayes, quality, reports, scoring, s
 from seedsift.plans.preparation import load_splits
 from seedsift.schema import IS_VAL, MEASURES
 from seedsift.streaming.scans import _combine_profiles
-from tests.support import assert_same_rows, read_rows, run_plain_sql, write_tables
+from tests.support import assert_same_rows, run_plain_sql, write_tables
 
 
 def _matrix(path) -> dict[tuple[str, str], int]:
@@ -24,12 +24,17 @@ def _matrix(path) -> dict[tuple[str, str], int]:
 
 
 def _accuracy(matrix: dict[tuple[str, str], int]) -> float:
-    return sum(n for (true, predicted), n in matrix.items() if true == predicted) / sum(matrix.values())
+    return sum(n for (true, predicted), n in matrix.items() if true == predicted) / sum(
+        matrix.values()
+    )
 
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(evaluation.class_report, "class_reports"), (evaluation.confusion_counts, "confusion_matrices")],
+    [
+        (evaluation.class_report, "class_reports"),
+        (evaluation.confusion_counts, "confusion_matrices"),
+    ],
 )
 def test_diagnostics_are_divided_by_model(spark, tiny_dir, tmp_path, job, table):
     keys = {f"model_key={row.model_key}" for row in job(spark, tiny_dir, str(tmp_path)).collect()}
@@ -53,7 +58,9 @@ def test_scoring_again_replaces_the_predictions(spark, tiny_dir, tmp_path):
 def test_the_listed_parameters_are_those_of_the_saved_model(spark, tiny_dir, tmp_path):
     listed = naive_bayes.gaussian_nb_parameters(spark, tiny_dir, str(tmp_path))
     saved = Bundle.load(spark, str(tmp_path / "measurement_model"))
-    assert saved.model.to_frame(spark, saved.classes).select(listed.columns).collect() == listed.collect()
+    assert saved.model.to_frame(spark, saved.classes).select(
+        listed.columns
+    ).collect() == listed.collect()
 
 
 def test_rankings_with_a_tie_a_null_and_a_refit_that_arrives_first(spark, tmp_path):
@@ -63,9 +70,13 @@ def test_rankings_with_a_tie_a_null_and_a_refit_that_arrives_first(spark, tmp_pa
         return {"record_id": record_id, "written_at": datetime(2025, 3, 3, hour)} | keys | scores
 
     records = [record(1, "refit", 0.5, 1.0, hour=2), record(2, "refit", 0.99, 9.0)]
-    records += [record(3, "b", 0.75, 2.0), record(4, "a", 0.75, 2.0), record(5, "nan", math.nan, None)]
+    records += [
+        record(3, "b", 0.75, 2.0), record(4, "a", 0.75, 2.0), record(5, "nan", math.nan, None)
+    ]
     data_dir = write_tables(tmp_path, model_results=records * 2, model_specs=[])
-    ranked = reports.rank_models(spark, data_dir)["model_key", "accuracy_gap", "accuracy_rank", "gap_rank"]
+    ranked = reports.rank_models(spark, data_dir)[
+        "model_key", "accuracy_gap", "accuracy_rank", "gap_rank"
+    ]
     expected = [("a", 0.25, 1, 2), ("b", 0.25, 2, 3), ("refit", 0.5, 3, 1), ("nan", None, 4, 4)]
     assert_same_rows(ranked.collect(), expected)
     by_time = reports.rank_model_efficiency(spark, data_dir).select("model_key", "train_rank")
@@ -76,7 +87,9 @@ def test_the_jobs_that_look_into_a_fit(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(training, "LOGISTIC", LOGISTIC.tuned(epochs=4))
     monkeypatch.setattr(training, "BOOSTING", BOOSTING.tuned(epochs=4, depth=2))
     monkeypatch.setattr(training, "FOREST", FOREST.tuned(trees=8))
-    curves = {LOGISTIC.key: training.logistic_loss_curve, BOOSTING.key: training.boosting_loss_curve}
+    curves = {
+        LOGISTIC.key: training.logistic_loss_curve, BOOSTING.key: training.boosting_loss_curve
+    }
     for key, job in curves.items():
         curve = sorted(job(spark, tiny_dir).collect())
         assert [row[:2] for row in curve] == [(key, epoch) for epoch in range(1, 5)]
@@ -85,14 +98,18 @@ def test_the_jobs_that_look_into_a_fit(spark, tiny_dir, monkeypatch):
 
     importances = training.tree_feature_importance(spark, tiny_dir).collect()
     for key in (FOREST.key, BOOSTING.key):
-        own = sorted((row for row in importances if row.model_key == key), key=lambda r: (-r[2], r[1]))
+        own = sorted(
+            (row for row in importances if row.model_key == key), key=lambda r: (-r[2], r[1])
+        )
         assert [row.importance_rank for row in own] == list(range(1, 21))
         assert {row.feature for row in own} == set(FEATURES)
         assert sum(row.importance for row in own) == pytest.approx(1)
 
 
 def test_a_scan_of_the_prepared_splits_reads_one_split_and_its_own_columns(spark, tiny_dir, capsys):
-    load_splits(spark, tiny_dir, scaling=False).rows.where(IS_VAL).select("area").explain("formatted")
+    load_splits(
+        spark, tiny_dir, scaling=False
+    ).rows.where(IS_VAL).select("area").explain("formatted")
     plan = capsys.readouterr().out
     assert "= val)]" in plan.partition("PartitionFilters")[2] and "struct<area:double>" in plan
 
@@ -103,12 +120,18 @@ def test_rows_of_a_class_that_train_lacks_are_in_every_matrix(spark, awkward_dir
     counts = dict(outputs.drop("stage").collect())
     assert (counts["confusion"], counts["class_report"]) == (6 * 6, 6 + 3)
     matrix = _matrix(tmp_path / "results" / "confusion_handmade_gnb.csv")
-    (result,) = csv.DictReader((tmp_path / "results" / "model_comparison.csv").read_text().splitlines())
-    assert len(matrix) == 7 * 6 and _accuracy(matrix) == pytest.approx(float(result["test_accuracy"]))
+    (result,) = csv.DictReader(
+        (tmp_path / "results" / "model_comparison.csv").read_text().splitlines()
+    )
+    assert len(matrix) == 7 * 6 and _accuracy(matrix) == pytest.approx(
+        float(result["test_accuracy"])
+    )
 
 
 def test_saved_bundles_are_judged_on_every_delivered_row(spark, tiny_dir, tmp_path):
-    (row,) = scoring.evaluate_saved_bundles(spark, tiny_dir, str(tmp_path), specs=[NAIVE_BAYES]).collect()
+    (row,) = scoring.evaluate_saved_bundles(
+        spark, tiny_dir, str(tmp_path), specs=[NAIVE_BAYES]
+    ).collect()
     matrix = _matrix(tmp_path / "evaluation" / "confusion_handmade_gnb.csv")
     _, delivered = run_plain_sql("ingest_split_files", tiny_dir)
     assert row.row_count == sum(matrix.values()) == len(delivered)
@@ -121,45 +144,50 @@ def test_saved_bundles_are_judged_on_every_delivered_row(spark, tiny_dir, tmp_pa
     assert not any(_matrix(tmp_path / "evaluation" / "confusion_handmade_gnb.csv").values())
 
 
-class TestOneHugeValue:
-    @pytest.fixture(scope="class")
-    def data_dir(self, spark, tmp_path_factory) -> str:
-        rows = [
-            dict.fromkeys(MEASURES, float(n)) | {"area": area, "perimeter": float(n == 3)}
-            for n, area in enumerate([1.0, 2.0, 3.0, 1e200])
-        ]
-        labelled = {"split": "train", "class_label": "SIRA"}
-        return write_tables(
-            tmp_path_factory.mktemp("huge"),
-            measurements=[row | labelled | {"measurement_id": n} for n, row in enumerate(rows)],
-            specimens=[
-                {name: str(row[name]) for name in row} | labelled | {"row_id": n}
-                for n, row in enumerate(rows)
-            ],
-        )
-
-    def test_the_profile_stays_readable_and_a_damaged_one_is_noticed(self, spark, data_dir, tmp_path):
-        assert stages.run_all_stages(spark, data_dir, str(tmp_path), "analyze").first()[2] == 1
-        path = tmp_path / "results" / "data_profile.json"
-        area = json.loads(path.read_text())["train"]["numeric_summary"]["Area"]
-        assert area["std"] == pytest.approx(5e199)
-        path.write_text(path.read_text()[:-5])
-        with pytest.raises(StageError, match="unreadable"):
-            stages.run_all_stages(spark, data_dir, str(tmp_path), "analyze")
-
-    def test_correlations_are_still_defined(self, spark, data_dir):
-        pairs = quality.feature_correlations(spark, data_dir).collect()
-        found = {row[:2]: row.correlation for row in pairs}
-        assert found["area", "perimeter"] == pytest.approx(1)
-        assert found["area", "extent"] == pytest.approx(math.sqrt(0.6))
-
-    def test_naive_bayes_names_the_measure(self, spark, data_dir):
-        with pytest.raises(DataError, match="variance of area "):
-            naive_bayes.gaussian_nb_probabilities(spark, data_dir)
-
-    def test_hourly_profiles_pool_without_overflow(self, spark):
-        parts = spark.sql("SELECT explode(array(0D, 0D, 0D, 1e200D)) AS mean").selectExpr(
-            *("1 AS hour_start", "'area' AS measure", "1 AS scan_count", "0 AS missing_count"),
-            *("mean", "double(NULL) AS std", "mean AS min_value", "mean AS max_value"),
-        )
-        assert _combine_profiles(parts).first()["std"] == pytest.approx(5e199)
+@pytest.fixture(scope="module")
+def huge_dir(spark, tmp_path_factory) -> str:
+    rows = [
+        dict.fromkeys(MEASURES, float(n)) | {"area": area, "perimeter": float(n == 3)}
+        for n, area in enumerate([1.0, 2.0, 3.0, 1e200])
+    ]
+    labelled = {"split": "train", "class_label": "SIRA"}
+    return write_tables(
+        tmp_path_factory.mktemp("huge"),
+        measurements=[row | labelled | {"measurement_id": n} for n, row in enumerate(rows)],
+        specimens=[
+            {name: str(row[name]) for name in row} | labelled | {"row_id": n}
+            for n, row in enumerate(rows)
+        ],
+    )
+
+
+def test_a_huge_value_leaves_the_profile_readable_and_damage_is_noticed(
+    spark, huge_dir, tmp_path
+):
+    assert stages.run_all_stages(spark, huge_dir, str(tmp_path), "analyze").first()[2] == 1
+    path = tmp_path / "results" / "data_profile.json"
+    area = json.loads(path.read_text())["train"]["numeric_summary"]["Area"]
+    assert area["std"] == pytest.approx(5e199)
+    path.write_text(path.read_text()[:-5])
+    with pytest.raises(StageError, match="unreadable"):
+        stages.run_all_stages(spark, huge_dir, str(tmp_path), "analyze")
+
+
+def test_correlations_are_defined_beside_a_huge_value(spark, huge_dir):
+    pairs = quality.feature_correlations(spark, huge_dir).collect()
+    found = {row[:2]: row.correlation for row in pairs}
+    assert found["area", "perimeter"] == pytest.approx(1)
+    assert found["area", "extent"] == pytest.approx(math.sqrt(0.6))
+
+
+def test_naive_bayes_names_a_measure_whose_variance_overflows(spark, huge_dir):
+    with pytest.raises(DataError, match="variance of area "):
+        naive_bayes.gaussian_nb_probabilities(spark, huge_dir)
+
+
+def test_hourly_profiles_pool_without_overflow(spark):
+    parts = spark.sql("SELECT explode(array(0D, 0D, 0D, 1e200D)) AS mean").selectExpr(
+        *("1 AS hour_start", "'area' AS measure", "1 AS scan_count", "0 AS missing_count"),
+        *("mean", "double(NULL) AS std", "mean AS min_value", "mean AS max_value"),
+    )
+    assert _combine_profiles(parts).first()["std"] == pytest.approx(5e199)

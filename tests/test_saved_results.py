@@ -8,7 +8,8 @@ from seedsift.sources.tables import read_table
 from tests.support import assert_same_rows
 
 FILES = {
-    "model_comparison.csv": """test_accuracy,model,model_key,train_accuracy,engineered_features,accuracy_gap
+    "model_comparison.csv": """\
+test_accuracy,model,model_key,train_accuracy,engineered_features,accuracy_gap
 0.1,"Nearest, ""k"" of them",knn,1.0,TRUE,0.9
 0.75,Nearest,knn,1.0,true,0.2
 n/a,Forest,forest,0.9,True,0.1
@@ -55,7 +56,9 @@ def test_a_folder_is_charted_and_its_faults_are_named(spark, tmp_path):
 
 
 def test_an_edited_gap_is_found(spark, tmp_path):
-    checked = saved_results.reconcile_saved_results(spark, "", runs={7: _run_folder(tmp_path, FILES)})
+    checked = saved_results.reconcile_saved_results(
+        spark, "", runs={7: _run_folder(tmp_path, FILES)}
+    )
     assert checked.count() == 20
     assert set(checked.where("status <> 'unchecked'").collect()) == {
         (7, "knn", True, "confusion", "test_accuracy", 0.75, 0.75, "agrees"),

@@ -41,6 +41,8 @@ def test_a_very_old_copy_reads_only_the_buckets_of_its_batch(spark, tmp_path):
     seen = MergeTable(spark, str(tmp_path), "id bigint", bucket_by="id")
     seen.merge(spark.range(0, 10 * IDS_PER_RUN, IDS_PER_RUN // 2))
     batch = local_frame(spark, [(0,), (9 * IDS_PER_RUN,), (9 * IDS_PER_RUN + 1,)], "id bigint")
-    assert {path.split("/")[-2] for path in seen.read_for(batch).inputFiles()} == {"bucket=0", "bucket=9"}
+    assert {path.split("/")[-2] for path in seen.read_for(batch).inputFiles()} == {
+        "bucket=0", "bucket=9"
+    }
     assert unseen(batch, seen).collect() == [(9 * IDS_PER_RUN + 1,)]
     assert seen.read().columns == ["id"] and seen.read().count() == 20
