@@ -1,6 +1,6 @@
 """Encode texts into token ids inside tasks, with a tokenizer of the ``tokenizers`` library."""
 
-from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +9,10 @@ from tokenizers import Tokenizer
 
 from seedsift.llm import tokens
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_BYTES = 32 * 2**20
+_WORDS_PER_CALL = 256
 # Made-up text with every kind of ASCII white space, next to letters, digits, signs and accents.
-_PROBE = " It's 12  o'clock,\tÉté\n\n(ΟΔΟΣ) é ́x\r\n3 4 .\v. \f's 東 京 New York "
+_PROBE = " It's 12  o'clock,\tÉté\n\n(ΟΔΟΣ) e ́x\r\n3 4 .\v. \f's 東 京 New York "
 
 
 class TextEncoder:
@@ -25,33 +26,56 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._end_id = end_id
         largest = max(end_id, *self._tokenizer.get_vocab().values())
-        self._type_code, self.id_bytes = ("H", 2) if largest < 2**16 else ("I", 4)
-        self._end = array(self._type_code, [end_id]).tobytes()
-        self._remembered: dict[str, bytes] = {}
-        self._by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
-
-    def encode(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
-        """The ids of all texts end to end, each followed by the end id, and their counts."""
-        encoded = self._encode_words(texts) if self._by_word else self._encode(texts.to_pylist())
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.id_bytes + 1
-        return self._end.join([*encoded, b""]), counts
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        """Encode in small batches, as the library spends about 100 bytes on every token."""
-        batches = (texts[rows] for rows in tokens.slices(pa.array(texts, pa.string()), 2**17))
-        return [
-            array(self._type_code, encoding.ids).tobytes()
-            for batch in batches
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        ]
-
-    def _encode_words(self, texts: pa.Array) -> list[bytes]:
+        self.id_type = np.dtype("<u2" if largest < 2**16 else "<u4")
+        self._by_word = self._call(_PROBE).ids == self._call(_PROBE.split()).ids
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, each followed by the end id, and their offsets."""
+        ids, offsets = self._encode_words(texts) if self._by_word else self._encode_whole(texts)
+        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+
+    def _call(self, text: str | list[str]):
+        words = isinstance(text, list)
+        return self._tokenizer.encode(text, is_pretokenized=words, add_special_tokens=False)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [np.array(self._call(text).ids, self.id_type) for text in texts.to_pylist()]
+        return np.concatenate(encoded), tokens.offsets_of(list(map(len, encoded)))
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
         split = tokens.split_at_blanks(texts)
-        words = split.vocabulary.to_numpy(zero_copy_only=False)
-        if len(self._remembered) > REMEMBERED_WORDS:
-            self._remembered.clear()
-        new = [word for word in words if word not in self._remembered]
-        self._remembered.update(zip(new, self._encode(new)))
-        pieces = pa.array(map(self._remembered.get, words), pa.binary()).take(split.ids)
-        return pc.binary_join(tokens.lists_of(pieces, split.counts), b"").to_pylist()
+        places = pc.index_in(self._words, split.vocabulary)
+        entries = np.full(len(split.vocabulary), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._remember(split.vocabulary.take(new))
+        by_word = self._ids.take(entries).take(split.ids)
+        return by_word.values.to_numpy(), by_word.offsets.to_numpy()[split.offsets]
+
+    def _remember(self, words: pa.Array) -> None:
+        spelled, ids, counts = words.to_numpy(zero_copy_only=False), [], []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            batch = spelled[first : first + _WORDS_PER_CALL].tolist()
+            encoding = self._call(batch)
+            ids += encoding.ids
+            counts += np.bincount(np.array(encoding.word_ids, int), minlength=len(batch)).tolist()
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays(
+            [self._ids, tokens.lists_of(np.array(ids, self.id_type), counts)]
+        )
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.string())
+        self._ids = tokens.lists_of(np.zeros(0, self.id_type), [])
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str, end_id: int) -> TextEncoder:
+    """One encoder per process, whose successive tasks then share the words that it remembers."""
+    return TextEncoder(tokenizer_json, end_id)

@@ -9,7 +9,7 @@ A folder holds two Parquet tables, so that Spark commits them safely on any file
 - ``shards``: how many ids come before each shard. It is written last, and marks the output whole.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate
 from zlib import crc32
@@ -24,9 +24,10 @@ from pyspark.sql.types import StructType
 
 from seedsift.llm import tokens
 from seedsift.llm.elias_fano import EliasFano
-from seedsift.llm.encoder import TextEncoder
+from seedsift.llm.encoder import TextEncoder, shared_encoder
 from seedsift.runtime import local_frame, ship_package
 from seedsift.sources import storage
+from seedsift.sources.tables import write_table
 
 BLOCK_TEXT_BYTES = 2 * 2**20
 BLOCKS = """shard int, start bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint,
@@ -56,7 +57,7 @@ def write_token_files(
 
     A null or empty text is the end id alone. Null ids come first. Rows that share an id are all
     written, in an order that their texts decide. No other column is read. A block holds whole
-    documents of about ``block_text_bytes``. The folder must not hold token files already.
+    documents of about ``block_text_bytes``. A rerun replaces the two tables.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -68,14 +69,17 @@ def write_token_files(
     ).withColumn("text_hash", F.xxhash64("text"))
     order = ["doc_id", "text_hash", "origin"]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    new_encoder = partial(TextEncoder, storage.read_text(spark, tokenizer_file), end_id)
-    pack = partial(_pack_blocks, new_encoder, block_text_bytes, _arrow_schema(BLOCKS))
-    ordered.mapInArrow(pack, BLOCKS).write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/blocks")
+    encoder = partial(shared_encoder, storage.read_text(spark, tokenizer_file), end_id)
+    pack = partial(_pack_blocks, encoder, block_text_bytes, _arrow_schema(BLOCKS))
+    # Until the new blocks are whole, the folder lists no shards and so reads as empty.
+    write_table(local_frame(spark, [], SHARDS), folder, "shards")
+    writer = ordered.mapInArrow(pack, BLOCKS).write.options(**_PARQUET_OPTIONS)
+    writer.mode("overwrite").parquet(f"{folder}/blocks")
 
     sizes = sorted(_blocks(spark, folder).groupBy("shard").sum("n_tokens").collect())
     starts = accumulate((size for _, size in sizes), initial=0)
     shards = local_frame(spark, zip((shard for shard, _ in sizes), starts), SHARDS)
-    shards.coalesce(1).write.parquet(f"{folder}/shards")
+    write_table(shards.coalesce(1), folder, "shards")
 
 
 def read_token_files(
@@ -91,7 +95,9 @@ def read_token_files(
     if doc_ids is not None:
         first, last = F.col("first_doc_id"), F.col("last_doc_id")
         wanted = F.lit(list(doc_ids)).cast("array<bigint>")
-        blocks = blocks.where((first <= max(doc_ids, default=0)) & (last >= min(doc_ids, default=0)))
+        blocks = blocks.where(
+            (first <= max(doc_ids, default=0)) & (last >= min(doc_ids, default=0))
+        )
         blocks = blocks.where(F.exists(wanted, lambda doc_id: doc_id.between(first, last)))
     # One row per task of the writer.
     shards = F.broadcast(spark.read.schema(SHARDS).parquet(f"{folder}/shards"))
@@ -110,27 +116,30 @@ def _blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pack_blocks(
-    new_encoder: partial, block_text_bytes: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    get_encoder: Callable[[], TextEncoder],
+    block_text_bytes: int,
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encoder, start = None, 0
+    encoder, start = get_encoder(), 0
     for batch in batches:
-        encoder = encoder or new_encoder()
         for rows in tokens.slices(batch["text"], block_text_bytes):
-            ids, counts = encoder.encode(batch["text"][rows])
+            ids, offsets = encoder.encode(batch["text"][rows])
             doc_ids = batch["doc_id"][rows].drop_null().to_numpy()
             block = {
                 "shard": TaskContext.get().partitionId(),
                 "start": start,
-                "n_tokens": counts.sum(),
+                "n_tokens": len(ids),
                 "first_doc_id": doc_ids[0] if len(doc_ids) else None,
                 "last_doc_id": doc_ids[-1] if len(doc_ids) else None,
-                "id_bytes": encoder.id_bytes,
+                "id_bytes": ids.itemsize,
                 "doc_ids": EliasFano.encode((doc_ids - doc_ids[:1]).view(np.uint64)).to_bytes(),
-                "boundaries": EliasFano.encode(tokens.offsets_of(counts)).to_bytes(),
-                "ids": ids,
+                "boundaries": EliasFano.encode(offsets).to_bytes(),
+                "ids": ids.tobytes(),
             }
             start += block["n_tokens"]
             yield pa.RecordBatch.from_pylist([block], schema)
+            pa.default_memory_pool().release_unused()
 
 
 def _unpack_blocks(
@@ -148,10 +157,14 @@ def _unpack_blocks(
                 yield _documents(block, doc_ids, boundaries.select(), with_ids)
                 continue
             for at in (unnamed + np.flatnonzero(np.isin(named, wanted))).tolist():
-                yield _documents(block, doc_ids[at : at + 1], boundaries.select(at, at + 2), with_ids)
+                yield _documents(
+                    block, doc_ids[at : at + 1], boundaries.select(at, at + 2), with_ids
+                )
 
 
-def _documents(block: dict, doc_ids: pa.Array, offsets: np.ndarray, with_ids: bool) -> pa.RecordBatch:
+def _documents(
+    block: dict, doc_ids: pa.Array, offsets: np.ndarray, with_ids: bool
+) -> pa.RecordBatch:
     offsets = offsets.astype(np.int64)
     ids = np.frombuffer(block["ids"], f"<u{block['id_bytes']}")[offsets[0] : offsets[-1]]
     ids = ids.astype("<i4")
