@@ -1,15 +1,15 @@
 """Learn from labelled documents which words and word stems are abusive, in any language.
 
-A cue is a word, or a stem followed by ``*`` that stands for all longer words. Cues are chosen
-greedily, each for the toxic documents that earlier ones leave unexplained, so words that merely
-stand near insults stay out.
+A cue is a word, or a stem followed by ``*`` that stands for all longer words. A word is taken if
+enough unrelated documents testify to it. Further cues are chosen greedily, each for the toxic
+documents that earlier ones leave unexplained, so words that merely stand near insults stay out.
 """
 
 import math
 from collections.abc import Collection
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedsift.llm.toxicity_grammar import Role
@@ -21,6 +21,8 @@ STEM_LENGTHS = range(3, 9)
 INSULT_PRECISION = 0.9
 MIN_DOCUMENTS = 2
 CUES_PER_PASS = 300
+# All rare words of a toxic text look abusive if it has near copies; such a text is no witness.
+MAX_WORDS_OF_WITNESS = 20
 
 
 def learn_cues(words: DataFrame, suspects: Collection[str]) -> dict[str, Role]:
@@ -46,15 +48,18 @@ def learn_cues(words: DataFrame, suspects: Collection[str]) -> dict[str, Role]:
     sightings = materialize(sightings.agg(_total("evidence")))
 
     suspected = sightings.where(is_suspect).toArrow().to_pandas()
-    chosen = dict.fromkeys(_standings(suspected, 0).query("sure").index, Role.INSULT)
-    explained = _toxic_documents(suspected, list(chosen))
+    confirmed = _standings(suspected, 0).query("sure").index
+    attested = _attested_words(sightings, needed=math.log(toxic_uses))
+    chosen = dict.fromkeys([*confirmed, *attested], Role.INSULT)
+    covered = sightings.where(F.col("cue").isin(list(chosen)) & (F.col("label") == 1))
+    explained = {row.document for row in covered.select("document").distinct().collect()}
     while len(table := _leading_sightings(sightings, explained, needed)):
         if _standings(table, needed).empty:
             break
         while len(standings := _standings(table, needed)):
             cue = standings.index[0]
             chosen[cue] = Role.INSULT if standings.sure[cue] else Role.HARSH
-            explained |= _toxic_documents(table, [cue])
+            explained.update(table.document[(table.cue == cue) & (table.label == 1)].tolist())
             table = table[table.cue.isin(standings.index) & ~table.document.isin(explained)]
     return chosen
 
@@ -74,6 +79,16 @@ def _promising_cues(uses: DataFrame, is_suspect: Column, needed: float) -> DataF
     return materialize(cues.join(promising, "cue", "left_semi").select("word", "cue"))
 
 
+def _attested_words(sightings: DataFrame, needed: float) -> list[str]:
+    """The whole words that are surely insults, even if other cues explain the same documents."""
+    words = sightings.where(~F.col("cue").endswith(STEM_MARK))
+    counted = words.withColumn("words", F.count("*").over(Window.partitionBy("document")))
+    testimony = counted.where((F.col("words") <= MAX_WORDS_OF_WITNESS) | (F.col("label") == 0))
+    totals = testimony.groupBy("cue").agg(_total("evidence"), F.avg("label").alias("precision"))
+    sure = totals.where((F.col("evidence") >= needed) & (F.col("precision") >= INSULT_PRECISION))
+    return sorted(row.cue for row in sure.collect())
+
+
 def _leading_sightings(sightings: DataFrame, explained: set[int], needed: float) -> pd.DataFrame:
     """Where the best remaining cues occur, outside the documents that are explained."""
     done = local_frame(sightings.sparkSession, zip(explained), "document bigint")
@@ -97,7 +112,3 @@ def _standings(sightings: pd.DataFrame, needed: float) -> pd.DataFrame:
     table["narrowness"] = [len(cue) if cue.endswith(STEM_MARK) else math.inf for cue in table.index]
     table = table[(table.toxic >= MIN_DOCUMENTS) & (table.evidence >= needed)].round(6)
     return table.sort_values(["sure", "evidence", "narrowness"], ascending=False, kind="stable")
-
-
-def _toxic_documents(sightings: pd.DataFrame, cues: list[str]) -> set[int]:
-    return set(sightings.document[sightings.cue.isin(cues) & (sightings.label == 1)].tolist())

@@ -6,7 +6,7 @@ import pytest
 from seedsift.llm import jobs
 from seedsift.llm.corpus import read_corpus_table
 from seedsift.llm.toxicity import THRESHOLD, ToxicityModel
-from seedsift.llm.toxicity_grammar import TRANSDUCERS, Match, Role, grammar
+from seedsift.llm.toxicity_grammar import SEED_LEXICON, TRANSDUCERS, Match, Role, grammar
 from tests.llm.support import documents, odd_documents, plan_of, prose, table, with_clashing_columns
 
 CLAUSES = {
@@ -73,6 +73,15 @@ def test_insults_of_an_unknown_language_are_learned_with_their_stem(spark):
     assert kept == {number for number in range(160) if number % 8}
 
 
+def test_the_other_words_of_a_much_copied_insult_stay_harmless(spark):
+    copies = [f"{prose(0, 60)} idiot {prose(number + 1, 2)}" for number in range(30)]
+    varied = [f"idiot zorgh {prose(number + 100, 60)}" for number in range(12)]
+    texts = copies + varied + [prose(number + 200, 60) for number in range(200)]
+    labels = [(number, 1, int("idiot" in text)) for number, text in enumerate(texts)]
+    model = ToxicityModel.fit(documents(spark, texts), table(spark, "labels", labels))
+    assert model.lexicon.keys() - SEED_LEXICON.keys() == {"zorgh"} and not model.stems
+
+
 def test_odd_rows_are_each_scored_by_their_whole_text(spark):
     late_threat = (1, f"{prose(1, 200_000)}. I will kill you", "en", "web", 0)
     rows = with_clashing_columns(table(spark, "documents", [*odd_documents(), late_threat]))
