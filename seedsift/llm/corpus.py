@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
+from seedsift.functions.draws import uniform
 from seedsift.functions.sql import quoted
 from seedsift.runtime import fits_broadcast, materialize
 from seedsift.schema import SEED
@@ -36,9 +37,12 @@ def label_sample(labels: DataFrame, column: str, at_most: int) -> DataFrame:
     document with both values has none. The bound makes the result safe to broadcast.
     """
     valid = labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))
-    agreed = valid.groupBy("doc_id").agg(F.min(column).alias("label"), F.max(column).alias("most"))
-    drawn = agreed.where("label = most").orderBy(F.xxhash64(F.lit(SEED), "doc_id"), "doc_id")
-    return drawn.limit(at_most).select("doc_id", "label")
+    draw = F.expr(uniform("doc_id", SEED, "labels"))
+    # Thinning to about twice the bound first keeps the shuffle and the final merge small.
+    (labelled,) = valid.agg(F.approx_count_distinct("doc_id")).first()
+    thinned = valid.where(draw * labelled < 2 * at_most + 100).groupBy("doc_id")
+    agreed = thinned.agg(F.min(column).alias("label"), F.max(column).alias("most"))
+    return agreed.where("label = most").orderBy(draw, "doc_id").limit(at_most).drop("most")
 
 
 def row_key(documents: DataFrame) -> Column:

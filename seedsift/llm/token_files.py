@@ -1,14 +1,16 @@
 """Store a corpus as one long array of token ids, with Elias-Fano coded document boundaries.
 
-A folder holds two Parquet tables, so that Spark commits them safely on any file system:
-
-- ``blocks``: consecutive pieces of the array. ``ids`` holds little-endian integers of ``id_bytes``
-  each. ``boundaries`` codes where each document starts in the block, and where the last one ends.
-  ``doc_ids`` codes their ids minus ``first_doc_id``; documents without an id come first and are
-  not listed. ``start`` counts the ids before the block in its ``shard``.
-- ``shards``: how many ids come before each shard. It is written last, and marks the output whole.
+The array is cut into blocks, each a row of a Parquet table, so that Spark commits them safely on
+any file system. ``ids`` holds little-endian integers of ``id_bytes`` each. ``boundaries`` codes
+where each document starts in the block, and where the last one ends. ``doc_ids`` codes their ids
+minus ``first_doc_id``; documents without an id come first and are not listed. ``start`` counts the
+ids before the block in its ``shard``.
+
+``manifest.json`` names the table and tells how many ids come before each shard. It is written last
+and in one step, so readers never see a part of an export.
 """
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate
@@ -27,12 +29,11 @@ from seedsift.llm.elias_fano import EliasFano
 from seedsift.llm.encoder import TextEncoder, shared_encoder
 from seedsift.runtime import local_frame, ship_package
 from seedsift.sources import storage
-from seedsift.sources.tables import write_table
 
 BLOCK_TEXT_BYTES = 2 * 2**20
 BLOCKS = """shard int, start bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint,
     id_bytes int, doc_ids binary, boundaries binary, ids binary"""
-SHARDS = "shard int, shard_start bigint"
+MANIFEST_FILE = "manifest.json"
 DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 # Blocks are large, so the writer must check its buffers after every few of them.
@@ -57,7 +58,7 @@ def write_token_files(
 
     A null or empty text is the end id alone. Null ids come first. Rows that share an id are all
     written, in an order that their texts decide. No other column is read. A block holds whole
-    documents of about ``block_text_bytes``. A rerun replaces the two tables.
+    documents of about ``block_text_bytes``. A rerun supersedes the export but deletes nothing.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -71,15 +72,13 @@ def write_token_files(
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     encoder = partial(shared_encoder, storage.read_text(spark, tokenizer_file), end_id)
     pack = partial(_pack_blocks, encoder, block_text_bytes, _arrow_schema(BLOCKS))
-    # Until the new blocks are whole, the folder lists no shards and so reads as empty.
-    write_table(local_frame(spark, [], SHARDS), folder, "shards")
-    writer = ordered.mapInArrow(pack, BLOCKS).write.options(**_PARQUET_OPTIONS)
-    writer.mode("overwrite").parquet(f"{folder}/blocks")
+    table = f"blocks-{uuid.uuid4().hex}"
+    ordered.mapInArrow(pack, BLOCKS).write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/{table}")
 
-    sizes = sorted(_blocks(spark, folder).groupBy("shard").sum("n_tokens").collect())
+    sizes = sorted(_blocks(spark, folder, table).groupBy("shard").sum("n_tokens").collect())
     starts = accumulate((size for _, size in sizes), initial=0)
-    shards = local_frame(spark, zip((shard for shard, _ in sizes), starts), SHARDS)
-    write_table(shards.coalesce(1), folder, "shards")
+    shards = [(shard, start) for (shard, _), start in zip(sizes, starts)]
+    storage.write_json(spark, f"{folder}/{MANIFEST_FILE}", {"table": table, "shards": shards})
 
 
 def read_token_files(
@@ -91,7 +90,8 @@ def read_token_files(
     little-endian integers. Given a few ``doc_ids``, only their blocks are read, and only their
     boundaries are selected.
     """
-    blocks = _blocks(spark, folder)
+    manifest = storage.read_json(spark, f"{folder}/{MANIFEST_FILE}")
+    blocks = _blocks(spark, folder, manifest["table"])
     if doc_ids is not None:
         first, last = F.col("first_doc_id"), F.col("last_doc_id")
         wanted = F.lit(list(doc_ids)).cast("array<bigint>")
@@ -100,7 +100,7 @@ def read_token_files(
         )
         blocks = blocks.where(F.exists(wanted, lambda doc_id: doc_id.between(first, last)))
     # One row per task of the writer.
-    shards = F.broadcast(spark.read.schema(SHARDS).parquet(f"{folder}/shards"))
+    shards = F.broadcast(local_frame(spark, manifest["shards"], "shard int, shard_start bigint"))
     placed = blocks.join(shards, "shard").withColumn("start", F.expr("shard_start + start"))
     ship_package(spark)
     schema = DOCUMENTS + (", ids array<int>" if with_ids else "")
@@ -111,8 +111,8 @@ def _arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def _blocks(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
+def _blocks(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return spark.read.schema(BLOCKS).parquet(f"{folder}/{table}")
 
 
 def _pack_blocks(

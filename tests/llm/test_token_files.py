@@ -1,3 +1,4 @@
+import json
 import math
 import os
 import zlib
@@ -79,7 +80,7 @@ def test_files_round_trip_in_id_order(spark, tmp_path, separate_partitions, name
     rows = [document(n * 37 % 600, prose(n, n % 40)) for n in range(600)] + odd_documents()
     corpus = with_clashing_columns(table(spark, "documents", rows))
     write_token_files(corpus, str(tmp_path), tokenizer_file(name), end_id, block_text_bytes=10_000)
-    assert spark.read.parquet(str(tmp_path / "shards")).count() > 1
+    assert len(json.loads((tmp_path / "manifest.json").read_text())["shards"]) > 1
 
     stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
     plain = Tokenizer.from_file(tokenizer_file(name))

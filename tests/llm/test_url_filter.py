@@ -34,8 +34,8 @@ def test_the_longest_rule_wins_and_the_host_decides_the_rest(spark):
 
 def test_distrust_flows_against_the_links_and_trust_along_them(spark, no_broadcasts):
     links = {
-        "good": ["reviewer"],
-        "reviewer": ["bad"],
+        "good": ["critic"],
+        "critic": ["bad"],
         "farm": ["BAD", "bad", "farm"],
         "feeder": ["farm"],
         "bad": ["victim"],
