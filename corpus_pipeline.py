@@ -5,6 +5,8 @@ but the last return rows of ``docs`` unchanged, with whatever columns they came
 stays empty. How each treats nulls, ties and repeated rows is stated below and at its operator.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seedsift.llm import jobs
@@ -63,9 +65,19 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     folder = output_folder(spark, output, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = f"{folder}/{name}"
-        if not storage.exists(spark, f"{path}/_SUCCESS"):
+        path = _stage_path(spark, f"{folder}/{name}")
+        if not storage.exists(spark, path):
             options = {"output": folder} if stage is write_tokens else {}
-            stage(spark, docs, sf_dir, **options).write.mode("overwrite").parquet(path)
+            stage(spark, docs, sf_dir, **options).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def _stage_path(spark: SparkSession, stem: str) -> str:
+    """A stage's finished table, or a new path; what a stopped attempt left is passed over."""
+    paths = (stem if attempt == 1 else f"{stem}-{attempt}" for attempt in count(1))
+    return next(
+        path
+        for path in paths
+        if storage.exists(spark, f"{path}/_SUCCESS") or not storage.exists(spark, path)
+    )
