@@ -25,7 +25,8 @@ from seedsift.runtime import in_parallel, materialize, output_folder
 from seedsift.schema import SEED
 from seedsift.sources.tables import write_table
 
-_PARTITION_ROWS = 10_000
+# Every partition shuffles a histogram per open node, which costs more than scanning fewer rows.
+_PARTITION_ROWS = 50_000
 _SCORING_ROWS = 256
 
 
@@ -102,7 +103,7 @@ class RandomForest(Learner):
 
     trees: int = 250
     depth: int = 30
-    bins: int = 64
+    bins: int = 32
     max_rows: int = 100_000
     batch_trees: int = 32
     seed: int = SEED

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.python.unix.domain.socket.enabled", "true")
+        .config("spark.python.unix.domain.socket.dir", "/tmp")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))
         # A zone with daylight saving time exposes code that depends on the session's zone.
