@@ -239,10 +239,17 @@ def test_a_forest_scores_its_saved_nodes_as_spark_ml_does(data, monkeypatch):
 
 
 @pytest.mark.parametrize(("max_rows", "tolerance"), [(900, 0.02), (300, 0.15)])
-def test_forest_gains_add_up_to_the_impurity_of_the_fitted_rows(data, max_rows, tolerance):
+def test_forest_gains_add_up_to_the_impurity_that_was_removed(spark, data, max_rows, tolerance):
     model = RandomForest(trees=40, max_rows=max_rows).fit(data)
+    saved = spark.read.parquet(*model.nodes.inputFiles()).select("nodeData.*").collect()
+    counts = np.array([node.impurityStats for node in saved])
+    held = counts.sum(axis=1) - (counts**2).sum(axis=1) / counts.sum(axis=1)
+    at_roots = held[[node.id == 0 for node in saved]].sum()
+    # Leaves are not quite pure: rows may share all their bins, and siblings that agree are merged.
+    left = held[[node.leftChild < 0 for node in saved]].sum()
     impurity = 1 - ((np.bincount(TRAIN[1]) / 900) ** 2).sum()
-    assert model.gains.sum() == pytest.approx(40 * max_rows * impurity, rel=tolerance)
+    assert at_roots == pytest.approx(40 * max_rows * impurity, rel=tolerance)
+    assert model.gains.sum() == pytest.approx(at_roots - left) and left < 0.03 * at_roots
 
 
 def test_a_forest_does_not_depend_on_the_order_of_the_rows(data):
