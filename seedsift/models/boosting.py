@@ -153,7 +153,7 @@ class BoostedTrees(Learner):
                 "margins": from_matrix(np.zeros((len(rows), class_count))),
             }
 
-        with Passes(sets, ("gradient", "hessian")) as passes:
+        with Passes(sets) as passes:
             passes.rewrite(dict(enumerate(edges)), start, _COLUMNS)
             for epoch in range(1, self.epochs + 1):
                 self._add_epoch(passes, fits, class_count, random)
@@ -176,9 +176,11 @@ class BoostedTrees(Learner):
         return np.array(column_quantiles(data.rows, data.features, shares))
 
     def _add_epoch(
-        self, passes: Passes, fits: dict[
-            int, _Progress
-        ], class_count: int, random: np.random.Generator
+        self,
+        passes: Passes,
+        fits: dict[int, _Progress],
+        class_count: int,
+        random: np.random.Generator,
     ) -> None:
         """Grow one tree per class and set, a level per pass, on the current gradients."""
         feature_count, shape = len(fits[0].gains), (class_count, 2**self.depth)

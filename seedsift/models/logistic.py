@@ -86,7 +86,7 @@ class LogisticRegression(Learner):
         start = _Search(zeros, zeros, np.full(class_count, np.inf))
         searches = dict.fromkeys(range(len(sets)), start)
         histories: list[list[_Epoch]] = [[] for _ in sets]
-        with Passes(sets, ["total"]) as passes:
+        with Passes(sets) as passes:
             while searches:
                 for number, (sums,) in passes.sum(searches, _measure).items():
                     epoch = self._step(searches.pop(number), sums)

@@ -1,11 +1,11 @@
 """Training sets as one cached DataFrame, for learners that pass over their rows many times.
 
-In a pass, each partition adds up a table of fixed size, such as gradients or histograms. Spark
-aggregates those tables, and only their total leaves the cluster.
+In a pass, each partition adds up a table of fixed size, such as gradients or histograms. Those
+tables are summed by a tree aggregation, so at most ``FAN_IN`` of them per set leave the cluster.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from time import perf_counter
 from typing import Self
@@ -14,16 +14,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from seedsift.functions.numbers import EPSILON
 from seedsift.models.base import EpochLoss, TrainingSet
-from seedsift.operators.points import as_points, places_by_value, start_workers
+from seedsift.operators.points import as_points, from_matrix, places_by_value, start_workers
 from seedsift.runtime import materialize, union_all
 
 MAX_PARTITION_ROWS = 250_000
 # Scanning this many rows takes about as long as aggregating the sums of one more partition.
-_ROWS_PER_MERGE = 5_000
+_ROWS_PER_MERGE = 1_000
+FAN_IN = 16
+# A partial table travels as one row: the numbers of its non-empty columns, and their values.
+_PARTIAL = StructType(
+    [
+        StructField("number", LongType()),
+        StructField("piece", LongType()),
+        StructField("seconds", DoubleType()),
+        StructField("shape", ArrayType(LongType())),
+        StructField("cells", ArrayType(IntegerType())),
+        StructField("sums", ArrayType(DoubleType())),
+    ]
+)
 
 
 class Passes:
@@ -34,7 +46,7 @@ class Passes:
     how long tasks have worked on each set.
     """
 
-    def __init__(self, sets: Sequence[TrainingSet], sum_names: Sequence[str]):
+    def __init__(self, sets: Sequence[TrainingSet]):
         # A worker tidies up after each task; with several, the next pass need not wait for that.
         start_workers(sets[0].rows.sparkSession)
         spread, self._partitions = _layout(sets)
@@ -51,44 +63,36 @@ class Passes:
             f"int((number * {spread} + pmod(row_hash, {spread})) % {self._partitions})"
         )
         self._rows = self._kept(rows.repartitionById(self._partitions, partition))
-        self._names = list(sum_names)
-        sums = ", ".join(f"{name} double" for name in sum_names)
-        self._schema = StructType.fromDDL(f"number int, cell int, {sums}")
-        self._keys = [F.col("number"), F.col("cell")]
-        self._totals = [F.sum(name).alias(name) for name in sum_names]
+        self._spread = spread
         self.seconds = Counter()
 
     def sum[S](
         self, states: Mapping[int, S], measure: Callable[[S, pa.RecordBatch], np.ndarray]
     ) -> dict[int, np.ndarray]:
-        """For each set with a state, the total of ``measure``: a matrix with a row per sum name."""
-        names = self._names
+        """For each set with a state, the total of the matrices that ``measure`` makes of it."""
+        spread = self._spread
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums, seconds = Counter(), Counter()
+            sums, seconds, piece = Counter(), Counter(), {}
             for number, rows in _by_set(batches):
-                started = perf_counter()
-                sums[number] += measure(states[number], rows)
-                seconds[number] += perf_counter() - started
+                if number in states:
+                    started = perf_counter()
+                    sums[number] += measure(states[number], rows)
+                    seconds[number] += perf_counter() - started
+                    piece[number] = rows["row_hash"][0].as_py() % spread
             for number, total in sums.items():
-                # The time travels as a last cell; empty cells do not travel.
-                total = np.column_stack([total, np.full(len(total), seconds[number])])
-                cells = np.flatnonzero(total.any(axis=0)).astype(np.int32)
-                keys = {"number": np.full_like(cells, number), "cell": cells}
-                yield pa.record_batch(keys | dict(zip(names, total.take(cells, axis=1))))
-
-        partials = self._rows.mapInArrow(sum_partition, self._schema)
-        table = partials.groupBy(self._keys).agg(*self._totals).toArrow()
-        cells, values = table["cell"].to_numpy(), np.array(
-            [table[name].to_numpy() for name in names]
-        )
-        totals = {}
-        for number, places in places_by_value(table["number"].to_numpy()):
-            total = np.zeros((len(names), cells[places].max() + 1))
-            total[:, cells[places]] = values[:, places]
-            totals[number] = total[:, :-1]
-            self.seconds[number] += total[0, -1]
-        return totals
+                yield _partial(number, piece[number], seconds[number], total)
+
+        partials, pieces = self._rows.mapInArrow(sum_partition, _PARTIAL), spread
+        while pieces > FAN_IN:
+            pieces = math.ceil(pieces / FAN_IN)
+            grouped = partials.withColumn("piece", F.col("piece") % pieces)
+            partials = grouped.groupBy("number", "piece").applyInArrow(_merged, _PARTIAL)
+        by_set = defaultdict(list)
+        for partial in _partials_of(partials.toArrow()):
+            by_set[partial["number"].as_py()].append(partial)
+            self.seconds[partial["number"].as_py()] += partial["seconds"].as_py()
+        return {number: _total(by_set[number]) for number in sorted(by_set)}
 
     def rewrite[S](
         self, states: Mapping[int, S], change: Callable[[S, pa.RecordBatch], dict], columns: str
@@ -129,6 +133,33 @@ def _layout(sets: Sequence[TrainingSet]) -> tuple[int, int]:
     return spread, min(spread * len(sets), max(cores, math.ceil(2 * needed * len(sets))))
 
 
+def _partial(number: int, piece: int, seconds: float, total: np.ndarray) -> pa.RecordBatch:
+    cells = np.flatnonzero(total.any(axis=0)).astype(np.int32)
+    arrays = (np.array(total.shape), cells, total.take(cells, axis=1).astype(float, copy=False))
+    columns = [[number], [piece], [seconds], *(from_matrix(a.reshape(1, -1)) for a in arrays)]
+    return pa.record_batch(columns, names=_PARTIAL.names)
+
+
+def _partials_of(table: pa.Table) -> list[pa.StructScalar]:
+    return [row for batch in table.to_batches() for row in batch.to_struct_array()]
+
+
+def _total(partials: Sequence[pa.StructScalar]) -> np.ndarray:
+    total = np.zeros(partials[0]["shape"].as_py())
+    for partial in partials:
+        cells, sums = (partial[name].values.to_numpy() for name in ("cells", "sums"))
+        for row, values in zip(total, sums.reshape(len(total), -1)):
+            row[cells] += values
+    return total
+
+
+def _merged(group: pa.Table) -> pa.Table:
+    """The sum of up to ``FAN_IN`` partial tables of one set."""
+    number, piece = group["number"][0].as_py(), group["piece"][0].as_py()
+    seconds = sum(group["seconds"].to_pylist())
+    return pa.table(_partial(number, piece, seconds, _total(_partials_of(group))))
+
+
 def _by_set(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         for number, places in places_by_value(batch["number"].to_numpy()):

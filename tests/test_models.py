@@ -34,9 +34,8 @@ def _blobs(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng(seed)
     labels = random.integers(0, 3, size)
     centers = np.array([[0, 0, 0], [3.5, 0, 0], [0, 3.5, 0]])
-    return np.column_stack(
-        [centers[labels] + random.normal(size=(size, 3)), np.zeros(size)]
-    ), labels
+    points = centers[labels] + random.normal(size=(size, 3))
+    return np.column_stack([points, np.zeros(size)]), labels
 
 
 def _rows(spark, x, labels):
@@ -190,6 +189,25 @@ def test_boosting_survives_the_loss_of_its_cached_rows(spark, data, monkeypatch)
     assert np.array_equal(learner.fit(data).trees.values, expected.trees.values)
 
 
+def test_the_depth_of_the_tree_aggregation_changes_no_sum(data, monkeypatch):
+    learner = BoostedTrees(epochs=2, depth=2)
+    expected = learner.fit(data)
+    monkeypatch.setattr(passes, "MAX_PARTITION_ROWS", 150)
+    monkeypatch.setattr(passes, "FAN_IN", 2)
+    model = learner.fit(data)
+    assert np.array_equal(model.trees.values, expected.trees.values)
+    assert np.allclose(model.losses, expected.losses)
+
+
+def test_a_set_whose_trees_end_early_waits_for_the_others(spark, data):
+    x, labels = TRAIN
+    constant = _training_set(spark, np.ones_like(x), labels)
+    learner = BoostedTrees(epochs=2, depth=3)
+    stumps, grown = (fit.model for fit in learner.fit_all([constant, data]))
+    assert not stumps.gains.any()
+    assert np.array_equal(grown.trees.values, learner.fit(data).trees.values)
+
+
 def test_three_epochs_equal_a_plain_sequential_booster(data):
     learner = BoostedTrees(epochs=3, depth=3, learning_rate=0.5, row_share=1, feature_share=1)
     model, (x, labels) = learner.fit(data), TRAIN
