@@ -4,6 +4,9 @@ Each source is a queue of its documents, shuffled anew for every epoch. A docume
 time is the number of words that its queue has sent by its end, divided by the source's target.
 Sorting all documents by that time interleaves the sources, so that every prefix of the mix has the
 wanted proportions, and the mix is cut where it reaches the budget.
+
+Documents are taken whole. So that a long one cannot block its queue short of the target, those that
+no longer fit there let the shorter ones behind them go first.
 """
 
 from collections.abc import Mapping, Sequence
@@ -83,9 +86,7 @@ def _schedule(documents: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFram
     """The numbered rows with their targets, and the copies of them that fit into the budget."""
     sized = documents.select(
         row_key(documents).alias("row_key"),
-        F.struct(
-            F.isnull("source").alias("unnamed"), F.col("source").alias("name")
-        ).alias("source"),
+        F.expr("struct(source IS NULL AS unnamed, source AS name) AS source"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint").alias("size"),
         F.monotonically_increasing_id().alias("entry"),
     )
@@ -97,14 +98,24 @@ def _schedule(documents: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFram
     copies = rows.where("size > 0 AND epochs > 0").select("*", epochs)
     draw = F.xxhash64(F.lit(recipe.seed), "epoch", "row_key").alias("draw")
     copies = copies.select("entry", "row_key", "size", "rank", "target", "before", "epoch", draw)
-    size = F.col("size")
-    queued = running_totals(copies, ["rank", "epoch", "draw", "entry"], {"queued": size})
     finish = "(queued - before) / target AS finish"
-    timed = queued.selectExpr("entry", "row_key", "size", "queued", finish)
-    merged = running_totals(timed, ["finish", "queued"], {"sent": size})
+    timed = _queue_up(copies).selectExpr("entry", "row_key", "size", "queued", finish)
+    merged = running_totals(timed, ["finish", "queued"], {"sent": F.col("size")})
     return rows, merged.where(F.col("sent") <= budget)
 
 
+def _queue_up(copies: DataFrame) -> DataFrame:
+    """Add ``queued``: the words up to each copy's end, with the sources' queues laid end to end."""
+    words = {"queued": F.col("size")}
+    shuffled = running_totals(copies, ["rank", "epoch", "draw", "entry"], words)
+    shuffled = shuffled.withColumn("to_target", F.expr("target - (queued - before)"))
+    room = F.expr("min(if(to_target >= 0, to_target, target)) AS room")
+    rooms = materialize(shuffled.groupBy("rank").agg(room, F.count("*").alias("length")))
+    waits = F.expr("to_target < 0 AND size > room AS waits")
+    told = join_groups(shuffled, rooms, "rank", "length", "entry").select(*copies.columns, waits)
+    return running_totals(materialize(told), ["rank", "epoch", "waits", "draw", "entry"], words)
+
+
 def _targets(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
     """Each source's target and epochs, and the words ``before`` its queue; and the budget."""
     sources = sized.groupBy("source").agg(

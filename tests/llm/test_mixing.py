@@ -57,6 +57,17 @@ def test_every_prefix_of_the_mix_has_the_target_proportions(spark):
     assert len(web) == 50 and web != sorted(web)
 
 
+def test_long_documents_do_not_keep_a_source_from_its_target(spark):
+    sizes = [3000] * 8 + [10] * 100
+    books = [document(n, prose(n, size), source="books") for n, size in enumerate(sizes)]
+    web = [document(n, prose(n, 10)) for n in range(1000, 1500)]
+    plan = plan_mix(table(spark, "documents", books + web), Recipe(budget_share=0.22)).collect()
+    assert {round(row.target) for row in plan} == {3300}
+    for is_book in (True, False):
+        taken = sum(row.taken for row in plan if (row.doc_id < 1000) == is_book)
+        assert taken == pytest.approx(3300, abs=10)
+
+
 def test_odd_rows_are_queued_one_by_one(spark):
     rows = with_clashing_columns(table(spark, "documents", odd_documents()))
     mixed = mix_documents(rows, Recipe(budget_share=5, max_epochs=2))
