@@ -58,9 +58,8 @@ def _winning_paths(outlines: DataFrame, min_votes: int, min_share: float) -> Dat
     votes = outlines.groupBy("host", F.get("paths.path", 0).alias("path")).count()
     votes = materialize(votes.withColumnRenamed("count", "votes"))
     totals = votes.groupBy("host").agg(
-        F.sum("votes").alias("pages"), F.expr(
-            "sum(votes) FILTER (WHERE path IS NOT NULL) AS voters"
-        )
+        F.sum("votes").alias("pages"),
+        F.expr("sum(votes) FILTER (WHERE path IS NOT NULL) AS voters"),
     )
     # No more than 1 / min_share paths can win, and each task trims its rows before the shuffle.
     place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))

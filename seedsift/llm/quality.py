@@ -130,9 +130,10 @@ def _fit_view(view: str, lessons: pa.Table, calibration: pa.Table, prior: float)
 
 
 def _surest(
-    unlabelled: DataFrame, weights: Mapping[
-        str, np.ndarray
-    ], good_share: float, settings: CoTraining
+    unlabelled: DataFrame,
+    weights: Mapping[str, np.ndarray],
+    good_share: float,
+    settings: CoTraining,
 ) -> pa.Table:
     """For each ``teacher`` and ``label``, the rows that it would most confidently label so."""
     sure = math.log(settings.confidence / (1 - settings.confidence))

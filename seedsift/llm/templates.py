@@ -74,9 +74,8 @@ def readings(texts: pa.Array) -> tuple[Reading, Reading]:
     slots = np.where(is_slot[starts], before[ends] - before[starts], 0)
     placeholders = tokens.scramble(np.arange(PRONOUN + 1, dtype=np.uint64))
     symbols = np.where(types == WORD, hashes, placeholders[types])[starts]
-    return literal, Reading(
-        symbols, slots, words.rows[starts], position[starts], position[ends - 1]
-    )
+    template = Reading(symbols, slots, words.rows[starts], position[starts], position[ends - 1])
+    return literal, template
 
 
 def _types(vocabulary: pa.Array, lowered: pa.Array) -> np.ndarray:
