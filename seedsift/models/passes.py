@@ -47,7 +47,6 @@ class Passes:
     """
 
     def __init__(self, sets: Sequence[TrainingSet]):
-        # A worker tidies up after each task; with several, the next pass need not wait for that.
         start_workers(sets[0].rows.sparkSession)
         spread, self._partitions = _layout(sets)
         rows = union_all(
@@ -126,7 +125,9 @@ class Passes:
 
 def _layout(sets: Sequence[TrainingSet]) -> tuple[int, int]:
     """Into how many pieces each set is cut, and how many partitions hold all the pieces."""
-    cores = sets[0].rows.sparkSession.sparkContext.defaultParallelism
+    # A worker tidies up after each task. Short passes use only half of the workers, so that the
+    # next pass finds the other half ready.
+    cores = math.ceil(sets[0].rows.sparkSession.sparkContext.defaultParallelism / 2)
     row_count = max(data.row_count for data in sets)
     needed = row_count / MAX_PARTITION_ROWS
     spread = math.ceil(max(needed, min(math.sqrt(row_count / _ROWS_PER_MERGE), cores)))
