@@ -24,9 +24,8 @@ def _matrix(path) -> dict[tuple[str, str], int]:
 
 
 def _accuracy(matrix: dict[tuple[str, str], int]) -> float:
-    return sum(n for (true, predicted), n in matrix.items() if true == predicted) / sum(
-        matrix.values()
-    )
+    hits = sum(n for (true, predicted), n in matrix.items() if true == predicted)
+    return hits / sum(matrix.values())
 
 
 @pytest.mark.parametrize(
@@ -107,9 +106,8 @@ def test_the_jobs_that_look_into_a_fit(spark, tiny_dir, monkeypatch):
 
 
 def test_a_scan_of_the_prepared_splits_reads_one_split_and_its_own_columns(spark, tiny_dir, capsys):
-    load_splits(
-        spark, tiny_dir, scaling=False
-    ).rows.where(IS_VAL).select("area").explain("formatted")
+    splits = load_splits(spark, tiny_dir, scaling=False)
+    splits.rows.where(IS_VAL).select("area").explain("formatted")
     plan = capsys.readouterr().out
     assert "= val)]" in plan.partition("PartitionFilters")[2] and "struct<area:double>" in plan
 
@@ -118,20 +116,20 @@ def test_rows_of_a_class_that_train_lacks_are_in_every_matrix(spark, awkward_dir
     options = {"specs": [NAIVE_BAYES], "repeats": 1}
     outputs = stages.run_all_stages(spark, awkward_dir, str(tmp_path), "train", **options)
     counts = dict(outputs.drop("stage").collect())
-    assert (counts["confusion"], counts["class_report"]) == (6 * 6, 6 + 3)
+    assert (counts["confusion"], counts["class_report"]) == (7 * 7, 7 + 3)
     matrix = _matrix(tmp_path / "results" / "confusion_handmade_gnb.csv")
     (result,) = csv.DictReader(
         (tmp_path / "results" / "model_comparison.csv").read_text().splitlines()
     )
-    assert len(matrix) == 7 * 6 and _accuracy(matrix) == pytest.approx(
-        float(result["test_accuracy"])
-    )
+    assert _accuracy(matrix) == pytest.approx(float(result["test_accuracy"]))
+    known = Bundle.load(spark, str(tmp_path / "models" / NAIVE_BAYES.key)).classes
+    assert [n for (_, predicted), n in matrix.items() if predicted not in known] == [0] * 7
+    assert sum(n for (true, _), n in matrix.items() if true not in known) > 0
 
 
 def test_saved_bundles_are_judged_on_every_delivered_row(spark, tiny_dir, tmp_path):
-    (row,) = scoring.evaluate_saved_bundles(
-        spark, tiny_dir, str(tmp_path), specs=[NAIVE_BAYES]
-    ).collect()
+    judged = scoring.evaluate_saved_bundles(spark, tiny_dir, str(tmp_path), specs=[NAIVE_BAYES])
+    (row,) = judged.collect()
     matrix = _matrix(tmp_path / "evaluation" / "confusion_handmade_gnb.csv")
     _, delivered = run_plain_sql("ingest_split_files", tiny_dir)
     assert row.row_count == sum(matrix.values()) == len(delivered)
