@@ -5,6 +5,8 @@ but the last return rows of ``docs`` unchanged, with whatever columns they came
 stays empty. How each treats nulls, ties and repeated rows is stated below and at its operator.
 """
 
+import argparse
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from seedsift.llm.decontamination import drop_contaminated
 from seedsift.llm.mixing import mix_documents
 from seedsift.llm.near_duplicates import drop_near_duplicates
 from seedsift.llm.toxicity import ToxicityModel
-from seedsift.runtime import output_folder
+from seedsift.runtime import output_folder, session_builder
 from seedsift.sources import storage
 
 
@@ -73,6 +75,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def stage_sizes(spark: SparkSession, output: str) -> dict[str, int]:
+    """How many rows each finished stage of the run in ``output`` has left, in their order."""
+    paths = {name: _stage_path(spark, f"{output}/{name}") for name, _ in STAGES}
+    finished = {name: path for name, path in paths.items() if storage.exists(spark, path)}
+    return {name: spark.read.parquet(path).count() for name, path in finished.items()}
+
+
 def _stage_path(spark: SparkSession, stem: str) -> str:
     """A stage's finished table, or a new path; what a stopped attempt left is passed over."""
     paths = (stem if attempt == 1 else f"{stem}-{attempt}" for attempt in count(1))
@@ -81,3 +90,19 @@ def _stage_path(spark: SparkSession, stem: str) -> str:
         for path in paths
         if storage.exists(spark, f"{path}/_SUCCESS") or not storage.exists(spark, path)
     )
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the stages' tables and the token files")
+    chosen = parser.parse_args(arguments)
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    run(spark, chosen.data_dir, chosen.output)
+    for name, rows in stage_sizes(spark, chosen.output).items():
+        print(f"{name:16} {rows:>15,}")
+
+
+if __name__ == "__main__":
+    main()
