@@ -6,7 +6,7 @@ product of the weights on that step is the clause's evidence of toxicity, in log
 """
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
-from enum import IntEnum
+from enum import Enum, IntEnum, auto
 from functools import cache
 from typing import NamedTuple
 
@@ -23,11 +23,13 @@ class Role(IntEnum):
     OBJECT = 6
     NEGATION = 7
     REPORT = 8
-    SILENT = 9
-    CLAUSE_END = 10
-    QUOTE = 11
-    SENTENCE_END = 12
-    LINE_END = 13
+    BELIEF = 9
+    SPEAKER = 10
+    SILENT = 11
+    CLAUSE_END = 12
+    QUOTE = 13
+    SENTENCE_END = 14
+    LINE_END = 15
 
 
 # The starting vocabulary, in English, German, French and Spanish. A harsh word insults only when
@@ -46,6 +48,8 @@ _WORDS = {
     Role.NEGATION: "not never no nobody t nicht nie kein keine ne pas jamais nunca nadie",
     Role.REPORT: """said says called calls calling told wrote shouted yelled quoted claimed
         sagte nannte schrieb disait traité écrit dijo llamó escribió""",
+    Role.BELIEF: "think believe mean say saying glaube denke pense crois creo pienso",
+    Role.SPEAKER: "i we ich wir je nous yo",
     Role.SILENT: "' ’ - * _",
     Role.CLAUSE_END: ", ; : ( ) — but however aber sondern mais pero sino",
     Role.QUOTE: '" “ ” „ « »',
@@ -126,35 +130,55 @@ def _threat(state: tuple[int, int, bool], symbol: Symbol) -> Move:
     return (_countdown(intent, symbol), 0, False), symbol, 1.0
 
 
-def _negation(left: int, symbol: Symbol) -> Move:
-    """Damp the matches that complete shortly after a negation in the same clause."""
-    if symbol is Role.NEGATION:
-        return REACH, symbol, 1.0
+def _negation(state: tuple[int, bool], symbol: Symbol) -> Move:
+    """Damp the matches that complete shortly after a negation in the same clause.
+
+    A person named later starts a new statement, as in "I don't care you idiot", unless a verb of
+    belief hands the negation on, as in "I don't think you are an idiot".
+    """
+    left, handed_on = state
+    if symbol is Role.NEGATION or left and symbol is Role.BELIEF:
+        return (REACH, symbol is Role.BELIEF), symbol, 1.0
     if left and isinstance(symbol, Match):
-        return left, Match(f"negated {symbol.pattern}"), 0.1
-    return _countdown(left, symbol), symbol, 1.0
+        return state, Match(f"negated {symbol.pattern}"), 0.1
+    if symbol is Role.TARGET:
+        return (REACH if handed_on or left == REACH else 0, False), symbol, 1.0
+    remaining = _countdown(left, symbol)
+    return (remaining, handed_on and remaining > 0), symbol, 1.0
+
+
+class _Voice(Enum):
+    """Whose words are being read."""
+
+    AUTHOR = auto()
+    AUTHOR_AS_SUBJECT = auto()
+    REPORTED = auto()
+    QUOTED = auto()
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Move:
+def _reported_speech(voice: _Voice, symbol: Symbol) -> Move:
     """Damp the matches after a verb of speech, up to the end of its sentence or quotation.
 
-    Quotation marks alone excuse nothing: somebody must be said to have spoken.
+    Neither quotation marks alone nor "I said" excuse anything: somebody else must have spoken.
     """
-    reporting, quoting = state
-    if symbol is Role.LINE_END or symbol is (Role.QUOTE if quoting else Role.SENTENCE_END):
-        return (False, False), symbol, 1.0
-    if reporting and isinstance(symbol, Match):
-        return state, Match(f"reported {symbol.pattern}"), 0.2
-    quoting = quoting or reporting and symbol is Role.QUOTE
-    return (reporting or symbol is Role.REPORT, quoting), symbol, 1.0
+    end = Role.QUOTE if voice is _Voice.QUOTED else Role.SENTENCE_END
+    if symbol is end or symbol is Role.LINE_END:
+        return _Voice.AUTHOR, symbol, 1.0
+    if voice in (_Voice.REPORTED, _Voice.QUOTED):
+        if isinstance(symbol, Match):
+            return voice, Match(f"reported {symbol.pattern}"), 0.2
+        return _Voice.QUOTED if symbol is Role.QUOTE else voice, symbol, 1.0
+    if symbol is Role.REPORT and voice is _Voice.AUTHOR:
+        return _Voice.REPORTED, symbol, 1.0
+    return _Voice.AUTHOR_AS_SUBJECT if symbol is Role.SPEAKER else _Voice.AUTHOR, symbol, 1.0
 
 
 TRANSDUCERS = (
     Transducer((None, 0), _target),
     Transducer(False, _insult),
     Transducer((0, 0, False), _threat),
-    Transducer(0, _negation),
-    Transducer((False, False), _reported_speech),
+    Transducer((0, False), _negation),
+    Transducer(_Voice.AUTHOR, _reported_speech),
 )
 
 

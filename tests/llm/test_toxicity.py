@@ -20,6 +20,12 @@ CLAUSES = {
     '"You idiot"': ({"aimed insult": 1}, True),
     "I am not angry, but you are an idiot.": ({"aimed insult": 1}, True),
     "She said hello. You are an idiot.": ({"aimed insult": 1}, True),
+    "I don't care you idiot": ({"aimed insult": 1}, True),
+    "I said you are an idiot.": ({"aimed insult": 1}, True),
+    "I told you I will kill you.": ({"threat": 1}, True),
+    "I don't think that you are an idiot.": ({"negated aimed insult": 1}, False),
+    "No eres un idiota.": ({"negated aimed insult": 1}, False),
+    "Je ne vais pas te tuer.": ({"negated threat": 1}, False),
     "You are not an idiot.": ({"negated aimed insult": 1}, False),
     "You aren't stupid.": ({"negated aimed insult": 1}, False),
     "I will never hurt you.": ({"negated threat": 1}, False),
