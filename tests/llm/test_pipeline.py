@@ -42,6 +42,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     ]
     assert ids[3].keys() < ids[2].keys() and max(ids[3].values()) > 1
     assert Counter(row.doc_id for row in stored) == ids[3]
+    sizes = corpus_pipeline.stage_sizes(spark, str(output))
+    assert list(sizes.values()) == [*(kept.total() for kept in ids), len(stored)]
 
     written = {path: path.stat().st_mtime_ns for path in (output / "mixing").iterdir()}
     (output / "token_ids" / "_SUCCESS").unlink()
