@@ -1,7 +1,7 @@
 """Gradient-boosted trees for multiclass log loss, which Spark ML offers for two classes only.
 
 The binned rows and their margins stay in a DataFrame. For every level of an epoch's trees, one
-Spark aggregation sums the current gradients and Hessians per class, node, feature and bin. That
+tree aggregation sums the current gradients and Hessians per class, node, feature and bin. That
 table has a fixed size, and the best split of each node is read off it.
 """
 
