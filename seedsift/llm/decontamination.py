@@ -101,7 +101,9 @@ def _findings(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> D
 def _consistent_appearances(matches: DataFrame, consistency: float) -> DataFrame:
     """A row for each ``word`` of an ``item`` that a consistent appearance covers in a document.
 
-    An appearance has one match per window of the item at most, which bounds the sets here.
+    Placeholders alone fit any list of values, so an appearance must hold a literal word somewhere,
+    or else be the whole item with one of its values unchanged. It has one match per window of the
+    item at most, which bounds the sets here.
     """
     offset = F.struct(F.size("slots") > 0, F.col("seen.at") - F.col("at")).alias("offset")
     appearances = matches.groupBy("row_key", "item", offset).agg(
@@ -110,6 +112,10 @@ def _consistent_appearances(matches: DataFrame, consistency: float) -> DataFrame
             """array_distinct(flatten(collect_set(
                 zip_with(slots, seen.slots, (old, new) -> struct(old, new))))) AS swaps"""
         ),
+        F.expr("bool_or(size(slots) < width) AS has_word"),
+    )
+    appearances = appearances.where(
+        "has_word OR (size(words) = item.n_words AND exists(swaps, swap -> swap.old = swap.new))"
     )
     values = "least(size(array_distinct(swaps.old)), size(array_distinct(swaps.new)))"
     return appearances.where(F.expr(values) >= consistency * F.size("swaps")).selectExpr(

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from seedsift.llm import tokens
 
 WORD, NUMBER, NAME, UNIT, PRONOUN = range(5)
+_PLACEHOLDERS = tokens.scramble(np.arange(PRONOUN + 1, dtype=np.uint64))
 
 # English numerals.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -47,9 +48,9 @@ class Reading:
     first: np.ndarray
     last: np.ndarray
 
-    def slot_counts(self, width: int) -> np.ndarray:
-        """How many placeholders each run of ``width`` symbols holds."""
-        before = tokens.offsets_of(self.slots != 0)
+    def placeholder_counts(self, width: int) -> np.ndarray:
+        """How many slots and pronouns each run of ``width`` symbols holds."""
+        before = tokens.offsets_of((self.slots != 0) | (self.symbols == _PLACEHOLDERS[PRONOUN]))
         return before[width:] - before[: max(len(before) - width, 0)]
 
 
@@ -72,8 +73,7 @@ def readings(texts: pa.Array) -> tuple[Reading, Reading]:
     ends = np.append(starts, len(hashes))[1:]
     before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
     slots = np.where(is_slot[starts], before[ends] - before[starts], 0)
-    placeholders = tokens.scramble(np.arange(PRONOUN + 1, dtype=np.uint64))
-    symbols = np.where(types == WORD, hashes, placeholders[types])[starts]
+    symbols = np.where(types == WORD, hashes, _PLACEHOLDERS[types])[starts]
     template = Reading(symbols, slots, words.rows[starts], position[starts], position[ends - 1])
     return literal, template
 
@@ -97,12 +97,12 @@ def windows(
 ) -> Iterator[tuple[Reading, int, np.ndarray, np.ndarray]]:
     """For both readings and each width: the starts of the telling windows, and their hashes.
 
-    A template window is telling if at least half of it is words. Without a placeholder it would
-    only repeat the literal window.
+    Every template window with a placeholder is telling. Without one it would only repeat the
+    literal window.
     """
     literal, template = readings(texts)
     for width in widths:
-        slots = template.slot_counts(width)
-        for reading, telling in ((literal, True), (template, (slots > 0) & (2 * slots <= width))):
+        placeholders = template.placeholder_counts(width)
+        for reading, telling in ((literal, True), (template, placeholders > 0)):
             starts = np.flatnonzero(tokens.whole_windows(reading.rows, width) & telling)
             yield reading, width, starts, tokens.window_hashes(reading.symbols, width)[starts]

@@ -61,6 +61,37 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, no_broadcasts)
     assert findings(spark) == list(PASSAGES.values())
 
 
+def test_questions_dense_in_placeholders_are_covered_whole(spark):
+    lengths = ", ".join(f"{n} km" for n in range(1, 13))
+    weights = ", ".join(f"{n} kg" for n in range(21, 33))
+    copies = {
+        "Tom drives 60 km in 2 hours and Ann drives 90 km in 3 hours. Who is faster?": (
+            "Bob drives 40 miles in 5 hours and Eve drives 70 miles in 6 hours. Who is faster?"
+        ),
+        "Convert 3 hours 20 minutes and 15 seconds to seconds.": (
+            "Convert 7 hours 45 minutes and 30 seconds to seconds."
+        ),
+        "What is 15 percent of 240 dollars?": "What is 35 percent of 80 euros?",
+        f"Find the sum: {lengths}": f"Find the sum: {weights}",
+        "Add 4 feet 9 inches, Subtract 2 yards": "Add 6 feet 1 inches, Subtract 3 yards",
+        "Tom says that he lost his key, so he asks his aunt to let him in. Where is his key?": (
+            "Ann says that she lost her key, so she asks her aunt to let her in. Where is her key?"
+        ),
+    }
+    clean = [
+        weights,
+        "Kim 5 kg 7 g, Lee 8 oz",
+        "Bob drives 5 miles in 5 hours and Bob drives 5 feet in 5 days. Who is faster?",
+        "Bob saves 40 euros in 5 days and Eve spends 70 euros in 6 days. Who is richer?",
+    ]
+    texts = (f"{prose(1, 40)} {text} {prose(2, 40)}" for text in [*copies.values(), *clean])
+    corpus, benchmark = documents(spark, texts), table(spark, "benchmark", enumerate(copies))
+    found = [row[3:] for row in sorted(find_contamination(corpus, benchmark).collect())]
+    assert found[: len(copies)] == [(item_id, 1.0, True) for item_id in range(len(copies))]
+    assert found[len(copies) :] == [(None, None, None)] * len(clean)
+    assert drop_contaminated(corpus, benchmark).count() == len(clean)
+
+
 def test_only_the_contaminated_rows_go_whatever_their_ids(spark):
     leaks = [
         document(9007, ITEM),
