@@ -26,7 +26,8 @@ class Propagation:
 
     A host is blocked if its distrust reaches ``min_distrust`` and ``distrust_ratio`` times its
     trust. A full seed starts with ``1 - damping``, however many there are, so the thresholds mean
-    the same on a graph of any size. Scores spread until no host's changes by ``tolerance``.
+    the same on a graph of any size. Scores spread until all further steps could add less than
+    ``tolerance`` to all hosts together, which bounds the error of each.
     """
 
     damping: float = 0.85
@@ -108,7 +109,9 @@ def spread_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation)
         [vertex("host", False), trust], [vertex("host", True), distrust], "vertex", "new"
     )
     scores = materialize(seeds.select(starts).where("new > 0").withColumn("score", F.col("new")))
-    while not scores.where(F.col("new") >= propagation.tolerance).isEmpty():
+    # Each step passes on at most ``damping`` of what is new, so the rest is a geometric series.
+    to_come = F.expr("nvl(sum(new), 0)") * propagation.damping / (1 - propagation.damping)
+    while scores.agg(to_come).first()[0] >= propagation.tolerance:
         senders = materialize(scores.where("new > 0").join(degrees, "vertex"))
         share = propagation.damping * F.col("new") / F.col("degree")
         sent = join_groups(arcs, senders, "vertex", "degree", "next").select("next", share, share)

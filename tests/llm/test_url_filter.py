@@ -80,6 +80,18 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert found[:, side] == pytest.approx(exact, abs=2e-4)
 
 
+def test_distrust_spread_thinly_over_thousands_of_linkers_reaches_their_portal(spark):
+    linkers = [f"linker{n}.test" for n in range(3000)]
+    rows = [(n, f"http://{host}/", "<a href='//bad.test/'>") for n, host in enumerate(linkers)]
+    rows += [
+        (-1, "http://portal.test/", "".join(f"<a href='//{host}/'>" for host in linkers)),
+        (-2, "http://bad.test/", None),
+    ]
+    judged = judge_urls(table(spark, "pages", rows), {"bad.test/": "block"})
+    portal = judged.where("host = 'portal.test'").first()
+    assert (portal.distrust, portal.verdict) == (pytest.approx(0.15 * 0.85**2), "block")
+
+
 def test_empty_tables_and_unknown_verdicts(spark):
     assert judge_urls(table(spark, "pages", []), {}).collect() == []
     with pytest.raises(ValueError, match="maybe"):
