@@ -63,18 +63,17 @@ class LanguageModel:
         priors = np.array([sizes[name] for name in languages]) / max(sum(sizes.values()), 1)
         return cls(languages, np.log(priors), table)
 
-    def identify(
-        self, documents: DataFrame, max_languages: int = 3, penalty: float = 12.0
-    ) -> DataFrame:
+    def identify(self, documents: DataFrame, penalty: float = 12.0) -> DataFrame:
         """Add ``languages`` with their shares, the main one as ``lang_pred``, and its ``score``.
 
         A mixture of k languages is charged ``penalty * (k - 1) * ln(1 + spans)``. The score is the
         main language's share times the chance that it beats those outside the set. Ties go to the
         first language by name. A null text, one without a letter, and any text under a model that
         knows no language give 'und', 0 and an empty map. Each row is judged by its whole text
-        alone. Columns with the three names are replaced, and all others stay.
+        alone, and may hold all learned languages. Columns with the three names are replaced, and
+        all others stay.
         """
-        infer = partial(self._infer, max_languages=max_languages, penalty=penalty)
+        infer = partial(self._infer, penalty=penalty)
         slice_bytes = 4 * tokens.SLICE_BYTES // max(len(self.languages), 2)
         result = tokens.map_texts(documents, infer, _RESULT, slice_bytes=slice_bytes)
         fields = {"lang_pred": "lang", "score": "score", "languages": "languages"}
@@ -82,14 +81,14 @@ class LanguageModel:
             {name: F.col("lang_pred")[part] for name, part in fields.items()}
         )
 
-    def _infer(self, texts: pa.Array, max_languages: int, penalty: float) -> pa.Array:
+    def _infer(self, texts: pa.Array, penalty: float) -> pa.Array:
         words = _words(texts)
         known = np.flatnonzero(words.counts) if self.languages else []
         shares = np.zeros((len(texts), len(self.languages)))
         main, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if len(known):
             spans = self._spans(words)
-            found, scores[known] = spans.select(self.log_priors, max_languages, penalty)
+            found, scores[known] = spans.select(self.log_priors, penalty)
             shares[known], main[known] = found.T, found.argmax(axis=0)
         names = pa.array([*self.languages, UNDETERMINED])
         rows, members = np.nonzero(shares)
@@ -130,9 +129,7 @@ class _Spans:
             shares = (self._per_text(joint / evidence) / self.counts).round(9)
         return shares, self._per_text(np.log(evidence))
 
-    def select(
-        self, log_priors: np.ndarray, max_languages: int, penalty: float
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def select(self, log_priors: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
         """The proportions under each text's best penalised set of languages, and its score."""
         alone = self._per_text(self.relative)
         posterior = alone + log_priors[:, None]
@@ -142,9 +139,13 @@ class _Spans:
 
         free_shares, _ = self.estimate(np.ones(alone.shape))
         ranks = np.argsort(-free_shares, axis=0, kind="stable").argsort(axis=0)
-        for size in range(2, min(max_languages, len(alone)) + 1):
+        for size in range(2, len(alone) + 1):
+            charge = penalty * (size - 1) * np.log1p(self.counts)
+            # Relative log-likelihoods are at most zero, so from here on no set can win.
+            if (best >= -charge).all():
+                break
             shares, likelihood = self.estimate(ranks < size)
-            penalised = likelihood - penalty * (size - 1) * np.log1p(self.counts)
+            penalised = likelihood - charge
             best_shares = np.where(penalised > best, shares, best_shares)
             best = np.maximum(best, penalised)
 

@@ -41,6 +41,19 @@ def test_proportions_are_estimated_and_stray_words_open_no_language(spark, model
         assert row.score == pytest.approx(max(shares.values()), abs=0.02)
 
 
+@pytest.mark.parametrize("words", [(160, 120, 80, 40), (200, 160, 120, 120, 100, 100)])
+def test_a_text_may_hold_every_learned_language(spark, words):
+    alphabets = ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"][: len(words)]
+    rows = [document(n, prose(n, 2000, letters), letters) for n, letters in enumerate(alphabets)]
+    model = LanguageModel.fit(table(spark, "documents", rows))
+    parts = [prose(99, count, letters) for count, letters in zip(words, alphabets)]
+    mixed, plain = sorted(model.identify(documents(spark, [" ".join(parts), parts[0]])).collect())
+    shares = {letters: count / sum(words) for count, letters in zip(words, alphabets)}
+    assert mixed.languages == pytest.approx(shares, abs=0.01)
+    assert mixed.score == pytest.approx(shares["abcd"], abs=0.01)
+    assert plain.languages == {"abcd": 1}
+
+
 def test_the_whole_text_decides_and_not_its_start(spark, model):
     text = f"{written_in('aa', 20_000)} {written_in('cc', 60_000)}"
     assert model.identify(documents(spark, [text])).first().lang_pred == "cc"
