@@ -15,7 +15,8 @@ PATH_STEPS = 4
 CREDITS = (1.0, 0.6, 0.3)
 # The credit where the page itself marks up its article, or else its main part.
 MARKED_CREDITS = {"article": 3.0, "main": 0.8}
-# Containers without a class share a path by accident, so each needs this share of the best's score.
+# Containers without a class may share a path by accident, so they need this share of the best's
+# score. Siblings stay or go together, by their best; only directly under the body is each alone.
 SIBLING_SHARE = 0.2
 
 # HTML elements by what they mean for the text.
@@ -77,6 +78,10 @@ class _Container:
     credit: float = 0.0
     prose_chars: int = 0
 
+    def family(self) -> tuple[int, str]:
+        """A key shared by the containers with one path and one parent, unless that is the body."""
+        return id(self.parent if self.parent and self.parent.parent else self), self.steps[-1]
+
 
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, str, frozenset[str]]:
@@ -213,12 +218,15 @@ def _ranked_paths(containers: list[_Container]) -> list[dict]:
             adds_blocks = outer.end - outer.first > inner.end - inner.first
             outer.credit = max(outer.credit, inner.credit + (1 if adds_blocks else -0.01))
 
-    scores, spans = Counter(), defaultdict(list)
+    scores, family_scores, spans = Counter(), Counter(), defaultdict(list)
     for container in containers:
+        family = container.family()
         scores[container.steps] = max(scores[container.steps], container.credit)
+        family_scores[family] = max(family_scores[family], container.credit)
     for container in containers:
         steps, first, count = container.steps, container.first, container.end - container.first
-        is_minor = steps[-1] in ("div", "td") and container.credit < SIBLING_SHARE * scores[steps]
+        credit = family_scores[container.family()]
+        is_minor = steps[-1] in ("div", "td") and credit < SIBLING_SHARE * scores[steps]
         is_nested = spans[steps] and first < spans[steps][-1]["first"] + spans[steps][-1]["count"]
         if count and not is_minor and not is_nested:
             spans[steps].append({"first": first, "count": count})

@@ -49,6 +49,20 @@ def test_a_page_alone_gives_its_best_container(spark):
     assert texts_of(with_clashing_columns(pages)) == list(SINGLE_PAGES.values())
 
 
+def test_short_paragraphs_stay_with_their_article(spark):
+    long, short = prose(2, 140), prose(3, 14)
+    post = f"<div class=post><div>{long}</div><div>{short}</div></div>"
+    expected = {
+        post: [long, short],
+        f"<div class=post><table><tr><td>{short}<td>{long}</table></div>": [short, long],
+        f"{post}<div class=post><div>{LONG}</div><div>End</div></div>": [long, short, LONG, "End"],
+        f"<div><div>{long}</div><div>{short}</div></div><div><div>Imprint": [long, short],
+        f"<div>{long}</div><div>Imprint</div>": [long],
+    }
+    pages = table(spark, "pages", [(n, None, page) for n, page in enumerate(expected)])
+    assert [text.split("\n\n") for text in texts_of(pages)] == list(expected.values())
+
+
 @given(
     st.lists(
         st.sampled_from("< > </ = ' & <!-- div p a article main nav td script x".split() + [" "])
