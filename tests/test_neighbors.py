@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from seedsift.errors import DataError
-from seedsift.operators import cells
+from seedsift.operators import cells, neighbors
 from seedsift.operators.neighbors import NeighborIndex
 from seedsift.operators.points import as_points
 from seedsift.plans.neighbors import approx_knn_classify, approx_knn_neighbors, knn_neighbors
@@ -58,6 +58,18 @@ def test_search_equals_brute_force(spark, index, monkeypatch, slice_rows):
     assert _search(spark, index) == _brute_force(CANDIDATES)
 
 
+def test_a_query_travels_once_to_a_district_of_cells(spark, index, monkeypatch):
+    requests = []
+
+    def ask_and_count(asked, *arguments):
+        requests.append(asked.count())
+        return cells.ask_cells(asked, *arguments)
+
+    monkeypatch.setattr(neighbors, "ask_cells", ask_and_count)
+    radii = np.array([found[-1].distance for found in _search(spark, index)])
+    assert sum(requests) < len(index.borders.cells_near(QUERIES, radii).flatten())
+
+
 def test_huge_coordinates_get_their_true_distances(spark):
     candidates = np.vstack([CANDIDATES[:300], [3e200, 4e200, 0, 0]])
     index = NeighborIndex.build(_frame(spark, candidates), FEATURES, "id", "label", COUNT, 50)

@@ -1,3 +1,4 @@
+import time
 import zipfile
 from pathlib import Path
 
@@ -43,3 +44,23 @@ def test_a_summary_that_is_too_large_is_refused_and_not_cut(spark):
     assert len(runtime.collect_at_most(spark.range(3), 3, "numbers")) == 3
     with pytest.raises(DataError, match="at most 2 numbers"):
         runtime.collect_at_most(spark.range(3), 2, "numbers")
+
+
+def test_repeated_queries_leave_no_shuffle_files_behind(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    def shuffle() -> None:
+        spark.range(100).repartition(3).write.format("noop").mode("append").save()
+
+    before = shuffle_files()
+    with runtime.releasing_shuffles(spark):
+        shuffle()
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+    shuffle()
+    assert shuffle_files() - before
