@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 
-from seedsift.models import passes
+from seedsift.models import logistic, passes
 from seedsift.models.boosting import BoostedTrees, Trees
 from seedsift.operators.points import to_bins
 from tests.test_models import HELD_OUT, TRAIN, _rows, _training_set
@@ -54,3 +54,11 @@ def test_comparing_whole_features_reaches_the_leaves_that_walking_does():
         values = bins[trees.feature[owners, nodes], np.arange(300)]
         nodes = 2 * nodes + (values > trees.threshold[owners, nodes])
         assert np.array_equal(list(trees.places(bins, depth)), nodes - 2**depth)
+
+
+def test_a_class_at_rest_gets_its_loss_but_no_new_hessian(spark, monkeypatch):
+    recorded = _record_passes(monkeypatch)
+    model = logistic.LogisticRegression(epochs=14).fit(_training_set(spark, *TRAIN))
+    (_, (first,)), (_, (last,)) = recorded[0], recorded[-1]
+    assert first[4:].any() and not last[4:].any()
+    assert model.losses[-1].train_loss == last[0] / 900 and model.objectives.min() > 0.05
