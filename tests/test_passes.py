@@ -3,8 +3,9 @@
 from dataclasses import replace
 
 import numpy as np
+import pytest
 
-from seedsift.models import logistic, passes
+from seedsift.models import boosting, logistic, passes
 from seedsift.models.boosting import BoostedTrees, Trees
 from seedsift.operators.points import to_bins
 from tests.test_models import HELD_OUT, TRAIN, _rows, _training_set
@@ -62,3 +63,26 @@ def test_a_class_at_rest_gets_its_loss_but_no_new_hessian(spark, monkeypatch):
     (_, (first,)), (_, (last,)) = recorded[0], recorded[-1]
     assert first[4:].any() and not last[4:].any()
     assert model.losses[-1].train_loss == last[0] / 900 and model.objectives.min() > 0.05
+
+
+def test_gradients_are_computed_once_per_epoch_whatever_the_depth(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    class Counting(BoostedTrees):
+        def _gradients(self, row_salts, block):
+            rows_read.add(block.train_count)
+            return super()._gradients(row_salts, block)
+
+    Counting(epochs=3, depth=4).fit(_training_set(spark, *TRAIN))
+    assert rows_read.value == 3 * 900
+
+
+@pytest.mark.parametrize("feature_count", [1, 4, 5])
+def test_counting_features_in_pairs_equals_counting_each_alone(feature_count):
+    random = np.random.default_rng(0)
+    x = random.integers(128, size=(feature_count, 500), dtype=np.int8)
+    weights = random.integers(2**24, size=(2, 500)) / 2**24
+    histograms = np.zeros((2, feature_count, 128), complex)
+    boosting._count_roots(boosting._Gradients(None, x, np.complex64(weights * 1j)), histograms)
+    expected = [[np.bincount(bins, own, 128) * 1j for bins in x] for own in weights]
+    assert np.array_equal(histograms, expected)
