@@ -1,5 +1,6 @@
 """How much work the passes of the iterative learners do."""
 
+import gc
 from dataclasses import replace
 
 import numpy as np
@@ -86,3 +87,11 @@ def test_counting_features_in_pairs_equals_counting_each_alone(feature_count):
     boosting._count_roots(boosting._Gradients(None, x, np.complex64(weights * 1j)), histograms)
     expected = [[np.bincount(bins, own, 128) * 1j for bins in x] for own in weights]
     assert np.array_equal(histograms, expected)
+
+
+def test_workers_do_not_search_their_modules_for_garbage_after_every_pass(spark):
+    def is_searched(_, block):
+        return np.array([[float(any(item is vars(passes) for item in gc.get_objects()))]])
+
+    with passes.Passes([_training_set(spark, *TRAIN)]) as shared:
+        assert shared.sum({0: None}, is_searched)[0].tolist() == [[0]]
