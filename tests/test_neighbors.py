@@ -1,5 +1,7 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from seedsift.errors import DataError
 from seedsift.operators import cells, neighbors
@@ -123,3 +125,13 @@ def test_approximate_classifier_mostly_agrees_with_the_exact_one(spark, small_di
     found = set(map(tuple, approx_knn_classify(spark, small_dir).collect()))
     assert len(found) == len(held_out)
     assert len(found - held_out) <= 0.02 * len(found)
+
+
+def test_a_few_small_cells_are_each_answered_in_a_task_of_their_own(spark):
+    def answer(asked, held):
+        task = TaskContext.get().partitionId()
+        return pa.table({"task": [task], "asked": [len(asked)], "held": [len(held)]})
+
+    requests, contents = (spark.range(n).selectExpr("id", "int(id % 8) AS cell") for n in (80, 24))
+    answers = cells.ask_cells(requests, "id", contents, answer, "task long, asked long, held long")
+    assert sorted(answers.collect()) == [(task, 10, 3) for task in range(8)]
