@@ -135,3 +135,17 @@ def test_a_few_small_cells_are_each_answered_in_a_task_of_their_own(spark):
     requests, contents = (spark.range(n).selectExpr("id", "int(id % 8) AS cell") for n in (80, 24))
     answers = cells.ask_cells(requests, "id", contents, answer, "task long, asked long, held long")
     assert sorted(answers.collect()) == [(task, 10, 3) for task in range(8)]
+
+
+def test_searches_share_one_table_with_a_row_per_cell(spark, index, monkeypatch):
+    moved = []
+
+    def ask_and_record(requests, key, contents, *arguments):
+        moved.append(contents)
+        return cells.ask_cells(requests, key, contents, *arguments)
+
+    monkeypatch.setattr(neighbors, "ask_cells", ask_and_record)
+    assert _search(spark, index, QUERIES[:5]) == _brute_force(CANDIDATES)[:5]
+    assert _search(spark, index, QUERIES[:0]) == []
+    assert all(contents is moved[0] for contents in moved)
+    assert moved[0].count() == index.points.select("cell").distinct().count()
