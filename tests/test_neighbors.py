@@ -149,3 +149,25 @@ def test_searches_share_one_table_with_a_row_per_cell(spark, index, monkeypatch)
     assert _search(spark, index, QUERIES[:0]) == []
     assert all(contents is moved[0] for contents in moved)
     assert moved[0].count() == index.points.select("cell").distinct().count()
+
+
+@pytest.mark.parametrize("scale", [1e-40, 1e-9, 1, 1e13, 1e40])
+@pytest.mark.parametrize("is_bounded", [False, True])
+def test_rounding_rules_out_no_neighbour_among_near_ties(scale, is_bounded):
+    random = np.random.default_rng(0)
+    grid = random.integers(0, 3, (2200, 4)) + random.normal(size=(2200, 4)) * 1e-9
+    queries, x = np.split(grid * scale, [200])
+    queries[:100] += scale / 2
+    distances = np.sqrt(((queries[:, None] - x) ** 2).sum(axis=2))
+    radius = np.sort(distances)[:, COUNT - 1]
+    kept = np.zeros(distances.shape, bool)
+    for pairs in neighbors._contenders(queries, x, radius + (0 if is_bounded else np.inf), COUNT):
+        kept[pairs] = True
+    assert kept[distances <= radius[:, None]].all()
+
+
+def test_an_outlier_in_a_cell_does_not_keep_all_pairs_in_contention():
+    queries, x = np.split(np.random.default_rng(0).normal(size=(1100, 4)), [100])
+    x[0] = 1e9
+    pairs = neighbors._contenders(queries, x, np.full(100, np.inf), COUNT)
+    assert sum(len(rows) for rows, _ in pairs) < 2 * COUNT * len(queries)
