@@ -95,3 +95,19 @@ def test_workers_do_not_search_their_modules_for_garbage_after_every_pass(spark)
 
     with passes.Passes([_training_set(spark, *TRAIN)]) as shared:
         assert shared.sum({0: None}, is_searched)[0].tolist() == [[0]]
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [logistic.LogisticRegression(epochs=6), BoostedTrees(epochs=3, depth=2)],
+    ids=["logistic", "boosting"],
+)
+def test_sets_with_different_features_share_passes_and_change_nothing(spark, learner, monkeypatch):
+    full = _training_set(spark, *TRAIN)
+    sets = [replace(full, features=full.features[:3]), full]
+    expected = [learner.fit(data) for data in sets]
+    recorded = _record_passes(monkeypatch)
+    for (model, seconds), alone in zip(learner.fit_all(sets), expected, strict=True):
+        assert model.features == alone.features and seconds > 0
+        assert model.save("") == alone.save("") and model.losses == alone.losses
+    assert len(recorded) == 7
