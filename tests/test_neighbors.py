@@ -171,3 +171,10 @@ def test_an_outlier_in_a_cell_does_not_keep_all_pairs_in_contention():
     x[0] = 1e9
     pairs = neighbors._contenders(queries, x, np.full(100, np.inf), COUNT)
     assert sum(len(rows) for rows, _ in pairs) < 2 * COUNT * len(queries)
+
+
+def test_a_single_district_is_asked_only_once(spark, monkeypatch):
+    asked, few = [], CANDIDATES[:500]
+    monkeypatch.setattr(neighbors, "ask_cells", lambda *a: asked.append(a) or cells.ask_cells(*a))
+    index = NeighborIndex.build(_frame(spark, few), FEATURES, "id", "label", COUNT)
+    assert _search(spark, index) == _brute_force(few) and len(asked) == 1
