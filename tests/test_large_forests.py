@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
@@ -60,3 +61,22 @@ def test_a_hot_point_becomes_a_leaf_without_its_rows_meeting_in_one_group(spark,
     model = RandomForest(trees=40).fit(_training_set(spark, x, labels))
     hot = _rows(spark, x[:1], labels[:1])
     assert _probabilities(model, hot)[0] == pytest.approx([0.75, 0.25, 0], abs=0.02)
+
+
+def test_a_branch_counts_only_as_many_classes_as_its_nodes_hold(monkeypatch):
+    widths, best_splits = [], branches._best_splits
+
+    def record_and_split(counts):
+        widths.append(counts.shape[1])
+        return best_splits(counts)
+
+    monkeypatch.setattr(branches, "_best_splits", record_and_split)
+    random = np.random.default_rng(0)
+    labels = random.choice([1, 4, 6], 128)
+    # No two rows share a bin, so every leaf becomes pure.
+    table = np.int8([*(random.permutation(128) for _ in range(4)), labels, np.ones(128)])
+    piece = pa.compress(table.tobytes(), "zstd", asbytes=True), table.size
+    grower = branches.BranchGrower(4, class_count=7, depth=128, bins=128, seed=0)
+    *_, gains, _ = grower._grow([branches._Place(0)], (0, [piece]))
+    assert set(widths) == {2, 3}
+    assert sum(gains) == pytest.approx(128 - (np.bincount(labels) ** 2).sum() / 128)
