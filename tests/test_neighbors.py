@@ -178,3 +178,27 @@ def test_a_single_district_is_asked_only_once(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "ask_cells", lambda *a: asked.append(a) or cells.ask_cells(*a))
     index = NeighborIndex.build(_frame(spark, few), FEATURES, "id", "label", COUNT)
     assert _search(spark, index) == _brute_force(few) and len(asked) == 1
+
+
+@pytest.mark.parametrize("parcel_rows", [40, 4096])
+def test_queries_leave_their_district_in_parcels(spark, index, monkeypatch, parcel_rows):
+    asked = []
+    monkeypatch.setattr(neighbors, "ask_cells", lambda *a: asked.append(a) or cells.ask_cells(*a))
+    monkeypatch.setattr(neighbors, "_PARCEL_ROWS", parcel_rows)
+    assert _search(spark, index) == _brute_force(CANDIDATES)
+    visits, *_, sizes = asked[1]
+    assert visits.count() < sum(sizes.values()) / 2
+
+
+@pytest.mark.parametrize("distinct", [3, 10**9])
+def test_equal_distances_are_ordered_by_id(distinct):
+    random = np.random.default_rng(0)
+    owners, ids = random.integers(300, size=2000), random.permutation(2000)
+    distances = random.integers(distinct, size=2000) / 7
+    order = neighbors._nearest_first(owners, distances, ids)
+    assert np.array_equal(order, np.lexsort((ids, distances, owners)))
+
+
+def test_search_is_exact_with_too_many_districts_to_list_in_the_plan(spark, index, monkeypatch):
+    monkeypatch.setattr(cells, "_LISTED_CELLS", 1)
+    assert _search(spark, index) == _brute_force(CANDIDATES)
