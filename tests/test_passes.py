@@ -111,3 +111,15 @@ def test_sets_with_different_features_share_passes_and_change_nothing(spark, lea
         assert model.features == alone.features and seconds > 0
         assert model.save("") == alone.save("") and model.losses == alone.losses
     assert len(recorded) == 7
+
+
+@pytest.mark.parametrize("depth", [1, 3, 6, 8])
+def test_trees_share_their_comparisons_and_reach_the_same_leaves(depth, monkeypatch):
+    random, shape = np.random.default_rng(0), (40, 2**depth)
+    bins = random.integers(4, size=(3, 301), dtype=np.int8)
+    thresholds = random.choice([0, 1, 2, 127], shape)
+    trees = Trees(random.integers(3, size=shape), thresholds, random.random(shape))
+    compared, packbits = [], np.packbits
+    monkeypatch.setattr(np, "packbits", lambda above: compared.append(1) or packbits(above))
+    assert np.array_equal(list(trees.leaves(bins)), list(trees.places(bins, depth)))
+    assert len(compared) <= 3 * 4
